@@ -43,13 +43,15 @@ def cluster(profiles: DataFrame, zones: int = 5, seed: int = 0) -> tuple[DataFra
     fewer than ``zones`` only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    # Spark's k-means fails if its seeding finds fewer distinct points than it was asked for.
+    possible = profiles.select("profile").distinct().limit(zones).count()
+    if possible < 2:
         members = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        means = KMeans(k=zones, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="cluster")
-        members = means.fit(points).transform(points).drop("features")
-    members, centres = fill_empty_clusters(members, zones)
+        means = KMeans(k=possible, initSteps=possible, maxIter=MAX_ITERATIONS, seed=seed)
+        members = means.setPredictionCol("cluster").fit(points).transform(points).drop("features")
+    members, centres = fill_empty_clusters(members, possible)
 
     numbered = [
         (zone, centre.station_count, sum(centre.profile) / MONTHS, centre.profile)

@@ -1,13 +1,13 @@
 """Gapless monthly temperature maps by regression kriging.
 
-Stations are first averaged per map cell. That is the step whose cost grows with the data, and it
-also keeps a dense city from outvoting a region. Latitude and season explain most of the cell means;
-the rest is interpolated with a covariance learned from how cells differ with distance. Far from any
-station the map falls back on the first part, and its uncertainty rises to the full spread.
+Latitude and season explain most of a monthly mean. What they leave is averaged per map cell, which
+is the last step whose cost grows with the data. A cell's mean is trusted more the more stations it
+has, and is spread to other cells with a covariance learned from how cells differ with distance. Far
+from any station the map falls back on latitude and season, and its uncertainty is highest.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -53,12 +53,11 @@ class MapGrid:
 
 @dataclass(frozen=True)
 class Trend:
-    """Temperature by latitude and season alone, and the ``variance`` that it leaves."""
+    """Temperature by latitude and season alone."""
 
     intercept: float
     warmth: float
     seasonality: float
-    variance: float
 
     def at(self, lat: Column) -> Column:
         warmth, seasonality = _trend_terms(lat)
@@ -67,8 +66,13 @@ class Trend:
 
 @dataclass(frozen=True)
 class Variogram:
-    """Covariance ``sill * exp(-distance / range_km)``, plus a ``nugget`` unique to each cell."""
+    """How the residual variance, in degrees squared, divides.
 
+    Cells share ``sill * exp(-distance / range_km)``. The ``nugget`` is unique to a cell, and
+    ``station_noise``, from its height and surroundings, to a single station.
+    """
+
+    station_noise: float
     nugget: float
     sill: float
     range_km: float
@@ -80,52 +84,74 @@ def temperature_map(
     """Every cell of the globe for every month that has a mean.
 
     ``cell_lat`` and ``cell_lon`` are the cell's south-west corner. ``kriged_tmp`` is the estimate
-    at its centre from the ``neighbours`` nearest occupied cells, ``stddev_tmp`` says how far the
-    mean of stations there would scatter around it, and ``station_count`` how many there are.
+    at its centre from the ``neighbours`` nearest occupied cells, and ``stddev_tmp`` its standard
+    error. A single station there would scatter around it by ``station_stddev_tmp``.
     """
-    cells = materialize(cell_means(means, positions, grid))
-    trend = fit_trend(cells)
-    residuals = cells.withColumn("residual", F.col("mean_tmp") - trend.at(F.col("lat")))
-    variogram = fit_variogram(semivariances(residuals, grid).toPandas(), trend.variance)
+    placed = materialize(means.join(positions, "station_id").drop("station_id"))
+    trend = fit_trend(placed)
+    cells = materialize(cell_residuals(placed, trend, grid))
+    variogram = learn_variogram(cells, grid)
     south = F.col("row") * float(grid.degrees) - 90
-    return _interpolate(residuals, grid, variogram, neighbours).select(
+    return _interpolate(cells, grid, variogram, neighbours).select(
         "month_start",
         south.alias("cell_lat"),
         (F.col("column") * float(grid.degrees) - 180).alias("cell_lon"),
         (trend.at(south + grid.degrees / 2) + F.col("residual")).alias("kriged_tmp"),
         F.sqrt("variance").alias("stddev_tmp"),
+        F.sqrt(F.col("variance") + variogram.station_noise).alias("station_stddev_tmp"),
         "station_count",
     )
 
 
-def cell_means(means: DataFrame, positions: DataFrame, grid: MapGrid) -> DataFrame:
-    """Per month and occupied cell, the mean of its stations, placed at their centroid."""
+def _trend_terms(lat: Column) -> tuple[Column, Column]:
+    northern_summer = F.cos((F.month("month_start") - 7) * (2 * math.pi / 12))
+    return F.cos(F.radians(lat)), F.sin(F.radians(lat)) * northern_summer
+
+
+def fit_trend(placed: DataFrame) -> Trend:
+    fit = fit_plane(placed, [], F.col("mean_tmp"), *_trend_terms(F.col("lat")), ridge=TREND_RIDGE)
+    plane = fit.fillna(0.0).first()
+    return Trend(plane.intercept, plane.first_slope, plane.second_slope)
+
+
+def cell_residuals(placed: DataFrame, trend: Trend, grid: MapGrid) -> DataFrame:
+    """Per month and occupied cell, its stations' centroid, mean ``residual`` and ``scatter``."""
     row = F.least(F.floor((F.col("lat") + 90) / grid.degrees), F.lit(grid.rows - 1))
     column = F.least(F.floor((F.col("lon") + 180) / grid.degrees), F.lit(grid.columns - 1))
     return (
-        means.join(positions, "station_id")
+        placed.withColumn("residual", F.col("mean_tmp") - trend.at(F.col("lat")))
         .groupBy("month_start", row.alias("row"), column.alias("column"))
         .agg(
             F.count("*").alias("station_count"),
-            *[F.avg(name).alias(name) for name in ("mean_tmp", "lat", "lon")],
+            to_point(F.avg("lat"), F.avg("lon")).alias("point"),
+            F.avg("residual").alias("residual"),
+            F.var_samp("residual").alias("scatter"),
         )
-        .withColumn("point", to_point(F.col("lat"), F.col("lon")))
     )
 
 
-def _trend_terms(lat: Column) -> tuple[Column, Column]:
-    northern_summer = F.cos((F.month("month_start") - 7) * (2 * math.pi / 12))
-    return F.cos(F.radians(lat)), F.sin(F.radians(lat)) * northern_summer
-
+def learn_variogram(cells: DataFrame, grid: MapGrid) -> Variogram:
+    """Measure station noise within cells, then fit an exponential model to what cells share."""
+    count = F.col("station_count")
+    noise = F.zeroifnull(F.try_divide(F.sum(F.col("scatter") * (count - 1)), F.sum(count - 1)))
+    between = F.zeroifnull(F.avg(F.pow("residual", 2)) - noise * F.avg(1 / count))
+    noise, variance = cells.agg(noise, F.greatest(between, F.lit(2 * MIN_VARIANCE))).first()
+    bands = semivariances(cells, grid, noise).toPandas()
+    if bands.empty:
+        return Variogram(noise, variance / 2, variance / 2, DEFAULT_RANGE_KM)
 
-def fit_trend(cells: DataFrame) -> Trend:
-    fit = fit_plane(cells, [], F.col("mean_tmp"), *_trend_terms(F.col("lat")), ridge=TREND_RIDGE)
-    plane = fit.fillna(0.0).first()
-    return Trend(plane.intercept, plane.first_slope, plane.second_slope, plane.rmse**2)
+    covariance = variance - bands.semivariance.to_numpy()
+    # Short distances decide an interpolation, so they weigh more than their few pairs would.
+    weights = (bands.pairs / (bands.distance_km + DEFAULT_RANGE_KM) ** 2).to_numpy()
+    decay = np.exp(-bands.distance_km.to_numpy() / CANDIDATE_RANGES_KM[:, None])
+    sills = ((decay * covariance) @ weights / (decay**2 @ weights)).clip(0, variance - MIN_VARIANCE)
+    best = np.argmin((sills[:, None] * decay - covariance) ** 2 @ weights)
+    sill = float(sills[best])
+    return Variogram(noise, variance - sill, sill, float(CANDIDATE_RANGES_KM[best]))
 
 
-def semivariances(residuals: DataFrame, grid: MapGrid) -> DataFrame:
-    """Half the mean squared difference of same-month cells, by half-octaves of distance.
+def semivariances(cells: DataFrame, grid: MapGrid, station_noise: float) -> DataFrame:
+    """Half the mean squared difference of same-month cells, less noise, by bands of distance.
 
     Each cell meets only the cells at a fixed set of offsets, so the pairs grow with the cells.
     """
@@ -137,42 +163,30 @@ def semivariances(residuals: DataFrame, grid: MapGrid) -> DataFrame:
         if (north, east) > (0, 0)
     ]
     offset = F.col("offset")
-    shifted = residuals.withColumn("offset", F.explode(F.lit(offsets))).select(
+    cells = cells.withColumn("noise", station_noise / F.col("station_count"))
+    shifted = cells.withColumn("offset", F.explode(F.lit(offsets))).select(
         "month_start",
         (F.col("row") + offset[0]).alias("row"),
         F.pmod(F.col("column") + offset[1], F.lit(grid.columns)).alias("column"),
         F.col("point").alias("other_point"),
         F.col("residual").alias("other_residual"),
+        F.col("noise").alias("other_noise"),
     )
+    excess = F.expr("pow(residual - other_residual, 2) - noise - other_noise")
     distance = chord(F.col("point"), F.col("other_point"))
     return (
-        shifted.join(residuals, ["month_start", "row", "column"])
+        shifted.join(cells, ["month_start", "row", "column"])
         .groupBy(F.floor(2 * F.log2(distance + 1)).alias("band"))
         .agg(
             F.count("*").alias("pairs"),
             F.avg(distance).alias("distance_km"),
-            F.avg(F.pow(F.col("residual") - F.col("other_residual"), 2) / 2).alias("semivariance"),
+            F.avg(excess / 2).alias("semivariance"),
         )
     )
 
 
-def fit_variogram(bands: pd.DataFrame, variance: float) -> Variogram:
-    """The exponential model closest to the bands whose nugget and sill add up to ``variance``."""
-    variance = max(variance, 2 * MIN_VARIANCE)
-    if bands.empty:
-        return Variogram(variance / 2, variance / 2, DEFAULT_RANGE_KM)
-    covariance = variance - bands.semivariance.to_numpy()
-    # Short distances decide an interpolation, so they weigh more than their few pairs would.
-    weights = (bands.pairs / (bands.distance_km + CANDIDATE_RANGES_KM[0]) ** 2).to_numpy()
-    decay = np.exp(-bands.distance_km.to_numpy() / CANDIDATE_RANGES_KM[:, None])
-    sills = ((decay * covariance) @ weights / (decay**2 @ weights)).clip(0, variance - MIN_VARIANCE)
-    best = np.argmin((sills[:, None] * decay - covariance) ** 2 @ weights)
-    sill = float(sills[best])
-    return Variogram(variance - sill, sill, float(CANDIDATE_RANGES_KM[best]))
-
-
 def _interpolate(
-    residuals: DataFrame, grid: MapGrid, variogram: Variogram, neighbours: int
+    cells: DataFrame, grid: MapGrid, variogram: Variogram, neighbours: int
 ) -> DataFrame:
     """Simple kriging of every cell, one strip of rows and one month per call.
 
@@ -180,13 +194,13 @@ def _interpolate(
     The nested functions capture only numbers, so executors need no copy of this package.
     """
     degrees, rows, columns = grid.degrees, grid.rows, grid.columns
-    nugget, sill, range_km = variogram.nugget, variogram.sill, variogram.range_km
+    station_noise, nugget, sill, range_km = astuple(variogram)
     rows_per_strip = max(1, CELLS_PER_TASK // columns)
 
     def covariance(cosines: np.ndarray) -> np.ndarray:
         return sill * np.exp(-EARTH_RADIUS_KM / range_km * np.sqrt(np.abs(2 - 2 * cosines)))
 
-    def krige_row(row: int, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def krige_row(row: int, known: np.ndarray, values: np.ndarray, noise: np.ndarray) -> np.ndarray:
         lat = np.radians((row + 0.5) * degrees - 90)
         lon = np.radians((np.arange(columns) + 0.5) * degrees - 180)
         centres = np.column_stack(
@@ -197,25 +211,28 @@ def _interpolate(
         nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
         among = covariance(known[nearest] @ known[nearest].transpose(0, 2, 1))
         towards = covariance(np.take_along_axis(cosines, nearest, axis=1))
-        weights = np.linalg.solve(among + nugget * np.eye(count), towards[..., None])[..., 0]
+        among += noise[nearest][..., None] * np.eye(count)
+        weights = np.linalg.solve(among, towards[..., None])[..., 0]
         explained = (weights * towards).sum(axis=1)
         return np.stack([(weights * values[nearest]).sum(axis=1), nugget + sill - explained])
 
-    def krige_strip(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    def krige_strip(key: tuple, occupied: pd.DataFrame) -> pd.DataFrame:
         month_start, first_row = key
         strip = np.arange(first_row, min(first_row + rows_per_strip, rows))
-        cells = cells.set_index(["row", "column"]).sort_index()
-        known, values = cells[list(AXES)].to_numpy() / EARTH_RADIUS_KM, cells.residual.to_numpy()
-        residual, variance = np.hstack([krige_row(row, known, values) for row in strip])
+        occupied = occupied.set_index(["row", "column"]).sort_index()
+        known = occupied[list(AXES)].to_numpy() / EARTH_RADIUS_KM
+        values = occupied.residual.to_numpy()
+        noise = nugget + station_noise / occupied.station_count.to_numpy()
+        residual, variance = np.hstack([krige_row(row, known, values, noise) for row in strip])
         index = pd.MultiIndex.from_product([strip, range(columns)], names=["row", "column"])
-        counts = cells[["station_count"]].reindex(index, fill_value=0).reset_index()
+        counts = occupied[["station_count"]].reindex(index, fill_value=0).reset_index()
         return counts.assign(month_start=month_start, residual=residual, variance=variance)
 
     strips = F.explode(F.lit(list(range(0, rows, rows_per_strip)))).alias("first_row")
     # The work lies in the output, so the tasks must not be sized by their small input.
-    tasks = residuals.sparkSession.sparkContext.defaultParallelism
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
     return (
-        residuals.select("month_start", "row", "column", "station_count", "residual", "point.*", strips)
+        cells.select("month_start", "row", "column", "station_count", "residual", "point.*", strips)
         .repartition(tasks, "month_start", "first_row")
         .groupBy("month_start", "first_row")
         .applyInPandas(

@@ -7,6 +7,7 @@ the catalog, so a stop never loses rows, and each gives the same table when it i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import run_each
 from isotherm.functions.dates import parse_date
 from isotherm.operators import changes as feed
 from isotherm.operators.readings import dated
@@ -56,10 +57,14 @@ def merge_changes(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     warehouse.replace(IGNORED_CHANGES_TABLE, changes.where(~feed.is_applicable()))
     net = materialize(_with_reading_year(feed.net_changes(changes)))
-    years = _distinct_values(net, "reading_year")
-    touched = warehouse.table(OBSERVATION_TABLE).where(F.col("reading_year").isin(years))
-    merged = _with_reading_year(feed.apply_changes(touched, net))
-    warehouse.swap_partitions(OBSERVATION_TABLE, merged, "reading_year", years)
+
+    def merge(year: int) -> None:
+        of_year = F.col("reading_year") == year
+        stored = warehouse.table(OBSERVATION_TABLE).where(of_year)
+        merged = feed.apply_changes(stored, net.where(of_year))
+        warehouse.replace_partition(OBSERVATION_TABLE, "reading_year", year, merged)
+
+    run_each(warehouse.spark, merge, _distinct_values(net, "reading_year"))
     return warehouse.table(OBSERVATION_TABLE).select(OBSERVATION_COLUMNS)
 
 
@@ -91,14 +96,15 @@ def refresh_current_report(
         .where(F.col("Year").isin(years))
         .join(touched, key, "left_semi")
     )
-    redone = _current_report(feed.apply_changes(affected, net), stations)
-    kept = (
-        warehouse.table(CURRENT_REPORT_TABLE)
-        .where(F.col("Year").isin(years))
-        .join(touched.toDF("Station_id", "Year"), ["Station_id", "Year"], "left_anti")
-    )
-    refreshed = redone.unionByName(kept).hint("rebalance", "Year")
-    warehouse.swap_partitions(CURRENT_REPORT_TABLE, refreshed, "Year", years)
+    redone = materialize(_current_report(feed.apply_changes(affected, net), stations))
+    outdated = touched.toDF("Station_id", "Year")
+
+    def refresh(year: int) -> None:
+        kept = warehouse.table(CURRENT_REPORT_TABLE).join(outdated, outdated.columns, "left_anti")
+        rows = redone.unionByName(kept).where(F.col("Year") == year).hint("rebalance")
+        warehouse.replace_partition(CURRENT_REPORT_TABLE, "Year", year, rows)
+
+    run_each(warehouse.spark, refresh, years)
     return warehouse.table(CURRENT_REPORT_TABLE).select(redone.columns)
 
 
@@ -124,5 +130,5 @@ def upsert_stations(catalogue: str, warehouse: Warehouse) -> DataFrame:
     warehouse.replace(IGNORED_LINES_TABLE, lines.where(~usable).select("line_id", "raw_line"))
     stored = STATION_NAMES.from_stored(warehouse.table(STATION_TABLE))
     log = warehouse.replace(UPSERT_LOG_TABLE, feed.upsert_listings(stored, lines.where(usable)))
-    warehouse.swap(STATION_TABLE, STATION_NAMES.to_stored(log.drop("outcome")))
+    warehouse.replace(STATION_TABLE, STATION_NAMES.to_stored(log.drop("outcome")))
     return log

@@ -96,7 +96,7 @@ def publish_all_countries(
 
     def publish(year: int | None) -> None:
         due = rows.where(file_year.eqNullSafe(year) & country.isin(pending[year]))
-        warehouse.replace_partitions(ALL_COUNTRIES_TABLE, due, ["countryCode", "fileYear"])
+        warehouse.overwrite_partitions(ALL_COUNTRIES_TABLE, due, ["countryCode", "fileYear"])
         progress.record(_step(code, year) for code in pending[year])
 
     warehouse.ensure_table(ALL_COUNTRIES_TABLE, rows.schema, ["countryCode", "fileYear"])
@@ -104,7 +104,7 @@ def publish_all_countries(
     if stray_years:
         in_stray_years = F.coalesce(file_year.isin(stray_years - {None}), F.lit(None in stray_years))
         strays = rows.where(in_stray_years & (country.isNull() | ~country.isin(countries)))
-        warehouse.replace_partitions(NO_COUNTRY_TABLE, strays.drop("countryCode"), ["fileYear"])
+        warehouse.overwrite_partitions(NO_COUNTRY_TABLE, strays.drop("countryCode"), ["fileYear"])
         progress.record(_step("none", year) for year in stray_years)
 
 

@@ -153,7 +153,7 @@ def update_station_sketches(
 ) -> DataFrame:
     """Store the station sketches of all or the given file years; return those of every year."""
     sketches = station_sketches(lake.observations(years))
-    warehouse.replace_partitions(SKETCH_TABLE, sketches, ["file_year"])
+    warehouse.overwrite_partitions(SKETCH_TABLE, sketches, ["file_year"])
     return warehouse.table(SKETCH_TABLE)
 
 

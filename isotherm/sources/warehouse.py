@@ -1,15 +1,23 @@
 """The warehouse: named tables and views in one database of the session's catalog."""
 
+import json
+import posixpath
 import re
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from isotherm.filesystem import make_folder
 from isotherm.functions.text import is_country_code
 
+# The table options that let a labelled load, or a partition, be replaced on its own.
+PLAIN_LAYOUT = {"recursiveFileLookup": "true"}
+PARTITIONED_LAYOUT = {"partitionOverwriteMode": "dynamic"}
+
+# Marks the second of the two folders that a table alternates between.
+ALTERNATE = "-alternate"
+
 
 def country_table(country: str, suffix: str) -> str:
     """The name of one country's table, such as ``VM_raw``.
@@ -48,7 +56,7 @@ class Warehouse:
         placed = "" if location is None else f"LOCATION {sql_string(location)}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {placed}")
         details = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())
-        self.location = details["Location"]
+        self.location = unquote(details["Location"])
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked(name)}`"
@@ -59,30 +67,15 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def ensure_table(
-        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+    def ensure_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table unless it exists."""
-        if partition_by:
-            layout = {"partitionOverwriteMode": "dynamic"}
-            partitions = f"PARTITIONED BY ({', '.join(partition_by)})"
-        else:
-            layout = {"recursiveFileLookup": "true"}
-            partitions = ""
-        options = ", ".join(
-            f"{sql_string(key)} {sql_string(value)}"
-            for key, value in (self.options | layout).items()
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.toNullable().toDDL()}) "
-            f"USING {self.file_format} OPTIONS ({options}) {partitions} "
-            f"LOCATION {sql_string(self._home(name))}"
-        )
+        self._create(name, schema, partition_by, self._idle_folder(name, in_use=None))
 
     def append(self, name: str, rows: DataFrame, max_rows_per_file: int = 0) -> None:
         """Add rows to an unpartitioned table, creating it if absent. A rerun adds them again."""
-        writer = self._writer_into(name, rows).option("maxRecordsPerFile", max_rows_per_file)
-        writer.mode("append").save(self._current_folder(name))
+        folder = self._prepare(name, rows.schema)
+        writer = self._writer(self._fitted(name, rows))
+        writer.option("maxRecordsPerFile", max_rows_per_file).save(folder, mode="append")
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def append_once(self, name: str, rows: DataFrame, load: str) -> None:
@@ -91,77 +84,96 @@ class Warehouse:
         Each load has a folder of its own inside the table's, so the table needs no extra column
         and a load that was stopped at any point can simply be repeated.
         """
-        writer = self._writer_into(name, rows).mode("overwrite")
-        writer.save(f"{self._current_folder(name)}/load-{_checked(load)}")
+        folder = f"{self._prepare(name, rows.schema)}/load-{_checked(load)}"
+        self._writer(self._fitted(name, rows)).save(folder, mode="overwrite")
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the table hold exactly ``rows``, and return it.
 
-        This is for tables that can be derived again; see :meth:`swap` for the others.
+        A table alternates between two folders. The rows go to the idle one before the catalog is
+        pointed there, so they may be computed from the table, readers keep the old rows meanwhile,
+        and a failed write changes nothing. A table that has had single partitions replaced lives
+        in both folders and loses these guarantees.
         """
+        table, known = self.qualified(name), self.exists(name)
+        details = self._describe(table) if known else {}
+        folder = self._idle_folder(name, details.get("location"))
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.mode("overwrite").saveAsTable(self.qualified(name), path=self._home(name))
+        writer.save(folder, mode="overwrite", partitionBy=list(partition_by))
+        same_columns = known and self.table(name).dtypes == rows.dtypes
+        if same_columns and not partition_by and "partition_columns" not in details:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self._create(name, rows.schema, partition_by, folder)
+            if partition_by:
+                self.spark.catalog.recoverPartitions(table)
         return self.table(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that ``rows`` fall into and keep the rest."""
-        self.ensure_table(name, rows.schema, partition_by)
-        balanced = rows.select(self.table(name).columns).hint("rebalance", *partition_by)
-        balanced.write.insertInto(self.qualified(name), overwrite=True)
+    def replace_partition(self, name: str, column: str, value: int, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for one partition of a table; it may be new or become empty."""
+        table, spec = self.qualified(name), f"PARTITION ({column} = {value:d})"
+        known = bool(self.spark.sql(f"SHOW PARTITIONS {table} {spec}").collect())
+        in_use = posixpath.dirname(self._describe(f"{table} {spec}")["location"]) if known else None
+        folder = f"{self._idle_folder(name, in_use)}/{column}={value}"
+        self._writer(rows.drop(column)).save(folder, mode="overwrite")
+        action = f"{spec} SET" if known else f"ADD {spec}"
+        self.spark.sql(f"ALTER TABLE {table} {action} LOCATION {sql_string(folder)}")
 
-    def swap(self, name: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table with rows that may be computed from it.
+    def overwrite_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Overwrite in place, in one job, the partitions that ``rows`` fall into; keep the rest.
 
-        The rows go to a new folder, and one catalog update then points the table there. A stop at
-        any moment leaves either the old or the new table. The old files stay where they are.
+        A stop can leave one of them empty, so this is for rows that can be derived again.
         """
-        folder = self._new_version(name)
-        self._writer_into(name, rows).save(folder)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {sql_string(folder)}")
-        self.spark.catalog.refreshTable(self.qualified(name))
-
-    def swap_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Iterable[int]
-    ) -> None:
-        """Like :meth:`swap`, for the listed partitions; one that gets no rows becomes empty."""
-        folder = self._new_version(name)
-        self._writer(rows).partitionBy(column).save(folder)
-        alter = f"ALTER TABLE {self.qualified(name)}"
-        for value in values:
-            partition = f"PARTITION ({column} = {value:d})"
-            place = sql_string(f"{folder}/{column}={value}")
-            make_folder(self.spark, f"{folder}/{column}={value}")
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {place}")
-            self.spark.sql(f"{alter} {partition} SET LOCATION {place}")
-        self.spark.catalog.refreshTable(self.qualified(name))
+        self._prepare(name, rows.schema, partition_by)
+        balanced = self._fitted(name, rows).hint("rebalance", *partition_by)
+        balanced.write.insertInto(self.qualified(name), overwrite=True)
 
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a lasting view; ``query`` may name catalog tables only."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.options)
+    def _create(
+        self, name: str, schema: StructType, partition_by: Sequence[str], folder: str
+    ) -> None:
+        options = self.options | (PARTITIONED_LAYOUT if partition_by else PLAIN_LAYOUT)
+        listed = ", ".join(" ".join(map(sql_string, option)) for option in options.items())
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.toNullable().toDDL()}) "
+            f"USING {self.file_format} OPTIONS ({listed}) {partitions} "
+            f"LOCATION {sql_string(folder)}"
+        )
+
+    def _prepare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> str:
+        """Create a table if absent and return its folder.
 
-    def _writer_into(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        """A writer of ``rows`` in the table's schema; rows that do not fit it are refused."""
-        self.ensure_table(name, rows.schema)
+        A table made elsewhere, without the layout's options, would hide loads or lose partitions.
+        """
+        self.ensure_table(name, schema, partition_by)
+        details = self._describe(self.qualified(name))
+        layout = PARTITIONED_LAYOUT if partition_by else PLAIN_LAYOUT
+        if not layout.items() <= details.get("storage_properties", {}).items():
+            raise ValueError(f"{name} was created without the options {layout}")
+        return details["location"]
+
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
         schema = self.table(name).schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
-        return self._writer(rows.to(schema))
+        return rows.to(schema)
 
-    def _home(self, name: str) -> str:
-        return f"{self.location}/{_checked(name).lower()}"
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.options)
 
-    def _new_version(self, name: str) -> str:
-        return f"{self._home(name)}-versions/{uuid.uuid4().hex}"
+    def _idle_folder(self, name: str, in_use: str | None) -> str:
+        home = f"{self.location}/{_checked(name).lower()}"
+        return home if in_use is None or in_use.endswith(ALTERNATE) else home + ALTERNATE
 
-    def _current_folder(self, name: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        return [row.data_type for row in details if row.col_name == "Location"][-1]
+    def _describe(self, target: str) -> dict:
+        [row] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").collect()
+        return json.loads(row[0])
 
 
 def _checked(name: str) -> str:

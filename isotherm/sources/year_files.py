@@ -20,6 +20,9 @@ from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 YEAR_FILE_PATTERN = r"([0-9]{4})\.csv\.gz"
 
+# Lines that ran together have very many fields, and the parser fails beyond its limit (20,480).
+CSV_OPTIONS = {"maxColumns": "1000000"}
+
 
 def year_file_name(year: int) -> str:
     return f"{year:04d}.csv.gz"
@@ -33,7 +36,7 @@ def year_of_file(name: str) -> int | None:
 
 def parse_line(line: Column | str = "raw_line") -> Column:
     """One line as a struct of the eight typed fields, by the rules of :meth:`YearFiles.read`."""
-    return F.from_csv(line, OBSERVATION_SCHEMA.toDDL())
+    return F.from_csv(line, OBSERVATION_SCHEMA.toDDL(), CSV_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,8 @@ class YearFiles:
         a value that is no number; extra fields are dropped. With ``mode="FAILFAST"`` a malformed
         line fails the job instead.
         """
-        path = self.locate(year)
-        return self.spark.read.csv(path, schema=OBSERVATION_SCHEMA, header=self.header, mode=mode)
+        reader = self.spark.read.schema(OBSERVATION_SCHEMA).options(**CSV_OPTIONS)
+        return reader.csv(self.locate(year), header=self.header, mode=mode)
 
     def read_untyped(
         self, width: int = len(OBSERVATION_COLUMNS), skip_header: bool = False
@@ -69,10 +72,9 @@ class YearFiles:
         The width is stated because Spark would take it from whichever line it happens on first.
         """
         fields = ", ".join(f"_c{position} string" for position in range(width))
+        reader = self.spark.read.schema(fields).options(**CSV_OPTIONS, header=skip_header)
         files = [
-            self.spark.read.csv(path, schema=fields, header=skip_header).select(
-                F.lit(name).alias("file_name"), "*"
-            )
+            reader.csv(path).select(F.lit(name).alias("file_name"), "*")
             for name, path in self._paths().items()
         ]
         if not files:

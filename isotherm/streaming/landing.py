@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.filesystem import make_folder
 from isotherm.schemas import OBSERVATION_FIELDS, OBSERVATION_SCHEMA
 from isotherm.sources.lake import PARTITION_COLUMNS, Lake, in_lake_layout
-from isotherm.sources.year_files import YEAR_FILE_PATTERN
+from isotherm.sources.year_files import CSV_OPTIONS, YEAR_FILE_PATTERN
 from isotherm.streaming.runner import triggered
 
 YEAR_FILE_GLOB = "[0-9][0-9][0-9][0-9].csv.gz"
@@ -28,7 +28,7 @@ def start_loading(
         lake.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A piece counts however old it is; by default those a week behind the newest are skipped.
         .option("maxFileAge", "36500d")
-        .csv(f"{landing}/{YEAR_FILE_GLOB}", schema=OBSERVATION_SCHEMA)
+        .csv(f"{landing}/{YEAR_FILE_GLOB}", schema=OBSERVATION_SCHEMA, **CSV_OPTIONS)
         .withColumn("file_year", year.try_cast("int"))
         .where(~F.col("station_id").eqNullSafe(HEADER_START))
     )
