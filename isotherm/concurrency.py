@@ -18,8 +18,8 @@ def run_each(
 ) -> list[Result]:
     """Apply ``action`` to every item concurrently and return the results in order.
 
-    A gzip file is read by a single task, so loading years one after another would leave a cluster
-    idle. If an action fails, those under way still finish before the error is raised.
+    A gzip file is unpacked by a single task, so loading years one after another would leave a
+    cluster idle. If an action fails, those under way still finish before the error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each thread needs its own copy of the caller's job group and scheduler pool.

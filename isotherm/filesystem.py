@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder``, without those that Spark treats as hidden; none if absent."""
     system, target = _resolve(spark, folder)

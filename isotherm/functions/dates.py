@@ -15,14 +15,21 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def _has_eight_digits_sql(column: str) -> str:
-    # Printing the number again exposes signs and padding. The calendar has no year 0.
+    # Eight bytes leave no room for a sign or padding unless the number is short; printing it
+    # again settles that rare case. The calendar has no year 0.
     number = f"try_cast({column} AS INT)"
-    return f"lpad(CAST({number} AS STRING), 8, '0') = {column} AND {number} >= 10000"
+    zero_padded = f"{number} >= 10000 AND lpad(CAST({number} AS STRING), 8, '0') = {column}"
+    return f"octet_length({column}) = 8 AND ({number} >= 10000000 OR {zero_padded})"
 
 
 def _date_from_number_sql(number: str) -> str:
-    parts = f"{number} div 10000, {number} div 100 % 100, {number} % 100"
-    return f"CAST(try_make_timestamp_ntz({parts}, 0, 0, 0) AS DATE)"
+    # make_date is faster but has no try_ form, so it gets only the days that every month has.
+    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
+    return (
+        f"CASE WHEN {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= 28 "
+        f"THEN make_date({year}, {month}, {day}) "
+        f"ELSE CAST(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0) AS DATE) END"
+    )
 
 
 def parse_date_sql(column: str) -> str:

@@ -1,5 +1,7 @@
 """Control over where Spark evaluates an expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,11 @@ def computed_once(value: Column) -> Column:
     Filters do not pass a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def bound_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` only once however often ``body`` mentions it.
+
+    Spark does not share common subexpressions inside the lambda of an array function.
+    """
+    return F.transform(F.array(value), body)[0]

@@ -46,8 +46,9 @@ def learn(observations: DataFrame, test_year: int) -> Outcome:
     """Learn from the years before ``test_year``, estimate every day, and score the later ones."""
     days = materialize(days_with_extremes(observations))
     # A mean outside its own day's extremes is a faulty reading, not an example.
-    training = _with_features(days).where(before_year(test_year)).where("tavg BETWEEN tmin AND tmax")
-    model = fit(least_squares(), training.withColumn("label", F.expr("tavg - midpoint")), FEATURES)
+    examples = days.where(before_year(test_year)).where("tavg BETWEEN tmin AND tmax")
+    training = _with_features(examples).withColumn("label", F.expr("tavg - midpoint"))
+    model = fit(least_squares(), training, FEATURES)
     estimates = estimate(model, days)
     scores = measure(
         estimates.where(~before_year(test_year)).where("tavg IS NOT NULL"),

@@ -77,7 +77,7 @@ def _by_element(mean: Column, high: Column, low: Column) -> Column:
 
 def _grade(tenths: Column) -> Column:
     """A size in tenths as a step from 0 to 20, two steps per doubling; -1 if it is unknown."""
-    return F.when(tenths.isNull(), -1).otherwise(F.least(F.floor(2 * F.log2(1 + tenths)), F.lit(20)))
+    return F.least(F.coalesce(F.floor(2 * F.log2(1 + tenths)), F.lit(-1)), F.lit(20))
 
 
 def _features() -> dict[str, Column]:
@@ -108,7 +108,7 @@ def score(model: PipelineModel | None, readings: DataFrame) -> DataFrame:
 
 def learn(observations: DataFrame, test_year: int) -> Outcome:
     """Learn from the flags before ``test_year``, then score the later readings."""
-    readings = described_readings(observations)
+    readings = materialize(described_readings(observations))
     counts = materialize(
         readings.groupBy(before_year(test_year).alias("known"), *FEATURES, "flagged").agg(
             F.count("*").alias("weight")
@@ -124,9 +124,8 @@ def learn(observations: DataFrame, test_year: int) -> Outcome:
         weightCol="weight", maxDepth=TREE_DEPTH, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=0
     )
     model = fit(tree, training, FEATURES)
-    # Features never look beyond their month, so the earlier years need not be described again.
-    later = observations.where(F.col("date_str") >= f"{test_year:04d}")
-    scored = score(model, described_readings(later)).select(*READING, "flagged", "score")
+    later = readings.where(~before_year(test_year))
+    scored = score(model, later).select(*READING, "flagged", "score")
     return Outcome(model, scored, _ranking_quality(score(model, counts.where("NOT known"))))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import from_tenths
+from isotherm.functions.windows import sliding_mean
 from isotherm.models.common import (
     Outcome,
     before_year,
@@ -33,11 +34,10 @@ def day_pairs(observations: DataFrame) -> DataFrame:
     """The station-days that follow a known day, with pulls from strictly earlier days."""
     series = Window.partitionBy("station_id").orderBy("day")
     previous = F.when(F.lag("day").over(series) == F.col("day") - 1, F.lag("tmp").over(series))
+    levels = {days: sliding_mean("tenths", series, -days, -2) for days in LOOKBACK_DAYS}
     pulls = [
-        F.zeroifnull(F.avg("tmp").over(series.rangeBetween(-days, -2)) - previous).alias(
-            f"pull_{days}"
-        )
-        for days in LOOKBACK_DAYS
+        F.zeroifnull(from_tenths(level) - previous).alias(f"pull_{days}")
+        for days, level in levels.items()
     ]
     return (
         station_days(observations)

@@ -124,9 +124,11 @@ def revision_history(changes: DataFrame, observations: DataFrame) -> DataFrame:
 
 def _stored_values(observations: DataFrame, changes: DataFrame) -> DataFrame:
     """The largest ``stored`` value of each reading; a small feed spares shuffling the others."""
-    changed = changes.select(*READING_KEY)
+    # A hash collision only lets a needless reading through.
+    key_hash = F.xxhash64(*READING_KEY)
+    changed = changes.select(key_hash.alias("changed"))
     if fits_broadcast(changed):
-        observations = observations.join(F.broadcast(changed), READING_KEY, "left_semi")
+        observations = observations.join(F.broadcast(changed), key_hash == changed[0], "left_semi")
     return observations.groupBy(*READING_KEY).agg(F.max("obs_value").alias("stored"))
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import leap_day_number, season_angle
-from isotherm.functions.evaluation import computed_once
-from isotherm.functions.numbers import array_sum, from_tenths
+from isotherm.functions.evaluation import bound_once, computed_once
+from isotherm.functions.numbers import from_tenths
+from isotherm.functions.windows import sliding_count, sliding_mean
 from isotherm.operators.readings import explode_days, monthly_means, station_days, station_months
 from isotherm.operators.regression import fit_plane
 
@@ -53,12 +54,12 @@ def daily_anomalies(observations: DataFrame, reach: int = 7, min_peers: int = 30
         .when(day > DAYS_IN_LEAP_YEAR - reach, F.array(day, day - DAYS_IN_LEAP_YEAR))
         .otherwise(F.array(day))
     )
-    peers = Window.partitionBy("station_id").orderBy("place").rangeBetween(-reach, reach)
+    peers = ("tenths", Window.partitionBy("station_id").orderBy("place"), -reach, reach)
     return (
         station_days(observations)
         .withColumn("day", leap_day_number("obs_date"))
         .withColumn("place", F.explode(places))
-        .withColumns({"peer_count": F.count("*").over(peers), "normal": F.avg("tenths").over(peers)})
+        .withColumns({"peer_count": sliding_count(*peers), "normal": sliding_mean(*peers)})
         .where((F.col("place") == day) & (F.col("peer_count") >= min_peers))
         .select(
             "station_id",
@@ -80,6 +81,8 @@ def clipped_climatology(
     A pool has at most 31 values per year on record, so it iterates inside its own row, as often
     as it needs, and the table is shuffled only once for that.
     """
+    if sigmas < 1:
+        raise ValueError("Clipping closer than one standard deviation could discard every value")
     pool = F.sort_array(F.array_compact(F.flatten(F.collect_list("days"))))
     pools = (
         station_months(observations, keep_flagged=True)
@@ -88,49 +91,46 @@ def clipped_climatology(
         .where(F.size("pool") >= min_days)
     )
 
-    def clip_unless_settled(state: Column, _: Column) -> Column:
-        def next_state(kept: Column) -> Column:
-            return _clip_state(kept, settled=F.size(kept) == F.size(state["kept"]))
-
-        clipped = F.transform(F.array(_without_outliers(state, sigmas)), next_state)[0]
+    def clip(state: Column, _: Column) -> Column:
+        kept = F.filter(state["kept"], lambda value: _is_within(value, state, sigmas))
+        clipped = bound_once(kept, lambda values: _clip_state(values, sigmas))
         return F.when(state["settled"], state).otherwise(clipped)
 
     # Every step but the last discards a value, so the pool's length is steps enough.
-    start = _clip_state(F.col("pool"), settled=F.lit(False))
-    clipped = pools.withColumn("end", computed_once(F.aggregate("pool", start, clip_unless_settled)))
-    count, total, squares = F.size("end.kept").cast("long"), F.col("end.total"), F.col("end.squares")
-    return clipped.select(
+    end = F.aggregate("pool", _clip_state(F.col("pool"), sigmas), clip)
+    kept, total = F.col("end.kept"), F.col("end.total")
+    count = F.size(kept).cast("long")
+    variance = F.try_divide(F.col("end.squares") - total * total / count, count - 1)
+    return pools.withColumn("end", computed_once(end)).select(
         "station_id",
         "obs_month",
         count.alias("kept_days"),
         (F.size("pool") - count).alias("discarded_days"),
-        from_tenths(F.col("end.origin") + total / count).alias("mean_tmp"),
-        from_tenths(F.sqrt(F.try_divide(squares - total * total / count, count - 1))).alias(
-            "stddev_tmp"
-        ),
+        from_tenths(kept[0] + total / count).alias("mean_tmp"),
+        from_tenths(F.sqrt(variance)).alias("stddev_tmp"),
     )
 
 
-def _clip_state(kept: Column, settled: Column) -> Column:
-    """Sorted values with their sums around the middle one, which keeps the sums small."""
-    origin = F.get(kept, F.shiftright(F.size(kept), 1))
-    return F.struct(
-        kept.alias("kept"),
-        settled.alias("settled"),
-        origin.alias("origin"),
-        array_sum(F.transform(kept, lambda value: value - origin)).alias("total"),
-        array_sum(F.transform(kept, lambda value: F.pow(value - origin, 2))).alias("squares"),
-    )
+def _clip_state(kept: Column, sigmas: float) -> Column:
+    """Sorted values, their sums above the first one, and whether both ends are within limits."""
+    zero, first, last = F.lit(0.0), kept[0], F.element_at(kept, -1)
+    total = F.aggregate(kept, zero, lambda so_far, value: so_far + (value - first))
+    squares = F.aggregate(kept, zero, lambda so_far, v: so_far + (v - first) * (v - first))
+
+    def with_verdict(sums: Column) -> Column:
+        settled = _is_within(first, sums, sigmas) & _is_within(last, sums, sigmas)
+        return sums.withField("settled", settled)
 
+    sums = F.struct(kept.alias("kept"), total.alias("total"), squares.alias("squares"))
+    return bound_once(sums, with_verdict)
 
-def _without_outliers(state: Column, sigmas: float) -> Column:
+
+def _is_within(value: Column, state: Column, sigmas: float) -> Column:
     """The test is multiplied out, so whole tenths that lie exactly on the limit are kept."""
     count, total = F.size(state["kept"]), state["total"]
-    limit = float(sigmas) ** 2 * count * (count * state["squares"] - total * total)
-    return F.filter(
-        state["kept"],
-        lambda value: F.pow(count * (value - state["origin"]) - total, 2) * (count - 1) <= limit,
-    )
+    distance = count * (value - state["kept"][0]) - total
+    spread = count * (count * state["squares"] - total * total)
+    return distance * distance * (count - 1) <= sigmas**2 * spread
 
 
 def seasonal_cycle(observations: DataFrame) -> DataFrame:

@@ -104,11 +104,12 @@ def rainfall_indices(observations: DataFrame) -> DataFrame:
 
 def warm_and_cold_days(observations: DataFrame, min_pool: int = 60) -> DataFrame:
     """Per station and year, the days beyond the exact deciles of their calendar month."""
-    months = station_months(observations).withColumn("days", F.array_compact("days"))
     pools = (
-        months.repartition("station_id")
+        station_months(observations)
+        .withColumns({"days": F.array_compact("days"), "obs_year": F.year("month_start")})
+        .repartition("station_id")
         .groupBy("station_id", F.month("month_start"))
-        .agg(F.collect_list(F.struct(F.year("month_start").alias("obs_year"), "days")).alias("years"))
+        .agg(F.collect_list(F.struct("obs_year", "days")).alias("years"))
         .withColumn("pool", F.sort_array(F.flatten("years.days")))
         .where(F.size("pool") >= min_pool)
     )

@@ -9,7 +9,7 @@ from isotherm.functions.geo import AXES
 
 
 def explode_cubes(rows: DataFrame, low: Sequence[Column], high: Sequence[Column]) -> DataFrame:
-    """Repeat each row for every ``cube`` whose indices lie from ``low`` to ``high`` on each axis."""
+    """Repeat each row for every ``cube`` with indices from ``low`` to ``high`` on each axis."""
     for axis, first, last in zip(AXES, low, high):
         rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
     cube = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])

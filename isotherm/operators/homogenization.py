@@ -96,14 +96,22 @@ def _differences(means: DataFrame, pairs: DataFrame, settings: Settings) -> Data
 
 
 def _all_breaks(differences: DataFrame, settings: Settings) -> DataFrame:
-    """Find and remove breaks until none is left. Only the breaks are stored between passes."""
-    breaks = small_frame(differences.sparkSession, [], BREAK_SCHEMA)
+    """Find and remove breaks until none is left.
+
+    Only the breaks are stored between passes, and a pass revisits only the stations at or next to
+    which the one before found something.
+    """
+    breaks, due = small_frame(differences.sparkSession, [], BREAK_SCHEMA), differences
+    pairs = materialize(differences.select(PAIR).distinct())
     for _ in range(settings.max_passes):
-        found = materialize(_find_breaks(_without(breaks, differences), settings))
+        found = materialize(_find_breaks(_without(breaks, due), settings))
         if found.isEmpty():
             return breaks
-        breaks = breaks.union(_strongest_nearby(found, settings).select(breaks.columns))
-        breaks = materialize(breaks)
+        accepted = _strongest_nearby(found, settings).select(breaks.columns)
+        breaks = materialize(breaks.union(accepted))
+        moved = found.select("station_id")
+        beside = pairs.join(moved.toDF("neighbour_id"), "neighbour_id", "left_semi")
+        due = differences.join(moved.union(beside.select("station_id")), "station_id", "left_semi")
     warnings.warn(f"Breaks may remain after {settings.max_passes} passes", RuntimeWarning)
     return breaks
 

@@ -73,7 +73,8 @@ def nearest_among(
 ) -> DataFrame:
     """:func:`nearest_neighbours` among the catalogue's stations that occur in ``reporting``."""
     active = reporting.select("station_id").distinct()
-    return nearest_neighbours(station_positions(stations).join(active, "station_id"), count, radius_km)
+    positions = station_positions(stations).join(active, "station_id")
+    return nearest_neighbours(positions, count, radius_km)
 
 
 def _with_reach(points: DataFrame, count: int, limit_km: float) -> DataFrame:

@@ -10,7 +10,6 @@ from isotherm.operators.readings import (
     MIN_DAYS_PER_MONTH,
     days_side_by_side,
     explode_days,
-    station_days,
     station_months,
 )
 from isotherm.operators.series import unbroken_runs
@@ -36,7 +35,13 @@ def inconsistent_days(observations: DataFrame) -> DataFrame:
 
 def stuck_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
     """Unbroken runs of at least ``min_days`` days on which a thermometer gave one value."""
-    days = station_days(observations, TEMPERATURE_ELEMENTS, keep_flagged=True)
+    months = station_months(observations, TEMPERATURE_ELEMENTS, keep_flagged=True)
+    days = explode_days(months.repartition("station_id").withColumn("month", F.col("days")))
+    if min_days > 1:
+        # Most days differ from both of their neighbours in the month and need not be sorted.
+        slot = F.datediff("obs_date", "month_start")
+        differs = [F.get("month", slot + step) != F.col("tenths") for step in (-1, 1)]
+        days = days.where(~F.coalesce(differs[0] & differs[1], F.lit(False)))
     return (
         unbroken_runs(days, ["tenths", "station_id", "element"])
         .where(F.col("day_count") >= min_days)

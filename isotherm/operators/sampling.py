@@ -1,13 +1,17 @@
 """Repeatable random samples of a fixed size from every group."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.joins import lookup_join
 from isotherm.operators.ranking import top_per_group
+from isotherm.workspace import materialize
 
 MANTISSA_BITS = 52
+BUCKETS = 4096
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -18,25 +22,48 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     sample. Equal rows need independent times all the same. They are counted, and only their first
     ``size`` finishes are generated: with *n* copies still waiting, the next is *n* times sooner.
     """
-    copies = F.col("copies")
-
-    def wait(finished: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.col("identity"), finished), 64 - MANTISSA_BITS)
-        return -F.log((bits + 0.5) / 2.0**MANTISSA_BITS) / (copies - finished)
-
+    hashed = rows.withColumns({"_group": _hash(keys, 0), "_row": _hash(rows.columns, seed)})
+    copies = F.col("_copies")
     finish = F.aggregate(
-        F.sequence(F.lit(0), F.col("copy")), F.lit(0.0), lambda time, done: time + wait(done)
+        F.sequence(F.lit(0), F.col("_copy")),
+        F.lit(0.0),
+        lambda time, done: time + _wait(done) / (copies - done),
     )
-    # Hashes skip nulls, so which fields are null is hashed too.
-    fields = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
     waiting = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("identity", F.xxhash64(F.lit(seed), *fields))
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
-        .withColumn("finish", finish)
+        _contenders(hashed, size)
+        .groupBy("_group", "_row", *rows.columns, "group_rows")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
+        .withColumn("_finish", finish)
+    )
+    return top_per_group(waiting, ["_group"], ["_finish"], size).select(*rows.columns, "group_rows")
+
+
+def _hash(columns: Sequence[str], seed: int) -> Column:
+    """Hashes skip nulls, so which fields are null is hashed too."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
+def _wait(number: Column) -> Column:
+    """The row's ``number``-th exponential variate."""
+    bits = F.shiftrightunsigned(F.xxhash64("_row", number.cast("long")), 64 - MANTISSA_BITS)
+    return -F.log((bits + 0.5) / 2.0**MANTISSA_BITS)
+
+
+def _contenders(hashed: DataFrame, size: int) -> DataFrame:
+    """Spare the shuffle the rows that would finish long after their sample is full.
+
+    No row has more copies than the fullest hash bucket of its group, which bounds how early it can
+    finish. The chance that a sample is still short at the deadline is below 1e-20.
+    """
+    groups = materialize(
+        hashed.groupBy("_group", F.pmod("_row", F.lit(BUCKETS)))
+        .count()
+        .groupBy("_group")
+        .agg(F.sum("count").alias("group_rows"), F.max("count").alias("_most_copies"))
     )
-    group = F.struct(*keys).alias("group")
-    sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
-    drawn = top_per_group(waiting, keys, ["finish"], size).select(*rows.columns, group)
-    return drawn.join(sizes, "group").drop("group")
+    finishers = size + 10 * math.sqrt(size) + 50
+    # The logarithm is null, and so there is no deadline, for a group smaller than that.
+    deadline = -F.log1p(-finishers / F.col("group_rows"))
+    in_time = deadline.isNull() | (_wait(F.lit(0)) / F.col("_most_copies") <= deadline)
+    return lookup_join(hashed, groups, ["_group"], spread_by="_row").where(in_time)

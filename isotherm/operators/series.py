@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import from_tenths
+from isotherm.functions.windows import sliding_count, sliding_mean
 from isotherm.operators.readings import station_days
 
 
 def unbroken_runs(days: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
     """One row per longest stretch of consecutive dates that share ``keys``."""
     # Within a stretch, the date and the row number advance in step.
-    run = F.unix_date("obs_date") - F.row_number().over(Window.partitionBy(*keys).orderBy("obs_date"))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("obs_date"))
     return (
-        days.withColumn("run", run)
+        days.withColumn("run", F.unix_date("obs_date") - number)
         .groupBy(*keys, "run")
         .agg(
             F.min("obs_date").alias("start_date"),
@@ -31,9 +32,9 @@ def rolling_means(observations: DataFrame, spans: Sequence[int] = (7, 30)) -> Da
     series = Window.partitionBy("station_id").orderBy("day")
     columns = []
     for span in spans:
-        trailing = series.rangeBetween(1 - span, 0)
-        columns.append(from_tenths(F.avg("tenths").over(trailing)).alias(f"mean_{span}d"))
-        columns.append(F.count("*").over(trailing).alias(f"days_{span}d"))
+        trailing = ("tenths", series, 1 - span, 0)
+        columns.append(from_tenths(sliding_mean(*trailing)).alias(f"mean_{span}d"))
+        columns.append(sliding_count(*trailing).alias(f"days_{span}d"))
     days = station_days(observations).withColumn("day", F.unix_date("obs_date"))
     return days.select("station_id", "obs_date", from_tenths("tenths").alias("tmp"), *columns)
 

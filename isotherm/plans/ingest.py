@@ -55,17 +55,21 @@ def ingest_with_quarantine(lines: DataFrame, lake: Lake, warehouse: Warehouse) -
     quarantine and the counts per file describe this download and replace earlier ones.
     """
     files = list_files(lines)
-    judged = judge_reading_lines(without_headers(lines, files))
+    sound = F.col("reason").isNull()
+    # Judging is the costly part, so it is done once; only refused lines need their text kept.
+    judged = materialize(
+        judge_reading_lines(without_headers(lines, files)).withColumn(
+            "raw_line", F.when(~sound, F.col("raw_line"))
+        )
+    )
 
     def load(year: int | None) -> None:
         names = [file.file_name for file in files if year_of_file(file.file_name) == year]
-        lake.replace_year(year, judged.where(F.col("file_name").isin(names)).where("reason IS NULL"))
+        lake.replace_year(year, judged.where(F.col("file_name").isin(names) & sound))
 
     run_each(lake.spark, load, {year_of_file(file.file_name) for file in files})
-    quarantine = warehouse.replace(
-        LINE_QUARANTINE_TABLE,
-        judged.where("reason IS NOT NULL").select("line_id", "file_name", "reason", "raw_line"),
-    )
+    refusals = judged.where(~sound).select("line_id", "file_name", "reason", "raw_line")
+    quarantine = warehouse.replace(LINE_QUARANTINE_TABLE, refusals)
     checked = small_frame(
         lake.spark,
         [(file.file_name, file.line_count - 1) for file in files],

@@ -73,7 +73,9 @@ def _current_report(observations: DataFrame, stations: DataFrame) -> DataFrame:
     return report.select("Station_id", "Year", "City", *FIGURES)
 
 
-def store_current_report(observations: DataFrame, stations: DataFrame, warehouse: Warehouse) -> None:
+def store_current_report(
+    observations: DataFrame, stations: DataFrame, warehouse: Warehouse
+) -> None:
     """Build from scratch the report that :func:`refresh_current_report` maintains."""
     report = _current_report(observations, stations)
     warehouse.replace(CURRENT_REPORT_TABLE, report.hint("rebalance", "Year"), ["Year"])
@@ -114,7 +116,9 @@ def deduplicate(observations: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(REPAIRED_TABLE, feed.best_rows(observations))
 
 
-def record_revisions(changes: DataFrame, observations: DataFrame, warehouse: Warehouse) -> DataFrame:
+def record_revisions(
+    changes: DataFrame, observations: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Store and return the audit trail of the feed against the readings from before it."""
     return warehouse.replace(HISTORY_TABLE, feed.revision_history(changes, observations))
 

@@ -12,11 +12,13 @@ from isotherm.plans.ingest import ingest_year
 from isotherm.plans.progress import DEFAULT_RUN, Progress
 from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_NAMES
 from isotherm.sources.lake import Lake, LakeReader
+from isotherm.sources.layout import spread_for_writing
 from isotherm.sources.warehouse import Warehouse, country_table
 from isotherm.sources.year_files import YearFiles
 
 ALL_COUNTRIES_TABLE = "raw_by_country"
 NO_COUNTRY_TABLE = "raw_without_country"
+BY_COUNTRY_AND_YEAR = ["countryCode", "fileYear"]
 
 
 def raw_table(country: str) -> str:
@@ -75,38 +77,33 @@ def publish_all_countries(
 ) -> None:
     """Publish every country's rows, of all or the given years, one partition per country and year.
 
-    Each year is one job, after which its countries are recorded as finished. Resuming a ``run``
+    Years run side by side, and each records its countries as finished. Resuming a ``run``
     publishes only the others, and publishing a country and year again replaces its rows. Rows
     whose id does not start with a country code are kept aside by year.
     """
     progress = Progress(warehouse, run)
     finished = progress.finished()
-    pending: dict[int | None, list[str]] = defaultdict(list)
-    countries, stray_years = set(), set()
+    pending: dict[int | None, set[str | None]] = defaultdict(set)
     for year, code in lake.partitions(years):
-        if is_country_code(code):
-            countries.add(code)
-            if _step(code, year) not in finished:
-                pending[year].append(code)
-        elif _step("none", year) not in finished:
-            stray_years.add(year)
-
+        if _step(code, year) not in finished:
+            pending[year].add(code)
     rows = OBSERVATION_NAMES.to_stored(lake.observations())
-    country, file_year = F.col("countryCode"), F.col("fileYear")
 
     def publish(year: int | None) -> None:
-        due = rows.where(file_year.eqNullSafe(year) & country.isin(pending[year]))
-        warehouse.overwrite_partitions(ALL_COUNTRIES_TABLE, due, ["countryCode", "fileYear"])
-        progress.record(_step(code, year) for code in pending[year])
-
-    warehouse.ensure_table(ALL_COUNTRIES_TABLE, rows.schema, ["countryCode", "fileYear"])
-    run_each(warehouse.spark, publish, list(pending))
-    if stray_years:
-        in_stray_years = F.coalesce(file_year.isin(stray_years - {None}), F.lit(None in stray_years))
-        strays = rows.where(in_stray_years & (country.isNull() | ~country.isin(countries)))
-        warehouse.overwrite_partitions(NO_COUNTRY_TABLE, strays.drop("countryCode"), ["fileYear"])
-        progress.record(_step("none", year) for year in stray_years)
-
-
-def _step(country: str, year: int | None) -> str:
-    return f"publish/{country}/{year}"
+        country = F.col("countryCode")
+        of_year = rows.where(F.col("fileYear").eqNullSafe(year))
+        countries = set(filter(is_country_code, pending[year]))
+        if countries:
+            due = spread_for_writing(of_year.where(country.isin(countries)), BY_COUNTRY_AND_YEAR)
+            warehouse.overwrite_partitions(ALL_COUNTRIES_TABLE, due, BY_COUNTRY_AND_YEAR)
+        if others := pending[year] - countries:
+            strays = of_year.where(country.isNull() | country.isin(others)).drop("countryCode")
+            warehouse.overwrite_partitions(NO_COUNTRY_TABLE, strays, ["fileYear"])
+        progress.record({_step(code, year) for code in pending[year]})
+
+    warehouse.ensure_table(ALL_COUNTRIES_TABLE, rows.schema, BY_COUNTRY_AND_YEAR)
+    run_each(warehouse.spark, publish, pending)
+
+
+def _step(code: str | None, year: int | None) -> str:
+    return f"publish/{code if is_country_code(code) else 'no country'}/{year}"

@@ -86,8 +86,8 @@ def publish_world_report(lake: LakeReader, warehouse: Warehouse) -> DataFrame:
     """Replace the yearly report of all countries and years, partitioned by file year."""
     report = yearly_temperature(lake.observations(), lake.stations(), by=["file_year"])
     columns = ["fileYear", "countryCode", "Station_id", "Year", "City", "Readings", *FIGURES]
-    report = report.withColumns({"fileYear": F.col("file_year"), "countryCode": country_of("Station_id")})
-    balanced = report.select(columns).hint("rebalance", "fileYear")
+    added = {"fileYear": F.col("file_year"), "countryCode": country_of("Station_id")}
+    balanced = report.withColumns(added).select(columns).hint("rebalance", "fileYear")
     return warehouse.replace(WORLD_REPORT_TABLE, balanced, ["fileYear"]).select(columns)
 
 

@@ -37,7 +37,9 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
     return PipelineModel.load(path) if exists(warehouse.spark, path) else None
 
 
-def publish_climate_zones(observations: DataFrame, warehouse: Warehouse, count: int = 5) -> DataFrame:
+def publish_climate_zones(
+    observations: DataFrame, warehouse: Warehouse, count: int = 5
+) -> DataFrame:
     """Cluster the stations, store the zones' centres, and return each station's zone."""
     stations, centres = zones.cluster(zones.station_profiles(observations), count)
     warehouse.replace(ZONE_TABLE, centres)

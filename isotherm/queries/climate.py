@@ -56,7 +56,8 @@ waves AS (
     FROM days QUALIFY count(DISTINCT obs_month) OVER (PARTITION BY station_id) = 12
 ),
 independent AS (
-    SELECT *, c - s * regr_slope(c, s) OVER own AS c_only, s - c * regr_slope(s, c) OVER own AS s_only
+    SELECT *, c - s * regr_slope(c, s) OVER own AS c_only,
+           s - c * regr_slope(s, c) OVER own AS s_only
     FROM waves WINDOW own AS (PARTITION BY station_id)
 ),
 terms AS (

@@ -33,8 +33,9 @@ INFER_FILE_SCHEMAS_SQL = f"""
 WITH {sql.CSV_ROWS},
 headers AS (
     SELECT file_name, generate_subscripts(fields, 1)::INT AS column_no,
-           coalesce(unnest(fields), '') AS column_name
-    FROM all_rows WHERE is_first
+           unnest(fields) AS column_name
+    FROM (SELECT file_name, string_split(arg_min(raw_line, line_id), ',') AS fields
+          FROM observation_lines GROUP BY ALL)
 )
 SELECT file_name, column_no, column_name,
        CASE WHEN bool_and(regexp_full_match(field, '[+-]?[0-9]+')) THEN 'integer'

@@ -46,7 +46,9 @@ def observation_revision_history(spark: SparkSession, data_dir: str) -> DataFram
 
 OBSERVATION_REVISION_HISTORY_SQL = f"""
 WITH {sql.CHANGES},
-stored AS (SELECT station_id, date_str, element, max(obs_value) AS old FROM observations GROUP BY ALL)
+stored AS (
+    SELECT station_id, date_str, element, max(obs_value) AS old FROM observations GROUP BY ALL
+)
 SELECT change_id, station_id, date_str, element, change_type, obs_value, received_at,
        (row_number() OVER versions)::INT AS version_no,
        lag(if(change_type = 'delete', NULL, obs_value), 1, old) OVER versions AS previous_value,
@@ -86,7 +88,9 @@ fresh AS (
     SELECT station_id, arg_max([station_name, lat, lon, elevation], line_id) AS new FROM catalogue
     WHERE regexp_full_match(station_id, '[A-Z0-9]{{11}}') AND station_name <> '' GROUP BY ALL
 ),
-stored AS (SELECT station_id, min([station_name, lat, lon, elevation]) AS old FROM stations GROUP BY 1)
+stored AS (
+    SELECT station_id, min([station_name, lat, lon, elevation]) AS old FROM stations GROUP BY ALL
+)
 SELECT station_id, coalesce(new, old)[2] AS lat, coalesce(new, old)[3] AS lon,
        coalesce(new, old)[4] AS elevation, coalesce(new, old)[1] AS station_name,
        CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'retained'

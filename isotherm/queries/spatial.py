@@ -32,7 +32,8 @@ WITH RECURSIVE {sql.POSITIONS}, {sql.close_pairs("positions", 1)},
 reachable AS (
     SELECT station_id, station_id AS reached FROM positions
     UNION
-    SELECT reachable.station_id, neighbour_id FROM reachable JOIN pairs ON pairs.station_id = reached
+    SELECT reachable.station_id, neighbour_id
+    FROM reachable JOIN pairs ON pairs.station_id = reached
 )
 SELECT station_id, min(reached) AS site_id, count(*) AS site_size FROM reachable GROUP BY ALL
 """
@@ -41,5 +42,5 @@ SELECT station_id, min(reached) AS site_id, count(*) AS site_size FROM reachable
 def kriged_temperature_map(spark: SparkSession, data_dir: str, degrees: float = 5) -> DataFrame:
     """A gapless world map of each month's temperature, with an uncertainty for every cell."""
     snapshot = Snapshot(spark, data_dir)
-    means, positions = monthly_means(snapshot.observations()), station_positions(snapshot.stations())
-    return temperature_map(means, positions, MapGrid(degrees))
+    positions = station_positions(snapshot.stations())
+    return temperature_map(monthly_means(snapshot.observations()), positions, MapGrid(degrees))

@@ -19,6 +19,7 @@ from isotherm.schemas import (
     OBSERVATION_SCHEMA,
     STATION_NAMES,
 )
+from isotherm.sources.layout import spread_for_writing
 
 PARTITION_COLUMNS = ["fileYear", "countryCode"]
 Partition = tuple[int | None, str | None]
@@ -127,10 +128,9 @@ class Lake:
     def _write(self, rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
         if self._is_fed_by_stream():
             raise ValueError(f"A stream feeds {self.root}; its readers would miss a batch load")
-        # Rebalancing gives a small country one file and splits a large one over many tasks.
         # Sorting by element lets a reader of one element skip the others' row groups.
         (
-            rows.hint("rebalance", *partition_by)
+            spread_for_writing(rows, partition_by)
             .sortWithinPartitions(*partition_by, "Element")
             .write.partitionBy(*partition_by)
             .option("partitionOverwriteMode", "static")

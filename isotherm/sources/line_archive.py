@@ -76,7 +76,7 @@ def restore_catalogue(lines: DataFrame, path: str) -> None:
 
 def _under_header(first: Row) -> Column:
     # A reader would pass over a blank first line and take the next one for the header.
-    header = first.raw_line if first.raw_line.strip() else ","
+    header = first.raw_line if first.raw_line.strip() else '""'
     body = F.when(F.col("line_id") != first.line_id, F.col("raw_line"))
     opens_part = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK) == 0
     return F.concat_ws("\n", F.when(opens_part, header), body)

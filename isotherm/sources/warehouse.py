@@ -127,8 +127,7 @@ class Warehouse:
         A stop can leave one of them empty, so this is for rows that can be derived again.
         """
         self._prepare(name, rows.schema, partition_by)
-        balanced = self._fitted(name, rows).hint("rebalance", *partition_by)
-        balanced.write.insertInto(self.qualified(name), overwrite=True)
+        self._fitted(name, rows).write.insertInto(self.qualified(name), overwrite=True)
 
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a lasting view; ``query`` may name catalog tables only."""

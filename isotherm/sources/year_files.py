@@ -1,7 +1,8 @@
 """The source's yearly CSV files of readings, named ``YEAR.csv.gz``.
 
-Gzip cannot be split, so one file is read by one task. A large year can instead be delivered as a
-folder of that name holding many parts, each with its own header line, as Spark itself writes CSV.
+Gzip cannot be split, so one task unpacks a file, though all share in parsing it. A year too large
+for that can be delivered as a folder of that name holding many parts, each with its own header
+line, as Spark itself writes CSV.
 """
 
 import csv
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.errors import MissingInputError
-from isotherm.filesystem import exists, list_names
+from isotherm.filesystem import exists, is_folder, list_names
 from isotherm.frames import small_frame
+from isotherm.functions.text import is_blank
 from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 YEAR_FILE_PATTERN = r"([0-9]{4})\.csv\.gz"
@@ -23,6 +25,8 @@ YEAR_FILE_PATTERN = r"([0-9]{4})\.csv\.gz"
 # Lines that ran together have very many fields, and the parser fails beyond its limit (20,480).
 CSV_OPTIONS = {"maxColumns": "1000000"}
 
+LINES_PER_BLOCK = 4096
+
 
 def year_file_name(year: int) -> str:
     return f"{year:04d}.csv.gz"
@@ -34,9 +38,9 @@ def year_of_file(name: str) -> int | None:
     return int(found[1]) if found else None
 
 
-def parse_line(line: Column | str = "raw_line") -> Column:
+def parse_line(line: Column | str = "raw_line", mode: str = "PERMISSIVE") -> Column:
     """One line as a struct of the eight typed fields, by the rules of :meth:`YearFiles.read`."""
-    return F.from_csv(line, OBSERVATION_SCHEMA.toDDL(), CSV_OPTIONS)
+    return F.from_csv(line, OBSERVATION_SCHEMA.toDDL(), CSV_OPTIONS | {"mode": mode})
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,12 @@ class YearFiles:
         a value that is no number; extra fields are dropped. With ``mode="FAILFAST"`` a malformed
         line fails the job instead.
         """
-        reader = self.spark.read.schema(OBSERVATION_SCHEMA).options(**CSV_OPTIONS)
-        return reader.csv(self.locate(year), header=self.header, mode=mode)
+        path = self.locate(year)
+        if is_folder(self.spark, path):
+            reader = self.spark.read.schema(OBSERVATION_SCHEMA).options(**CSV_OPTIONS)
+            return reader.csv(path, header=self.header, mode=mode)
+        lines = self._dealt_out(path).where(~is_blank("value"))
+        return lines.select(parse_line("value", mode).alias("fields")).select("fields.*")
 
     def read_untyped(
         self, width: int = len(OBSERVATION_COLUMNS), skip_header: bool = False
@@ -88,6 +96,18 @@ class YearFiles:
         }
         return {name: next(csv.reader([line.value])) for name, line in first_lines.items() if line}
 
+    def _dealt_out(self, path: str) -> DataFrame:
+        """The data lines of one gzip file, handed to all cores in blocks as they are unpacked."""
+        number = F.col("number")
+        return (
+            self.spark.read.text(path)
+            .withColumn("number", F.monotonically_increasing_id())
+            .where(number >= int(self.header))
+            .repartitionById(
+                self.spark.sparkContext.defaultParallelism, (number / LINES_PER_BLOCK).cast("int")
+            )
+        )
+
     def _paths(self) -> dict[str, str]:
         names = list_names(self.spark, self.folder)
         return {unquote(name): f"{self.folder}/{name}" for name in names}

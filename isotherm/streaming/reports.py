@@ -60,6 +60,7 @@ class HeatAlerts:
 
         def store(alerts: DataFrame, batch_id: int) -> None:
             raised = self.table.read(before=batch_id)
-            self.table.write(alerts.join(raised, ["station_id", "alert_date"], "left_anti"), batch_id)
+            new = alerts.join(raised, ["station_id", "alert_date"], "left_anti")
+            self.table.write(new, batch_id)
 
         return start_batches(complete, self.folder, store, interval)

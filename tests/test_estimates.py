@@ -28,14 +28,15 @@ def exactly(data_dir, statement):
 
 def spelled(rows):
     """Rows as text, in which NaN equals itself and both zeros are one value."""
-    return bag([str(field + 0.0 if isinstance(field, float) else field) for field in row] for row in rows)
+    return bag([str(x + 0.0 if isinstance(x, float) else x) for x in row] for row in rows)
 
 
 def test_active_stations_are_within_five_percent(spark, data_dir):
     truth = exactly(
         data_dir,
         """SELECT element, file_year, count(*), count(DISTINCT station_id) FROM observations
-           WHERE station_id IS NOT NULL AND element IS NOT NULL GROUP BY element, ROLLUP (file_year)""",
+           WHERE station_id IS NOT NULL AND element IS NOT NULL
+           GROUP BY element, ROLLUP (file_year)""",
     )
     rows = estimates.approx_active_stations(spark, data_dir).collect()
     assert len(rows) == len(truth)

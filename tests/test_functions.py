@@ -56,7 +56,8 @@ def test_leap_day_number_gives_a_date_the_same_number_every_year(spark):
 def test_hours_and_dates_are_cut_in_utc_whatever_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     instants = [datetime(1969, 12, 31, 23, 59, 59, 999999, timezone.utc)]
-    assert evaluate(spark, F.unix_seconds(dates.utc_hour("value")), instants, "timestamp") == [-3600]
+    hour = F.unix_seconds(dates.utc_hour("value"))
+    assert evaluate(spark, hour, instants, "timestamp") == [-3600]
     assert evaluate(spark, dates.utc_date("value"), instants, "timestamp") == [date(1969, 12, 31)]
 
 
@@ -109,7 +110,8 @@ def test_distances_have_no_seam(spark):
 def test_z_order_interleaves_the_axes(spark):
     low, high = -geo.EARTH_RADIUS_KM, geo.EARTH_RADIUS_KM
     points = [(low, low, low), (high, low, low), (low, high, low), (low, low, high)]
-    places = evaluate(spark, geo.z_order(F.col("value")), points, "struct<x:double,y:double,z:double>")
+    kind = "struct<x: double, y: double, z: double>"
+    places = evaluate(spark, geo.z_order(F.col("value")), points, kind)
     assert places == [0, int("001" * 21, 2), int("010" * 21, 2), int("100" * 21, 2)]
 
 

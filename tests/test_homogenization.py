@@ -10,7 +10,7 @@ from tests.builders import frame, listing
 MONTHS = [date(year, month, 1) for year in range(2016, 2024) for month in range(1, 13)]
 
 # Made-up moves: station, first month at the new level, and the shift in degrees.
-PLANTED = [("N00", 40, 2.0), ("N01", 25, -1.5), ("N01", 70, 2.5), ("N02", 41, -1.2), ("T0", 50, 2.0)]
+PLANTED = [("N00", 40, 2), ("N01", 25, -1.5), ("N01", 70, 2.5), ("N02", 41, -1.2), ("T0", 50, 2)]
 
 
 @pytest.fixture(scope="module")

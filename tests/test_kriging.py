@@ -13,6 +13,10 @@ GRID = kriging.MapGrid(10)
 MONTHS = [date(2021, month, 1) for month in range(1, 13)]
 SILL, RANGE_KM, NOISE = 9.0, 2500.0, 0.25
 
+MEAN_SCHEMA = "station_id string, month_start date, mean_tmp double"
+POSITION_SCHEMA = "station_id string, lat double, lon double"
+TRUTH_SCHEMA = "month_start date, cell_lat double, cell_lon double, truth double"
+
 
 @pytest.fixture(scope="module")
 def world(spark):
@@ -20,7 +24,7 @@ def world(spark):
     rng = np.random.default_rng(0)
     centres = np.array([(lat, lon) for lat in range(-55, 60, 10) for lon in range(-175, 180, 10)])
     lat, lon = np.radians(centres).T
-    points = 6371 * np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    points = 6371 * np.c_[np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
     covariance = SILL * np.exp(-np.linalg.norm(points - points[:, None], axis=2) / RANGE_KM)
     weather = np.linalg.cholesky(covariance) @ rng.normal(size=(len(centres), len(MONTHS)))
     truth = 40 * np.cos(lat)[:, None] - 15 + weather
@@ -38,9 +42,9 @@ def world(spark):
         for at, month in enumerate(MONTHS)
     ]
     return (
-        small_frame(spark, means, "station_id string, month_start date, mean_tmp double"),
-        small_frame(spark, positions, "station_id string, lat double, lon double"),
-        small_frame(spark, cells, "month_start date, cell_lat double, cell_lon double, truth double"),
+        small_frame(spark, means, MEAN_SCHEMA),
+        small_frame(spark, positions, POSITION_SCHEMA),
+        small_frame(spark, cells, TRUTH_SCHEMA),
     )
 
 
@@ -85,8 +89,8 @@ def test_held_out_stations_of_the_sample_lie_within_the_stated_scatter(sample):
 
 
 def test_a_single_station_on_the_maps_corner_fills_the_map(spark):
-    means = small_frame(spark, [("A", MONTHS[0], -30.0)], "station_id string, month_start date, mean_tmp double")
-    positions = small_frame(spark, [("A", 90.0, 180.0)], "station_id string, lat double, lon double")
+    means = small_frame(spark, [("A", MONTHS[0], -30.0)], MEAN_SCHEMA)
+    positions = small_frame(spark, [("A", 90.0, 180.0)], POSITION_SCHEMA)
     cells = kriging.temperature_map(means, positions, kriging.MapGrid(90)).toPandas()
     assert cells.kriged_tmp.tolist() == pytest.approx([-30] * 8)
     assert cells.station_count.sum() == 1

@@ -195,10 +195,11 @@ def test_publishing_all_countries_never_doubles_rows(files, lake, warehouse, sto
     with pytest.raises(Stop):
         publish.publish_all_countries(lake, warehouse)
     assert {"publish/US/2021", "publish/VM/2023"} <= Progress(warehouse).finished()
+    expected = {("US", 2021): 1, ("US", 2022): 1, ("VM", 2022): 11, ("VM", 2023): 2}
     for run in ("initial", "initial", "again"):
         publish.publish_all_countries(lake, warehouse, run=run)
         published = warehouse.table(publish.ALL_COUNTRIES_TABLE).select("countryCode", "fileYear")
-        assert bag(published) == {("US", 2021): 1, ("US", 2022): 1, ("VM", 2022): 11, ("VM", 2023): 2}
+        assert bag(published) == expected
         assert warehouse.table(publish.NO_COUNTRY_TABLE).count() == 2
 
 
@@ -208,9 +209,10 @@ def test_each_checked_line_ends_in_either_lake_or_quarantine(spark, lake, wareho
     lines = frame(spark, "observation_lines", [(at, *row) for at, row in enumerate(named)])
     for _ in range(2):
         ingest.ingest_with_quarantine(lines, lake, warehouse)
-    counts = [("2021.csv.gz", 1, 2), ("2022.csv.gz", 9, 3), ("2023.csv.gz", 1, 1), ("extra.csv", 1, 0)]
-    assert bag(warehouse.table(ingest.INGEST_COUNTS_TABLE)) == bag(counts)
-    assert bag(lake.observations().select("file_year")) == {(2021,): 1, (2022,): 9, (2023,): 1, (None,): 1}
+    counts = [("2021.csv.gz", 1, 2), ("2022.csv.gz", 9, 3), ("2023.csv.gz", 1, 1)]
+    assert bag(warehouse.table(ingest.INGEST_COUNTS_TABLE)) == bag([*counts, ("extra.csv", 1, 0)])
+    loaded = bag(lake.observations().select("file_year"))
+    assert loaded == {(2021,): 1, (2022,): 9, (2023,): 1, (None,): 1}
     reasons = bag(warehouse.table(ingest.LINE_QUARANTINE_TABLE).select("reason"))
     assert reasons == {("field_count",): 2, ("value",): 3, ("date",): 1}
     typed = ("VMM00000001", "20230102", "TAVG", 220, "H", None, "S", None, 2023, "VM")

@@ -88,8 +88,9 @@ def test_refreshing_redoes_only_the_touched_station_years(spark, observations, c
 
     # The name shows which rows were computed again.
     maintenance.store_current_report(observations, named("STORED"), warehouse)
+    renamed = named("REDONE")
     for _ in range(2):
-        report = maintenance.refresh_current_report(observations, changes, named("REDONE"), warehouse)
+        report = maintenance.refresh_current_report(observations, changes, renamed, warehouse)
         assert bag(report) == bag(
             [
                 ("VM1", 2019, "STORED", 5, 5, 5),
@@ -129,7 +130,7 @@ def test_deduplicating_keeps_keyless_rows_aside_and_is_final(observations, wareh
 
 def test_upserting_leaves_one_full_row_per_station(spark, warehouse, tmp_path):
     ids = [f"VMM0000000{number}" for number in range(4)]
-    stored = [listing(ids[0], "B"), listing(ids[0], "A"), listing(ids[1], "SAME"), listing(ids[2], "OLD")]
+    stored = [listing(ids[at], name) for at, name in [(0, "B"), (0, "A"), (1, "SAME"), (2, "OLD")]]
     warehouse.append(STATION_TABLE, STATION_NAMES.to_stored(frame(spark, "stations", stored)))
     download = [(ids[1], "SAME"), (ids[2], "Z"), (ids[2], "NEW"), (ids[2], ""), (ids[3], "ADDED")]
     path = write_lines(tmp_path / "stations.txt", [catalogue_line(*line) for line in download])

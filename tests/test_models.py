@@ -44,7 +44,8 @@ class TestDailyMean:
 
     def test_later_means_do_not_influence_it(self, sample, outcome):
         later = "element = 'TAVG' AND date_str >= '2023'"
-        other = daily_mean.learn(altered(sample.observations(), "obs_value", later, "obs_value + 9"), TEST_YEAR)
+        changed = altered(sample.observations(), "obs_value", later, "obs_value + 9")
+        other = daily_mean.learn(changed, TEST_YEAR)
         assert_same(other.predictions.drop("tavg"), outcome.predictions.drop("tavg"))
 
     def test_the_saved_model_serves_later_loads(self, sample, outcome, warehouse):
@@ -76,7 +77,8 @@ class TestForecast:
         assert list(outcome.scores.values()) == pytest.approx([len(days), error, baseline])
 
     def test_it_uses_nothing_from_the_day_itself_or_later(self, sample, outcome):
-        changed = altered(sample.observations(), "obs_value", "date_str >= '20230615'", "-obs_value")
+        later = "date_str >= '20230615'"
+        changed = altered(sample.observations(), "obs_value", later, "-obs_value")
         results = (outcome, forecast.learn(changed, TEST_YEAR))
         assert_same(*[r.predictions.where("obs_date <= '2023-06-15'").drop("tmp") for r in results])
 
@@ -130,7 +132,8 @@ class TestLocation:
     def test_the_final_model_serves_places_without_a_station(self, spark, outcome):
         july = date(2024, 7, 1)
         rows = [(45.0, 10.0, 0.0, july), (45.0, 10.0, 2000.0, july), (-45.0, 10.0, None, july)]
-        places = small_frame(spark, rows, "lat double, lon double, elevation double, month_start date")
+        schema = "lat double, lon double, elevation double, month_start date"
+        places = small_frame(spark, rows, schema)
         valley, peak, winter = location.estimate(outcome.model, places).toPandas().predicted_tmp
         assert valley - 8 > max(peak, winter)
 

@@ -52,7 +52,8 @@ def results(request, spark, folders):
     def run(name: str, snapshot: str) -> pa.Table:
         return QUERIES[name](sessions[snapshot], folders[snapshot]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     yield {(c["name"], c["snapshot"]): pools[c["snapshot"]].submit(run, **c) for c in cases}
     for pool in pools.values():
         pool.shutdown(cancel_futures=True)

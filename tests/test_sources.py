@@ -3,7 +3,6 @@ import gzip
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from isotherm.errors import MissingInputError
 from isotherm.frames import small_frame
@@ -32,9 +31,10 @@ ROWS = [
 
 
 class TestYearFiles:
+    @pytest.mark.parametrize("name", ["2022.csv.gz", "2022.csv.gz/part-0.csv.gz"])
     @pytest.mark.parametrize("header", [True, False])
-    def test_fields_are_typed_by_position(self, spark, tmp_path, header):
-        write_lines(tmp_path / "2022.csv.gz", LINES)
+    def test_fields_are_typed_by_position(self, spark, tmp_path, name, header):
+        write_lines(tmp_path / name, LINES)
         rows = YearFiles(spark, str(tmp_path), header).read(2022)
         assert bag(rows) == bag(ROWS[1:] if header else ROWS)
 
@@ -45,9 +45,8 @@ class TestYearFiles:
 
     def test_untyped_fields_do_not_depend_on_the_first_line(self, spark, tmp_path):
         write_lines(tmp_path / "2022.csv.gz", ["short", LINES[0]])
-        assert bag(YearFiles(spark, str(tmp_path)).read_untyped().select("_c0", "_c3", "_c7")) == bag(
-            [("short", None, None), ("VMM00000001", "250", "0700")]
-        )
+        fields = YearFiles(spark, str(tmp_path)).read_untyped().select("_c0", "_c3", "_c7")
+        assert bag(fields) == bag([("short", None, None), ("VMM00000001", "250", "0700")])
 
 
 class TestLineArchive:
@@ -67,7 +66,8 @@ class TestLineArchive:
     def test_catalogue_lines_keep_their_order_across_parts_and_splits(
         self, spark, tmp_path, configure
     ):
-        configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "100"})
+        configure({"spark.sql.adaptive.enabled": "false"})
+        configure({"spark.sql.files.maxPartitionBytes": "100"})
         texts = [f"line {(at * 37) % 200}" for at in range(200)]
         archive = frame(spark, "station_lines", list(enumerate(texts))).repartition(3)
         restore_catalogue(archive, str(tmp_path / "stations"))
@@ -94,8 +94,8 @@ class TestLake:
         return frame(spark, "observations", rows)
 
     def test_odd_country_codes_survive_as_partitions(self, spark, lake):
-        lake.replace_year(2022, self.readings(spark, "01X", "vmX", "VMX", "a/X", "%4X", " VX", None))
         codes = ["01", "vm", "VM", "a/", "%4", " V", None]
+        lake.replace_year(2022, self.readings(spark, *[code and f"{code}X" for code in codes]))
         stored = lake.observations().select("file_year", "country_code")
         assert bag(stored) == bag(lake.partitions()) == bag((2022, code) for code in codes)
 
@@ -103,8 +103,8 @@ class TestLake:
         self, spark, lake, configure
     ):
         configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-        both_years = self.readings(spark, "VM1", "US1").union(self.readings(spark, "US2", year=2021))
-        lake.create_from(both_years)
+        earlier = self.readings(spark, "US2", year=2021)
+        lake.create_from(self.readings(spark, "VM1", "US1").union(earlier))
         other_year = files_under(lake.folder(2021))
         lake.replace_year(2022, self.readings(spark, "VM2"))
         assert bag(lake.observations().select("station_id")) == bag([("VM2",), ("US2",)])
@@ -137,8 +137,8 @@ class TestSnapshot:
 
 
 class TestExports:
-    TEXTS = [None, "", " ", " a ", "007", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "null", "#x", "é😀"]
-    TEXTS += ["a\nb", "a\r\nb", "\r", "a\r", "\t", "text"]
+    TEXTS = [None, "", " ", " a ", "007", '"', '""', 'a,"b"', "\\", '\\"', "\\N"]
+    TEXTS += ["null", "#x", "é😀", "a\nb", "a\r\nb", "\r", "a\r", "\t", "text"]
 
     @pytest.mark.parametrize("file_format", FORMATS)
     def test_every_value_reads_back_unchanged(self, spark, tmp_path, file_format):
@@ -150,7 +150,7 @@ class TestExports:
 
     def test_the_default_is_standard_gzip_csv_that_replaces_the_last_export(self, spark, tmp_path):
         write_export(spark.range(5), str(tmp_path))
-        write_export(spark.range(1, numPartitions=1).withColumn("name", F.lit('A, "B"')), str(tmp_path))
+        write_export(small_frame(spark, [(0, 'A, "B"')], "id int, name string"), str(tmp_path))
         [part] = tmp_path.glob("*.csv.gz")
         with gzip.open(part, "rt", newline="") as lines:
             assert list(csv.reader(lines)) == [["id", "name"], ["0", 'A, "B"']]

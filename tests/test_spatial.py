@@ -1,5 +1,7 @@
 """Neighbour search and site grouping against brute force, on crowded and awkward layouts."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -99,11 +101,10 @@ def test_a_crowd_too_large_to_pair_is_handled(spark):
 
 
 def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
-    passes = []
-    materialize = components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    store_pass = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", store_pass)
     nodes = np.random.default_rng(0).permutation(500).tolist()
     links = [*zip(nodes, nodes[1:]), (900, 901), (901, 900), (902, 902)]
     roots = components.connected_components(small_frame(spark, links, "a int, b int"))
     assert bag(roots) == bag([*((node, 0) for node in range(1, 500)), (901, 900)])
-    assert len(passes) <= 10
+    assert store_pass.call_count <= 10

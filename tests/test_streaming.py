@@ -16,7 +16,17 @@ from isotherm.streaming import feed, landing, reports
 from isotherm.streaming.runner import STATE_SETTINGS
 from isotherm.streaming.tables import AppendTable, KeyedTable
 from tests.awkward import write_awkward_snapshot
-from tests.builders import HEADER, Stop, bag, change, frame, listing, reading, write_lines, write_table
+from tests.builders import (
+    HEADER,
+    Stop,
+    bag,
+    change,
+    frame,
+    listing,
+    reading,
+    write_lines,
+    write_table,
+)
 from tests.comparison import assert_matches_sql
 
 # Each job, the table that it follows, whether it needs the stations, and its final contents.
