@@ -15,8 +15,10 @@ from isotherm.queries.registry import all_queries
 from isotherm.session import build_session
 from isotherm.sources.exports import FORMATS, write_export
 from isotherm.sources.lake import Lake
+from isotherm.sources.line_archive import archive_downloads
 from isotherm.sources.warehouse import Warehouse
 from isotherm.sources.year_files import YearFiles
+from isotherm.streaming.landing import start_loading
 
 OPTIONS = {
     "--files": {"required": True, "help": "folder of the YEAR.csv.gz files"},
@@ -31,6 +33,7 @@ OPTIONS = {
     "--run": {"default": DEFAULT_RUN, "help": "runs with one label resume each other"},
     "--replace": {"action": "store_true", "help": "replace the table instead of appending"},
     "--strict": {"action": "store_true", "help": "fail if any row does not convert"},
+    "--interval": {"help": 'keep running, such as every "1 minute"; else stop when caught up'},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the list command"},
     "--data": {"required": True, "help": "the snapshot folder"},
     "--output": {"help": "folder to replace with the result; without it, some rows are shown"},
@@ -58,6 +61,18 @@ def _ingest_year(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_year(_files(spark, args), Lake(spark, args.lake), args.year)
 
 
+def _ingest_checked(spark: SparkSession, args: Namespace) -> None:
+    """Load the sound lines of all files, which must have headers, and quarantine the rest."""
+    lake, warehouse = _stores(spark, args)
+    ingest.ingest_with_quarantine(archive_downloads(spark, args.files), lake, warehouse)
+    warehouse.table(ingest.INGEST_COUNTS_TABLE).show()
+
+
+def _stream_files(spark: SparkSession, args: Namespace) -> None:
+    """Append pieces of the yearly files to a lake of their own as they land."""
+    start_loading(args.files, Lake(spark, args.lake), args.interval).awaitTermination()
+
+
 def _load_stations(spark: SparkSession, args: Namespace) -> None:
     """Load the station catalogue into the lake and the warehouse."""
     ingest.load_stations(args.catalogue, *_stores(spark, args), args.replace)
@@ -113,6 +128,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS = {
     "ingest-year": (_ingest_year, (*FILES, "--lake", "--year")),
+    "ingest-checked": (_ingest_checked, ("--files", *STORES)),
+    "stream-files": (_stream_files, ("--files", "--lake", "--interval")),
     "load-stations": (_load_stations, ("--catalogue", *STORES, "--replace")),
     "upsert-stations": (_upsert_stations, ("--catalogue", *WAREHOUSE)),
     "publish-country": (_publish_country, (*STORES, "--year", "--country")),

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 COORDINATE_TYPE = "DECIMAL(38, 9)"
 
+# Computed figures that agree to this many decimals are tied; the rest is floating-point noise.
+TIE_DECIMALS = 9
+
 
 def from_tenths(tenths: Column | str) -> Column:
     """Tenths of a degree or millimetre in whole units.

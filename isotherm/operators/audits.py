@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import days_in_month, parse_date
 from isotherm.functions.text import country_of
 from isotherm.operators.joins import lookup_join
-from isotherm.operators.readings import dated, group_by_month
+from isotherm.operators.readings import dated, group_by_month, month_totals, pooled_mean
+from isotherm.operators.reports import station_year_figures
 from isotherm.schemas import MISSING_VALUE, READING_KEY
 
 
@@ -72,6 +73,28 @@ def source_quality(observations: DataFrame) -> DataFrame:
     )
 
 
+def report_bias(observations: DataFrame) -> DataFrame:
+    """Per station and year, the published mean beside the mean of its clean days.
+
+    The reports count repeated, flagged and -9999 values, and a single -9999 in a full year lowers
+    the mean by almost three degrees. ``bias_tmp`` is null if either mean is missing.
+    """
+    reported = station_year_figures(observations.where("station_id IS NOT NULL")).select(
+        "station_id",
+        F.col("Year").alias("obs_year"),
+        F.col("Readings").alias("reported_values"),
+        F.col("Average_tmp").alias("reported_tmp"),
+    )
+    clean = (
+        month_totals(observations)
+        .groupBy("station_id", F.year("month_start").alias("obs_year"))
+        .agg(F.sum("day_count").alias("clean_days"), pooled_mean().alias("clean_tmp"))
+    )
+    return reported.join(clean, ["station_id", "obs_year"], "left").withColumns(
+        {"clean_days": F.zeroifnull("clean_days"), "bias_tmp": F.expr("reported_tmp - clean_tmp")}
+    )
+
+
 def element_summary(observations: DataFrame, element_types: DataFrame) -> DataFrame:
     """Per station, year and known element, the plausible values in their physical unit."""
     readings = observations.where("station_id IS NOT NULL AND obs_value IS NOT NULL")

@@ -1,6 +1,8 @@
-"""Turning a search by distance into an equi-join on grid cubes."""
+"""Grids that turn nearness into an equi-join: map cells, and cubes in space."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,37 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import AXES
 
 
+@dataclass(frozen=True)
+class MapGrid:
+    """Square cells over the globe, in rows from the south and columns from longitude -180."""
+
+    degrees: float = 5
+
+    def __post_init__(self):
+        if self.degrees <= 0 or not math.isclose(self.rows * self.degrees, 180):
+            raise ValueError(f"The cell size must divide 180 degrees, unlike {self.degrees}")
+
+    @property
+    def rows(self) -> int:
+        return round(180 / self.degrees)
+
+    @property
+    def columns(self) -> int:
+        return 2 * self.rows
+
+    def row_of(self, lat: str) -> Column:
+        return F.least(F.floor((F.col(lat) + 90) / self.degrees), F.lit(self.rows - 1))
+
+    def column_of(self, lon: str) -> Column:
+        return F.least(F.floor((F.col(lon) + 180) / self.degrees), F.lit(self.columns - 1))
+
+    def south_edge(self, row: Column) -> Column:
+        return row * float(self.degrees) - 90
+
+    def west_edge(self, column: Column) -> Column:
+        return column * float(self.degrees) - 180
+
+
 def explode_cubes(rows: DataFrame, low: Sequence[Column], high: Sequence[Column]) -> DataFrame:
     """Repeat each row for every ``cube`` with indices from ``low`` to ``high`` on each axis."""
     for axis, first, last in zip(AXES, low, high):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import AXES, EARTH_RADIUS_KM, chord, to_point
+from isotherm.operators.grid import MapGrid
 from isotherm.operators.regression import fit_plane
 from isotherm.workspace import materialize
 
@@ -32,25 +33,6 @@ TREND_RIDGE = 1e-4
 CELLS_PER_TASK = 4096
 
 
-@dataclass(frozen=True)
-class MapGrid:
-    """Square cells over the globe, in rows from the south and columns from longitude -180."""
-
-    degrees: float = 5
-
-    def __post_init__(self):
-        if self.degrees <= 0 or not math.isclose(self.rows * self.degrees, 180):
-            raise ValueError(f"The cell size must divide 180 degrees, unlike {self.degrees}")
-
-    @property
-    def rows(self) -> int:
-        return round(180 / self.degrees)
-
-    @property
-    def columns(self) -> int:
-        return 2 * self.rows
-
-
 @dataclass(frozen=True)
 class Trend:
     """Temperature by latitude and season alone."""
@@ -91,11 +73,11 @@ def temperature_map(
     trend = fit_trend(placed)
     cells = materialize(cell_residuals(placed, trend, grid))
     variogram = learn_variogram(cells, grid)
-    south = F.col("row") * float(grid.degrees) - 90
+    south = grid.south_edge(F.col("row"))
     return _interpolate(cells, grid, variogram, neighbours).select(
         "month_start",
         south.alias("cell_lat"),
-        (F.col("column") * float(grid.degrees) - 180).alias("cell_lon"),
+        grid.west_edge(F.col("column")).alias("cell_lon"),
         (trend.at(south + grid.degrees / 2) + F.col("residual")).alias("kriged_tmp"),
         F.sqrt("variance").alias("stddev_tmp"),
         F.sqrt(F.col("variance") + variogram.station_noise).alias("station_stddev_tmp"),
@@ -116,8 +98,7 @@ def fit_trend(placed: DataFrame) -> Trend:
 
 def cell_residuals(placed: DataFrame, trend: Trend, grid: MapGrid) -> DataFrame:
     """Per month and occupied cell, its stations' centroid, mean ``residual`` and ``scatter``."""
-    row = F.least(F.floor((F.col("lat") + 90) / grid.degrees), F.lit(grid.rows - 1))
-    column = F.least(F.floor((F.col("lon") + 180) / grid.degrees), F.lit(grid.columns - 1))
+    row, column = grid.row_of("lat"), grid.column_of("lon")
     return (
         placed.withColumn("residual", F.col("mean_tmp") - trend.at(F.col("lat")))
         .groupBy("month_start", row.alias("row"), column.alias("column"))

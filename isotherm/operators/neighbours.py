@@ -77,6 +77,14 @@ def nearest_among(
     return nearest_neighbours(positions, count, radius_km)
 
 
+def neighbour_months(pairs: DataFrame, months: DataFrame) -> DataFrame:
+    """For every pair of station and neighbour, the neighbour's station-months as ``theirs``."""
+    theirs = months.select(
+        F.col("station_id").alias("neighbour_id"), "month_start", F.col("days").alias("theirs")
+    )
+    return pairs.select("station_id", "neighbour_id").join(theirs, "neighbour_id")
+
+
 def _with_reach(points: DataFrame, count: int, limit_km: float) -> DataFrame:
     """Add ``reach``, within which all neighbours lie, and the ``level`` of the grid to search.
 

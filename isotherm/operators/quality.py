@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.evaluation import computed_once
 from isotherm.functions.numbers import from_tenths, sorted_median
-from isotherm.operators.neighbours import nearest_among
+from isotherm.operators.neighbours import nearest_among, neighbour_months
 from isotherm.operators.readings import (
     MIN_DAYS_PER_MONTH,
     days_side_by_side,
     explode_days,
+    same_day,
     station_months,
 )
 from isotherm.operators.series import unbroken_runs
@@ -39,8 +40,7 @@ def stuck_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
     days = explode_days(months.repartition("station_id").withColumn("month", F.col("days")))
     if min_days > 1:
         # Most days differ from both of their neighbours in the month and need not be sorted.
-        slot = F.datediff("obs_date", "month_start")
-        differs = [F.get("month", slot + step) != F.col("tenths") for step in (-1, 1)]
+        differs = [same_day("month", step) != F.col("tenths") for step in (-1, 1)]
         days = days.where(~F.coalesce(differs[0] & differs[1], F.lit(False)))
     return (
         unbroken_runs(days, ["tenths", "station_id", "element"])
@@ -76,14 +76,6 @@ def copied_months(observations: DataFrame, min_distinct: int = 5) -> DataFrame:
     )
 
 
-def _neighbour_months(pairs: DataFrame, months: DataFrame) -> DataFrame:
-    """For every pair and month, the neighbour's days as ``theirs``."""
-    theirs = months.select(
-        F.col("station_id").alias("neighbour_id"), "month_start", F.col("days").alias("theirs")
-    )
-    return pairs.select("station_id", "neighbour_id").join(theirs, "neighbour_id")
-
-
 def neighbour_check(
     observations: DataFrame, stations: DataFrame, tolerance: float = 8, min_neighbours: int = 2
 ) -> DataFrame:
@@ -93,23 +85,22 @@ def neighbour_check(
     """
     months = materialize(station_months(observations).drop("element"))
     around = (
-        _neighbour_months(nearest_among(stations, months), months)
+        neighbour_months(nearest_among(stations, months), months)
         .groupBy("station_id", "month_start")
         .agg(F.collect_list("theirs").alias("around"))
         .where(F.size("around") >= min_neighbours)
     )
-    slot = F.datediff("obs_date", "month_start")
-    same_day = F.sort_array(F.array_compact(F.transform("around", lambda days: days[slot])))
-    median = sorted_median("same_day")
+    others = F.sort_array(F.array_compact(F.transform("around", lambda days: same_day(days))))
+    median = sorted_median("others")
     return (
         explode_days(months.join(around, ["station_id", "month_start"]))
-        .withColumn("same_day", computed_once(same_day))
-        .where(F.size("same_day") >= min_neighbours)
+        .withColumn("others", computed_once(others))
+        .where(F.size("others") >= min_neighbours)
         .select(
             "station_id",
             "obs_date",
             from_tenths("tenths").alias("tmp"),
-            F.size("same_day").cast("long").alias("neighbour_count"),
+            F.size("others").cast("long").alias("neighbour_count"),
             from_tenths(median).alias("neighbour_tmp"),
             (F.abs(F.col("tenths") - median) >= tolerance * 10).alias("suspect"),
         )
@@ -136,9 +127,9 @@ def neighbour_correlations(
         )
     )
     both = changes.join(
-        _neighbour_months(nearest_among(stations, changes), changes), ["station_id", "month_start"]
+        neighbour_months(nearest_among(stations, changes), changes), ["station_id", "month_start"]
     )
-    own, other = F.col("tenths"), F.get("theirs", F.datediff("obs_date", "month_start"))
+    own, other = F.col("tenths"), same_day("theirs")
     # The built-in corr fails under ANSI rules when one side is constant.
     correlation = F.try_divide(F.covar_pop(own, other), F.stddev_pop(own) * F.stddev_pop(other))
     return (

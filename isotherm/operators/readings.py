@@ -85,6 +85,11 @@ def explode_days(months: DataFrame) -> DataFrame:
     )
 
 
+def same_day(days: Column | str, offset: int = 0) -> Column:
+    """Another array of the month at an exploded row's day, or ``offset`` days from it."""
+    return F.get(days, F.datediff("obs_date", "month_start") + offset)
+
+
 def station_days(
     observations: DataFrame, elements: Sequence[str] = ("TAVG",), keep_flagged: bool = False
 ) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import from_tenths
 from isotherm.functions.windows import sliding_count, sliding_mean
-from isotherm.operators.readings import station_days
+from isotherm.operators.readings import explode_days, station_days, station_months
+from isotherm.operators.stations import station_positions
 
 
 def unbroken_runs(days: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
@@ -81,3 +82,51 @@ def degree_days(observations: DataFrame, base: float = 18) -> DataFrame:
         from_tenths(F.sum("below").over(to_date)).alias("heating_to_date"),
         from_tenths(F.sum("above").over(to_date)).alias("cooling_to_date"),
     )
+
+
+def growing_seasons(
+    observations: DataFrame,
+    stations: DataFrame,
+    base: float = 5,
+    spell: int = 6,
+    min_days: int = 300,
+) -> DataFrame:
+    """Each station's growing season in the years with at least ``min_days`` daily means.
+
+    It opens with the first ``spell`` days in a row above ``base`` degrees, and closes before the
+    first such spell below it that starts after both the opening and mid-year, or else with the
+    year. South of the equator the year runs from July to June and is named for its start.
+    """
+    first_month = F.when(F.col("lat") < 0, 7).otherwise(1)
+    season_year = F.year(F.add_months("month_start", 1 - first_month))
+    months = (
+        station_months(observations)
+        .repartition("station_id")
+        .join(station_positions(stations), "station_id")
+        .withColumn("year_start", F.make_date(season_year, first_month, F.lit(1)))
+    )
+    year = Window.partitionBy("station_id", "year_start").orderBy("obs_date")
+    ahead = year.rowsBetween(0, spell - 1)
+    day = F.col("obs_date")
+    unbroken = F.datediff(F.lead(day, spell - 1).over(year), day) == spell - 1
+    closes = F.col("cold") & (day > F.col("opened")) & (day >= F.add_months("year_start", 6))
+    closed = F.coalesce(F.min(F.when(closes, day)), F.add_months("year_start", 12))
+    return (
+        explode_days(months)
+        .withColumn("warm", unbroken & (F.min("tenths").over(ahead) > base * 10))
+        .withColumn("cold", unbroken & (F.max("tenths").over(ahead) < base * 10))
+        .withColumn("opened", F.min(F.when(F.col("warm"), day)).over(year))
+        .groupBy("station_id", "year_start")
+        .agg(
+            F.count("*").alias("day_count"), F.min("opened").alias("opened"), closed.alias("closed")
+        )
+        .where(F.col("day_count") >= min_days)
+        .select(
+            "station_id",
+            F.year("year_start").alias("season_year"),
+            "day_count",
+            F.col("opened").alias("first_date"),
+            F.when(F.col("opened").isNotNull(), F.date_sub("closed", 1)).alias("last_date"),
+            F.zeroifnull(F.datediff("closed", "opened")).alias("season_days"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import cell_edge
-from isotherm.functions.numbers import sorted_median
+from isotherm.functions.numbers import TIE_DECIMALS, sorted_median
 from isotherm.functions.text import country_of
 from isotherm.operators.climatology import monthly_anomalies
 from isotherm.operators.joins import fits_broadcast
@@ -15,9 +15,6 @@ from isotherm.operators.readings import monthly_means
 from isotherm.operators.stations import station_positions
 from isotherm.workspace import materialize
 
-# Scores that agree to this many decimals are tied; the rest is floating-point noise.
-TIE_DECIMALS = 9
-
 
 def warming_trends(observations: DataFrame, min_slopes: int = 24) -> DataFrame:
     """Each station's trend in degrees per decade, by the seasonal Theil-Sen estimator.

@@ -1,40 +1,46 @@
 """Keeping what was learned: models, their held-out scores, and the climate zones."""
 
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.filesystem import exists
 from isotherm.frames import small_frame
 from isotherm.models import zones
 from isotherm.models.common import Outcome
 from isotherm.sources.warehouse import Warehouse
 
 SCORE_TABLE = "model_scores"
+SCORE_SCHEMA = "model string, version string, metric string, value double"
 ZONE_TABLE = "climate_zone_centres"
 
 
-def _model_path(warehouse: Warehouse, name: str) -> str:
+def _versions_folder(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.location}/saved-models/{name}"
 
 
 def keep_model(warehouse: Warehouse, name: str, outcome: Outcome) -> DataFrame:
-    """Save a model beside the tables, log its scores, and return its predictions."""
+    """Save a new version of a model beside the tables, log its scores, and return its predictions.
+
+    The scores are written last, so a version that has any was saved completely.
+    """
+    version = None
     if outcome.model is not None:
-        outcome.model.write().overwrite().save(_model_path(warehouse, name))
-    scores = small_frame(
-        warehouse.spark,
-        [(name, metric, value) for metric, value in outcome.scores.items()],
-        "model string, metric string, value double",
-    )
-    warehouse.append(SCORE_TABLE, scores.withColumn("scored_at", F.current_timestamp()))
+        version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        outcome.model.save(f"{_versions_folder(warehouse, name)}/{version}")
+    scores = [(name, version, metric, value) for metric, value in outcome.scores.items()]
+    warehouse.append(SCORE_TABLE, small_frame(warehouse.spark, scores, SCORE_SCHEMA))
     return outcome.predictions
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
-    """The model last saved under ``name``, to apply to later loads; none if there is none."""
-    path = _model_path(warehouse, name)
-    return PipelineModel.load(path) if exists(warehouse.spark, path) else None
+    """The newest version of a model, to apply to later loads; none if none was saved."""
+    if not warehouse.exists(SCORE_TABLE):
+        return None
+    logged = warehouse.table(SCORE_TABLE).where(F.col("model") == name)
+    version = logged.agg(F.max("version")).first()[0]
+    return PipelineModel.load(f"{_versions_folder(warehouse, name)}/{version}") if version else None
 
 
 def publish_climate_zones(

@@ -47,6 +47,24 @@ FULL JOIN (SELECT station_id, count(*) AS listed FROM stations GROUP BY ALL) USI
 """
 
 
+def audit_report_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far repeated, flagged and missing values move each published yearly mean."""
+    return audits.report_bias(Snapshot(spark, data_dir).observations())
+
+
+AUDIT_REPORT_BIAS_SQL = f"""
+WITH {sql.DAYS}
+SELECT station_id, obs_year, reported_values, reported_tmp, count(tmp) AS clean_days,
+       avg(tmp) AS clean_tmp, reported_tmp - avg(tmp) AS bias_tmp
+FROM (SELECT station_id, year({sql.REAL_DATE})::INT AS obs_year,
+             count(obs_value) AS reported_values, avg(obs_value) / 10 AS reported_tmp
+      FROM observations WHERE element = 'TAVG' AND obs_year IS NOT NULL GROUP BY ALL)
+LEFT JOIN days USING (station_id, obs_year)
+WHERE station_id IS NOT NULL
+GROUP BY station_id, obs_year, reported_values, reported_tmp
+"""
+
+
 def reconcile_download_with_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per station and year how a fresh download differs from the lake."""
     snapshot = Snapshot(spark, data_dir)

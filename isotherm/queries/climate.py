@@ -138,6 +138,40 @@ WINDOW so_far AS (PARTITION BY station_id, year(month_start) ORDER BY month_star
 """
 
 
+def growing_season_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station's growing season opens and closes, in either hemisphere."""
+    snapshot = Snapshot(spark, data_dir)
+    return series.growing_seasons(snapshot.observations(), snapshot.stations())
+
+
+GROWING_SEASON_LENGTH_SQL = f"""
+WITH {sql.DAYS}, {sql.POSITIONS},
+seasonal AS (
+    SELECT station_id, obs_date, tmp,
+           if(lat < 0, make_date(obs_year - (obs_month < 7)::INT, 7, 1), make_date(obs_year, 1, 1))
+               AS year_start
+    FROM days JOIN positions USING (station_id)
+),
+spells AS (
+    SELECT *, count(*) FILTER (tmp > 5) OVER six = 6 AS warm,
+           count(*) FILTER (tmp < 5) OVER six = 6 AS cold
+    FROM seasonal
+    WINDOW six AS (PARTITION BY station_id, year_start ORDER BY obs_date
+                   RANGE BETWEEN CURRENT ROW AND INTERVAL 5 DAYS FOLLOWING)
+),
+years AS (
+    SELECT station_id, year_start, count(*) AS day_count, min(obs_date) FILTER (warm) AS opened,
+           list(obs_date) FILTER (cold AND obs_date >= year_start + INTERVAL 6 MONTHS) AS chills
+    FROM spells GROUP BY ALL HAVING count(*) >= 300
+)
+SELECT station_id, year(year_start)::INT AS season_year, day_count, opened AS first_date,
+       if(opened IS NULL, NULL, closed - 1) AS last_date,
+       coalesce(closed - opened, 0)::INT AS season_days
+FROM (SELECT *, coalesce(list_min([chill FOR chill IN chills IF chill > opened]),
+                         (year_start + INTERVAL 1 YEAR)::DATE) AS closed FROM years)
+"""
+
+
 def warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's warming per decade, unmoved by seasons and by single odd months."""
     return trends.warming_trends(Snapshot(spark, data_dir).observations())

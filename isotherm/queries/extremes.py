@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import extremes
+from isotherm.operators import events, extremes
 from isotherm.queries import shared_sql as sql
 from isotherm.sources.snapshot import Snapshot
 
@@ -22,6 +22,39 @@ GROUP BY station_id, run HAVING count(*) >= 3
 """
 
 
+def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patch of extreme heat that lasts three days or more, as it moves over the map."""
+    snapshot = Snapshot(spark, data_dir)
+    return events.heat_events(snapshot.observations(), snapshot.stations())
+
+
+REGIONAL_HEAT_EVENTS_SQL = f"""
+WITH RECURSIVE {sql.days_of("TMAX")}, {sql.POSITIONS},
+hot AS (
+    SELECT *, row_number() OVER (ORDER BY obs_date, south, west) AS id
+    FROM (SELECT obs_date, least(floor(lat / 2) * 2, 88) AS south,
+                 least(floor(lon / 2) * 2, 178) AS west, count(*) AS members, max(tmp) AS peak
+          FROM days JOIN positions USING (station_id) WHERE tmp >= 35 GROUP BY ALL)
+),
+adjacent AS (
+    SELECT a.id, b.id AS next
+    FROM (SELECT *, obs_date + unnest([-1, 0, 1]) AS near_date FROM hot) a
+    JOIN hot b ON b.obs_date = a.near_date
+    WHERE abs(a.south - b.south) <= 2 AND abs(a.west - b.west) IN (0, 2, 358)
+),
+reached AS (
+    SELECT id AS origin, id FROM adjacent GROUP BY id HAVING id = min(next)
+    UNION
+    SELECT origin, next FROM reached JOIN adjacent USING (id)
+)
+SELECT min(obs_date) AS start_date, arg_min(south, id) AS start_lat, arg_min(west, id) AS start_lon,
+       max(obs_date) AS end_date, count(DISTINCT (south, west)) AS cell_count,
+       count(*) AS cell_days, sum(members)::BIGINT AS station_days, max(peak) AS peak_tmp
+FROM hot JOIN (SELECT id, min(origin) AS event FROM reached GROUP BY id) USING (id)
+GROUP BY event HAVING end_date - start_date >= 2
+"""
+
+
 def record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a station broke its own heat record for that calendar month."""
     return extremes.record_highs(Snapshot(spark, data_dir).observations())

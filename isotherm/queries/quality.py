@@ -1,8 +1,8 @@
-"""Checks for wrong, stuck, copied and shifted temperatures."""
+"""Checks for wrong, stuck, copied and shifted temperatures, and their repair."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import quality
+from isotherm.operators import infill, quality
 from isotherm.operators.homogenization import homogenize
 from isotherm.operators.readings import monthly_means
 from isotherm.queries import shared_sql as sql
@@ -99,6 +99,33 @@ GROUP BY ALL HAVING count(*) >= 30
 """
 
 
+def fill_gaps_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates, from nearby stations, of the daily means missing inside each station's record."""
+    snapshot = Snapshot(spark, data_dir)
+    return infill.fill_from_neighbours(snapshot.observations(), snapshot.stations())
+
+
+FILL_GAPS_FROM_NEIGHBOURS_SQL = f"""
+WITH {_NEIGHBOURS},
+compared AS (
+    SELECT pair.station_id, neighbour_id, other.obs_date, own.tmp AS measured,
+           other.tmp + avg(own.tmp - other.tmp) OVER both_stations AS estimated_tmp,
+           stddev_samp(own.tenths - other.tenths) OVER both_stations AS scatter
+    FROM neighbours pair JOIN days other ON other.station_id = neighbour_id
+    LEFT JOIN days own ON own.station_id = pair.station_id AND own.obs_date = other.obs_date
+    WINDOW both_stations AS (PARTITION BY pair.station_id, neighbour_id)
+    QUALIFY count(own.tmp) OVER both_stations >= 30
+)
+SELECT station_id, obs_date, estimated_tmp, scatter / 10 AS stddev_tmp, neighbour_id
+FROM compared
+JOIN (SELECT station_id, min(obs_date) AS opened, max(obs_date) AS closed FROM days GROUP BY ALL)
+USING (station_id)
+WHERE measured IS NULL AND obs_date BETWEEN opened AND closed
+QUALIFY 1 = row_number() OVER (PARTITION BY station_id, obs_date
+                               ORDER BY round(scatter, 9), neighbour_id)
+"""
+
+
 def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly records with the shifts removed that their neighbours do not share."""
     snapshot = Snapshot(spark, data_dir)

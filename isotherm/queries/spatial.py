@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators.kriging import MapGrid, temperature_map
+from isotherm.operators.grid import MapGrid
+from isotherm.operators.infill import site_series
+from isotherm.operators.kriging import temperature_map
 from isotherm.operators.neighbours import nearest_neighbours
 from isotherm.operators.readings import monthly_means
 from isotherm.operators.sites import group_sites
@@ -10,6 +12,17 @@ from isotherm.operators.stations import station_positions
 from isotherm.queries import shared_sql as sql
 from isotherm.sources.snapshot import Snapshot
 
+_SITES = f"""{sql.POSITIONS}, {sql.close_pairs("positions", 1)},
+reachable AS (
+    SELECT station_id, station_id AS reached FROM positions
+    UNION
+    SELECT reachable.station_id, neighbour_id
+    FROM reachable JOIN pairs ON pairs.station_id = reached
+),
+sites AS (
+    SELECT station_id, min(reached) AS site_id, count(*) AS site_size FROM reachable GROUP BY ALL
+)"""
+
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's five nearest neighbours within 100 kilometres."""
@@ -27,15 +40,23 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_sites(station_positions(Snapshot(spark, data_dir).stations()))
 
 
-COLOCATED_STATION_GROUPS_SQL = f"""
-WITH RECURSIVE {sql.POSITIONS}, {sql.close_pairs("positions", 1)},
-reachable AS (
-    SELECT station_id, station_id AS reached FROM positions
-    UNION
-    SELECT reachable.station_id, neighbour_id
-    FROM reachable JOIN pairs ON pairs.station_id = reached
-)
-SELECT station_id, min(reached) AS site_id, count(*) AS site_size FROM reachable GROUP BY ALL
+COLOCATED_STATION_GROUPS_SQL = f"WITH RECURSIVE {_SITES} SELECT * FROM sites"
+
+
+def site_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily temperature record per site, spliced from the station ids that stand there."""
+    snapshot = Snapshot(spark, data_dir)
+    return site_series(snapshot.observations(), snapshot.stations())
+
+
+SITE_DAILY_TEMPERATURE_SQL = f"""
+WITH RECURSIVE {_SITES}, {sql.DAYS}
+SELECT site_id, obs_date, first(tmp ORDER BY length DESC, station_id) AS tmp,
+       first(station_id ORDER BY length DESC, station_id) AS source_station,
+       count(*) AS station_count, max(tmp) - min(tmp) AS spread_tmp
+FROM (SELECT *, count(*) OVER (PARTITION BY station_id) AS length FROM days)
+JOIN sites USING (station_id)
+GROUP BY ALL
 """
 
 

@@ -1,4 +1,4 @@
-"""Downloads that were archived as tables of lines, and how to turn them back into files.
+"""Archiving downloads as tables of lines, and turning such tables back into files.
 
 An archive has one row per line: ``line_id`` gives the order and ``raw_line`` the text. The archive
 of the yearly files also has ``file_name``. Files are restored as folders of parts, so that neither
@@ -9,17 +9,32 @@ import re
 from collections.abc import Iterable
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.concurrency import run_each
 from isotherm.functions.text import is_blank
 from isotherm.sources.year_files import parse_line, year_file_name, year_of_file
+from isotherm.workspace import materialize
 
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 ROW_IN_TASK = (1 << 33) - 1
 
 
+def archive_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the gzip files in ``folder`` as an archive.
+
+    One task reads a gzip file from start to end, so ids rise along it. They hold for one reading
+    only, which is why the archive is stored before it is handed out.
+    """
+    lines = spark.read.text(folder, pathGlobFilter="*.gz").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name"),
+        F.col("value").alias("raw_line"),
+    )
+    return materialize(lines)
+
+
 def list_files(lines: DataFrame) -> list[Row]:
     """One row per archived file: ``file_name``, ``line_count`` and ``first_id``."""
     files = lines.groupBy("file_name").agg(

@@ -13,6 +13,7 @@ from isotherm.operators.readings import dated
 from isotherm.operators.stations import first_listing
 from isotherm.streaming.runner import start_batches
 from isotherm.streaming.tables import AppendTable, KeyedTable
+from isotherm.workspace import materialize
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
@@ -51,6 +52,7 @@ class DailyTemperatures:
             to_decimal("lat").alias("Lat"),
             to_decimal("lon").alias("Long"),
         )
+        listings = materialize(listings)
         reason = F.when(F.isnull("Created_date"), "date").when(F.isnull("listed"), "station")
         published = {"station_id": "Station_id", "obs_value": "Value", "q_flag": "Q_Flag"}
 
@@ -95,12 +97,7 @@ class LatestReadings:
         def store(net: DataFrame, batch_id: int) -> None:
             self.readings.write(net.where(~withdrawn), batch_id, removed=net.where(withdrawn))
             touched = net.select(self.SERIES).distinct()
-            current = (
-                self.readings.read()
-                .join(touched, self.SERIES, "left_semi")
-                .groupBy(self.SERIES)
-                .agg(latest)
-            )
+            current = self.readings.read(matching=touched).groupBy(self.SERIES).agg(latest)
             self.table.write(current.select(*self.SERIES, "latest.*"), batch_id, removed=touched)
 
         needed = changes.drop("received_at", "m_flag", "s_flag", "obs_time")
@@ -146,7 +143,7 @@ class StationSessions:
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         def store(arrivals: DataFrame, batch_id: int) -> None:
-            stored = self.table.read(before=batch_id)
+            stored = self.table.read(batch_id, matching=arrivals.select("station_id").distinct())
             sessions, superseded = extend_sessions(stored, arrivals, self.gap_minutes)
             self.table.write(sessions, batch_id, removed=superseded)
 

@@ -59,7 +59,9 @@ class HeatAlerts:
         )
 
         def store(alerts: DataFrame, batch_id: int) -> None:
-            raised = self.table.read(before=batch_id)
+            # The dates let the scan skip the files of alerts that this batch cannot repeat.
+            dates = alerts.agg(F.min("alert_date"), F.max("alert_date")).first()
+            raised = self.table.read(before=batch_id).where(F.col("alert_date").between(*dates))
             new = alerts.join(raised, ["station_id", "alert_date"], "left_anti")
             self.table.write(new, batch_id)
 

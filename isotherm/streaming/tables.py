@@ -83,10 +83,15 @@ class KeyedTable:
             versions = versions.where("live")
         self._log.write(versions, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, or those that it held ``before`` a batch."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those that it held ``before`` a batch.
+
+        ``matching`` holds some of the key columns, and spares resolving the versions of other rows.
+        """
         ids = self._current_batches(before)
         versions = self._log.read_batches(ids)
+        if matching is not None:
+            versions = versions.join(matching, matching.columns, "left_semi")
         if len(ids) > 1:
             versions = self._newest(versions)
         return versions.where("live").select(self._columns)

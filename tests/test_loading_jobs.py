@@ -12,6 +12,7 @@ from isotherm.operators.reports import element_counts
 from isotherm.plans import ingest, publish, reporting
 from isotherm.plans.progress import Progress
 from isotherm.plans.rebuild import rebuild
+from isotherm.sources.line_archive import archive_downloads
 from isotherm.sources.year_files import YearFiles
 from tests.builders import HEADER, Stop, bag, catalogue_line, files_under, frame, write_lines
 
@@ -203,14 +204,13 @@ def test_publishing_all_countries_never_doubles_rows(files, lake, warehouse, sto
         assert warehouse.table(publish.NO_COUNTRY_TABLE).count() == 2
 
 
-def test_each_checked_line_ends_in_either_lake_or_quarantine(spark, lake, warehouse):
-    named = [(f"{y}.csv.gz", line) for y, lines in DOWNLOAD.items() for line in (HEADER, *lines)]
-    named += [("extra.csv", HEADER), ("extra.csv", DOWNLOAD[2023][0])]
-    lines = frame(spark, "observation_lines", [(at, *row) for at, row in enumerate(named)])
+def test_each_checked_line_ends_in_either_lake_or_quarantine(files, lake, warehouse, tmp_path):
+    write_lines(tmp_path / "files" / "extra.gz", [HEADER, DOWNLOAD[2023][0]])
+    lines = archive_downloads(files.spark, files.folder)
     for _ in range(2):
         ingest.ingest_with_quarantine(lines, lake, warehouse)
     counts = [("2021.csv.gz", 1, 2), ("2022.csv.gz", 9, 3), ("2023.csv.gz", 1, 1)]
-    assert bag(warehouse.table(ingest.INGEST_COUNTS_TABLE)) == bag([*counts, ("extra.csv", 1, 0)])
+    assert bag(warehouse.table(ingest.INGEST_COUNTS_TABLE)) == bag([*counts, ("extra.gz", 1, 0)])
     loaded = bag(lake.observations().select("file_year"))
     assert loaded == {(2021,): 1, (2022,): 9, (2023,): 1, (None,): 1}
     reasons = bag(warehouse.table(ingest.LINE_QUARANTINE_TABLE).select("reason"))
