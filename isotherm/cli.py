@@ -2,12 +2,13 @@
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from isotherm.errors import MissingInputError, RefusedRowsError
+from isotherm.functions.text import is_country_code
 from isotherm.plans import ingest, maintenance, publish, reporting
 from isotherm.plans.progress import DEFAULT_RUN
 from isotherm.plans.rebuild import rebuild
@@ -20,7 +21,20 @@ from isotherm.sources.warehouse import Warehouse
 from isotherm.sources.year_files import YearFiles
 from isotherm.streaming.landing import start_loading
 
+
+def country_code(text: str) -> str:
+    if not is_country_code(text):
+        raise ArgumentTypeError(f"{text!r} is not two capital letters")
+    return text
+
+
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 OPTIONS = {
+    "--conf": {"type": setting, "action": "append", "default": [], "help": "a Spark KEY=VALUE"},
     "--files": {"required": True, "help": "folder of the YEAR.csv.gz files"},
     "--no-header": {"action": "store_true", "help": "the files begin with data, not names"},
     "--catalogue": {"required": True, "help": "the fixed-width station file"},
@@ -29,7 +43,7 @@ OPTIONS = {
     "--location": {"help": "where to keep the database if it is new"},
     "--year": {"type": int, "required": True},
     "--years": {"type": int, "nargs": "+", "required": True},
-    "--country": {"required": True, "help": "two capital letters, such as VM"},
+    "--country": {"type": country_code, "required": True, "help": "such as VM"},
     "--run": {"default": DEFAULT_RUN, "help": "runs with one label resume each other"},
     "--replace": {"action": "store_true", "help": "replace the table instead of appending"},
     "--strict": {"action": "store_true", "help": "fail if any row does not convert"},
@@ -151,7 +165,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (action, options) in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(action), description=_summary(action))
-        for option in options:
+        for option in (*options, "--conf"):
             command.add_argument(option, **OPTIONS[option])
     commands.add_parser("list", help="List the queries.")
     return parser
@@ -166,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     action, _ = COMMANDS[args.command]
     try:
-        action(build_session(), args)
+        action(build_session(settings=dict(args.conf)), args)
     except (MissingInputError, RefusedRowsError) as error:
         print(f"isotherm: {error}", file=sys.stderr)
         return 1

@@ -2,7 +2,7 @@
 
 
 class MissingInputError(FileNotFoundError):
-    """A file or lake partition that the job was asked to read does not exist."""
+    """A file, lake partition or table that the job was asked to read does not exist."""
 
 
 class RefusedRowsError(ValueError):

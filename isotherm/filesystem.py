@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of a path that may be relative or name no file system."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.getFileStatus(target).isDirectory()
@@ -40,4 +46,4 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system, target = _resolve(spark, path)
     system.mkdirs(target)
     system.deleteOnExit(target)
-    return system.makeQualified(target).toString()
+    return absolute(spark, path)

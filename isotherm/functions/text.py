@@ -24,6 +24,11 @@ def country_of(station_id: Column | str = "station_id") -> Column:
     return F.substring(station_id, 1, 2)
 
 
+def in_country(country: str | None) -> Column:
+    """Whether ``station_id`` is of the country, if one is given, in a form that scans can use."""
+    return F.lit(True) if country is None else F.col("station_id").startswith(country)
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space, tabs included, from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -103,7 +103,8 @@ def _features() -> dict[str, Column]:
 
 def score(model: PipelineModel | None, readings: DataFrame) -> DataFrame:
     """Add ``score``, the share of similar readings that were flagged; 0 without a model."""
-    return predict(model, readings, default=0.0).withColumnRenamed("prediction", "score")
+    share = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+    return predict(model, readings, default=0.0).withColumn("score", share).drop("prediction")
 
 
 def learn(observations: DataFrame, test_year: int) -> Outcome:

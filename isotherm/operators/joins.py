@@ -15,8 +15,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     The optimizer's own estimate rests on compressed file sizes and ignores filters.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(BYTES_PER_FIELD * len(rows.columns)))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -90,10 +90,12 @@ def _with_reach(points: DataFrame, count: int, limit_km: float) -> DataFrame:
 
     Cubes of side ``2 ** level`` are at least twice the reach, so a search touches eight at most.
     """
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = (
         points.withColumn("curve", z_order(F.col("point")))
         .repartitionByRange("curve", "station_id")
         .withColumn("stretch", F.spark_partition_id())
+        .repartitionById(tasks, "stretch")
     )
     along = Window.partitionBy("stretch").orderBy("curve", "station_id")
     steps = [step for step in range(-count, count + 1) if step]

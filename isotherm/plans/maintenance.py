@@ -87,7 +87,7 @@ def refresh_current_report(
     """Redo the station-years that ``changes`` touch, and return the whole stored report.
 
     An extreme cannot be corrected without the other readings, so those years are aggregated anew.
-    It makes no difference whether ``observations`` has had the changes merged already.
+    ``observations`` must reflect all earlier changes, and may or may not include these yet.
     """
     net = materialize(dated(feed.net_changes(changes.where(F.col("element") == "TAVG"))))
     key = ["station_id", "Year"]

@@ -39,8 +39,8 @@ class Progress:
         with self._catalog_update:
             self._spark.sql(f"ALTER TABLE {self._table} SET TBLPROPERTIES ({records})")
 
-    def once(self, step: str, action: Callable[[], object]) -> None:
-        """Do ``action`` and record ``step``, unless it is recorded already."""
+    def once(self, step: str, action: Callable[..., object], *args, **kwargs) -> None:
+        """Call ``action`` with the arguments and record ``step``, unless it is recorded already."""
         if step not in self.finished():
-            action()
+            action(*args, **kwargs)
             self.record([step])

@@ -11,8 +11,7 @@ from isotherm.functions.text import is_country_code
 from isotherm.plans.ingest import ingest_year
 from isotherm.plans.progress import DEFAULT_RUN, Progress
 from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_NAMES
-from isotherm.sources.lake import Lake, LakeReader
-from isotherm.sources.layout import spread_for_writing
+from isotherm.sources.lake import Lake, LakeReader, clustered
 from isotherm.sources.warehouse import Warehouse, country_table
 from isotherm.sources.year_files import YearFiles
 
@@ -51,22 +50,24 @@ def backfill(
 ) -> None:
     """Load yearly files into the lake and add the country's rows of each to its raw table once.
 
-    Years load side by side. Resuming a ``run`` skips its finished years, and a new run replaces
-    the rows that earlier backfills added for the same years.
+    Resuming a ``run`` skips what it has finished, so a second country reuses the loaded years. A
+    new run replaces the rows that earlier backfills added for the same years.
     """
     table, progress = raw_table(country), Progress(warehouse, run)
-    steps = {year: f"backfill/{country}/{year}" for year in years}
-    finished = progress.finished()
-    pending = [year for year, step in steps.items() if step not in finished]
-    for year in pending:
+    years, finished = sorted(set(years)), progress.finished()
+    unloaded = [year for year in years if f"lake/{year}" not in finished]
+    for year in unloaded:
         files.locate(year)
 
     def load(year: int) -> None:
-        ingest_year(files, lake, year)
+        progress.once(f"lake/{year}", ingest_year, files, lake, year)
+
+    def append(year: int) -> None:
         warehouse.append_once(table, as_raw_rows(lake.observations([year], country)), str(year))
-        progress.record([steps[year]])
 
-    run_each(lake.spark, load, pending)
+    run_each(lake.spark, load, unloaded)
+    for year in years:
+        progress.once(f"raw/{country}/{year}", append, year)
 
 
 def publish_all_countries(
@@ -94,7 +95,7 @@ def publish_all_countries(
         of_year = rows.where(F.col("fileYear").eqNullSafe(year))
         countries = set(filter(is_country_code, pending[year]))
         if countries:
-            due = spread_for_writing(of_year.where(country.isin(countries)), BY_COUNTRY_AND_YEAR)
+            due = clustered(of_year.where(country.isin(countries)), BY_COUNTRY_AND_YEAR)
             warehouse.overwrite_partitions(ALL_COUNTRIES_TABLE, due, BY_COUNTRY_AND_YEAR)
         if others := pending[year] - countries:
             strays = of_year.where(country.isNull() | country.isin(others)).drop("countryCode")
@@ -102,6 +103,7 @@ def publish_all_countries(
         progress.record({_step(code, year) for code in pending[year]})
 
     warehouse.ensure_table(ALL_COUNTRIES_TABLE, rows.schema, BY_COUNTRY_AND_YEAR)
+    warehouse.ensure_table(NO_COUNTRY_TABLE, rows.drop("countryCode").schema, ["fileYear"])
     run_each(warehouse.spark, publish, pending)
 
 

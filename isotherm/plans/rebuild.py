@@ -27,8 +27,8 @@ def rebuild(
     Returns the reports. After a stop at any stage, the same call carries on from there.
     """
     progress = Progress(warehouse, run)
-    progress.once("stations", lambda: load_stations(catalogue, lake, warehouse, replace=True))
+    progress.once("stations", load_stations, catalogue, lake, warehouse, replace=True)
     backfill(files, lake, warehouse, years, country, run)
     covered = ",".join(str(year) for year in sorted(set(years)))
-    progress.once(f"daily/{country}/{covered}", lambda: build_daily_table(warehouse, country))
+    progress.once(f"daily/{country}/{covered}", build_daily_table, warehouse, country)
     return publish_yearly_reports(lake, warehouse, years, country, run)

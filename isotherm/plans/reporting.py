@@ -10,7 +10,7 @@ from isotherm.concurrency import run_each
 from isotherm.errors import RefusedRowsError
 from isotherm.functions.dates import parse_date_sql
 from isotherm.functions.numbers import COORDINATE_TYPE
-from isotherm.functions.text import country_of
+from isotherm.functions.text import country_of, in_country
 from isotherm.operators.dashboards import weather_by_day
 from isotherm.operators.exploration import joined_readings
 from isotherm.operators.reports import FIGURES, daily_temperature, join_stations, yearly_temperature
@@ -50,8 +50,8 @@ def publish_yearly_report(
 ) -> DataFrame:
     """Append the report on a country's file year to its table, or ``replace`` it; return it."""
     table = yearly_report_table(country, year)
-    stations = lake.stations().where(F.col("station_id").startswith(country))
-    report = yearly_temperature(lake.observations([year], country), stations).drop("Readings")
+    readings, stations = lake.observations([year], country), lake.stations(country)
+    report = yearly_temperature(readings, stations).drop("Readings")
     if replace:
         return warehouse.replace(table, report)
     warehouse.append(table, report)
@@ -72,10 +72,8 @@ def publish_yearly_reports(
     progress = Progress(warehouse, run)
 
     def publish(year: int) -> DataFrame:
-        progress.once(
-            f"report/{country}/{year}",
-            lambda: publish_yearly_report(lake, warehouse, year, country, replace=True),
-        )
+        step = f"report/{country}/{year}"
+        progress.once(step, publish_yearly_report, lake, warehouse, year, country, replace=True)
         report = warehouse.table(yearly_report_table(country, year))
         return report.select(F.lit(year).alias("fileYear"), "*")
 
@@ -100,9 +98,7 @@ def build_daily_table(warehouse: Warehouse, country: str, strict: bool = False)
     table = daily_table(country)
     readings = OBSERVATION_NAMES.from_stored(warehouse.table(raw_table(country)))
     stations = STATION_NAMES.from_stored(warehouse.table(STATION_TABLE))
-    accepted, refused = daily_temperature(
-        readings, stations.where(F.col("station_id").startswith(country))
-    )
+    accepted, refused = daily_temperature(readings, stations.where(in_country(country)))
     refused = warehouse.replace(f"{table}_refused", refused)
     if strict and not refused.isEmpty():
         raise RefusedRowsError(f"{refused.count()} rows do not convert; see {table}_refused")
@@ -133,8 +129,7 @@ def define_daily_view(warehouse: Warehouse, readings_table: str, view: str = DAI
 
 def register_country_view(lake: LakeReader, country: str) -> None:
     """Offer a country's readings, joined to their stations, as a temporary view of its name."""
-    stations = lake.stations().where(F.col("station_id").startswith(country))
-    joined = joined_readings(lake.observations(country=country), stations)
+    joined = joined_readings(lake.observations(country=country), lake.stations(country))
     OBSERVATION_NAMES.to_stored(joined).createOrReplaceTempView(country)
 
 

@@ -65,7 +65,7 @@ def preview_joined_rows(
 ) -> DataFrame:
     """Any few of a country's readings with their station's name, before running a report."""
     snapshot = Snapshot(spark, data_dir)
-    names = snapshot.stations().select("station_id", "station_name")
+    names = snapshot.stations(country).select("station_id", "station_name")
     joined = exploration.joined_readings(snapshot.observations([year], country), names)
     columns = ["station_id", "date_str", "obs_date", "element", "obs_value", "station_name"]
     return joined.select(columns).limit(count)

@@ -1,5 +1,6 @@
 """A throwaway lake, warehouse and download folder, stocked from a snapshot."""
 
+import atexit
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
@@ -33,7 +34,11 @@ class Sandbox:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"sandbox_{uuid.uuid4().hex}", f"{self.folder}/warehouse")
+        """A database of its own, whose name starts with ``sandbox_``."""
+        database = f"sandbox_{uuid.uuid4().hex}"
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._forget, database)
+        return Warehouse(self.spark, database, f"{self.folder}/warehouse")
 
     def restore_year_files(
         self, years: Iterable[int] | None = None, repeat_header: bool = True
@@ -52,3 +57,8 @@ class Sandbox:
     def stock_station_table(self) -> None:
         """Put the snapshot's stations into the warehouse."""
         self.warehouse.append(STATION_TABLE, STATION_NAMES.to_stored(self.snapshot.stations()))
+
+    def _forget(self, database: str) -> None:
+        """Take the sandbox's database out of a lasting catalog, unless Spark has been stopped."""
+        if SparkSession.getActiveSession() is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -1,6 +1,6 @@
 """The Parquet lake: ``observations/fileYear=YYYY/countryCode=XX/`` and ``stations/``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote
@@ -12,14 +12,13 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from isotherm.errors import MissingInputError
 from isotherm.filesystem import exists, list_names
 from isotherm.frames import small_frame
-from isotherm.functions.text import country_of
+from isotherm.functions.text import country_of, in_country
 from isotherm.schemas import (
     OBSERVATION_COLUMNS,
     OBSERVATION_NAMES,
     OBSERVATION_SCHEMA,
     STATION_NAMES,
 )
-from isotherm.sources.layout import spread_for_writing
 
 PARTITION_COLUMNS = ["fileYear", "countryCode"]
 Partition = tuple[int | None, str | None]
@@ -45,8 +44,8 @@ class LakeReader(Protocol):
     def partitions(self, years: Iterable[int] | None = None) -> list[Partition]:
         """The pairs of file year and country code that have readings."""
 
-    def stations(self) -> DataFrame:
-        """The station catalogue."""
+    def stations(self, country: str | None = None) -> DataFrame:
+        """The station catalogue, or one country's part of it."""
 
 
 def in_lake_layout(observations: DataFrame, *extra_columns: str) -> DataFrame:
@@ -57,6 +56,22 @@ def in_lake_layout(observations: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
+def clustered(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Sort readings, under their stored names, into even ranges for a partitioned write.
+
+    A large country is then written by many tasks and a small one by one or two. Within the files,
+    a reader of one element or station skips the rest, and a station's days lie together, so they
+    are aggregated before any shuffle. The input task breaks ties, to split copies of one reading.
+    """
+    order = [*partition_by, "Element", "StationId", "DateStr"]
+    return (
+        stored.withColumn("_input_task", F.spark_partition_id())
+        .repartitionByRange(*order, "_input_task")
+        .drop("_input_task")
+        .sortWithinPartitions(*order)
+    )
+
+
 @dataclass(frozen=True)
 class Lake:
     """A lake under ``root``, which may be any Hadoop-compatible URI."""
@@ -118,9 +133,10 @@ class Lake:
         rows = in_lake_layout(observations, "file_year")
         self._write(rows, self.observations_path, PARTITION_COLUMNS, "errorifexists")
 
-    def stations(self) -> DataFrame:
+    def stations(self, country: str | None = None) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in STATION_NAMES.names.values())
-        return STATION_NAMES.from_stored(self.spark.read.schema(schema).parquet(self.stations_path))
+        stored = self.spark.read.schema(schema).parquet(self.stations_path)
+        return STATION_NAMES.from_stored(stored).where(in_country(country))
 
     def replace_stations(self, stations: DataFrame) -> None:
         STATION_NAMES.to_stored(stations).write.mode("overwrite").parquet(self.stations_path)
@@ -128,10 +144,8 @@ class Lake:
     def _write(self, rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
         if self._is_fed_by_stream():
             raise ValueError(f"A stream feeds {self.root}; its readers would miss a batch load")
-        # Sorting by element lets a reader of one element skip the others' row groups.
         (
-            spread_for_writing(rows, partition_by)
-            .sortWithinPartitions(*partition_by, "Element")
+            clustered(rows, partition_by)
             .write.partitionBy(*partition_by)
             .option("partitionOverwriteMode", "static")
             .mode(mode)

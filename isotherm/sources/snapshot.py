@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.text import country_of
+from isotherm.functions.text import country_of, in_country
 from isotherm.schemas import OBSERVATION_FIELDS, STATION_COLUMNS
 from isotherm.sources.lake import Partition
 
@@ -40,11 +40,9 @@ class Snapshot:
         self, years: Iterable[int] | None = None, country: str | None = None
     ) -> DataFrame:
         """The lake's readings, typed but not cleaned. Both filters reach the Parquet scan."""
-        rows = self._read("observations")
+        rows = self._read("observations").where(in_country(country))
         if years is not None:
             rows = rows.where(F.col("file_year").isin(list(years)))
-        if country is not None:
-            rows = rows.where(F.col("station_id").startswith(country))
         return rows.withColumn("country_code", country_of())
 
     def partitions(self, years: Iterable[int] | None = None) -> list[Partition]:
@@ -52,9 +50,9 @@ class Snapshot:
         pairs = self.observations(years).select("file_year", "country_code").distinct()
         return [tuple(pair) for pair in pairs.collect()]
 
-    def stations(self) -> DataFrame:
+    def stations(self, country: str | None = None) -> DataFrame:
         """The station table as text; an id may be listed many times."""
-        return self._read("stations")
+        return self._read("stations").where(in_country(country))
 
     def observation_lines(self) -> DataFrame:
         """An archived download of the yearly files, one row per line."""

@@ -9,6 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from isotherm.errors import MissingInputError
+from isotherm.filesystem import absolute, exists
 from isotherm.functions.text import is_country_code
 
 # The table options that let a labelled load, or a partition, be replaced on its own.
@@ -53,7 +55,7 @@ class Warehouse:
         self.database = _checked(database)
         self.file_format = file_format
         self.options = dict(options or {})
-        placed = "" if location is None else f"LOCATION {sql_string(location)}"
+        placed = "" if location is None else f"LOCATION {sql_string(absolute(spark, location))}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {placed}")
         details = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())
         self.location = unquote(details["Location"])
@@ -65,11 +67,18 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise MissingInputError(f"The session's catalog has no table {self.qualified(name)}")
         return self.spark.table(self.qualified(name))
 
     def ensure_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create an empty table unless it exists."""
-        self._create(name, schema, partition_by, self._idle_folder(name, in_use=None))
+        """Register a table unless the catalog knows it; files already in its folder count."""
+        if self.exists(name):
+            return
+        home = self._idle_folder(name, in_use=None)
+        if exists(self.spark, home + ALTERNATE):
+            raise ValueError(f"{name} has two folders, and no catalog entry says which is current")
+        self._create(name, schema, partition_by, home)
 
     def append(self, name: str, rows: DataFrame, max_rows_per_file: int = 0) -> None:
         """Add rows to an unpartitioned table, creating it if absent. A rerun adds them again."""
@@ -153,7 +162,8 @@ class Warehouse:
         self.ensure_table(name, schema, partition_by)
         details = self._describe(self.qualified(name))
         layout = PARTITIONED_LAYOUT if partition_by else PLAIN_LAYOUT
-        if not layout.items() <= details.get("storage_properties", {}).items():
+        found = {key.lower(): value for key, value in details.get("storage_properties", {}).items()}
+        if any(found.get(key.lower()) != value for key, value in layout.items()):
             raise ValueError(f"{name} was created without the options {layout}")
         return details["location"]
 

@@ -1,5 +1,6 @@
 """Starting streams with the settings and guarantees that all streaming jobs share."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run every ``interval``, such as ``"1 minute"``; without one, catch up and then stop."""
@@ -53,7 +56,7 @@ def start_batches(
         .foreachBatch(handle)
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         return triggered(writer, interval).start()
 
 

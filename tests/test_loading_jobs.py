@@ -121,13 +121,13 @@ def test_a_backfill_checks_all_files_before_it_writes(files, lake, warehouse):
 
 
 def test_a_resumed_backfill_skips_finished_years(files, lake, warehouse, stop_before_recording):
-    stop_before_recording("backfill/VM/2023")
+    stop_before_recording("raw/VM/2023")
     with pytest.raises(Stop):
         publish.backfill(files, lake, warehouse, YEARS, "VM")
-    finished = files_under(lake.folder(2022))
+    finished = files_under(lake.root) | files_under(f"{warehouse.location}/vm_raw/load-2022")
     publish.backfill(files, lake, warehouse, YEARS[::-1] * 2, "VM")
     assert warehouse.table("VM_raw").count() == VM_ROWS
-    assert files_under(lake.folder(2022)) == finished
+    assert finished.items() < (files_under(lake.root) | files_under(warehouse.location)).items()
 
 
 def test_a_new_backfill_run_replaces_its_years(files, lake, warehouse, tmp_path):
@@ -140,7 +140,8 @@ def test_a_new_backfill_run_replaces_its_years(files, lake, warehouse, tmp_path)
 def test_a_rebuild_survives_a_stop_at_every_stage(
     files, catalogue, lake, warehouse, stop_before_recording
 ):
-    for step in ("stations", "backfill/VM/2022", "daily/VM/2021,2022,2023", "report/VM/2023"):
+    stages = ["stations", "lake/2023", "raw/VM/2022", "daily/VM/2021,2022,2023", "report/VM/2023"]
+    for step in stages:
         stop_before_recording(step)
         with pytest.raises(Stop):
             rebuild(files, catalogue, lake, warehouse, YEARS, "VM")

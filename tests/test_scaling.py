@@ -11,7 +11,6 @@ from isotherm.operators.changes import apply_changes
 from isotherm.operators.reports import yearly_temperature
 from isotherm.queries.registry import all_queries
 from isotherm.schemas import OBSERVATION_COLUMNS
-from isotherm.sources.layout import spread_for_writing
 from isotherm.workspace import materialize
 from tests.builders import bag, files_under
 
@@ -126,10 +125,12 @@ def test_a_merge_splits_a_reading_with_very_many_rows(lopsided, configure, plan_
     assert "skew=true" in plan_of(merged)
 
 
-def test_a_large_country_is_written_by_many_tasks_and_a_small_one_to_one_file(lopsided, lake):
-    rows = lopsided.drop("id").withColumn("country", F.substring("station_id", 1, 2))
-    cores = lake.spark.sparkContext.defaultParallelism
-    assert largest_task_share(spread_for_writing(rows, ["country"])) < max(0.25, 2 / cores)
-    lake.replace_year(2022, lopsided)
-    assert len(files_under(lake.folder(2022, "10"))) == 1
-    assert sum(pq.read_metadata(file).num_rows for file in files_under(lake.root)) == 600_000
+def test_the_lake_is_written_in_few_even_and_sorted_files(lopsided, lake, configure):
+    countries, tasks = 42, 16
+    configure(AS_IF_HUGE | {"spark.sql.shuffle.partitions": str(tasks)})
+    lake.replace_year(2022, lopsided.repartition(32, "id"))
+    files = [pq.ParquetFile(path).read(["StationId"]) for path in files_under(lake.root)]
+    assert len(files) < countries + tasks
+    assert sum(map(len, files)) == 600_000
+    assert max(map(len, files)) < 600_000 * 2 / tasks
+    assert all(file.equals(file.sort_by("StationId")) for file in files)

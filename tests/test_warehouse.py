@@ -1,3 +1,4 @@
+import atexit
 import uuid
 from types import SimpleNamespace
 
@@ -6,8 +7,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from isotherm.concurrency import run_each
+from isotherm.errors import MissingInputError
 from isotherm.frames import small_frame
 from isotherm.plans.progress import Progress
+from isotherm.queries.sandbox import Sandbox
 from isotherm.sources.warehouse import Warehouse, country_table
 from isotherm.workspace import materialize, shared_folder
 from tests.builders import Stop, bag, files_under
@@ -93,6 +96,20 @@ def test_a_table_made_elsewhere_is_refused_rather_than_damaged(spark, warehouse)
     assert bag(warehouse.table("t")) == bag([("a", 1)])
 
 
+def test_a_forgotten_table_is_taken_up_again_only_if_its_files_are_unambiguous(spark, warehouse):
+    def forget_then_append():
+        spark.sql(f"DROP TABLE IF EXISTS {warehouse.qualified('t')}")
+        warehouse.append("t", rows_of(spark, ("a", 1)))
+
+    forget_then_append()
+    forget_then_append()
+    assert warehouse.replace("t", warehouse.table("t")).count() == 2
+    with pytest.raises(ValueError, match="two folders"):
+        forget_then_append()
+    with pytest.raises(MissingInputError):
+        warehouse.table("t")
+
+
 def test_format_options_and_an_odd_location_are_honoured(spark, tmp_path):
     folder = tmp_path / "it's a 100% folder"
     orc = Warehouse(spark, f"test_{uuid.uuid4().hex}", str(folder), "orc", {"compression": "zlib"})
@@ -146,6 +163,18 @@ def test_materialized_rows_live_in_the_shared_folder(spark):
     assert all(folder in path for path in rows.inputFiles())
 
 
+def test_a_sandbox_leaves_nothing_in_a_lasting_catalog(spark, sample_dir, monkeypatch):
+    box, at_exit = Sandbox(spark, sample_dir), []
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "get", {"spark.sql.catalogImplementation": "hive"}.get)
+        patch.setattr(atexit, "register", lambda *call: at_exit.append(call))
+        database = box.warehouse.database
+    box.stock_station_table()
+    for action, *arguments in at_exit:
+        action(*arguments)
+    assert not spark.catalog.databaseExists(database)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
