@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from isotherm.frames import small_frame
 from isotherm.functions.dates import parse_date
+from isotherm.functions.lines import parse_line
 from isotherm.functions.text import is_blank, matches
 from isotherm.operators.ranking import top_per_group
 from isotherm.operators.reports import join_stations
-from isotherm.sources.year_files import parse_line
 
 WHOLE_NUMBER = r"[+-]?[0-9]+"
 ANY_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"

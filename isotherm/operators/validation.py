@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import parse_date
 from isotherm.functions.evaluation import computed_once
+from isotherm.functions.lines import station_fields
 from isotherm.functions.numbers import COORDINATE_TYPE, to_decimal
 from isotherm.functions.text import STATION_ID_PATTERN, is_blank, matches, strip
 from isotherm.operators.stations import on_globe
 from isotherm.schemas import OBSERVATION_COLUMNS, UNKNOWN_ELEVATION
-from isotherm.sources.catalogue import station_fields
 
 ELEMENT_PATTERN = "[A-Z0-9]{4}"
 VALUE_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"

@@ -51,8 +51,8 @@ def load_stations(catalogue: str, lake: Lake, warehouse: Warehouse, replace: boo
 def ingest_with_quarantine(lines: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
     """Load the sound lines of an archived download and quarantine the others with a reason.
 
-    Each file replaces its year in the lake; files not named for a year share the null year. The
-    quarantine and the counts per file describe this download and replace earlier ones.
+    Each file replaces its year in the lake, its quarantined lines and its counts. Files not named
+    for a year share the null year.
     """
     files = list_files(lines)
     sound = F.col("reason").isNull()
@@ -68,18 +68,19 @@ def ingest_with_quarantine(lines: DataFrame, lake: Lake, warehouse: Warehouse) -
         lake.replace_year(year, judged.where(F.col("file_name").isin(names) & sound))
 
     run_each(lake.spark, load, {year_of_file(file.file_name) for file in files})
-    refusals = judged.where(~sound).select("line_id", "file_name", "reason", "raw_line")
-    quarantine = warehouse.replace(LINE_QUARANTINE_TABLE, refusals)
     checked = small_frame(
         lake.spark,
         [(file.file_name, file.line_count - 1) for file in files],
         "file_name string, checked bigint",
     )
+    these_files = checked.select("file_name")
+    refusals = judged.where(~sound).select("line_id", "file_name", "reason", "raw_line")
+    quarantine = warehouse.replace_matching(LINE_QUARANTINE_TABLE, refusals, these_files)
     refused = F.zeroifnull("count")
     counts = checked.join(quarantine.groupBy("file_name").count(), "file_name", "left").select(
         "file_name", (F.col("checked") - refused).alias("accepted"), refused.alias("refused")
     )
-    warehouse.replace(INGEST_COUNTS_TABLE, counts)
+    warehouse.replace_matching(INGEST_COUNTS_TABLE, counts, these_files)
 
 
 def validate_catalogue(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

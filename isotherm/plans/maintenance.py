@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from isotherm.concurrency import run_each
 from isotherm.functions.dates import parse_date
+from isotherm.functions.lines import station_fields
 from isotherm.operators import changes as feed
 from isotherm.operators.readings import dated
 from isotherm.operators.reports import FIGURES, station_year_figures, with_city
 from isotherm.plans.ingest import STATION_TABLE
 from isotherm.schemas import OBSERVATION_COLUMNS, STATION_NAMES
-from isotherm.sources.catalogue import read_lines, station_fields
+from isotherm.sources.catalogue import read_lines
 from isotherm.sources.warehouse import Warehouse
 from isotherm.workspace import materialize
 
@@ -53,9 +54,10 @@ def store_observations(observations: DataFrame, warehouse: Warehouse) -> None:
 def merge_changes(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply the feed to the stored observations, rewriting only the years it touches.
 
-    Changes that cannot be applied are kept aside. Returns the merged table.
+    Changes that cannot be applied are kept aside with earlier ones. Returns the merged table.
     """
-    warehouse.replace(IGNORED_CHANGES_TABLE, changes.where(~feed.is_applicable()))
+    ignored = changes.where(~feed.is_applicable())
+    warehouse.replace_matching(IGNORED_CHANGES_TABLE, ignored, ignored.select("change_id"))
     net = materialize(_with_reading_year(feed.net_changes(changes)))
 
     def merge(year: int) -> None:

@@ -1,9 +1,13 @@
-"""Learning from the readings. Each job saves its model and its scores on held-out data."""
+"""Learning from the readings. Each job saves its model and its scores on held-out data.
+
+SQL cannot state a prediction, so the statements here give the rows and their other columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.models import daily_mean, flags, forecast, location
 from isotherm.plans.training import keep_model, publish_climate_zones
+from isotherm.queries import shared_sql as sql
 from isotherm.queries.sandbox import LATEST_YEAR, Sandbox
 
 
@@ -16,6 +20,12 @@ def estimate_missing_tavg(
     return keep_model(box.warehouse, "daily_mean", outcome)
 
 
+DAYS_WITH_EXTREMES_SQL = f"""
+WITH {sql.days_of("TAVG", "TMAX", "TMIN")}, {sql.WIDE}
+SELECT station_id, obs_date, tmax, tmin, tavg FROM wide WHERE tmax >= tmin
+"""
+
+
 def forecast_next_day(
     spark: SparkSession, data_dir: str, test_year: int = LATEST_YEAR
 ) -> DataFrame:
@@ -25,6 +35,14 @@ def forecast_next_day(
     return keep_model(box.warehouse, "next_day", outcome)
 
 
+FORECAST_DAYS_SQL = f"""
+WITH {sql.DAYS}
+SELECT station_id, today.obs_date, today.tmp, yesterday.tmp AS previous_tmp
+FROM days today JOIN days yesterday USING (station_id)
+WHERE yesterday.obs_date = today.obs_date - 1 AND today.obs_year >= {LATEST_YEAR}
+"""
+
+
 def predict_quality_flags(
     spark: SparkSession, data_dir: str, test_year: int = LATEST_YEAR
 ) -> DataFrame:
@@ -34,6 +52,15 @@ def predict_quality_flags(
     return keep_model(box.warehouse, "quality_flags", outcome)
 
 
+SCORED_READINGS_SQL = f"""
+SELECT station_id, {sql.REAL_DATE} AS obs_date, element, obs_value, count(q_flag) > 0 AS flagged
+FROM observations
+WHERE element IN ('TAVG', 'TMAX', 'TMIN') AND station_id IS NOT NULL AND isfinite(obs_value)
+  AND obs_value <> -9999 AND year(obs_date) >= {LATEST_YEAR}
+GROUP BY ALL
+"""
+
+
 def temperature_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each station's monthly means from its place, with a model that never saw it."""
     box = Sandbox(spark, data_dir)
@@ -41,7 +68,22 @@ def temperature_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_model(box.warehouse, "location", outcome)
 
 
+PLACED_MONTHS_SQL = f"""
+WITH {sql.MONTHS}, {sql.POSITIONS}
+SELECT station_id, month_start, mean_tmp FROM months JOIN positions USING (station_id)
+"""
+
+
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stations into five zones by the shape and level of their temperature year."""
     box = Sandbox(spark, data_dir)
     return publish_climate_zones(box.snapshot.observations(), box.warehouse)
+
+
+FULL_PROFILES_SQL = f"""
+WITH {sql.DAYS}
+SELECT station_id, avg(month_mean) AS mean_tmp
+FROM (SELECT station_id, avg(tmp) AS month_mean FROM days
+      GROUP BY station_id, obs_month HAVING count(*) >= 10)
+GROUP BY ALL HAVING count(*) = 12
+"""

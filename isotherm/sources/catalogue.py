@@ -1,17 +1,11 @@
 """The source's fixed-width catalogue of stations."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.errors import MissingInputError
 from isotherm.filesystem import exists
-from isotherm.functions.text import fixed_field
-from isotherm.schemas import STATION_FIELDS
-
-
-def station_fields(line: Column | str = "raw_line") -> list[Column]:
-    """The ten fields of a catalogue line as stripped text; a blank field is ``''``, not null."""
-    return [fixed_field(line, first, last).alias(name) for name, _, first, last in STATION_FIELDS]
+from isotherm.functions.lines import station_fields
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.concurrency import run_each
+from isotherm.functions.lines import parse_line
 from isotherm.functions.text import is_blank
-from isotherm.sources.year_files import parse_line, year_file_name, year_of_file
+from isotherm.sources.year_files import year_file_name, year_of_file
 from isotherm.workspace import materialize
 
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.

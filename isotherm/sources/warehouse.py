@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from isotherm.errors import MissingInputError
-from isotherm.filesystem import absolute, exists
+from isotherm.filesystem import absolute, exists, make_folder
 from isotherm.functions.text import is_country_code
 
 # The table options that let a labelled load, or a partition, be replaced on its own.
@@ -78,6 +78,7 @@ class Warehouse:
         home = self._idle_folder(name, in_use=None)
         if exists(self.spark, home + ALTERNATE):
             raise ValueError(f"{name} has two folders, and no catalog entry says which is current")
+        make_folder(self.spark, home)
         self._create(name, schema, partition_by, home)
 
     def append(self, name: str, rows: DataFrame, max_rows_per_file: int = 0) -> None:
@@ -120,6 +121,12 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(table)
         return self.table(name)
 
+    def replace_matching(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, but keep the old rows that match no row of ``keys``."""
+        if self.exists(name):
+            rows = rows.unionByName(self.table(name).join(keys, keys.columns, "left_anti"))
+        return self.replace(name, rows)
+
     def replace_partition(self, name: str, column: str, value: int, rows: DataFrame) -> None:
         """Like :meth:`replace`, for one partition of a table; it may be new or become empty."""
         table, spec = self.qualified(name), f"PARTITION ({column} = {value:d})"

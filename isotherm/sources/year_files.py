@@ -11,20 +11,18 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.errors import MissingInputError
 from isotherm.filesystem import exists, is_folder, list_names
 from isotherm.frames import small_frame
+from isotherm.functions.lines import CSV_OPTIONS, parse_line
 from isotherm.functions.text import is_blank
-from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from isotherm.schemas import FILE_SCHEMA, OBSERVATION_COLUMNS
 
 YEAR_FILE_PATTERN = r"([0-9]{4})\.csv\.gz"
 
-# Lines that ran together have very many fields, and the parser fails beyond its limit (20,480).
-CSV_OPTIONS = {"maxColumns": "1000000"}
-
 LINES_PER_BLOCK = 4096
 
 
@@ -38,11 +36,6 @@ def year_of_file(name: str) -> int | None:
     return int(found[1]) if found else None
 
 
-def parse_line(line: Column | str = "raw_line", mode: str = "PERMISSIVE") -> Column:
-    """One line as a struct of the eight typed fields, by the rules of :meth:`YearFiles.read`."""
-    return F.from_csv(line, OBSERVATION_SCHEMA.toDDL(), CSV_OPTIONS | {"mode": mode})
-
-
 @dataclass(frozen=True)
 class YearFiles:
     """A folder of downloaded yearly files. ``header`` says whether they begin with names."""
@@ -67,8 +60,8 @@ class YearFiles:
         """
         path = self.locate(year)
         if is_folder(self.spark, path):
-            reader = self.spark.read.schema(OBSERVATION_SCHEMA).options(**CSV_OPTIONS)
-            return reader.csv(path, header=self.header, mode=mode)
+            reader = self.spark.read.schema(FILE_SCHEMA).options(**CSV_OPTIONS)
+            return reader.csv(path, header=self.header, mode=mode).toDF(*OBSERVATION_COLUMNS)
         lines = self._dealt_out(path).where(~is_blank("value"))
         return lines.select(parse_line("value", mode).alias("fields")).select("fields.*")
 

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.filesystem import make_folder
+from isotherm.functions.lines import CSV_OPTIONS
 from isotherm.schemas import OBSERVATION_FIELDS, OBSERVATION_SCHEMA
 from isotherm.sources.lake import PARTITION_COLUMNS, Lake, in_lake_layout
-from isotherm.sources.year_files import CSV_OPTIONS, YEAR_FILE_PATTERN
+from isotherm.sources.year_files import YEAR_FILE_PATTERN
 from isotherm.streaming.runner import triggered
 
 YEAR_FILE_GLOB = "[0-9][0-9][0-9][0-9].csv.gz"

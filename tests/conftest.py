@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
             "spark.ui.showConsoleProgress": "false",
-            # Spark keeps the plans of past queries, which would fill a small heap.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from isotherm.frames import small_frame
 from isotherm.functions import dates, geo, numbers, text
+from isotherm.functions.lines import station_fields
 from isotherm.schemas import STATION_FIELDS, warehouse_safe
-from isotherm.sources.catalogue import station_fields
 from tests.awkward import BAD_DATES, RARE_DATES
 
 

@@ -208,8 +208,8 @@ def test_publishing_all_countries_never_doubles_rows(files, lake, warehouse, sto
 def test_each_checked_line_ends_in_either_lake_or_quarantine(files, lake, warehouse, tmp_path):
     write_lines(tmp_path / "files" / "extra.gz", [HEADER, DOWNLOAD[2023][0]])
     lines = archive_downloads(files.spark, files.folder)
-    for _ in range(2):
-        ingest.ingest_with_quarantine(lines, lake, warehouse)
+    for download in (lines, lines.where("file_name = '2022.csv.gz'")):
+        ingest.ingest_with_quarantine(download, lake, warehouse)
     counts = [("2021.csv.gz", 1, 2), ("2022.csv.gz", 9, 3), ("2023.csv.gz", 1, 1)]
     assert bag(warehouse.table(ingest.INGEST_COUNTS_TABLE)) == bag([*counts, ("extra.gz", 1, 0)])
     loaded = bag(lake.observations().select("file_year"))

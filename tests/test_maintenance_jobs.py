@@ -56,8 +56,8 @@ def files_of(table, condition):
 def test_merging_rewrites_only_touched_years_and_can_be_repeated(observations, changes, warehouse):
     maintenance.store_observations(observations, warehouse)
     untouched = files_of(warehouse.table(maintenance.OBSERVATION_TABLE), "date_str = '20190101'")
-    for _ in range(2):
-        merged = maintenance.merge_changes(changes, warehouse)
+    for feed in (changes, changes, changes.where("change_id > 6")):
+        merged = maintenance.merge_changes(feed, warehouse)
         assert bag(merged.select("station_id", "date_str", "obs_value")) == bag(MERGED)
     assert files_of(merged, "date_str = '20190101'") == untouched
     ignored = warehouse.table(maintenance.IGNORED_CHANGES_TABLE).select("change_id")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from isotherm.errors import MissingInputError
+from isotherm.queries import learning
 from isotherm.queries.registry import all_queries, sql_for
 from tests.awkward import write_awkward_snapshot
 from tests.builders import write_snapshot
@@ -17,6 +18,15 @@ SNAPSHOTS = ["sample", "awkward", "empty"]
 WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
+# SQL for all of a result but the columns that a model fills in.
+PARTLY_STATED = {
+    "estimate_missing_tavg": learning.DAYS_WITH_EXTREMES_SQL,
+    "forecast_next_day": learning.FORECAST_DAYS_SQL,
+    "predict_quality_flags": learning.SCORED_READINGS_SQL,
+    "temperature_from_location": learning.PLACED_MONTHS_SQL,
+    "climate_zones": learning.FULL_PROFILES_SQL,
+}
+
 # These are asked for a particular year, and must fail rather than load nothing.
 NEED_THEIR_YEAR = [
     "ingest_year_to_lake",
@@ -74,9 +84,12 @@ def test_query_fails_without_its_year(results, name, snapshot):
 
 @pytest.mark.parametrize("snapshot", SNAPSHOTS)
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_open_query_computes_only_finite_figures(results, name, snapshot):
+def test_open_query_has_its_rows_and_only_finite_figures(results, folders, name, snapshot):
     result = results[name, snapshot].result()
     assert (result.num_rows == 0) == (snapshot == "empty")
+    if name in PARTLY_STATED:
+        expected = run_sql(folders[snapshot], PARTLY_STATED[name])
+        assert_same_table(result.select(expected.column_names), expected)
     passed_through = {"obs_value", "tavg"}
     for field in result.schema:
         if pa.types.is_floating(field.type) and field.name not in passed_through:
