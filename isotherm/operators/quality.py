@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.evaluation import computed_once
-from isotherm.functions.numbers import from_tenths, sorted_median
+from isotherm.functions.numbers import TIE_DECIMALS, from_tenths, sorted_median
 from isotherm.operators.neighbours import nearest_among, neighbour_months
 from isotherm.operators.readings import (
     MIN_DAYS_PER_MONTH,
@@ -92,6 +92,8 @@ def neighbour_check(
     )
     others = F.sort_array(F.array_compact(F.transform("around", lambda days: same_day(days))))
     median = sorted_median("others")
+    # Whole tenths subtract exactly; fractional ones may fall a hair short of the limit.
+    distance = F.abs(F.col("tenths") - median) + 10.0**-TIE_DECIMALS
     return (
         explode_days(months.join(around, ["station_id", "month_start"]))
         .withColumn("others", computed_once(others))
@@ -102,7 +104,7 @@ def neighbour_check(
             from_tenths("tenths").alias("tmp"),
             F.size("others").cast("long").alias("neighbour_count"),
             from_tenths(median).alias("neighbour_tmp"),
-            (F.abs(F.col("tenths") - median) >= tolerance * 10).alias("suspect"),
+            (distance >= tolerance * 10).alias("suspect"),
         )
     )
 

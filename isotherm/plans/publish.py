@@ -11,7 +11,8 @@ from isotherm.functions.text import is_country_code
 from isotherm.plans.ingest import ingest_year
 from isotherm.plans.progress import DEFAULT_RUN, Progress
 from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_NAMES
-from isotherm.sources.lake import Lake, LakeReader, clustered
+from isotherm.sources.lake import Lake, LakeReader
+from isotherm.sources.layout import clustered
 from isotherm.sources.warehouse import Warehouse, country_table
 from isotherm.sources.year_files import YearFiles
 

@@ -1,6 +1,6 @@
 """The Parquet lake: ``observations/fileYear=YYYY/countryCode=XX/`` and ``stations/``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote
@@ -19,6 +19,7 @@ from isotherm.schemas import (
     OBSERVATION_SCHEMA,
     STATION_NAMES,
 )
+from isotherm.sources.layout import clustered
 
 PARTITION_COLUMNS = ["fileYear", "countryCode"]
 Partition = tuple[int | None, str | None]
@@ -56,22 +57,6 @@ def in_lake_layout(observations: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
-def clustered(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Sort readings, under their stored names, into even ranges for a partitioned write.
-
-    A large country is then written by many tasks and a small one by one or two. Within the files,
-    a reader of one element or station skips the rest, and a station's days lie together, so they
-    are aggregated before any shuffle. The input task breaks ties, to split copies of one reading.
-    """
-    order = [*partition_by, "Element", "StationId", "DateStr"]
-    return (
-        stored.withColumn("_input_task", F.spark_partition_id())
-        .repartitionByRange(*order, "_input_task")
-        .drop("_input_task")
-        .sortWithinPartitions(*order)
-    )
-
-
 @dataclass(frozen=True)
 class Lake:
     """A lake under ``root``, which may be any Hadoop-compatible URI."""

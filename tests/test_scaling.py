@@ -125,12 +125,22 @@ def test_a_merge_splits_a_reading_with_very_many_rows(lopsided, configure, plan_
     assert "skew=true" in plan_of(merged)
 
 
-def test_the_lake_is_written_in_few_even_and_sorted_files(lopsided, lake, configure):
-    countries, tasks = 42, 16
-    configure(AS_IF_HUGE | {"spark.sql.shuffle.partitions": str(tasks)})
+def test_a_large_country_is_salted_into_files_of_whole_station_months(lopsided, lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    day = F.format_string("2022%02d%02d", F.expr("id div 3 % 12 + 1"), F.expr("id % 28 + 1"))
+    lake.replace_year(2022, lopsided.withColumn("date_str", day))
+    large = [pq.ParquetFile(path).read() for path in files_under(lake.folder(2022, "VM"))]
+    months = [{day[:6] for day in file["DateStr"].to_pylist()} for file in large]
+    assert sum(map(len, large)) == 200_000
+    assert max(map(len, large)) <= 100_000
+    assert sum(map(len, months)) == 12
+    assert len(files_under(lake.root)) == len(large) + 41
+
+
+def test_copies_of_one_reading_are_written_by_many_tasks(lopsided, lake, configure):
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
     lake.replace_year(2022, lopsided.repartition(32, "id"))
-    files = [pq.ParquetFile(path).read(["StationId"]) for path in files_under(lake.root)]
-    assert len(files) < countries + tasks
-    assert sum(map(len, files)) == 600_000
-    assert max(map(len, files)) < 600_000 * 2 / tasks
-    assert all(file.equals(file.sort_by("StationId")) for file in files)
+    sizes = [pq.read_metadata(path).num_rows for path in files_under(lake.root)]
+    assert sum(sizes) == 600_000
+    assert max(sizes) < 75_000
