@@ -114,9 +114,12 @@ positions AS (
 
 
 def close_pairs(positions: str, km: float) -> str:
-    """The table ``pairs``: stations within ``km`` of each other, numbered from the nearest."""
+    """The table ``pairs``: stations within ``km`` of each other, numbered from the nearest.
+
+    It is materialized because DuckDB can fail when a recursive query runs the range join again.
+    """
     return f"""
-pairs AS (
+pairs AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY station_id
                                  ORDER BY round(distance_km, 9), neighbour_id)::INT AS place
     FROM (SELECT a.station_id, b.station_id AS neighbour_id,
