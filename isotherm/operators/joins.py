@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 << 20
 BYTES_PER_FIELD = 16
 SALTS = 16
+VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of scalar columns and say whether every executor can hold a copy.
+    """Measure a table and say whether every executor can hold a copy.
 
     The optimizer's own estimate rests on compressed file sizes and ignores filters.
     """
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    varying = [name for name, kind in rows.dtypes if kind.startswith(VARYING_TYPES)]
+    texts = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying]
     row_bytes = sum(texts, F.lit(BYTES_PER_FIELD * len(rows.columns)))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
