@@ -50,7 +50,7 @@ class Quantiser:
             np.packbits(rotated > 0, axis=1),
             scale=lengths / (cosine * np.sqrt(bits)),
             offset=((vectors - self.centre) * self.centre).sum(axis=1),
-            error=lengths * (spread + ROUNDING),
+            error=(lengths + self._least_length) * (spread + ROUNDING),
         )
 
     def estimate(self, queries: np.ndarray, codes: Codes) -> Iterator[tuple[np.ndarray, ...]]:
@@ -62,7 +62,13 @@ class Quantiser:
         for block in np.split(queries, range(step, len(queries), step)):
             rotated, lengths = self._directions(block)
             for products, length, shared in zip(rotated @ signs.T, lengths, block @ self.centre):
-                yield products * codes.scale * length + codes.offset + shared, codes.error * length
+                estimates = products * codes.scale * length + codes.offset + shared
+                yield estimates, codes.error * (length + self._least_length)
+
+    @property
+    def _least_length(self) -> float:
+        """Leaves room for rounding even where a vector is the centre itself."""
+        return ROUNDING * np.linalg.norm(self.centre)
 
     def _directions(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         residuals = vectors - self.centre

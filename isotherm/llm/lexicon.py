@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.batches import balanced, bytes_of, offsets_of, readable, run_sums
+from isotherm.llm.batches import balanced, bytes_of, readable, run_sums
 from isotherm.workspace import materialize
 
 COUNTING_BATCH_BYTES = 8 << 20

@@ -22,6 +22,8 @@ from isotherm.operators.ranking import top_per_group
 from isotherm.workspace import materialize
 
 TILE_SIDE_BYTES = 48 << 20
+# With error bounds this wide, no vector escapes being scored exactly.
+CERTAINTY = 1e30
 CODE_TYPE = "struct<bits: binary, scale: double, offset: double, error: double>"
 
 
@@ -104,6 +106,17 @@ def search(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int, **options) -> float:
+    """The share of the true neighbours that :func:`search` finds with ``options``; 1 if none exist.
+
+    The truth comes from scoring every vector exactly, so pass no more queries than needed.
+    """
+    pair = ["query_id", "vec_id"]
+    found = search(index, queries, k, **options).select(*pair, F.lit(1).alias("found"))
+    truth = search(index, queries, k, **options | {"confidence": CERTAINTY})
+    return truth.join(found, pair, "left").agg(F.avg(F.zeroifnull("found"))).fillna(1).first()[0]
+
+
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda value: value.isNotNull() & is_finite(value))

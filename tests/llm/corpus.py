@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from isotherm.frames import small_frame
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -28,6 +30,12 @@ ODD_TEXTS = [
     "12 345 -- !!!",
 ]
 
+# Names that the operators give to their results or use along the way.
+CLASHING_NAMES = (
+    "fingerprint lang_pred score token_ids n_tokens log_likelihood token_loss secrets size copies "
+    "target component_id identity row rows key label draw count language group document id vector"
+).split()
+
 
 def prose(seed: int, words: int = 80, language: str = "ka") -> str:
     """Sentences of invented words, one to a line."""
@@ -55,6 +63,10 @@ def documents(spark, texts, langs=None, sources=None, ids=None):
     return small_frame(spark, rows, DOCUMENT_COLUMNS).coalesce(2)
 
 
+def with_clashing_columns(docs):
+    return docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
+
+
 def column(rows, name: str) -> list:
     """A column's values in the order of ``doc_id``."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row.doc_id)]

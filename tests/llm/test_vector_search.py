@@ -3,7 +3,7 @@ import pytest
 
 from isotherm.frames import small_frame
 from isotherm.llm.bit_codes import Quantiser
-from isotherm.llm.vector_search import build_index, search
+from isotherm.llm.vector_search import build_index, measure_recall, search
 
 
 def table(spark, rows):
@@ -41,12 +41,25 @@ def test_recall_against_brute_force_over_many_tiles(spark):
     assert recall > 0.98
 
 
-def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
-    vectors = np.random.default_rng(2).normal(0, 1, (900, 8))
-    vectors[::3] = 10
+def test_measured_recall_falls_without_the_error_bounds(spark):
+    vectors = np.random.default_rng(3).normal(0, 1, (2000, 64)).astype(np.float32)
     rows = table(spark, enumerate(vectors.tolist()))
-    found = search(build_index(rows), rows.where("vec_id = 3"), 4, tile_side_bytes=1 << 18)
-    assert [row.vec_id for row in sorted(found.collect())] == [0, 6, 9, 12]
+    index, queries = build_index(rows, bits=64), rows.where("vec_id < 30")
+    best = np.argsort(-vectors[:30] @ vectors.T)[:, 1:11]
+    found = search(index, queries, 10, confidence=0).collect()
+    hits = [row.vec_id in best[row.query_id] for row in found]
+    assert measure_recall(index, queries, 10, confidence=0) == pytest.approx(np.mean(hits))
+    assert np.mean(hits) < 0.7 and measure_recall(index, queries, 10) > 0.98
+
+
+@pytest.mark.parametrize("copies", [(0,), (0, 1)], ids=["a third", "enough to be the centre"])
+def test_ties_among_many_copies_go_to_the_smaller_ids(spark, copies):
+    vectors = np.random.default_rng(2).normal(0, 1, (900, 40))
+    ids = [number for number in range(900) if number % 3 in copies]
+    vectors[ids] = 10 * vectors[0]
+    rows = table(spark, enumerate(vectors.tolist()))
+    found = search(build_index(rows), rows.where("vec_id = 0"), 4, tile_side_bytes=1 << 19)
+    assert [row.vec_id for row in sorted(found.collect())] == ids[1:5]
 
 
 def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
