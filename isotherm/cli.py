@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from isotherm.errors import MissingInputError, RefusedRowsError
 from isotherm.functions.text import is_country_code
-from isotherm.plans import ingest, maintenance, publish, reporting
+from isotherm.plans import compaction, ingest, maintenance, publish, reporting
+from isotherm.plans.observation_store import ObservationStore
 from isotherm.plans.progress import DEFAULT_RUN
 from isotherm.plans.rebuild import rebuild
 from isotherm.queries.registry import all_queries
@@ -40,11 +41,14 @@ OPTIONS = {
     "--catalogue": {"required": True, "help": "the fixed-width station file"},
     "--lake": {"required": True, "help": "root of the Parquet lake"},
     "--database": {"default": "weather", "help": "the warehouse's database (%(default)s)"},
-    "--location": {"help": "where to keep the database if it is new"},
+    "--location": {"help": "the warehouse's folder"},
     "--year": {"type": int, "required": True},
     "--years": {"type": int, "nargs": "+", "required": True},
     "--country": {"type": country_code, "required": True, "help": "such as VM"},
-    "--run": {"default": DEFAULT_RUN, "help": "runs with one label resume each other"},
+    "--run": {"default": DEFAULT_RUN, "help": "a new label redoes even what is up to date"},
+    "--changes": {"required": True, "help": "Parquet files of the change feed"},
+    "--version": {"type": int, "required": True},
+    "--days": {"type": int, "default": 30, "help": "how long versions are kept (%(default)s)"},
     "--replace": {"action": "store_true", "help": "replace the table instead of appending"},
     "--strict": {"action": "store_true", "help": "fail if any row does not convert"},
     "--interval": {"help": 'keep running, such as every "1 minute"; else stop when caught up'},
@@ -93,8 +97,36 @@ def _load_stations(spark: SparkSession, args: Namespace) -> None:
 
 
 def _upsert_stations(spark: SparkSession, args: Namespace) -> None:
-    """Merge a fresh catalogue into the station table."""
-    maintenance.upsert_stations(args.catalogue, _warehouse(spark, args))
+    """Merge a fresh catalogue into the station table and the lake."""
+    maintenance.upsert_stations(args.catalogue, *_stores(spark, args))
+
+
+def _compact_lake(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the lake's partitions."""
+    compaction.compact(Lake(spark, args.lake))
+
+
+def _store_observations(spark: SparkSession, args: Namespace) -> None:
+    """Start the versioned table of corrected observations from the lake."""
+    lake, warehouse = _stores(spark, args)
+    print(f"version {ObservationStore(warehouse).load(lake.observations())}")
+
+
+def _merge_changes(spark: SparkSession, args: Namespace) -> None:
+    """Apply a part of the change feed to the corrected observations, as a new version."""
+    changes = spark.read.parquet(args.changes)
+    print(f"version {ObservationStore(_warehouse(spark, args)).merge(changes)}")
+
+
+def _restore_version(spark: SparkSession, args: Namespace) -> None:
+    """Make an earlier version of the corrected observations the newest."""
+    print(f"version {ObservationStore(_warehouse(spark, args)).restore(args.version)}")
+
+
+def _expire_versions(spark: SparkSession, args: Namespace) -> None:
+    """Give up old versions of the corrected observations, and list the folders now unused."""
+    for folder in ObservationStore(_warehouse(spark, args)).expire(args.days):
+        print(folder)
 
 
 def _publish_country(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +177,12 @@ COMMANDS = {
     "ingest-checked": (_ingest_checked, ("--files", *STORES)),
     "stream-files": (_stream_files, ("--files", "--lake", "--interval")),
     "load-stations": (_load_stations, ("--catalogue", *STORES, "--replace")),
-    "upsert-stations": (_upsert_stations, ("--catalogue", *WAREHOUSE)),
+    "upsert-stations": (_upsert_stations, ("--catalogue", *STORES)),
+    "compact-lake": (_compact_lake, ("--lake",)),
+    "store-observations": (_store_observations, STORES),
+    "merge-changes": (_merge_changes, ("--changes", *WAREHOUSE)),
+    "restore-version": (_restore_version, ("--version", *WAREHOUSE)),
+    "expire-versions": (_expire_versions, ("--days", *WAREHOUSE)),
     "publish-country": (_publish_country, (*STORES, "--year", "--country")),
     "publish-all": (_publish_all, (*STORES, "--run")),
     "backfill": (_backfill, (*FILES, *STORES, "--years", "--country", "--run")),

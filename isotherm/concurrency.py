@@ -25,3 +25,8 @@ def run_each(
         # Each thread needs its own copy of the caller's job group and scheduler pool.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in running]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like :func:`run_each`, for different jobs that do not depend on each other."""
+    return run_each(spark, lambda job: job(), jobs)

@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class RefusedRowsError(ValueError):
     """A strict build met rows that it cannot convert."""
+
+
+class NoProgressError(RuntimeError):
+    """An iterative job goes round in circles, so it cannot reach the result that it promises."""

@@ -1,12 +1,25 @@
 """The few file system calls that jobs need, for any URI that Hadoop can reach."""
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this process created, and so may remove.
+_made_here: set[str] = set()
+
+
+class FileEntry(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -29,10 +42,66 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder``, without those that Spark treats as hidden; none if absent."""
     system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(target))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name, _, _ in _visible(system, target)) if system.exists(target) else []
+
+
+def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
+    """The file at ``path``, or the files at any depth below it that Spark would read."""
+    system, target = _resolve(spark, path)
+
+    def below(folder) -> Iterator[FileEntry]:
+        for _, child, status in _visible(system, folder):
+            if status.isDirectory():
+                yield from below(child)
+            else:
+                yield FileEntry(child.toString(), status.getLen(), status.getModificationTime())
+
+    return sorted(below(target)) if system.exists(target) else []
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file at or below ``path`` is added, removed or rewritten."""
+    return digest(list_files(spark, path))
+
+
+def digest(facts: object) -> str:
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]
+
+
+def last_eight_bytes(spark: SparkSession, file: FileEntry) -> int:
+    """A file's ending as a number; 0 if it is shorter."""
+    if file.size < 8:
+        return 0
+    system, target = _resolve(spark, file.path)
+    stream = system.open(target)
+    try:
+        stream.seek(file.size - 8)
+        return stream.readLong()
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, target = _resolve(spark, path)
+    stream = system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet. It appears whole or not at all."""
+    system, target = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(f"Another job has written {path}")
+    _made_here.add(path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -40,10 +109,35 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent``; it alone is removed when Spark exits."""
-    path = f"{parent.rstrip('/')}/isotherm-{uuid.uuid4().hex}"
-    system, target = _resolve(spark, path)
+def make_unique_folder(
+    spark: SparkSession, parent: str, prefix: str, temporary: bool = False
+) -> str:
+    """Create a new, empty folder in ``parent``; a ``temporary`` one goes when Spark exits."""
+    system, target = _resolve(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
     system.mkdirs(target)
-    system.deleteOnExit(target)
-    return absolute(spark, path)
+    if temporary:
+        system.deleteOnExit(target)
+    path = system.makeQualified(target).toString()
+    _made_here.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if this process made it or the folder that it lies in; say whether it did.
+
+    Anything else is left alone, whatever a caller or a stored record claims about it.
+    """
+    steps = path.split("/")
+    if ".." in steps or _made_here.isdisjoint(accumulate(steps, "{}/{}".format)):
+        return False
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+    _made_here.discard(path)
+    return True
+
+
+def _visible(system, folder) -> Iterator[tuple]:
+    for status in system.listStatus(folder):
+        child = status.getPath()
+        if not (name := child.getName()).startswith((".", "_")):
+            yield name, child, status

@@ -43,13 +43,6 @@ def parse_date(column: str = "date_str") -> Column:
     return F.expr(parse_date_sql(column))
 
 
-def parse_date_strictly(column: str = "date_str") -> Column:
-    """Like :func:`parse_date`, but text that is no date fails the job. Null stays null."""
-    text = F.col(column)
-    complaint = F.raise_error(F.concat(F.lit("Not a yyyyMMdd date: "), text))
-    return F.coalesce(parse_date(column), F.when(text.isNotNull(), complaint))
-
-
 def date_number(column: str = "date_str") -> Column:
     """Eight digits as the integer ``yyyyMMdd``, not yet checked against the calendar."""
     return F.expr(f"CASE WHEN {_has_eight_digits_sql(column)} THEN try_cast({column} AS INT) END")

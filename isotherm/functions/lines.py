@@ -1,18 +1,32 @@
 """Taking apart the lines of the source's two file formats."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.numbers import to_double
 from isotherm.functions.text import fixed_field
-from isotherm.schemas import OBSERVATION_SCHEMA, STATION_FIELDS
+from isotherm.schemas import OBSERVATION_COLUMNS, STATION_FIELDS
 
 # Lines that ran together have very many fields, and the parser fails beyond its limit (20,480).
 CSV_OPTIONS = {"maxColumns": "1000000"}
 
+# The value is read as text too, because the CSV parser takes more for a number than it should.
+CSV_SCHEMA = ", ".join(f"{name} string" for name in OBSERVATION_COLUMNS)
 
-def parse_line(line: Column | str = "raw_line", mode: str = "PERMISSIVE") -> Column:
-    """A line of a yearly file as a struct of eight typed fields, as Spark's CSV reader sees it."""
-    return F.from_csv(line, OBSERVATION_SCHEMA.toDDL(), CSV_OPTIONS | {"mode": mode})
+
+def with_typed_value(fields: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """Convert ``obs_value``. Text that is no number is null, or in ``FAILFAST`` mode an error."""
+    text, value = F.col("obs_value"), to_double("obs_value")
+    if mode.upper() == "FAILFAST":
+        complaint = F.raise_error(F.concat(F.lit("Not a decimal number: "), text))
+        value = F.coalesce(value, F.when(text.isNotNull(), complaint))
+    return fields.withColumn("obs_value", value)
+
+
+def parse_lines(lines: DataFrame, line: str = "raw_line", mode: str = "PERMISSIVE") -> DataFrame:
+    """Replace the column ``line`` by the eight typed fields of a yearly file."""
+    parsed = lines.withColumn(line, F.from_csv(line, CSV_SCHEMA, CSV_OPTIONS | {"mode": mode}))
+    return with_typed_value(parsed.select("*", f"{line}.*").drop(line), mode)
 
 
 def station_fields(line: Column | str = "raw_line") -> list[Column]:

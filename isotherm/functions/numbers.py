@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isotherm.functions.text import matches
+
 COORDINATE_TYPE = "DECIMAL(38, 9)"
+NUMBER_PATTERN = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*"
 
 # Computed figures that agree to this many decimals are tied; the rest is floating-point noise.
 TIE_DECIMALS = 9
@@ -22,16 +25,14 @@ def to_decimal(column: str) -> Column:
     return F.col(column).try_cast(COORDINATE_TYPE)
 
 
-def to_decimal_strictly(column: str) -> Column:
-    """Like :func:`to_decimal`, but text that is no number fails the job. Null stays null."""
-    text = F.col(column)
-    complaint = F.raise_error(F.concat(F.lit("Not a decimal number: "), text))
-    return F.coalesce(to_decimal(column), F.when(text.isNotNull(), complaint))
-
+def to_double(text: Column | str) -> Column:
+    """Text as a double; null unless it is a finite decimal number, with or without padding.
 
-def to_double(column: str) -> Column:
-    """Text as a double; null if it is no decimal number, so also for ``NaN`` and ``12d``."""
-    return F.when(to_decimal(column).isNotNull(), F.col(column).try_cast("double"))
+    A plain cast would also accept ``72F``, ``0x1p3``, ``NaN`` and ``Inf``.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    number = text.try_cast("double")
+    return F.when(matches(text, NUMBER_PATTERN) & is_finite(number), number)
 
 
 def is_finite(value: Column) -> Column:

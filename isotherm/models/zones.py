@@ -14,7 +14,9 @@ from isotherm.workspace import materialize
 
 MONTHS = 12
 MIN_DAYS_PER_CALENDAR_MONTH = 10
-MAX_ITERATIONS = 100
+
+# Spark's k-means needs a limit; with this one it stops only when its centres do.
+UNTIL_CONVERGED = 2**31 - 1
 
 # A profile this close to its centre, in degrees, is the centre but for floating-point noise.
 SAME_PROFILE = 1e-9
@@ -39,8 +41,8 @@ def station_profiles(observations: DataFrame) -> DataFrame:
 def cluster(profiles: DataFrame, zones: int = 5, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Group profiles by k-means. Returns the stations and the zones' centres.
 
-    Zones are numbered from 1, coldest first, and a centre is the mean of its members. There are
-    fewer than ``zones`` only if there are fewer distinct profiles.
+    Zones are numbered from 1, coldest first. A centre is the mean of its members, and no station
+    has a nearer one. There are fewer than ``zones`` only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
     # Spark's k-means fails if its seeding finds fewer distinct points than it was asked for.
@@ -49,9 +51,9 @@ def cluster(profiles: DataFrame, zones: int = 5, seed: int = 0) -> tuple[DataFra
         members = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        means = KMeans(k=possible, initSteps=possible, maxIter=MAX_ITERATIONS, seed=seed)
+        means = KMeans(k=possible, initSteps=possible, maxIter=UNTIL_CONVERGED, seed=seed)
         members = means.setPredictionCol("cluster").fit(points).transform(points).drop("features")
-    members, centres = fill_empty_clusters(members, possible)
+    members, centres = settle(members, possible)
 
     numbered = [
         (zone, centre.station_count, sum(centre.profile) / MONTHS, centre.profile)
@@ -63,6 +65,23 @@ def cluster(profiles: DataFrame, zones: int = 5, seed: int = 0) -> tuple[DataFra
     return stations, small_frame(profiles.sparkSession, numbered, CENTRE_SCHEMA)
 
 
+def settle(members: DataFrame, wanted: int) -> tuple[DataFrame, list[Row]]:
+    """Fill empty clusters and move members to their nearest centre, until none would move.
+
+    Every move lowers the sum of squared distances, so this ends.
+    """
+    unplaced = members.drop("cluster")
+    while True:
+        members, centres = fill_empty_clusters(members, wanted)
+        if len(centres) < 2:
+            return members, centres
+        nearest = _nearest(centres)
+        misplaced = nearest.away + SAME_PROFILE < F.col("distance")
+        if _placed(members, centres).where(misplaced).isEmpty():
+            return members, centres
+        members = unplaced.withColumn("cluster", nearest.cluster)
+
+
 def fill_empty_clusters(members: DataFrame, wanted: int) -> tuple[DataFrame, list[Row]]:
     """Give each cluster that k-means left empty the profile farthest from its centre.
 
@@ -95,8 +114,17 @@ def _placed(members: DataFrame, centres: Sequence[Row]) -> DataFrame:
         [(centre.cluster, zone, centre.profile) for zone, centre in enumerate(centres, start=1)],
         "cluster int, zone int, centre array<double>",
     )
-    return members.join(F.broadcast(lookup), "cluster").withColumn("distance", _distance())
+    return members.join(F.broadcast(lookup), "cluster").withColumn("distance", _distance("centre"))
+
+
+def _nearest(centres: Sequence[Row]) -> Column:
+    """The ``cluster`` of a profile's nearest centre, and how far ``away`` that is."""
+    choices = [
+        F.struct(_distance(F.lit(profile)).alias("away"), F.lit(cluster).alias("cluster"))
+        for cluster, profile, _ in centres
+    ]
+    return F.least(*choices)
 
 
-def _distance() -> Column:
-    return F.sqrt(array_sum(F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b))))
+def _distance(centre: Column | str) -> Column:
+    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.text import matches
-from isotherm.operators.joins import fits_broadcast
+from isotherm.operators.joins import might_match
 from isotherm.operators.stations import first_listing
 from isotherm.schemas import OBSERVATION_COLUMNS, READING_KEY, STATION_COLUMNS
 
@@ -123,13 +123,9 @@ def revision_history(changes: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def _stored_values(observations: DataFrame, changes: DataFrame) -> DataFrame:
-    """The largest ``stored`` value of each reading; a small feed spares shuffling the others."""
-    # A hash collision only lets a needless reading through.
-    key_hash = F.xxhash64(*READING_KEY)
-    changed = changes.select(key_hash.alias("changed"))
-    if fits_broadcast(changed):
-        observations = observations.join(F.broadcast(changed), key_hash == changed[0], "left_semi")
-    return observations.groupBy(*READING_KEY).agg(F.max("obs_value").alias("stored"))
+    """The largest ``stored`` value of each changed reading, and of a few others."""
+    changed = might_match(observations, changes, READING_KEY)
+    return changed.groupBy(*READING_KEY).agg(F.max("obs_value").alias("stored"))
 
 
 def is_usable_listing() -> Column:

@@ -8,7 +8,7 @@ of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(links.where("node != root").distinct())
     while not _are_stars(links):
-        links = materialize(_hang_smaller(_hang_larger(links)))
+        earlier, links = links, materialize(_hang_smaller(_hang_larger(links)))
+        release(earlier)
     return links
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.frames import small_frame
 from isotherm.functions.dates import parse_date
-from isotherm.functions.lines import parse_line
+from isotherm.functions.lines import parse_lines
 from isotherm.functions.text import is_blank, matches
 from isotherm.operators.ranking import top_per_group
 from isotherm.operators.reports import join_stations
@@ -29,12 +29,9 @@ def last_rows(lines: DataFrame, count: int = 5) -> DataFrame:
     headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
     filled = lines.where(~is_blank("raw_line"))
     # The header can be among the last lines only if no other line is left to take its place.
-    return (
-        top_per_group(filled, ["file_name"], [F.desc("line_id")], count)
-        .join(headers, ["file_name", "line_id"], "left_anti")
-        .withColumn("fields", parse_line())
-        .select("file_name", "line_id", "fields.*")
-    )
+    last = top_per_group(filled, ["file_name"], [F.desc("line_id")], count)
+    data = last.join(headers, ["file_name", "line_id"], "left_anti")
+    return parse_lines(data.select("file_name", "line_id", "raw_line"))
 
 
 def infer_column_types(fields: DataFrame, names: Mapping[str, Sequence[str]]) -> DataFrame:

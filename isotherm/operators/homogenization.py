@@ -8,16 +8,17 @@ passes repeat until none finds a break. The approach follows Menne and Williams,
 Temperature Series via Pairwise Comparisons" (2009).
 """
 
-import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.errors import NoProgressError
 from isotherm.frames import small_frame
-from isotherm.operators.neighbours import nearest_among
+from isotherm.operators.neighbours import nearest_suitable
+from isotherm.operators.stations import station_positions
 from isotherm.operators.trends import likeliest_shift
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, release
 
 PAIR = ["station_id", "neighbour_id"]
 BREAK_SCHEMA = "station_id string, break_month date, shift double"
@@ -32,6 +33,9 @@ FITTED_PARAMETERS = 13
 # neighbour that merely copies the station from outweighing the others.
 MIN_VARIANCE = 0.04
 
+# A break may be found again once its neighbours are corrected. This often, it is a circle.
+CIRCLING = 5
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -44,21 +48,20 @@ class Settings:
     min_shift: float = 0.3
     # The F statistic of the best cut; independent noise exceeds it in under 1 of 1000 records.
     critical_value: float = 22
-    max_passes: int = 50
 
 
 def homogenize(means: DataFrame, stations: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every monthly mean with its ``adjustment_tmp`` and ``adjusted_tmp``.
 
     ``is_break`` marks the first month after a shift. ``checked`` is false for stations whose
-    record is too short or too lonely to compare; they are returned as they are.
+    record is too short or too lonely to compare; they are returned as they are. No checked station
+    has a break left: should the corrections ever go round in circles, the job fails instead.
     """
     means = materialize(means)
-    long_records = means.groupBy("station_id").count().where(F.col("count") >= settings.min_months)
-    pairs = nearest_among(stations, long_records, settings.neighbours, settings.radius_km)
-    differences = materialize(_differences(means, pairs, settings))
+    differences = materialize(_differences(means, _pairs(means, stations, settings)))
     breaks = _all_breaks(differences, settings)
-    checked = differences.select("station_id", F.lit(True).alias("checked")).distinct()
+    long_enough = F.count_distinct("month_start") >= settings.min_months
+    checked = differences.groupBy("station_id").agg(long_enough.alias("checked"))
     return (
         means.join(_breaks_by(breaks, "station_id", "own"), "station_id", "left")
         .join(checked, "station_id", "left")
@@ -76,8 +79,20 @@ def homogenize(means: DataFrame, stations: DataFrame, settings: Settings = Setti
     )
 
 
-def _differences(means: DataFrame, pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Station minus neighbour by month, where there are enough such months and neighbours."""
+def _pairs(means: DataFrame, stations: DataFrame, settings: Settings) -> DataFrame:
+    """Each station's nearest neighbours among those that share enough months with it."""
+    records = means.groupBy("station_id").agg(F.collect_set("month_start").alias("months"))
+    long_records = records.where(F.size("months") >= settings.min_months)
+
+    def overlaps(other: Column) -> Column:
+        return F.size(F.array_intersect("months", other.months)) >= settings.min_months
+
+    positions = station_positions(stations).join(long_records, "station_id")
+    return nearest_suitable(positions, overlaps, settings.neighbours, settings.radius_km)
+
+
+def _differences(means: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Station minus neighbour, in the months that have enough neighbours."""
     theirs = means.select(
         F.col("station_id").alias("neighbour_id"), "month_start", F.col("mean_tmp").alias("theirs")
     )
@@ -87,11 +102,9 @@ def _differences(means: DataFrame, pairs: DataFrame, settings: Settings) -> Data
         .join(means, ["station_id", "month_start"])
         .select(*PAIR, "month_start", difference.alias("difference"))
         .repartition("station_id")
-        .withColumn("months", F.count("*").over(Window.partitionBy(*PAIR)))
-        .where(F.col("months") >= settings.min_months)
         .withColumn("others", F.count("*").over(Window.partitionBy("station_id", "month_start")))
         .where(F.col("others") >= MIN_NEIGHBOURS)
-        .drop("months", "others")
+        .drop("others")
     )
 
 
@@ -101,21 +114,29 @@ def _all_breaks(differences: DataFrame, settings: Settings) -> DataFrame:
     Only the breaks are stored between passes, and a pass revisits only the stations at or next to
     which the one before found something.
     """
-    breaks, due = small_frame(differences.sparkSession, [], BREAK_SCHEMA), differences
+    breaks, progress = small_frame(differences.sparkSession, [], BREAK_SCHEMA), 0
     pairs = materialize(differences.select(PAIR).distinct())
-    for _ in range(settings.max_passes):
-        found = materialize(_find_breaks(_without(breaks, due), settings))
-        if found.isEmpty():
-            return breaks
+    found = materialize(_find_breaks(_without(breaks, differences), settings))
+    while not found.isEmpty():
         accepted = _strongest_nearby(found, settings).select(breaks.columns)
-        breaks = materialize(breaks.union(accepted))
+        outdated, breaks = [found, breaks], materialize(breaks.union(accepted))
+        before, progress = progress, _progress(breaks)
+        if progress == before:
+            raise NoProgressError(f"Corrections keep undoing each other, as at {found.first()}")
         moved = found.select("station_id")
         beside = pairs.join(moved.toDF("neighbour_id"), "neighbour_id", "left_semi")
         due = differences.join(moved.union(beside.select("station_id")), "station_id", "left_semi")
-    warnings.warn(f"Breaks may remain after {settings.max_passes} passes", RuntimeWarning)
+        found = materialize(_find_breaks(_without(breaks, due), settings))
+        release(*outdated)
     return breaks
 
 
+def _progress(breaks: DataFrame) -> int:
+    """The corrections made so far, without needless repeats. The station-months bound it."""
+    repeats = breaks.groupBy("station_id", "break_month").count()
+    return repeats.agg(F.sum(F.least("count", F.lit(CIRCLING)))).first()[0]
+
+
 def _breaks_by(breaks: DataFrame, key: str, name: str) -> DataFrame:
     """Each station's breaks, at most one per pass, as an array."""
     listed = F.sort_array(F.collect_list(F.struct("break_month", "shift")))

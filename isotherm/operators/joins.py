@@ -10,6 +10,9 @@ BYTES_PER_FIELD = 16
 SALTS = 16
 VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
+# A Bloom filter has up to this many 64-bit words, which with their numbers make 64 MB.
+FILTER_WORDS = 1 << 22
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table and say whether every executor can hold a copy.
@@ -36,3 +39,18 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def might_match(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose keys occur in ``others``, and a few more, without shuffling any fact.
+
+    Each key sets three bits in one word of a Bloom filter, which is broadcast and never outgrows
+    ``FILTER_WORDS``. With 10 million keys about one other fact in 400 gets through, and with 100
+    million three in ten.
+    """
+    hashed = F.xxhash64(*keys).alias("_hash")
+    word = F.pmod(F.shiftright("_hash", 18), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {shift} & 63))" for shift in (0, 6, 12)))
+    words = others.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    found = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.select("*", hashed).join(F.broadcast(words), found, "left_semi").drop("_hash")

@@ -10,12 +10,13 @@ import math
 from dataclasses import astuple, dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import AXES, EARTH_RADIUS_KM, chord, to_point
 from isotherm.operators.grid import MapGrid
+from isotherm.operators.map_tiles import TILE_SIDE, Tiling, krige
 from isotherm.operators.regression import fit_plane
 from isotherm.workspace import materialize
 
@@ -30,7 +31,8 @@ MIN_VARIANCE = 0.01
 # Keeps the trend tame when all stations stand at nearly one latitude.
 TREND_RIDGE = 1e-4
 
-CELLS_PER_TASK = 4096
+CELL = ["month_start", "row", "column"]
+KRIGED = [*CELL, "residual", "variance"]
 
 
 @dataclass(frozen=True)
@@ -61,20 +63,27 @@ class Variogram:
 
 
 def temperature_map(
-    means: DataFrame, positions: DataFrame, grid: MapGrid = MapGrid(), neighbours: int = 12
+    means: DataFrame,
+    positions: DataFrame,
+    grid: MapGrid = MapGrid(),
+    places: DataFrame | None = None,
+    neighbours: int = 12,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """Every cell of the globe for every month that has a mean.
+    """Every cell, or those at the ``lat`` and ``lon`` of ``places``, in every month with a mean.
 
     ``cell_lat`` and ``cell_lon`` are the cell's south-west corner. ``kriged_tmp`` is the estimate
     at its centre from the ``neighbours`` nearest occupied cells, and ``stddev_tmp`` its standard
-    error. A single station there would scatter around it by ``station_stddev_tmp``.
+    error. A single station there would scatter around it by ``station_stddev_tmp``. The map is
+    drawn in tiles, whose ``tile_side`` in cells does not affect the result.
     """
     placed = materialize(means.join(positions, "station_id").drop("station_id"))
     trend = fit_trend(placed)
     cells = materialize(cell_residuals(placed, trend, grid))
     variogram = learn_variogram(cells, grid)
     south = grid.south_edge(F.col("row"))
-    return _interpolate(cells, grid, variogram, neighbours).select(
+    targets, tiling = _targets(cells, grid, places), Tiling(grid.degrees, tile_side)
+    return _interpolate(cells, targets, tiling, variogram, neighbours).select(
         "month_start",
         south.alias("cell_lat"),
         grid.west_edge(F.col("column")).alias("cell_lon"),
@@ -156,7 +165,7 @@ def semivariances(cells: DataFrame, grid: MapGrid, station_noise: float) -> Data
     excess = F.expr("pow(residual - other_residual, 2) - noise - other_noise")
     distance = chord(F.col("point"), F.col("other_point"))
     return (
-        shifted.join(cells, ["month_start", "row", "column"])
+        shifted.join(cells, CELL)
         .groupBy(F.floor(2 * F.log2(distance + 1)).alias("band"))
         .agg(
             F.count("*").alias("pairs"),
@@ -166,59 +175,64 @@ def semivariances(cells: DataFrame, grid: MapGrid, station_noise: float) -> Data
     )
 
 
+def _targets(cells: DataFrame, grid: MapGrid, places: DataFrame | None) -> DataFrame:
+    if places is not None:
+        return places.select(grid.row_of("lat"), grid.column_of("lon")).toDF("row", "column")
+    numbers = cells.sparkSession.range(grid.rows * grid.columns)
+    return numbers.selectExpr(f"id div {grid.columns} AS row", f"id % {grid.columns} AS column")
+
+
+def _tile_of(tiling: Tiling) -> Column:
+    return F.expr(f"row div {tiling.side} * {tiling.across} + column div {tiling.side}")
+
+
+def tile_suppliers(cells: DataFrame, tiling: Tiling, neighbours: int) -> DataFrame:
+    """By month, the ``source`` tiles whose cells each ``tile`` needs, judged from counts alone."""
+    counts = cells.groupBy("month_start", _tile_of(tiling).alias("source")).count()
+    return counts.groupBy("month_start").applyInArrow(
+        lambda occupied: tiling.suppliers(occupied, neighbours),
+        "month_start date, tile long, source long",
+    )
+
+
 def _interpolate(
-    cells: DataFrame, grid: MapGrid, variogram: Variogram, neighbours: int
+    cells: DataFrame, targets: DataFrame, tiling: Tiling, variogram: Variogram, neighbours: int
 ) -> DataFrame:
-    """Simple kriging of every cell, one strip of rows and one month per call.
-
-    A call sees the month's occupied cells, whose number the grid bounds whatever the data's size.
-    The nested functions capture only numbers, so executors need no copy of this package.
-    """
-    degrees, rows, columns = grid.degrees, grid.rows, grid.columns
+    """Simple kriging of the targets, one tile and month per call, from the cells around it."""
     station_noise, nugget, sill, range_km = astuple(variogram)
-    rows_per_strip = max(1, CELLS_PER_TASK // columns)
 
-    def covariance(cosines: np.ndarray) -> np.ndarray:
-        return sill * np.exp(-EARTH_RADIUS_KM / range_km * np.sqrt(np.abs(2 - 2 * cosines)))
-
-    def krige_row(row: int, known: np.ndarray, values: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        lat = np.radians((row + 0.5) * degrees - 90)
-        lon = np.radians((np.arange(columns) + 0.5) * degrees - 180)
-        centres = np.column_stack(
-            [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.full(columns, np.sin(lat))]
+    def krige_tile(wanted: pa.Table, occupied: pa.Table) -> pa.Table:
+        rows, columns = wanted["targets"][0].values.flatten()
+        occupied = occupied.sort_by([("row", "ascending"), ("column", "ascending")])
+        residual, explained = krige(
+            tiling.centres(rows.to_numpy(), columns.to_numpy()),
+            np.column_stack([occupied[axis].to_numpy() for axis in AXES]) / EARTH_RADIUS_KM,
+            occupied["residual"].to_numpy(),
+            nugget + station_noise / occupied["station_count"].to_numpy(),
+            sill,
+            range_km / EARTH_RADIUS_KM,
+            neighbours,
         )
-        cosines = centres @ known.T
-        count = min(neighbours, len(known))
-        nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-        among = covariance(known[nearest] @ known[nearest].transpose(0, 2, 1))
-        towards = covariance(np.take_along_axis(cosines, nearest, axis=1))
-        among += noise[nearest][..., None] * np.eye(count)
-        weights = np.linalg.solve(among, towards[..., None])[..., 0]
-        explained = (weights * towards).sum(axis=1)
-        return np.stack([(weights * values[nearest]).sum(axis=1), nugget + sill - explained])
-
-    def krige_strip(key: tuple, occupied: pd.DataFrame) -> pd.DataFrame:
-        month_start, first_row = key
-        strip = np.arange(first_row, min(first_row + rows_per_strip, rows))
-        occupied = occupied.set_index(["row", "column"]).sort_index()
-        known = occupied[list(AXES)].to_numpy() / EARTH_RADIUS_KM
-        values = occupied.residual.to_numpy()
-        noise = nugget + station_noise / occupied.station_count.to_numpy()
-        residual, variance = np.hstack([krige_row(row, known, values, noise) for row in strip])
-        index = pd.MultiIndex.from_product([strip, range(columns)], names=["row", "column"])
-        counts = occupied[["station_count"]].reindex(index, fill_value=0).reset_index()
-        return counts.assign(month_start=month_start, residual=residual, variance=variance)
-
-    strips = F.explode(F.lit(list(range(0, rows, rows_per_strip)))).alias("first_row")
+        months = pa.repeat(wanted["month_start"][0], len(rows))
+        return pa.table([months, rows, columns, residual, nugget + sill - explained], KRIGED)
+
+    listed = F.sort_array(F.collect_set(F.struct("row", "column"))).alias("targets")
+    tiles = targets.groupBy(_tile_of(tiling).alias("tile")).agg(listed)
+    routes = materialize(tile_suppliers(cells, tiling, neighbours).join(tiles, "tile", "left_semi"))
+    source = _tile_of(tiling).alias("source")
+    supplied = cells.select(*CELL, "station_count", "residual", "point.*", source)
+    key = ["month_start", "tile"]
     # The work lies in the output, so the tasks must not be sized by their small input.
-    tasks = cells.sparkSession.sparkContext.defaultParallelism
-    return (
-        cells.select("month_start", "row", "column", "station_count", "residual", "point.*", strips)
-        .repartition(tasks, "month_start", "first_row")
-        .groupBy("month_start", "first_row")
-        .applyInPandas(
-            krige_strip,
-            "month_start date, row long, column long, station_count long, "
-            "residual double, variance double",
+    tasks = 2 * cells.sparkSession.sparkContext.defaultParallelism
+    wanted, occupied = (
+        rows.repartition(tasks, *key).groupBy(*key)
+        for rows in (
+            materialize(routes.select(key).distinct()).join(tiles, "tile"),
+            supplied.join(routes, ["month_start", "source"]),
         )
     )
+    kriged = wanted.cogroup(occupied).applyInArrow(
+        krige_tile, "month_start date, row long, column long, residual double, variance double"
+    )
+    counted = kriged.join(cells.select(*CELL, "station_count"), CELL, "left")
+    return counted.fillna(0, "station_count")

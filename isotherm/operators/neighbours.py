@@ -6,7 +6,9 @@ space-filling curve. It then searches only a grid whose cubes are about that lar
 coarse in a desert. The bound is a real distance to real stations, so no neighbour is missed.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import (
@@ -27,6 +29,9 @@ from isotherm.workspace import materialize
 TIE_KM = 1e-9
 MARGIN_KM = 1e-7
 
+# Where not all stations suit, more are looked at for the bound. Failing that, it is the radius.
+LOOKS_PER_NEIGHBOUR = 4
+
 
 def nearest_neighbours(positions: DataFrame, count: int = 5, radius_km: float = 100) -> DataFrame:
     """Each station's ``count`` nearest others within ``radius_km``; ties go to the smaller id.
@@ -34,38 +39,31 @@ def nearest_neighbours(positions: DataFrame, count: int = 5, radius_km: float =
     ``positions`` has one row per ``station_id`` with ``lat`` and ``lon``. Returns ``station_id``,
     ``place``, ``neighbour_id`` and the great-circle ``distance_km``.
     """
-    points = positions.select("station_id", to_point(F.col("lat"), F.col("lon")).alias("point"))
-    seekers = materialize(_with_reach(points, count, chord_of_arc(radius_km)))
-    point, reach, side = F.col("point"), F.col("reach"), F.pow(2, "level")
-
-    # A level is a power of two between the margin and the radius, so there are under forty.
-    levels = seekers.agg(F.collect_set("level")).first()[0]
-    searches = explode_cubes(
-        seekers,
-        low=[F.floor((point[axis] - reach) / side) for axis in AXES],
-        high=[F.floor((point[axis] + reach) / side) for axis in AXES],
-    )
+    beside = _beside(positions.select("station_id", "lat", "lon"), count)
+    seekers = materialize(_with_reach(beside, count, radius_km).drop("beside"))
     # Of the stations at one point, only the first few by id can be anyone's neighbours.
-    targets = (
-        top_per_group(seekers, ["point"], ["station_id"], count + 1)
-        .withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
-        .select(
-            "level",
-            cube_of(point, side).alias("cube"),
-            F.col("station_id").alias("neighbour_id"),
-            point.alias("target"),
-        )
-    )
-    apart = chord(point, F.col("target"))
-    found = (
-        searches.join(targets.hint("merge"), ["level", "cube"])
-        .where((F.col("station_id") != F.col("neighbour_id")) & (apart <= reach))
-        .select("station_id", "neighbour_id", arc_of_chord(apart).alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
-    )
-    order = [F.rint(F.col("distance_km") / TIE_KM), "neighbour_id"]
-    nearest = top_per_group(found, ["station_id"], order, count)
-    return nearest.select("station_id", "place", "neighbour_id", "distance_km")
+    targets = top_per_group(seekers, ["point"], ["station_id"], count + 1)
+    return _nearest(_within_reach(seekers, targets.select("station_id", "point")), count, radius_km)
+
+
+def nearest_suitable(
+    positions: DataFrame, suits: Callable[[Column], Column], count: int, radius_km: float
+) -> DataFrame:
+    """Like :func:`nearest_neighbours`, but each station chooses among those that suit it.
+
+    ``suits`` is given the other station as a struct of the further columns of ``positions``, and
+    may read the station's own by name. Of very many at its own point, any may be taken.
+    """
+    details = [name for name in positions.columns if name not in ("lat", "lon")] + ["point"]
+    beside = _beside(positions, LOOKS_PER_NEIGHBOUR * count)
+    bounded = _with_reach(beside.withColumn("beside", F.filter("beside", suits)), count, radius_km)
+    # A station with enough others at its very point needs no search, which spares pairing crowds.
+    in_crowd = F.col("reach") < MARGIN_KM + TIE_KM / 2
+    seekers = materialize(bounded.withColumn("beside", F.when(in_crowd, F.col("beside"))))
+    searched = _within_reach(seekers.where(~in_crowd).drop("beside"), seekers.select(details))
+    found = searched.where(suits(F.col("other"))).select("station_id", "point", "other")
+    at_hand = seekers.select("station_id", "point", F.explode("beside").alias("other"))
+    return _nearest(found.union(at_hand), count, radius_km)
 
 
 def nearest_among(
@@ -85,24 +83,58 @@ def neighbour_months(pairs: DataFrame, months: DataFrame) -> DataFrame:
     return pairs.select("station_id", "neighbour_id").join(theirs, "neighbour_id")
 
 
-def _with_reach(points: DataFrame, count: int, limit_km: float) -> DataFrame:
-    """Add ``reach``, within which all neighbours lie, and the ``level`` of the grid to search.
-
-    Cubes of side ``2 ** level`` are at least twice the reach, so a search touches eight at most.
-    """
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _beside(positions: DataFrame, steps: int) -> DataFrame:
+    """Each station at its ``point``, with those up to ``steps`` ``beside`` it on the curve."""
+    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = positions.withColumn("point", to_point(F.col("lat"), F.col("lon"))).drop("lat", "lon")
     stretches = (
         points.withColumn("curve", z_order(F.col("point")))
         .repartitionByRange("curve", "station_id")
         .withColumn("stretch", F.spark_partition_id())
         .repartitionById(tasks, "stretch")
     )
-    along = Window.partitionBy("stretch").orderBy("curve", "station_id")
-    steps = [step for step in range(-count, count + 1) if step]
-    beside = F.array(*[F.lead("point", step).over(along) for step in steps])
-    distances = F.array_sort(F.transform("beside", lambda other: chord(F.col("point"), other)))
-    return (
-        stretches.withColumn("beside", beside)
-        .withColumn("reach", F.least(distances[count - 1], F.lit(limit_km)) + MARGIN_KM)
-        .select("station_id", "point", "reach", F.ceil(F.log2(2 * F.col("reach"))).alias("level"))
+    along = Window.partitionBy("stretch").orderBy("curve", "station_id").rowsBetween(-steps, steps)
+    around = F.collect_list(F.struct(*points.columns)).over(along)
+    others = F.filter("beside", lambda other: other.station_id != F.col("station_id"))
+    return stretches.select(*points.columns, around.alias("beside")).withColumn("beside", others)
+
+
+def _with_reach(stations: DataFrame, count: int, radius_km: float) -> DataFrame:
+    """Add ``reach``, within which all neighbours lie, and the ``level`` of the grid to search.
+
+    Cubes of side ``2 ** level`` are at least twice the reach, so a search touches eight at most.
+    """
+    apart = F.sort_array(F.transform("beside", lambda other: chord(F.col("point"), other.point)))
+    reach = F.least(F.get(apart, count - 1), F.lit(chord_of_arc(radius_km))) + MARGIN_KM
+    level = F.ceil(F.log2(2 * F.col("reach")))
+    return stations.withColumn("reach", reach).withColumn("level", level)
+
+
+def _within_reach(seekers: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each seeker with every ``other`` station among the targets that lies within its reach."""
+    point, reach, side = F.col("point"), F.col("reach"), F.pow(2, "level")
+    # A level is a power of two between the margin and the radius, so there are under forty.
+    levels = seekers.agg(F.collect_set("level")).first()[0]
+    searches = explode_cubes(
+        seekers,
+        low=[F.floor((point[axis] - reach) / side) for axis in AXES],
+        high=[F.floor((point[axis] + reach) / side) for axis in AXES],
+    )
+    filed = targets.withColumn("level", F.explode(F.lit(levels).cast("array<long>"))).select(
+        "level", cube_of(point, side).alias("cube"), F.struct(*targets.columns).alias("other")
+    )
+    other = F.col("other")
+    return searches.join(filed.hint("merge"), ["level", "cube"]).where(
+        (F.col("station_id") != other.station_id) & (chord(point, other.point) <= reach)
     )
+
+
+def _nearest(pairs: DataFrame, count: int, radius_km: float) -> DataFrame:
+    found = pairs.select(
+        "station_id",
+        F.col("other.station_id").alias("neighbour_id"),
+        arc_of_chord(chord(F.col("point"), F.col("other.point"))).alias("distance_km"),
+    ).where(F.col("distance_km") <= radius_km)
+    order = [F.rint(F.col("distance_km") / TIE_KM), "neighbour_id"]
+    nearest = top_per_group(found, ["station_id"], order, count)
+    return nearest.select("station_id", "place", "neighbour_id", "distance_km")

@@ -95,7 +95,8 @@ def growing_seasons(
 
     It opens with the first ``spell`` days in a row above ``base`` degrees, and closes before the
     first such spell below it that starts after both the opening and mid-year, or else with the
-    year. South of the equator the year runs from July to June and is named for its start.
+    year. If the record has neither that spell nor the year's last day, the close and the length are
+    null. South of the equator the year runs from July to June and is named for its start.
     """
     first_month = F.when(F.col("lat") < 0, 7).otherwise(1)
     season_year = F.year(F.add_months("month_start", 1 - first_month))
@@ -110,7 +111,9 @@ def growing_seasons(
     day = F.col("obs_date")
     unbroken = F.datediff(F.lead(day, spell - 1).over(year), day) == spell - 1
     closes = F.col("cold") & (day > F.col("opened")) & (day >= F.add_months("year_start", 6))
-    closed = F.coalesce(F.min(F.when(closes, day)), F.add_months("year_start", 12))
+    next_year = F.add_months("year_start", 12)
+    with_the_year = F.when(F.date_add(F.max(day), 1) == next_year, next_year)
+    closed = F.coalesce(F.min(F.when(closes, day)), with_the_year)
     return (
         explode_days(months)
         .withColumn("warm", unbroken & (F.min("tenths").over(ahead) > base * 10))
@@ -127,6 +130,6 @@ def growing_seasons(
             "day_count",
             F.col("opened").alias("first_date"),
             F.when(F.col("opened").isNotNull(), F.date_sub("closed", 1)).alias("last_date"),
-            F.zeroifnull(F.datediff("closed", "opened")).alias("season_days"),
+            F.nvl2("opened", F.datediff("closed", "opened"), F.lit(0)).alias("season_days"),
         )
     )

@@ -13,7 +13,7 @@ from isotherm.sources.lake import Lake, in_lake_layout
 from isotherm.sources.line_archive import list_files, without_headers
 from isotherm.sources.warehouse import Warehouse
 from isotherm.sources.year_files import YearFiles, year_of_file
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, release
 
 STATION_TABLE = "stations"
 TYPED_STATION_TABLE = "stations_typed"
@@ -25,8 +25,14 @@ STATION_ROWS_PER_FILE = 500_000
 
 
 def ingest_year(files: YearFiles, lake: Lake, year: int) -> None:
-    """Replace a year of the lake with its file. A missing file fails before anything is written."""
-    lake.replace_year(year, files.read(year))
+    """Replace a year of the lake with its file; a missing or damaged one leaves the lake as it is.
+
+    Unpacking is the one step that cannot be shared out, so the file is parsed once into scratch
+    space, and counted and laid out from there.
+    """
+    readings = materialize(files.read(year))
+    lake.replace_year(year, readings)
+    release(readings)
 
 
 def convert_year(files: YearFiles, year: int, path: str) -> None:

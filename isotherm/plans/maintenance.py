@@ -7,20 +7,18 @@ the catalog, so a stop never loses rows, and each gives the same table when it i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.concurrency import run_each
-from isotherm.functions.dates import parse_date
 from isotherm.functions.lines import station_fields
 from isotherm.operators import changes as feed
 from isotherm.operators.readings import dated
 from isotherm.operators.reports import FIGURES, station_year_figures, with_city
 from isotherm.plans.ingest import STATION_TABLE
-from isotherm.schemas import OBSERVATION_COLUMNS, STATION_NAMES
+from isotherm.plans.observation_store import OBSERVATION_VIEW, ObservationStore
+from isotherm.schemas import STATION_NAMES
 from isotherm.sources.catalogue import read_lines
+from isotherm.sources.lake import Lake
 from isotherm.sources.warehouse import Warehouse
 from isotherm.workspace import materialize
 
-OBSERVATION_TABLE = "observations"
-IGNORED_CHANGES_TABLE = "ignored_changes"
 REPAIRED_TABLE = "observations_repaired"
 KEYLESS_TABLE = "observations_without_key"
 HISTORY_TABLE = "revision_history"
@@ -28,46 +26,16 @@ CURRENT_REPORT_TABLE = "current_avg_tmp"
 UPSERT_LOG_TABLE = "station_upserts"
 IGNORED_LINES_TABLE = "ignored_station_lines"
 
-# The partition of the readings that have no real date.
-UNDATED = 0
-
-
-def _with_reading_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("reading_year", F.coalesce(F.year(parse_date()), F.lit(UNDATED)))
-
-
-def _distinct_values(rows: DataFrame, year_column: str) -> list[int]:
-    """The years in a column; the calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(year_column)).first()[0])
-
 
 def store_observations(observations: DataFrame, warehouse: Warehouse) -> None:
-    """Create the table that :func:`merge_changes` maintains.
-
-    It is partitioned by the year of the reading's date rather than of its file, because a change
-    names only the date. All rows of a reading thus share a partition.
-    """
-    rows = _with_reading_year(observations.select(OBSERVATION_COLUMNS))
-    warehouse.replace(OBSERVATION_TABLE, rows, ["reading_year"])
+    """Create, or start afresh, the stored observations that :func:`merge_changes` maintains."""
+    ObservationStore(warehouse).load(observations)
 
 
 def merge_changes(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply the feed to the stored observations, rewriting only the years it touches.
-
-    Changes that cannot be applied are kept aside with earlier ones. Returns the merged table.
-    """
-    ignored = changes.where(~feed.is_applicable())
-    warehouse.replace_matching(IGNORED_CHANGES_TABLE, ignored, ignored.select("change_id"))
-    net = materialize(_with_reading_year(feed.net_changes(changes)))
-
-    def merge(year: int) -> None:
-        of_year = F.col("reading_year") == year
-        stored = warehouse.table(OBSERVATION_TABLE).where(of_year)
-        merged = feed.apply_changes(stored, net.where(of_year))
-        warehouse.replace_partition(OBSERVATION_TABLE, "reading_year", year, merged)
-
-    run_each(warehouse.spark, merge, _distinct_values(net, "reading_year"))
-    return warehouse.table(OBSERVATION_TABLE).select(OBSERVATION_COLUMNS)
+    """Apply any part of the feed to the stored observations, and return the merged table."""
+    ObservationStore(warehouse).merge(changes)
+    return warehouse.table(OBSERVATION_VIEW)
 
 
 def _current_report(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -94,22 +62,20 @@ def refresh_current_report(
     net = materialize(dated(feed.net_changes(changes.where(F.col("element") == "TAVG"))))
     key = ["station_id", "Year"]
     touched = materialize(net.select("station_id", F.year("obs_date").alias("Year")).distinct())
-    years = _distinct_values(touched, "Year")
+    years = touched.agg(F.collect_set("Year")).first()[0]
     affected = (
         observations.withColumn("Year", F.substring("date_str", 1, 4).try_cast("int"))
         .where(F.col("Year").isin(years))
         .join(touched, key, "left_semi")
     )
-    redone = materialize(_current_report(feed.apply_changes(affected, net), stations))
+    redone = _current_report(feed.apply_changes(affected, net), stations)
     outdated = touched.toDF("Station_id", "Year")
-
-    def refresh(year: int) -> None:
-        kept = warehouse.table(CURRENT_REPORT_TABLE).join(outdated, outdated.columns, "left_anti")
-        rows = redone.unionByName(kept).where(F.col("Year") == year).hint("rebalance")
-        warehouse.replace_partition(CURRENT_REPORT_TABLE, "Year", year, rows)
-
-    run_each(warehouse.spark, refresh, years)
-    return warehouse.table(CURRENT_REPORT_TABLE).select(redone.columns)
+    stored = warehouse.table(CURRENT_REPORT_TABLE).where(F.col("Year").isin(years))
+    kept = stored.join(outdated, outdated.columns, "left_anti")
+    rows = redone.unionByName(kept).hint("rebalance", "Year")
+    return warehouse.replace_partitions(
+        CURRENT_REPORT_TABLE, rows, ["Year"], lambda year: year not in years
+    ).select(redone.columns)
 
 
 def deduplicate(observations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -125,8 +91,8 @@ def record_revisions(
     return warehouse.replace(HISTORY_TABLE, feed.revision_history(changes, observations))
 
 
-def upsert_stations(catalogue: str, warehouse: Warehouse) -> DataFrame:
-    """Merge a catalogue file into the station table, leaving one row per id.
+def upsert_stations(catalogue: str, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Merge a catalogue file into the station table and the lake, leaving one row per id.
 
     Lines without a well-formed id or a name are kept aside. Returns each station with the
     ``outcome`` of this upsert.
@@ -137,4 +103,5 @@ def upsert_stations(catalogue: str, warehouse: Warehouse) -> DataFrame:
     stored = STATION_NAMES.from_stored(warehouse.table(STATION_TABLE))
     log = warehouse.replace(UPSERT_LOG_TABLE, feed.upsert_listings(stored, lines.where(usable)))
     warehouse.replace(STATION_TABLE, STATION_NAMES.to_stored(log.drop("outcome")))
+    lake.replace_stations(log.drop("outcome"))
     return log

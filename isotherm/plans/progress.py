@@ -1,46 +1,42 @@
-"""Remembering which steps of a run are finished, so that a stopped run can be resumed."""
+"""Remembering what each step last worked from, so that a rerun does only what is due."""
 
 import threading
-from collections.abc import Callable, Iterable
-from datetime import datetime, timezone
+from collections.abc import Callable, Mapping
 
-from pyspark.sql.types import StructType
+from isotherm.sources.journal import Journal
+from isotherm.sources.warehouse import Warehouse
 
-from isotherm.sources.warehouse import Warehouse, sql_string
-
-PROGRESS_TABLE = "job_progress"
-DEFAULT_RUN = "initial"
+DEFAULT_RUN = "default"
 
 
 class Progress:
-    """The finished steps of the run labelled ``run``.
+    """The finished steps of the runs labelled ``run``, each with a stamp of its inputs.
 
-    Runs with one label resume each other, and a new label does all the work again. Every step
-    replaces its own output, so a stop between a step and its record costs only time. Records are
-    properties of the table ``job_progress``: writing one is a catalog update, not a Spark job, and
-    ``SHOW TBLPROPERTIES`` lists them with their times.
+    A step is due until it is recorded, and again when its inputs change. So the same call resumes
+    a stopped run, follows fresh downloads, or finds nothing to do; a new label does all the work
+    again. Every step replaces its own output, so a stop between a step and its record costs only
+    time. The records lie in the warehouse's folder, and stamps must survive a trip through JSON.
     """
 
-    _catalog_update = threading.Lock()
+    _updating = threading.Lock()
 
     def __init__(self, warehouse: Warehouse, run: str = DEFAULT_RUN):
-        warehouse.ensure_table(PROGRESS_TABLE, StructType().add("note", "string"))
-        self._spark = warehouse.spark
-        self._table = warehouse.qualified(PROGRESS_TABLE)
-        self._prefix = f"finished:{run}:"
-
-    def finished(self) -> set[str]:
-        keys = [row.key for row in self._spark.sql(f"SHOW TBLPROPERTIES {self._table}").collect()]
-        return {key.removeprefix(self._prefix) for key in keys if key.startswith(self._prefix)}
-
-    def record(self, steps: Iterable[str]) -> None:
-        now = sql_string(datetime.now(timezone.utc).isoformat(timespec="seconds"))
-        records = ", ".join(f"{sql_string(self._prefix + step)} = {now}" for step in steps)
-        with self._catalog_update:
-            self._spark.sql(f"ALTER TABLE {self._table} SET TBLPROPERTIES ({records})")
-
-    def once(self, step: str, action: Callable[..., object], *args, **kwargs) -> None:
-        """Call ``action`` with the arguments and record ``step``, unless it is recorded already."""
-        if step not in self.finished():
-            action(*args, **kwargs)
-            self.record([step])
+        self._journal = Journal(warehouse.spark, f"{warehouse.location}/_progress")
+        self._run = run
+
+    def finished(self) -> dict[str, object]:
+        """The stamp with which each step was last finished, if that was under this label."""
+        with self._updating:
+            steps = self._journal.latest()
+        return {step: stamp for step, (run, stamp) in steps.items() if run == self._run}
+
+    def record(self, stamps: Mapping[str, object]) -> None:
+        steps = {step: (self._run, stamp) for step, stamp in stamps.items()}
+        with self._updating:
+            self._journal.supersede(self._journal.latest() | steps)
+
+    def when_due(self, step: str, stamp: object, action: Callable[[], object]) -> None:
+        """Call ``action`` and record ``step``, unless it is recorded with this ``stamp``."""
+        if self.finished().get(step) != stamp:
+            action()
+            self.record({step: stamp})

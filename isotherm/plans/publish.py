@@ -1,13 +1,12 @@
 """From the lake into the warehouse's raw tables."""
 
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.concurrency import run_each
-from isotherm.functions.text import is_country_code
+from isotherm.functions.text import COUNTRY_PATTERN, matches
 from isotherm.plans.ingest import ingest_year
 from isotherm.plans.progress import DEFAULT_RUN, Progress
 from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_NAMES
@@ -20,6 +19,9 @@ ALL_COUNTRIES_TABLE = "raw_by_country"
 NO_COUNTRY_TABLE = "raw_without_country"
 BY_COUNTRY_AND_YEAR = ["countryCode", "fileYear"]
 
+# A stop loses at most the work on this many years.
+YEARS_PER_WRITE = 4
+
 
 def raw_table(country: str) -> str:
     return country_table(country, "raw")
@@ -51,24 +53,35 @@ def backfill(
 ) -> None:
     """Load yearly files into the lake and add the country's rows of each to its raw table once.
 
-    Resuming a ``run`` skips what it has finished, so a second country reuses the loaded years. A
-    new run replaces the rows that earlier backfills added for the same years.
+    A year is loaded only if its file has changed since it was last loaded, and its rows in the raw
+    table are replaced only if the lake's have changed. So the same call resumes a stopped run or
+    follows a fresh download, and a second country reuses the loaded years.
     """
     table, progress = raw_table(country), Progress(warehouse, run)
-    years, finished = sorted(set(years)), progress.finished()
-    unloaded = [year for year in years if f"lake/{year}" not in finished]
-    for year in unloaded:
-        files.locate(year)
-
-    def load(year: int) -> None:
-        progress.once(f"lake/{year}", ingest_year, files, lake, year)
-
-    def append(year: int) -> None:
-        warehouse.append_once(table, as_raw_rows(lake.observations([year], country)), str(year))
+    stamps = {year: [lake.root, *files.stamps(year)] for year in sorted(set(years))}
+    finished = progress.finished()
 
-    run_each(lake.spark, load, unloaded)
-    for year in years:
-        progress.once(f"raw/{country}/{year}", append, year)
+    def is_loaded(year: int) -> bool:
+        *contents, delivery = stamps[year]
+        *known_contents, known_delivery = finished.get(f"lake/{year}", [None])
+        if contents != known_contents or year not in lake.years():
+            return False
+        # The file looks the same, but if it was delivered anew only its rows can prove that.
+        return delivery == known_delivery or _same_rows(files.read(year), lake.observations([year]))
+
+    def bring_up_to_date(year: int) -> None:
+        if not is_loaded(year):
+            ingest_year(files, lake, year)
+        if finished.get(f"lake/{year}") != stamps[year]:
+            progress.record({f"lake/{year}": stamps[year]})
+        rows = as_raw_rows(lake.observations([year], country))
+        progress.when_due(
+            f"raw/{country}/{year}",
+            lake.stamp(year, country),
+            lambda: warehouse.append_once(table, rows, str(year)),
+        )
+
+    run_each(lake.spark, bring_up_to_date, stamps)
 
 
 def publish_all_countries(
@@ -79,34 +92,44 @@ def publish_all_countries(
 ) -> None:
     """Publish every country's rows, of all or the given years, one partition per country and year.
 
-    Years run side by side, and each records its countries as finished. Resuming a ``run``
-    publishes only the others, and publishing a country and year again replaces its rows. Rows
-    whose id does not start with a country code are kept aside by year.
+    Only the years that are unpublished or have changed are read. Each is replaced whole, so a
+    country that has left the lake leaves the warehouse. Rows whose id does not start with a country
+    code are kept aside by year.
     """
     progress = Progress(warehouse, run)
     finished = progress.finished()
-    pending: dict[int | None, set[str | None]] = defaultdict(set)
-    for year, code in lake.partitions(years):
-        if _step(code, year) not in finished:
-            pending[year].add(code)
-    rows = OBSERVATION_NAMES.to_stored(lake.observations())
-
-    def publish(year: int | None) -> None:
-        country = F.col("countryCode")
-        of_year = rows.where(F.col("fileYear").eqNullSafe(year))
-        countries = set(filter(is_country_code, pending[year]))
-        if countries:
-            due = clustered(of_year.where(country.isin(countries)), BY_COUNTRY_AND_YEAR)
-            warehouse.overwrite_partitions(ALL_COUNTRIES_TABLE, due, BY_COUNTRY_AND_YEAR)
-        if others := pending[year] - countries:
-            strays = of_year.where(country.isNull() | country.isin(others)).drop("countryCode")
-            warehouse.overwrite_partitions(NO_COUNTRY_TABLE, strays, ["fileYear"])
-        progress.record({_step(code, year) for code in pending[year]})
-
-    warehouse.ensure_table(ALL_COUNTRIES_TABLE, rows.schema, BY_COUNTRY_AND_YEAR)
-    warehouse.ensure_table(NO_COUNTRY_TABLE, rows.drop("countryCode").schema, ["fileYear"])
-    run_each(warehouse.spark, publish, pending)
-
-
-def _step(code: str | None, year: int | None) -> str:
-    return f"publish/{code if is_country_code(code) else 'no country'}/{year}"
+    if years is None:
+        tables = filter(None, map(warehouse.files, [ALL_COUNTRIES_TABLE, NO_COUNTRY_TABLE]))
+        years = [*lake.years(), *(year for files in tables for _, year in files.partitions)]
+    stamps = {year: lake.stamp(year) for year in dict.fromkeys(years)}
+    due = [year for year in stamps if finished.get(f"publish/{year}", [None])[0] != stamps[year]]
+    if not due and not warehouse.exists(NO_COUNTRY_TABLE):
+        _publish_years(lake, warehouse, [])
+    for start in range(0, len(due), YEARS_PER_WRITE):
+        batch = due[start : start + YEARS_PER_WRITE]
+        records = {f"publish/{year}": [stamps[year]] for year in batch}
+        for code, year in _publish_years(lake, warehouse, batch):
+            records[f"publish/{year}"].append(code)
+        progress.record(records)
+
+
+def _publish_years(lake: LakeReader, warehouse: Warehouse, years: list[int]) -> list[tuple]:
+    """One write serves both tables: rows without a country land in the null partitions."""
+    code = F.col("country_code")
+    rows = lake.observations(years).withColumn(
+        "country_code", F.when(matches(code, COUNTRY_PATTERN), code)
+    )
+    arranged = clustered(OBSERVATION_NAMES.to_stored(rows), BY_COUNTRY_AND_YEAR)
+    staged = warehouse.stage(ALL_COUNTRIES_TABLE, arranged, BY_COUNTRY_AND_YEAR)
+    for table, fresh in (
+        (ALL_COUNTRIES_TABLE, staged.only(lambda code, _: code is not None)),
+        (NO_COUNTRY_TABLE, staged.only(lambda code, _: code is None)),
+    ):
+        warehouse.publish(table, fresh, keep=lambda _, year: year not in years)
+    return list(staged.partitions)
+
+
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same readings equally often, by a sum of their hashes."""
+    hashed = F.xxhash64(F.to_json(F.struct(*OBSERVATION_COLUMNS))).cast("decimal(38)")
+    return one.agg(F.sum(hashed)).first() == other.agg(F.sum(hashed)).first()

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from isotherm.plans.ingest import load_stations
+from isotherm.concurrency import run_together
+from isotherm.filesystem import stamp
+from isotherm.plans.ingest import STATION_TABLE, load_stations
 from isotherm.plans.progress import DEFAULT_RUN, Progress
-from isotherm.plans.publish import backfill
+from isotherm.plans.publish import backfill, raw_table
 from isotherm.plans.reporting import build_daily_table, publish_yearly_reports
 from isotherm.sources.lake import Lake
 from isotherm.sources.warehouse import Warehouse
@@ -24,11 +26,27 @@ def rebuild(
 ) -> DataFrame:
     """Load stations and years, then build the raw table, daily table and yearly reports.
 
-    Returns the reports. After a stop at any stage, the same call carries on from there.
+    Returns the reports. The same call carries on after a stop at any stage, and after a fresh
+    download redoes just what depends on the files that changed.
     """
-    progress = Progress(warehouse, run)
-    progress.once("stations", load_stations, catalogue, lake, warehouse, replace=True)
-    backfill(files, lake, warehouse, years, country, run)
-    covered = ",".join(str(year) for year in sorted(set(years)))
-    progress.once(f"daily/{country}/{covered}", build_daily_table, warehouse, country)
-    return publish_yearly_reports(lake, warehouse, years, country, run)
+    spark, progress = lake.spark, Progress(warehouse, run)
+
+    def stations() -> None:
+        progress.when_due(
+            "stations",
+            [lake.root, stamp(spark, catalogue)],
+            lambda: load_stations(catalogue, lake, warehouse, replace=True),
+        )
+
+    def daily_table() -> None:
+        progress.when_due(
+            f"daily/{country}",
+            warehouse.stamp(raw_table(country)) + warehouse.stamp(STATION_TABLE),
+            lambda: build_daily_table(warehouse, country),
+        )
+
+    run_together(spark, stations, lambda: backfill(files, lake, warehouse, years, country, run))
+    _, reports = run_together(
+        spark, daily_table, lambda: publish_yearly_reports(lake, warehouse, years, country, run)
+    )
+    return reports

@@ -6,13 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.concurrency import run_each
+from isotherm.concurrency import run_each, run_together
 from isotherm.errors import RefusedRowsError
+from isotherm.filesystem import discard
 from isotherm.functions.dates import parse_date_sql
 from isotherm.functions.numbers import COORDINATE_TYPE
 from isotherm.functions.text import country_of, in_country
 from isotherm.operators.dashboards import weather_by_day
 from isotherm.operators.exploration import joined_readings
+from isotherm.operators.joins import SALTS
 from isotherm.operators.reports import FIGURES, daily_temperature, join_stations, yearly_temperature
 from isotherm.operators.sketches import station_sketches
 from isotherm.plans.ingest import STATION_TABLE
@@ -67,13 +69,17 @@ def publish_yearly_reports(
 ) -> DataFrame:
     """Store one report table per file year, side by side, and return them all with ``fileYear``.
 
-    Resuming a ``run`` skips its finished years, and a year that is done again is replaced.
+    A report is replaced when its readings or the stations have changed, and skipped otherwise. That
+    of a year which the lake lacks is empty until the year has been loaded.
     """
-    progress = Progress(warehouse, run)
+    progress, stations = Progress(warehouse, run), lake.stations_stamp()
 
     def publish(year: int) -> DataFrame:
-        step = f"report/{country}/{year}"
-        progress.once(step, publish_yearly_report, lake, warehouse, year, country, replace=True)
+        progress.when_due(
+            f"report/{country}/{year}",
+            [lake.stamp(year, country), stations],
+            lambda: publish_yearly_report(lake, warehouse, year, country, replace=True),
+        )
         report = warehouse.table(yearly_report_table(country, year))
         return report.select(F.lit(year).alias("fileYear"), "*")
 
@@ -99,30 +105,48 @@ def build_daily_table(warehouse: Warehouse, country: str, strict: bool = False)
     readings = OBSERVATION_NAMES.from_stored(warehouse.table(raw_table(country)))
     stations = STATION_NAMES.from_stored(warehouse.table(STATION_TABLE))
     accepted, refused = daily_temperature(readings, stations.where(in_country(country)))
-    refused = warehouse.replace(f"{table}_refused", refused)
+    staged, refused = run_together(
+        warehouse.spark,
+        lambda: warehouse.stage(table, accepted),
+        lambda: warehouse.replace(f"{table}_refused", refused),
+    )
     if strict and not refused.isEmpty():
+        discard(warehouse.spark, staged.folder)
         raise RefusedRowsError(f"{refused.count()} rows do not convert; see {table}_refused")
-    return warehouse.replace(table, accepted)
+    warehouse.publish(table, staged)
+    return warehouse.table(table)
 
 
 def define_daily_view(warehouse: Warehouse, readings_table: str, view: str = DAILY_VIEW) -> None:
     """Define a lasting view of a raw table's daily means that follows later loads.
 
-    Nobody could see to refused rows at reading time, so what does not convert shows as null.
+    Nobody could see to refused rows at reading time, so what does not convert shows as null. The
+    join is salted by date and file split, so that even copies of one reading spread over tasks.
     """
+    # Unlike an exploded list of salts, a union tells Spark how much it would have to broadcast.
+    salted = " UNION ALL ".join(f"SELECT *, {salt} AS salt FROM listed" for salt in range(SALTS))
     warehouse.define_view(
         view,
         f"""
+        WITH listed AS (
+            SELECT stationId, lat, long, name FROM {warehouse.qualified(STATION_TABLE)}
+        ),
+        station AS ({salted}),
+        reading AS (
+            SELECT StationId, DateStr, Value,
+                   pmod(hash(DateStr, _metadata.file_name, _metadata.file_block_start), {SALTS})
+                       AS salt
+            FROM {warehouse.qualified(readings_table)}
+            WHERE Element = 'TAVG'
+        )
         SELECT reading.StationId AS Station_id,
                {parse_date_sql("reading.DateStr")} AS Created_date,
                reading.Value,
                try_cast(station.lat AS {COORDINATE_TYPE}) AS Lat,
                try_cast(station.long AS {COORDINATE_TYPE}) AS Long,
                station.name AS City
-        FROM {warehouse.qualified(readings_table)} AS reading
-        JOIN {warehouse.qualified(STATION_TABLE)} AS station
-          ON reading.StationId = station.stationId
-        WHERE reading.Element = 'TAVG'
+        FROM reading
+        JOIN station ON reading.StationId = station.stationId AND reading.salt = station.salt
         """,
     )
 
@@ -147,9 +171,11 @@ def update_station_sketches(
     lake: LakeReader, warehouse: Warehouse, years: Iterable[int] | None = None
 ) -> DataFrame:
     """Store the station sketches of all or the given file years; return those of every year."""
+    years = None if years is None else set(years)
     sketches = station_sketches(lake.observations(years))
-    warehouse.overwrite_partitions(SKETCH_TABLE, sketches, ["file_year"])
-    return warehouse.table(SKETCH_TABLE)
+    return warehouse.replace_partitions(
+        SKETCH_TABLE, sketches, ["file_year"], lambda year: years is not None and year not in years
+    )
 
 
 def export_temperatures(lake: LakeReader, path: str, file_format: str = "csv_gzip") -> DataFrame:

@@ -161,14 +161,15 @@ spells AS (
 ),
 years AS (
     SELECT station_id, year_start, count(*) AS day_count, min(obs_date) FILTER (warm) AS opened,
-           list(obs_date) FILTER (cold AND obs_date >= year_start + INTERVAL 6 MONTHS) AS chills
+           list(obs_date) FILTER (cold AND obs_date >= year_start + INTERVAL 6 MONTHS) AS chills,
+           max(obs_date + 1) FILTER (obs_date + 1 = year_start + INTERVAL 1 YEAR) AS next_year
     FROM spells GROUP BY ALL HAVING count(*) >= 300
 )
 SELECT station_id, year(year_start)::INT AS season_year, day_count, opened AS first_date,
        if(opened IS NULL, NULL, closed - 1) AS last_date,
-       coalesce(closed - opened, 0)::INT AS season_days
+       if(opened IS NULL, 0, closed - opened)::INT AS season_days
 FROM (SELECT *, coalesce(list_min([chill FOR chill IN chills IF chill > opened]),
-                         (year_start + INTERVAL 1 YEAR)::DATE) AS closed FROM years)
+                         next_year) AS closed FROM years)
 """
 
 

@@ -1,14 +1,16 @@
 """Loading the lake from downloaded files, and publishing it to the warehouse."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.audits import lake_contents
-from isotherm.plans import ingest, publish
+from isotherm.plans import ingest, publish, reporting
 from isotherm.plans.rebuild import rebuild
 from isotherm.queries import shared_sql as sql
+from isotherm.queries.reports import DAILY_TEMPERATURE_TABLE_SQL
 from isotherm.queries.sandbox import COUNTRY, LATEST_YEAR, YEAR, YEARS, Sandbox
 from isotherm.schemas import OBSERVATION_NAMES
 
@@ -166,7 +168,7 @@ def publish_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     The run ends after half of the years, is resumed, and is repeated; none of that doubles a row.
     """
     box = Sandbox(spark, data_dir)
-    years = sorted(box.snapshot.observations().agg(F.collect_set("file_year")).first()[0])
+    years = box.snapshot.years()
     for portion in (years[: len(years) // 2], years, years):
         publish.publish_all_countries(box.snapshot, box.warehouse, portion)
     published = OBSERVATION_NAMES.from_stored(box.warehouse.table(publish.ALL_COUNTRIES_TABLE))
@@ -201,3 +203,48 @@ FROM data_rows JOIN catalogue USING (station_id)
 WHERE file_year IN {YEARS} AND station_id ^@ '{COUNTRY}' AND element = 'TAVG'
 GROUP BY ALL
 """
+
+
+def reopen_warehouse(
+    spark: SparkSession, data_dir: str, later_from: int = YEAR, country: str = COUNTRY
+) -> DataFrame:
+    """Store, extend and list a warehouse in three jobs that share nothing but its folder."""
+    box = Sandbox(spark, data_dir)
+    raw, readings = publish.raw_table(country), box.snapshot.observations(country=country)
+    later = F.col("file_year") >= later_from
+    box.stock_station_table()
+    box.warehouse.append(raw, publish.as_raw_rows(readings.where(~later)))
+
+    second = box.open_warehouse()
+    second.append(raw, publish.as_raw_rows(readings.where(later)))
+    reporting.build_daily_table(second, country)
+
+    third = box.open_warehouse()
+
+    def summary(name: str, station: str, value: str) -> DataFrame:
+        return third.table(name).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(station).alias("station_count"),
+            F.sum(F.expr(value)).alias("value_sum"),
+        )
+
+    tables = [
+        summary(ingest.STATION_TABLE, "stationId", "double(NULL)"),
+        summary(raw, "StationId", "Value"),
+        summary(reporting.daily_table(country), "Station_id", "Value"),
+    ]
+    return reduce(DataFrame.union, tables)
+
+
+REOPEN_WAREHOUSE_SQL = f"""
+SELECT 'stations' AS table_name, count(*) AS row_count,
+       count(DISTINCT station_id) AS station_count, NULL::DOUBLE AS value_sum
+FROM stations
+UNION ALL
+SELECT '{COUNTRY}_raw', count(*), count(DISTINCT station_id), sum(obs_value)
+FROM observations WHERE station_id ^@ '{COUNTRY}'
+UNION ALL
+SELECT '{COUNTRY}_temp', count(*), count(DISTINCT Station_id), sum(Value)
+FROM ({DAILY_TEMPERATURE_TABLE_SQL})
+"""

@@ -1,11 +1,20 @@
 """Merging the change feed, repairing the raw table and updating the station table."""
 
+from datetime import date, datetime, time, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isotherm.functions.text import country_of
 from isotherm.plans import maintenance
+from isotherm.plans.observation_store import ObservationStore
 from isotherm.queries import shared_sql as sql
 from isotherm.queries.sandbox import Sandbox
 
+LOAD_DATE = date(2024, 1, 1)
+MERGE_DATES = (date(2024, 2, 1), date(2024, 2, 15), date(2024, 3, 1))
+
 
 def merge_observation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed's inserts, updates and deletes to the stored readings; return the table."""
@@ -17,6 +26,45 @@ def merge_observation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_OBSERVATION_CHANGES_SQL = f"WITH {sql.MERGED} SELECT * FROM merged"
 
 
+def restore_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed in three dated versions, roll all back, and list the versions still kept."""
+    box = Sandbox(spark, data_dir)
+    store, unmerged = ObservationStore(box.warehouse), box.snapshot.changes()
+    first = store.load(box.snapshot.observations(), LOAD_DATE)
+    for day in MERGE_DATES:
+        arrived = F.col("received_at") < datetime.combine(day, time(), timezone.utc)
+        store.merge(unmerged.where(arrived), day)
+        unmerged = unmerged.where(~arrived)
+    store.restore(first, MERGE_DATES[-1])
+    store.expire(days=30)
+    numbers = [version.number for version in store.versions()]
+    kept = [store.read(number).withColumn("version_no", F.lit(number)) for number in numbers]
+    return (
+        reduce(DataFrame.union, kept)
+        .groupBy("version_no", F.nullif(country_of(), F.lit("")).alias("country_code"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("obs_value").alias("value_count"),
+            F.sum("obs_value").alias("value_sum"),
+        )
+    )
+
+
+def _version_sql(number: int, before: date) -> str:
+    arrived = f"(FROM observation_changes WHERE epoch(received_at) < epoch(DATE '{before}'))"
+    merged = sql.MERGED.replace("observation_changes", arrived)
+    return f"(WITH {merged} SELECT {number} AS version_no, station_id, obs_value FROM merged)"
+
+
+RESTORE_TABLE_VERSION_SQL = f"""
+SELECT version_no, nullif(station_id[1:2], '') AS country_code, count(*) AS row_count,
+       count(obs_value) AS value_count, sum(obs_value) AS value_sum
+FROM ({" UNION ALL ".join(_version_sql(*each) for each in enumerate(MERGE_DATES, start=2))}
+      UNION ALL SELECT 5, station_id, obs_value FROM observations)
+GROUP BY ALL
+"""
+
+
 def refresh_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly report, then redo only the station-years that the feed touches."""
     box = Sandbox(spark, data_dir)
@@ -78,7 +126,7 @@ def upsert_station_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a fresh catalogue into the station table, and say what became of each station."""
     box = Sandbox(spark, data_dir)
     box.stock_station_table()
-    log = maintenance.upsert_stations(box.restore_catalogue(), box.warehouse)
+    log = maintenance.upsert_stations(box.restore_catalogue(), box.lake, box.warehouse)
     return log.select("station_id", "lat", "lon", "elevation", "station_name", "outcome")
 
 

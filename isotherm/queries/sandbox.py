@@ -34,7 +34,10 @@ class Sandbox:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """A database of its own, whose name starts with ``sandbox_``."""
+        return self.open_warehouse()
+
+    def open_warehouse(self) -> Warehouse:
+        """The sandbox's warehouse under a new database name, as a new process would see it."""
         database = f"sandbox_{uuid.uuid4().hex}"
         if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(self._forget, database)

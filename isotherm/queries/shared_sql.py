@@ -22,7 +22,9 @@ all_rows AS (
     SELECT line_id, file_name, is_first, fields,
            try_cast(regexp_extract(file_name, '^([0-9]{4})\.csv\.gz$', 1) AS INT) AS file_year,
            fields[1] AS station_id, fields[2] AS date_str, fields[3] AS element,
-           try_cast(fields[4] AS DOUBLE) AS obs_value,
+           CASE WHEN NOT regexp_matches(fields[4], '[^-+.0-9eE\s]')
+                 AND isfinite(try_cast(fields[4] AS DOUBLE))
+                THEN try_cast(fields[4] AS DOUBLE) END AS obs_value,
            fields[5] AS m_flag, fields[6] AS q_flag, fields[7] AS s_flag, fields[8] AS obs_time
     FROM (SELECT *, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_first,
                  [nullif(field, '') FOR field IN string_split(raw_line, ',')] AS fields

@@ -7,6 +7,7 @@ from isotherm.operators.infill import site_series
 from isotherm.operators.kriging import temperature_map
 from isotherm.operators.neighbours import nearest_neighbours
 from isotherm.operators.readings import monthly_means
+from isotherm.operators.relief import ground_temperature
 from isotherm.operators.sites import group_sites
 from isotherm.operators.stations import station_positions
 from isotherm.queries import shared_sql as sql
@@ -65,3 +66,10 @@ def kriged_temperature_map(spark: SparkSession, data_dir: str, degrees: float =
     snapshot = Snapshot(spark, data_dir)
     positions = station_positions(snapshot.stations())
     return temperature_map(monthly_means(snapshot.observations()), positions, MapGrid(degrees))
+
+
+def terrain_temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's temperature on the ground of every land cell, corrected for its height."""
+    snapshot = Snapshot(spark, data_dir)
+    means = monthly_means(snapshot.observations())
+    return ground_temperature(means, snapshot.stations(), snapshot.terrain())

@@ -39,7 +39,6 @@ STATION_FIELDS = (
 
 OBSERVATION_COLUMNS = [name for name, _, _ in OBSERVATION_FIELDS]
 OBSERVATION_SCHEMA = StructType([StructField(name, kind) for name, _, kind in OBSERVATION_FIELDS])
-FILE_SCHEMA = StructType([StructField(header, kind) for _, header, kind in OBSERVATION_FIELDS])
 STATION_COLUMNS = [name for name, _, _, _ in STATION_FIELDS]
 
 # What identifies a reading. Nothing enforces it: tables hold repeats and rival values.

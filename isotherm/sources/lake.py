@@ -3,14 +3,13 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from isotherm.errors import MissingInputError
-from isotherm.filesystem import exists, list_names
+from isotherm.filesystem import exists, stamp
 from isotherm.frames import small_frame
 from isotherm.functions.text import country_of, in_country
 from isotherm.schemas import (
@@ -19,14 +18,13 @@ from isotherm.schemas import (
     OBSERVATION_SCHEMA,
     STATION_NAMES,
 )
+from isotherm.sources.journal import Journal
 from isotherm.sources.layout import clustered
+from isotherm.sources.table_files import NULL_PARTITION, list_partitions
 
 PARTITION_COLUMNS = ["fileYear", "countryCode"]
 Partition = tuple[int | None, str | None]
 
-# How Spark spells null in the name of a partition folder.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # Declared, because inference would read the country code 01 as the number 1.
 LAKE_SCHEMA = StructType(
     [StructField(OBSERVATION_NAMES.names[f.name], f.dataType) for f in OBSERVATION_SCHEMA]
@@ -42,8 +40,14 @@ class LakeReader(Protocol):
     ) -> DataFrame:
         """Readings with ``file_year`` and ``country_code``, of the given years and country."""
 
-    def partitions(self, years: Iterable[int] | None = None) -> list[Partition]:
-        """The pairs of file year and country code that have readings."""
+    def years(self) -> list[int | None]:
+        """The file years that have been loaded."""
+
+    def stamp(self, year: int | None, country: str | None = None) -> str:
+        """Changes whenever the readings of a year, or of a country in it, may have."""
+
+    def stations_stamp(self) -> str:
+        """Changes whenever the stations may have."""
 
     def stations(self, country: str | None = None) -> DataFrame:
         """The station catalogue, or one country's part of it."""
@@ -72,6 +76,11 @@ class Lake:
     def stations_path(self) -> str:
         return f"{self.root}/stations"
 
+    @property
+    def compactions(self) -> Journal:
+        """Its latest record is empty unless a compaction is replacing files."""
+        return Journal(self.spark, f"{self.root}/_compactions")
+
     def folder(self, year: int | None, country: str | None = None) -> str:
         """The folder of a year, or of one country in it."""
         path = f"{self.observations_path}/fileYear={NULL_PARTITION if year is None else year}"
@@ -82,11 +91,15 @@ class Lake:
         if not exists(self.spark, self.folder(year, country)):
             raise MissingInputError(f"The lake at {self.root} has no rows of {country} for {year}")
 
+    def require_batch_fed(self) -> None:
+        if self._is_fed_by_stream():
+            raise ValueError(f"A stream feeds {self.root}; its readers would miss a batch write")
+
     def observations(
         self, years: Iterable[int] | None = None, country: str | None = None
     ) -> DataFrame:
         """Readings of the given years and country. Other years' folders are not even listed."""
-        years = None if years is None else sorted(set(years))
+        years = None if years is None else set(years)
         if years is None or self._is_fed_by_stream():
             folders = [self.observations_path]
         else:
@@ -98,16 +111,26 @@ class Lake:
         else:
             stored = small_frame(self.spark, [], LAKE_SCHEMA)
         if years is not None:
-            stored = stored.where(F.col("fileYear").isin(years))
+            year = F.col("fileYear")
+            stored = stored.where(year.isin(years - {None}) | (year.isNull() & (None in years)))
         if country is not None:
             stored = stored.where(F.col("countryCode") == country)
         return OBSERVATION_NAMES.from_stored(stored)
 
-    def partitions(self, years: Iterable[int] | None = None) -> list[Partition]:
+    def years(self) -> list[int | None]:
+        folders = list_partitions(self.spark, self.observations_path, [LAKE_SCHEMA["fileYear"]])
+        return [year for (year,) in folders]
+
+    def partitions(self) -> list[Partition]:
         """The pairs of file year and country code that have a folder; no file is opened."""
-        if years is None:
-            years = [year and int(year) for year in self._values_in(self.observations_path)]
-        return [(year, code) for year in years for code in self._values_in(self.folder(year))]
+        fields = [LAKE_SCHEMA[name] for name in PARTITION_COLUMNS]
+        return list(list_partitions(self.spark, self.observations_path, fields))
+
+    def stamp(self, year: int | None, country: str | None = None) -> str:
+        return stamp(self.spark, self.folder(year, country))
+
+    def stations_stamp(self) -> str:
+        return stamp(self.spark, self.stations_path)
 
     def replace_year(self, year: int | None, observations: DataFrame) -> None:
         """Replace one year whole, countries that the new rows lack included."""
@@ -118,6 +141,11 @@ class Lake:
         rows = in_lake_layout(observations, "file_year")
         self._write(rows, self.observations_path, PARTITION_COLUMNS, "errorifexists")
 
+    def append(self, observations: DataFrame) -> None:
+        """Add readings of any years. Each call leaves new files; see ``compaction.compact``."""
+        rows = in_lake_layout(observations, "file_year")
+        self._write(rows, self.observations_path, PARTITION_COLUMNS, "append")
+
     def stations(self, country: str | None = None) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in STATION_NAMES.names.values())
         stored = self.spark.read.schema(schema).parquet(self.stations_path)
@@ -127,8 +155,9 @@ class Lake:
         STATION_NAMES.to_stored(stations).write.mode("overwrite").parquet(self.stations_path)
 
     def _write(self, rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
-        if self._is_fed_by_stream():
-            raise ValueError(f"A stream feeds {self.root}; its readers would miss a batch load")
+        self.require_batch_fed()
+        if self.compactions.latest():
+            raise ValueError(f"A compaction of {self.root} is unfinished; run it again first")
         (
             clustered(rows, partition_by)
             .write.partitionBy(*partition_by)
@@ -137,10 +166,6 @@ class Lake:
             .parquet(path)
         )
 
-    def _values_in(self, folder: str) -> list[str | None]:
-        values = [name.partition("=")[2] for name in list_names(self.spark, folder)]
-        return [None if value == NULL_PARTITION else unquote(value) for value in values]
-
     def _is_fed_by_stream(self) -> bool:
         """A stream logs its committed files at the root, and only those files count."""
         return exists(self.spark, f"{self.observations_path}/_spark_metadata")

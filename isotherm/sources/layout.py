@@ -12,22 +12,26 @@ MIN_ROWS_PER_PIECE = 50_000
 MAX_ROWS_PER_PIECE = 20_000_000
 
 
-def clustered(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def clustered(
+    stored: DataFrame, partition_by: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Shuffle readings, under their stored names, so that tasks are even and files are few.
 
     A small partition stays whole and becomes one file; a large one is salted into pieces. The salt
     keeps a station's month together, so that readers can aggregate it before they shuffle. Where
     one such month would swamp a piece, the input task is mixed in: copies of a row compress so
     well that adaptive execution, which goes by bytes, would not split them.
+
+    The rows are counted first. If they are costly to compute, pass cheaper ones ``like`` them.
     """
     # Adding the month, rather than hashing it, deals a busy station's months out in turn.
     month = F.zeroifnull(F.substring("DateStr", 1, 6).try_cast("long"))
-    keyed = stored.withColumns(
-        {"_folder": F.xxhash64(*partition_by), "_month": F.hash("StationId") + month}
-    )
+    keys = {"_folder": F.xxhash64(*partition_by), "_month": F.hash("StationId") + month}
+    large = _large_folders((stored if like is None else like).withColumns(keys))
     turn = F.spark_partition_id() * F.col("_swamped").cast("int")
     return (
-        keyed.join(F.broadcast(_large_folders(keyed)), "_folder", "left")
+        stored.withColumns(keys)
+        .join(F.broadcast(large), "_folder", "left")
         .select(*stored.columns, F.pmod(F.col("_month") + turn, "_pieces").alias("_salt"))
         .hint("rebalance", *partition_by, "_salt")
         .drop("_salt")

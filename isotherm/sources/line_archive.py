@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.concurrency import run_each
-from isotherm.functions.lines import parse_line
+from isotherm.functions.lines import parse_lines
 from isotherm.functions.text import is_blank
 from isotherm.sources.year_files import year_file_name, year_of_file
 from isotherm.workspace import materialize
@@ -52,22 +52,25 @@ def without_headers(lines: DataFrame, files: Iterable[Row]) -> DataFrame:
 def read_archived_years(lines: DataFrame) -> tuple[list[int], DataFrame]:
     """The years that have a file, and their typed readings with ``file_year``."""
     files = [file for file in list_files(lines) if year_of_file(file.file_name) is not None]
-    readings = (
+    data = (
         without_headers(lines, files)
         .where(F.col("file_name").isin([file.file_name for file in files]) & ~is_blank("raw_line"))
-        .withColumn("fields", parse_line())
-        .select("fields.*", F.substring("file_name", 1, 4).try_cast("int").alias("file_year"))
+        .select("raw_line", F.substring("file_name", 1, 4).try_cast("int").alias("file_year"))
     )
-    return [year_of_file(file.file_name) for file in files], readings
+    return [year_of_file(file.file_name) for file in files], parse_lines(data)
 
 
 def restore_year_files(
-    lines: DataFrame, folder: str, years: Iterable[int] | None = None, repeat_header: bool = True
+    lines: DataFrame,
+    folder: str,
+    years: Iterable[int] | None = None,
+    repeat_header: bool = True,
+    mode: str = "errorifexists",
 ) -> None:
     """Write archived files, all or those of ``years``, into ``folder`` as gzip parts.
 
     With ``repeat_header`` every part opens with the file's first line, which is what a CSV reader
-    expects of a folder. Without it the parts hold each line exactly once.
+    expects of a folder. Without it the parts hold each line exactly once. ``mode`` is Spark's.
     """
     if years is not None:
         lines = lines.where(F.col("file_name").isin([year_file_name(year) for year in years]))
@@ -78,7 +81,8 @@ def restore_year_files(
         (
             lines.where(F.col("file_name") == first.file_name)
             .select(text)
-            .write.option("maxRecordsPerFile", 0)
+            .write.mode(mode)
+            .option("maxRecordsPerFile", 0)
             .text(f"{folder}/{_as_folder_name(first.file_name)}", compression="gzip")
         )
 

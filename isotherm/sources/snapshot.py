@@ -1,4 +1,4 @@
-"""A snapshot of the network's data: six Parquet tables, ``NAME.parquet``, in one folder."""
+"""A snapshot of the network's data: seven Parquet tables, ``NAME.parquet``, in one folder."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.filesystem import stamp
 from isotherm.functions.text import country_of, in_country
 from isotherm.schemas import OBSERVATION_FIELDS, STATION_COLUMNS
-from isotherm.sources.lake import Partition
 
 _READING = ", ".join(f"{name} {kind.simpleString()}" for name, _, kind in OBSERVATION_FIELDS)
 
@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
         "element string, meaning string, unit_name string, "
         "divisor int, min_value int, max_value int"
     ),
+    "terrain": "cell_id bigint, lat double, lon double, elevation double",
 }
 
 MICRO_BATCH_BYTES_PER_CORE = 128 << 20
@@ -45,10 +46,16 @@ class Snapshot:
             rows = rows.where(F.col("file_year").isin(list(years)))
         return rows.withColumn("country_code", country_of())
 
-    def partitions(self, years: Iterable[int] | None = None) -> list[Partition]:
-        """The pairs of file year and country code that have readings."""
-        pairs = self.observations(years).select("file_year", "country_code").distinct()
-        return [tuple(pair) for pair in pairs.collect()]
+    def years(self) -> list[int]:
+        """The file years that have readings."""
+        return sorted(self._read("observations").agg(F.collect_set("file_year")).first()[0])
+
+    def stamp(self, year: int | None, country: str | None = None) -> str:
+        """All years and countries share their files, and so their stamp."""
+        return stamp(self.spark, self._path("observations"))
+
+    def stations_stamp(self) -> str:
+        return stamp(self.spark, self._path("stations"))
 
     def stations(self, country: str | None = None) -> DataFrame:
         """The station table as text; an id may be listed many times."""
@@ -70,6 +77,10 @@ class Snapshot:
         """The unit, divisor and plausible range of each known element."""
         return self._read("element_types")
 
+    def terrain(self) -> DataFrame:
+        """The centre and ground height of each one-degree cell of land."""
+        return self._read("terrain")
+
     def stream(self, table: str) -> DataFrame:
         """A table's files as a stream, in micro-batches that grow with the cluster."""
         limit = MICRO_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -79,5 +90,7 @@ class Snapshot:
         return reader.option("maxBytesPerTrigger", limit).parquet(pattern)
 
     def _read(self, table: str) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

@@ -1,24 +1,37 @@
-"""The warehouse: named tables and views in one database of the session's catalog."""
+"""The warehouse: named tables and views that any later job finds again from their folder alone.
+
+A table is replaced by writing a new folder and then recording that in the table's journal. The
+journals are the truth, and the session's catalog is brought in line with them whenever the
+warehouse is opened or a table is used. A stop at any point thus leaves the old or the new table.
+"""
 
-import json
-import posixpath
 import re
-from collections.abc import Mapping, Sequence
+import threading
+import time
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotherm.errors import MissingInputError
-from isotherm.filesystem import absolute, exists, make_folder
+from isotherm.filesystem import absolute, discard, list_names, make_unique_folder, stamp
 from isotherm.functions.text import is_country_code
+from isotherm.sources.journal import Journal
+from isotherm.sources.table_files import TableFiles, sql_string
 
-# The table options that let a labelled load, or a partition, be replaced on its own.
-PLAIN_LAYOUT = {"recursiveFileLookup": "true"}
-PARTITIONED_LAYOUT = {"partitionOverwriteMode": "dynamic"}
+# The table property that says which record of its journal a catalog entry reflects.
+VERSION = "isotherm.version"
+UNSETTLED = 0
 
-# Marks the second of the two folders that a table alternates between.
-ALTERNATE = "-alternate"
+# The types that hold every value of a narrower one.
+WIDER_TYPES = {
+    "tinyint": {"smallint", "int", "bigint", "float", "double"},
+    "smallint": {"int", "bigint", "float", "double"},
+    "int": {"bigint", "double"},
+    "float": {"double"},
+}
 
 
 def country_table(country: str, suffix: str) -> str:
@@ -31,16 +44,11 @@ def country_table(country: str, suffix: str) -> str:
     return f"{country}_{suffix}"
 
 
-def sql_string(text: str) -> str:
-    """``text`` as a string literal, for the places where DDL takes no parameter."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
-    """A database of file-backed tables, created on first use.
+    """A database of file-backed tables. Opening it registers what earlier jobs stored there.
 
-    ``location`` applies only if the database is new. ``file_format`` and ``options`` are handed
-    to Spark for every table.
+    ``location`` applies only if the catalog does not know the database yet. ``file_format`` and
+    ``options`` are handed to Spark for every new table. A table has one writing process at a time.
     """
 
     def __init__(
@@ -55,38 +63,54 @@ class Warehouse:
         self.database = _checked(database)
         self.file_format = file_format
         self.options = dict(options or {})
+        self._lock = threading.RLock()
+        self._in_line: dict[str, int] = {}
         placed = "" if location is None else f"LOCATION {sql_string(absolute(spark, location))}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {placed}")
         details = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())
         self.location = unquote(details["Location"])
+        stored = list_names(spark, f"{self.location}/_tables")
+        # Views come after the tables, and after older views that they may read.
+        for name in sorted(stored, key=lambda name: self._journal(name).latest().get("defined", 0)):
+            self._version(name)
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked(name)}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        return self._version(name) is not None or self._is_listed(name)
 
     def table(self, name: str) -> DataFrame:
         if not self.exists(name):
-            raise MissingInputError(f"The session's catalog has no table {self.qualified(name)}")
+            raise MissingInputError(f"The warehouse at {self.location} has no table {name}")
         return self.spark.table(self.qualified(name))
 
-    def ensure_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Register a table unless the catalog knows it; files already in its folder count."""
-        if self.exists(name):
-            return
-        home = self._idle_folder(name, in_use=None)
-        if exists(self.spark, home + ALTERNATE):
-            raise ValueError(f"{name} has two folders, and no catalog entry says which is current")
-        make_folder(self.spark, home)
-        self._create(name, schema, partition_by, home)
-
-    def append(self, name: str, rows: DataFrame, max_rows_per_file: int = 0) -> None:
-        """Add rows to an unpartitioned table, creating it if absent. A rerun adds them again."""
-        folder = self._prepare(name, rows.schema)
-        writer = self._writer(self._fitted(name, rows))
-        writer.option("maxRecordsPerFile", max_rows_per_file).save(folder, mode="append")
-        self.spark.catalog.refreshTable(self.qualified(name))
+    def files(self, name: str, version: int | None = None) -> TableFiles | None:
+        """Where a table's rows lie, now or in a ``version``; none unless it was stored here."""
+        version = version or self._version(name)
+        record = self._journal(name).read(version) if version else {}
+        return TableFiles.from_record(record) if "partitions" in record else None
+
+    def stamp(self, name: str) -> list[str]:
+        """Changes whenever the rows of a table that was stored here do."""
+        return [stamp(self.spark, folder) for folder in sorted(self._own_files(name).folders)]
+
+    def append(self, name: str, rows: DataFrame, max_rows_per_file: int | None = None) -> None:
+        """Add rows to a table, creating it if absent. A rerun adds them again.
+
+        Columns match by name, and those that the rows lack are null. Nothing is written if the
+        table lacks a column or cannot hold its type. A table made by another tool is written
+        through the catalog, and keeps its own layout and file sizes.
+        """
+        if not self.exists(name):
+            self.publish(name, self.stage(name, rows, max_rows_per_file=max_rows_per_file))
+        elif self.files(name) is None:
+            _fitted(rows, self.table(name).schema).write.insertInto(self.qualified(name))
+        else:
+            files = self._unpartitioned(name, rows.schema)
+            writer = files.writer(_fitted(rows, files.schema), max_rows_per_file)
+            writer.save(files.folder, mode="append")
+            self.spark.catalog.refreshTable(self.qualified(name))
 
     def append_once(self, name: str, rows: DataFrame, load: str) -> None:
         """Add rows under a label. Adding the same ``load`` again replaces its rows, and no others.
@@ -94,32 +118,15 @@ class Warehouse:
         Each load has a folder of its own inside the table's, so the table needs no extra column
         and a load that was stopped at any point can simply be repeated.
         """
-        folder = f"{self._prepare(name, rows.schema)}/load-{_checked(load)}"
-        self._writer(self._fitted(name, rows)).save(folder, mode="overwrite")
+        files = self._unpartitioned(name, rows.schema)
+        folder = f"{files.folder}/load-{_checked(load)}"
+        files.writer(_fitted(rows, files.schema)).save(folder, mode="overwrite")
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the table hold exactly ``rows``, and return it.
-
-        A table alternates between two folders. The rows go to the idle one before the catalog is
-        pointed there, so they may be computed from the table, readers keep the old rows meanwhile,
-        and a failed write changes nothing. A table that has had single partitions replaced lives
-        in both folders and loses these guarantees.
-        """
-        table, known = self.qualified(name), self.exists(name)
-        details = self._describe(table) if known else {}
-        folder = self._idle_folder(name, details.get("location"))
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.save(folder, mode="overwrite", partitionBy=list(partition_by))
-        same_columns = known and self.table(name).dtypes == rows.dtypes
-        if same_columns and not partition_by and "partition_columns" not in details:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self._create(name, rows.schema, partition_by, folder)
-            if partition_by:
-                self.spark.catalog.recoverPartitions(table)
-        return self.table(name)
+        """Make the table hold exactly ``rows``, which may be computed from it, and return it."""
+        self.publish(name, self.stage(name, rows, partition_by))
+        return self.spark.table(self.qualified(name))
 
     def replace_matching(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Like :meth:`replace`, but keep the old rows that match no row of ``keys``."""
@@ -127,69 +134,158 @@ class Warehouse:
             rows = rows.unionByName(self.table(name).join(keys, keys.columns, "left_anti"))
         return self.replace(name, rows)
 
-    def replace_partition(self, name: str, column: str, value: int, rows: DataFrame) -> None:
-        """Like :meth:`replace`, for one partition of a table; it may be new or become empty."""
-        table, spec = self.qualified(name), f"PARTITION ({column} = {value:d})"
-        known = bool(self.spark.sql(f"SHOW PARTITIONS {table} {spec}").collect())
-        in_use = posixpath.dirname(self._describe(f"{table} {spec}")["location"]) if known else None
-        folder = f"{self._idle_folder(name, in_use)}/{column}={value}"
-        self._writer(rows.drop(column)).save(folder, mode="overwrite")
-        action = f"{spec} SET" if known else f"ADD {spec}"
-        self.spark.sql(f"ALTER TABLE {table} {action} LOCATION {sql_string(folder)}")
+    def replace_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        keep: Callable[..., bool] = lambda *values: True,
+    ) -> DataFrame:
+        """Like :meth:`replace`, but an old partition stays unless ``rows`` fall into it or ``keep``
+        is false for its values."""
+        self.publish(name, self.stage(name, rows, partition_by), keep)
+        return self.spark.table(self.qualified(name))
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Overwrite in place, in one job, the partitions that ``rows`` fall into; keep the rest.
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        max_rows_per_file: int | None = None,
+    ) -> TableFiles:
+        """Write rows beside a table's, for :meth:`publish`. Until then nobody sees them."""
+        self._own_files(name)
+        parent = f"{self.location}/{name.lower()}"
+        return TableFiles.write(
+            rows, parent, self.file_format, self.options, partition_by, max_rows_per_file
+        )
 
-        A stop can leave one of them empty, so this is for rows that can be derived again.
+    def publish(
+        self,
+        name: str,
+        files: TableFiles,
+        keep: Callable[..., bool] | None = None,
+        tidy: bool = True,
+    ) -> int:
+        """Make ``files``, with the old partitions to ``keep``, the table; return its new version.
+
+        The version before stays on disk for those who are reading it. With ``tidy``, what only the
+        version before that needed is removed, provided that this process wrote it.
         """
-        self._prepare(name, rows.schema, partition_by)
-        self._fitted(name, rows).write.insertInto(self.qualified(name), overwrite=True)
+        with self._lock:
+            before = self._own_files(name)
+            if before and keep:
+                files = files.over(before.only(keep))
+            if files == before:
+                return self._version(name)
+            version = self._journal(name).add(files.to_record())
+            self._version(name)
+            if tidy and version > 2 and (outdated := self.files(name, version - 2)):
+                for folder in outdated.folders - before.folders - files.folders:
+                    discard(self.spark, folder)
+        return version
 
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a lasting view; ``query`` may name catalog tables only."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-
-    def _create(
-        self, name: str, schema: StructType, partition_by: Sequence[str], folder: str
-    ) -> None:
-        options = self.options | (PARTITIONED_LAYOUT if partition_by else PLAIN_LAYOUT)
-        listed = ", ".join(" ".join(map(sql_string, option)) for option in options.items())
-        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.toNullable().toDDL()}) "
-            f"USING {self.file_format} OPTIONS ({listed}) {partitions} "
-            f"LOCATION {sql_string(folder)}"
-        )
-
-    def _prepare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> str:
-        """Create a table if absent and return its folder.
+        with self._lock:
+            record = self._journal(name).latest()
+            if self._version(name) is None or record.get("query") != query:
+                # A query that Spark refuses must not reach the journal.
+                self._create_view(name, query, UNSETTLED)
+                record = {"query": query, "database": self.database, "defined": time.time()}
+                self._mark(name, self._journal(name).add(record), "VIEW")
+
+    def _journal(self, name: str) -> Journal:
+        return Journal(self.spark, f"{self.location}/_tables/{_checked(name).lower()}")
+
+    def _is_listed(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
 
-        A table made elsewhere, without the layout's options, would hide loads or lose partitions.
+    def _own_files(self, name: str) -> TableFiles | None:
+        with self._lock:
+            files = self.files(name)
+            if files is None and self._is_listed(name):
+                raise ValueError(f"{name} is a view or was made elsewhere; it takes only appends")
+        return files
+
+    def _unpartitioned(self, name: str, schema: StructType) -> TableFiles:
+        """The files of a table that loads are added to, which is created empty if absent."""
+        with self._lock:
+            if (files := self._own_files(name)) is None:
+                parent = f"{self.location}/{name.lower()}"
+                folder = make_unique_folder(self.spark, parent, "version")
+                layout = (self.file_format, self.options, [], folder, {(): folder})
+                self.publish(name, files := TableFiles(schema.toNullable(), *layout))
+        if files.partition_by:
+            raise ValueError(f"{name} is replaced by partition, not appended to")
+        return files
+
+    def _version(self, name: str) -> int | None:
+        """Bring the catalog's entry in line with the journal, and return the version of both.
+
+        There is none if nothing was stored under the name, or another tool has since taken it.
         """
-        self.ensure_table(name, schema, partition_by)
-        details = self._describe(self.qualified(name))
-        layout = PARTITIONED_LAYOUT if partition_by else PLAIN_LAYOUT
-        found = {key.lower(): value for key, value in details.get("storage_properties", {}).items()}
-        if any(found.get(key.lower()) != value for key, value in layout.items()):
-            raise ValueError(f"{name} was created without the options {layout}")
-        return details["location"]
-
-    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = self.table(name).schema
-        if sorted(rows.columns) != sorted(schema.names):
-            raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
-        return rows.to(schema)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.options)
-
-    def _idle_folder(self, name: str, in_use: str | None) -> str:
-        home = f"{self.location}/{_checked(name).lower()}"
-        return home if in_use is None or in_use.endswith(ALTERNATE) else home + ALTERNATE
-
-    def _describe(self, target: str) -> dict:
-        [row] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").collect()
-        return json.loads(row[0])
+        with self._lock:
+            newest = max(self._journal(name).numbers(), default=None)
+            if newest is None:
+                return None
+            if not self._is_listed(name):
+                listed = UNSETTLED
+            elif self._in_line.get(name.lower()) == newest:
+                return newest
+            else:
+                shown = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+                if VERSION not in shown:
+                    return None
+                listed = int(shown[VERSION])
+            if listed != newest:
+                self._register(name, newest, listed)
+            self._in_line[name.lower()] = newest
+            return newest
+
+    def _register(self, name: str, version: int, listed: int) -> None:
+        table, record = self.qualified(name), self._journal(name).read(version)
+        if "query" in record:
+            query = record["query"].replace(f"`{record['database']}`.", f"`{self.database}`.")
+            return self._create_view(name, query, version)
+        files = TableFiles.from_record(record)
+        known = None if listed == UNSETTLED else self.files(name, listed)
+        if known and known.definition == files.definition:
+            self._mark(name, UNSETTLED)
+            statements = list(files.repoint_statements(table, known.partitions))
+        else:
+            statements = list(files.repoint_statements(table, {}))
+            if self._is_listed(name):
+                self.spark.sql(f"DROP TABLE {table}")
+            marked = _version_clause(UNSETTLED if statements else version)
+            self.spark.sql(files.create_statement(table, marked))
+        for statement in statements:
+            self.spark.sql(statement)
+        if known or statements:
+            self._mark(name, version)
+
+    def _create_view(self, name: str, query: str, version: int) -> None:
+        marked = _version_clause(version)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {marked} AS {query}")
+
+    def _mark(self, name: str, version: int, kind: str = "TABLE") -> None:
+        self.spark.sql(f"ALTER {kind} {self.qualified(name)} SET {_version_clause(version)}")
+
+
+def _version_clause(version: int) -> str:
+    return f"TBLPROPERTIES ('{VERSION}' = '{version:d}')"
+
+
+def _fitted(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the order and types of a table's columns."""
+    held = {field.name.lower(): field.dataType.simpleString() for field in schema}
+    for name, kind in rows.dtypes:
+        if held.get(name.lower()) not in {kind, *WIDER_TYPES.get(kind, ())}:
+            raise ValueError(f"The columns {schema.simpleString()} cannot hold {name} {kind}")
+    given = {name.lower(): rows[name] for name in rows.columns}
+    return rows.select(
+        [given.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    )
 
 
 def _checked(name: str) -> str:

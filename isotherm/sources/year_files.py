@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.errors import MissingInputError
-from isotherm.filesystem import exists, is_folder, list_names
+from isotherm.filesystem import digest, exists, is_folder, last_eight_bytes, list_files, list_names
 from isotherm.frames import small_frame
-from isotherm.functions.lines import CSV_OPTIONS, parse_line
+from isotherm.functions.lines import CSV_OPTIONS, CSV_SCHEMA, parse_lines, with_typed_value
 from isotherm.functions.text import is_blank
-from isotherm.schemas import FILE_SCHEMA, OBSERVATION_COLUMNS
+from isotherm.schemas import OBSERVATION_COLUMNS
 
 YEAR_FILE_PATTERN = r"([0-9]{4})\.csv\.gz"
 
@@ -51,19 +51,29 @@ class YearFiles:
             raise MissingInputError(f"No file for {year}: {path}")
         return path
 
+    def stamps(self, year: int) -> tuple[str, str]:
+        """A stamp of a year's contents and one of its delivery, both without unpacking it.
+
+        A gzip file ends in the checksum of what it holds, so the first changes even if the size and
+        time stay the same. It misses a change only within gzip files that were joined end to end.
+        """
+        parts = list_files(self.spark, self.locate(year))
+        endings = sorted((part.size, last_eight_bytes(self.spark, part)) for part in parts)
+        return digest([self.header, endings]), digest(parts)
+
     def read(self, year: int, mode: str = "PERMISSIVE") -> DataFrame:
         """A year's readings, typed by position.
 
         Blank lines are skipped and text is not trimmed. Empty and missing fields are null, as is
-        a value that is no number; extra fields are dropped. With ``mode="FAILFAST"`` a malformed
-        line fails the job instead.
+        a value that is no finite decimal number; extra fields are dropped. With ``mode="FAILFAST"``
+        a malformed line fails the job instead.
         """
         path = self.locate(year)
         if is_folder(self.spark, path):
-            reader = self.spark.read.schema(FILE_SCHEMA).options(**CSV_OPTIONS)
-            return reader.csv(path, header=self.header, mode=mode).toDF(*OBSERVATION_COLUMNS)
+            reader = self.spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS)
+            return with_typed_value(reader.csv(path, header=self.header, mode=mode), mode)
         lines = self._dealt_out(path).where(~is_blank("value"))
-        return lines.select(parse_line("value", mode).alias("fields")).select("fields.*")
+        return parse_lines(lines.select("value"), "value", mode)
 
     def read_untyped(
         self, width: int = len(OBSERVATION_COLUMNS), skip_header: bool = False

@@ -15,6 +15,14 @@ from isotherm.streaming.runner import start_batches
 from isotherm.streaming.tables import AppendTable, KeyedTable
 from isotherm.workspace import materialize
 
+# Tables by station are filed in this many buckets. A table keeps the number it was started with.
+STATION_BUCKETS = 16
+SECONDS_PER_PERIOD = 30 * 24 * 3600
+
+
+def _period_of(timestamp: str) -> str:
+    return f"floor(unix_seconds({timestamp}) / {SECONDS_PER_PERIOD})"
+
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
     """Each change once. A repeat may come at any time, so every id stays in the state store."""
@@ -74,7 +82,8 @@ class DailyTemperatures:
 class LatestReadings:
     """Each station's latest live reading of each element.
 
-    A withdrawal can bring back any older reading, so the state of all ``readings`` is kept too.
+    A withdrawal can bring back any older reading, so the state of all ``readings`` is kept too. It
+    is read only for the stations whose latest reading a batch withdraws.
     """
 
     SCHEMA = (
@@ -82,23 +91,32 @@ class LatestReadings:
         "change_id bigint"
     )
     SERIES = ["station_id", "element"]
+    READING = [*SERIES, "obs_date"]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = STATION_BUCKETS):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/latest", self.SCHEMA, self.SERIES)
+        self.table = KeyedTable(
+            spark, f"{folder}/latest", self.SCHEMA, self.SERIES, buckets=buckets
+        )
         self.readings = KeyedTable(
-            spark, f"{folder}/readings", self.SCHEMA, [*self.SERIES, "obs_date"]
+            spark, f"{folder}/readings", self.SCHEMA, self.READING, "year(obs_date)", buckets
         )
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         withdrawn = F.col("change_type") == "delete"
-        latest = F.max(F.struct("obs_date", "obs_value", "q_flag", "change_id")).alias("latest")
+        latest = F.max(F.struct("obs_date", "change_id", "obs_value", "q_flag")).alias("latest")
 
         def store(net: DataFrame, batch_id: int) -> None:
             self.readings.write(net.where(~withdrawn), batch_id, removed=net.where(withdrawn))
-            touched = net.select(self.SERIES).distinct()
-            current = self.readings.read(matching=touched).groupBy(self.SERIES).agg(latest)
-            self.table.write(current.select(*self.SERIES, "latest.*"), batch_id, removed=touched)
+            shown = self.table.read(batch_id, matching=net.select(self.SERIES))
+            lost = shown.join(net.where(withdrawn), self.READING, "left_semi").select(self.SERIES)
+            candidates = (
+                shown.join(lost, self.SERIES, "left_anti")
+                .union(net.where(~withdrawn).select(shown.columns))
+                .union(self.readings.read(matching=lost))
+            )
+            current = candidates.groupBy(self.SERIES).agg(latest)
+            self.table.write(current.select(*self.SERIES, "latest.*"), batch_id, removed=lost)
 
         needed = changes.drop("received_at", "m_flag", "s_flag", "obs_time")
         return start_batches(dated(net_changes(needed)), self.folder, store, interval)
@@ -114,9 +132,8 @@ class ArrivalDelays:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(
-            spark, f"{folder}/hours", self.SCHEMA, ["hour_start", "country_code"]
-        )
+        keys, period = ["hour_start", "country_code"], _period_of("hour_start")
+        self.table = KeyedTable(spark, f"{folder}/hours", self.SCHEMA, keys, period)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         arrivals = changes.select("change_id", "received_at", "station_id", "date_str")
@@ -128,22 +145,31 @@ class StationSessions:
     """Each station's bursts of changes, which end after more than ``gap_minutes`` of silence.
 
     Spark's session windows would need a watermark that drops late rows, and sort all of a station's
-    rows in one task. Here each batch is folded into the stored sessions instead.
+    rows in one task. Here each batch is folded into the stored sessions instead. They are filed by
+    when they end, so a batch skips those that ended before it could reach them.
     """
 
     SCHEMA = (
         "station_id string, first_received timestamp, last_received timestamp, change_count bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap_minutes: int = 30,
+        buckets: int = STATION_BUCKETS,
+    ):
         self.folder, self.gap_minutes = folder, gap_minutes
-        self.table = KeyedTable(
-            spark, f"{folder}/sessions", self.SCHEMA, ["station_id", "first_received"]
-        )
+        keys, period = ["station_id", "first_received"], _period_of("last_received")
+        self.table = KeyedTable(spark, f"{folder}/sessions", self.SCHEMA, keys, period, buckets)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        since = F.expr(_period_of(f"received_at - INTERVAL {self.gap_minutes:d} MINUTES"))
+
         def store(arrivals: DataFrame, batch_id: int) -> None:
-            stored = self.table.read(batch_id, matching=arrivals.select("station_id").distinct())
+            reached = arrivals.groupBy("station_id").agg(F.min(since).alias("since"))
+            stored = self.table.read(batch_id, matching=reached)
             sessions, superseded = extend_sessions(stored, arrivals, self.gap_minutes)
             self.table.write(sessions, batch_id, removed=superseded)
 

@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.filesystem import make_folder
-from isotherm.functions.lines import CSV_OPTIONS
-from isotherm.schemas import OBSERVATION_FIELDS, OBSERVATION_SCHEMA
+from isotherm.functions.lines import CSV_OPTIONS, CSV_SCHEMA, with_typed_value
+from isotherm.schemas import OBSERVATION_FIELDS
 from isotherm.sources.lake import PARTITION_COLUMNS, Lake, in_lake_layout
 from isotherm.sources.year_files import YEAR_FILE_PATTERN
 from isotherm.streaming.runner import triggered
@@ -15,27 +15,36 @@ _, HEADER_START, _ = OBSERVATION_FIELDS[0]
 
 
 def start_loading(
-    landing: str, lake: Lake, interval: str | None = None, files_per_batch: int = 1000
+    landing: str,
+    lake: Lake,
+    interval: str | None = None,
+    files_per_batch: int = 1000,
+    salts: int = 32,
 ) -> StreamingQuery:
     """Append each new ``YEAR.csv.gz`` in ``landing``, or piece in such a folder, to the lake.
 
     Any piece may or may not have a header line, so these are recognised by their first field.
     Spark's file sink logs the files that it commits, which makes a resumed stream exact. That log
     governs the whole lake, so give the stream a lake of its own.
+
+    Up to ``salts`` tasks share a country's year. A station's month stays together, but only within
+    a piece, so that copies of one reading spread as well.
     """
     make_folder(lake.spark, landing)
     year = F.regexp_extract("_metadata.file_path", f"/{YEAR_FILE_PATTERN}(?:/[^/]+)?$", 1)
-    readings = (
+    share = F.hash("_metadata.file_path", "station_id", F.substring("date_str", 1, 6))
+    fields = (
         lake.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A piece counts however old it is; by default those a week behind the newest are skipped.
         .option("maxFileAge", "36500d")
-        .csv(f"{landing}/{YEAR_FILE_GLOB}", schema=OBSERVATION_SCHEMA, **CSV_OPTIONS)
-        .withColumn("file_year", year.try_cast("int"))
+        .csv(f"{landing}/{YEAR_FILE_GLOB}", schema=CSV_SCHEMA, **CSV_OPTIONS)
+        .withColumns({"file_year": year.try_cast("int"), "salt": F.pmod(share, F.lit(salts))})
         .where(~F.col("station_id").eqNullSafe(HEADER_START))
     )
     writer = (
-        in_lake_layout(readings, "file_year")
-        .hint("rebalance", *PARTITION_COLUMNS)
+        in_lake_layout(with_typed_value(fields), "file_year", "salt")
+        .hint("rebalance", *PARTITION_COLUMNS, "salt")
+        .drop("salt")
         .writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)
         .option("checkpointLocation", f"{lake.root}/checkpoint")

@@ -25,7 +25,7 @@ class YearlyReport:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         keys = ["Station_id", "Year", "City"]
-        self.table = KeyedTable(spark, f"{folder}/report", self.SCHEMA, keys)
+        self.table = KeyedTable(spark, f"{folder}/report", self.SCHEMA, keys, period="Year")
 
     def start(
         self, observations: DataFrame, stations: DataFrame, interval: str | None = None

@@ -1,18 +1,24 @@
 """Parquet tables that a stream can write to exactly once.
 
-Each micro-batch overwrites a folder named for its id, so a batch that comes again after a stop
-replaces its first attempt. Readers ignore a folder until it is complete.
+Each micro-batch writes a folder named for its id, which readers ignore until it is complete. A
+batch that comes again after a stop takes the place of its first attempt.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.filesystem import exists, list_names
+from isotherm.filesystem import discard, exists, list_names, make_unique_folder
 from isotherm.frames import small_frame
+from isotherm.sources.journal import Journal
+
+FILING = ["batch", "live", "bucket", "period"]
 
 
 @dataclass(frozen=True)
@@ -55,44 +61,89 @@ class AppendTable:
         return f"{self.path}/batch={batch_id}"
 
 
+class Piece(NamedTuple):
+    """The rows of one part in the folder of one ``batch``."""
+
+    batch: str
+    bucket: int
+    period: int
+
+    @property
+    def part(self) -> str:
+        return f"{self.bucket}_{self.period}"
+
+    @property
+    def folder(self) -> str:
+        return f"{self.batch}/part={self.part}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, which each batch may replace or remove.
 
-    A batch writes only what it changes, and reading keeps each key's newest version. Every
-    ``compact_every``-th batch writes the whole table, so a reader never goes back further.
+    Rows are filed in *parts*: by one of ``buckets`` of their first key, and by the integer that the
+    SQL expression ``period`` gives them. A batch adds a piece to just the parts that it changes,
+    and reading keeps each key's newest version. A part with ``compact_every`` pieces is rewritten
+    as one, so the parts that no batch touches are never read or written again.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    compact_every: int = 32
+    period: str = "0"
+    buckets: int = 1
+    compact_every: int = 16
 
     def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Remove the keys in ``removed``, then insert or replace ``rows``."""
-        versions = rows.select(self._columns).withColumn("live", F.lit(True))
+        """Remove the keys in ``removed``, then insert or replace ``rows``.
+
+        ``removed`` needs the columns that ``period`` reads, as they were stored. A batch that is
+        already complete is not written again.
+        """
+        finished = self._journal.numbers()
+        if batch_id in finished:
+            return
+        versions = self._filed(rows.select(self._columns), batch_id, live=True)
         if removed is not None:
-            marks = removed.select(*self.keys, F.lit(False).alias("live"))
+            marks = self._filed(removed, batch_id, live=False).select(*self.keys, *FILING)
             versions = versions.unionByName(marks, allowMissingColumns=True)
-        if batch_id % self.compact_every == 0:
-            earlier = self._current_batches(batch_id)
-            if earlier:
-                versions = versions.withColumn("batch", F.lit(batch_id))
-                versions = self._newest(versions.unionByName(self._log.read_batches(earlier)))
-            versions = versions.where("live")
-        self._log.write(versions, batch_id)
+        earlier = self._pieces(batch_id)
+        depths = Counter(piece.part for piece in earlier)
+        merged = [piece for piece in earlier if depths[piece.part] >= self.compact_every]
+        if merged or removed is not None:
+            versions = self._newest(versions.unionByName(self._read(merged)))
+        folder = make_unique_folder(self.spark, self.path, f"batch-{batch_id}")
+        (
+            versions.withColumn("part", F.concat_ws("_", "bucket", "period"))
+            # The mark of a removal is needed only while an older piece may hold the key.
+            .where(F.col("live") | ~F.col("part").isin({piece.part for piece in merged}))
+            .hint("rebalance", "part")
+            .write.parquet(folder, mode="append", partitionBy="part")
+        )
+        pieces = [piece for piece in earlier if depths[piece.part] < self.compact_every]
+        for name in list_names(self.spark, folder):
+            pieces.append(Piece(folder, *map(int, name.removeprefix("part=").split("_"))))
+        self._journal.add({"layout": self._layout, "pieces": pieces}, batch_id)
+        if len(finished) > 1:
+            self._tidy(finished[-2], still_needed=earlier)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that it held ``before`` a batch.
+        """The table's rows, or those that it held ``before`` the newest or a coming batch.
 
-        ``matching`` holds some of the key columns, and spares resolving the versions of other rows.
+        ``matching`` holds the first key and maybe more, and only their buckets are read. If it has
+        a column ``since``, rows of earlier periods may be left out as well.
         """
-        ids = self._current_batches(before)
-        versions = self._log.read_batches(ids)
+        pieces = self._pieces(before)
+        if matching is not None and pieces:
+            since = F.min("since") if "since" in matching.columns else F.min(F.lit(-math.inf))
+            wanted = dict(matching.groupBy(self._bucket).agg(since).collect())
+            pieces = [each for each in pieces if each.period >= wanted.get(each.bucket, math.inf)]
+        versions = self._read(pieces)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        if len(ids) > 1:
+            keys = [key for key in self.keys if key in matching.columns]
+            versions = versions.join(matching, keys, "left_semi")
+        if len(pieces) > len({piece.part for piece in pieces}):
             versions = self._newest(versions)
         return versions.where("live").select(self._columns)
 
@@ -101,14 +152,50 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     @property
-    def _log(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, f"{self.schema}, live boolean")
+    def _stored(self) -> StructType:
+        filing = "batch bigint, live boolean, bucket int, period int"
+        return StructType.fromDDL(f"{self.schema}, {filing}")
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(self.buckets))
+
+    @property
+    def _layout(self) -> list:
+        return [self.keys[0], self.buckets, self.period]
+
+    @property
+    def _journal(self) -> Journal:
+        """Lists, under the id of each complete batch, the pieces that the table then had."""
+        return Journal(self.spark, f"{self.path}/_batches")
 
-    def _current_batches(self, before: int | None) -> list[int]:
-        ids = self._log.batches(before)
-        whole = max((each for each in ids if each % self.compact_every == 0), default=0)
-        return [each for each in ids if each >= whole]
+    def _filed(self, rows: DataFrame, batch_id: int, live: bool) -> DataFrame:
+        period = F.zeroifnull(F.expr(self.period)).cast("int")
+        filing = [F.lit(batch_id).cast("long"), F.lit(live), self._bucket, period]
+        return rows.withColumns(dict(zip(FILING, filing)))
+
+    def _pieces(self, before: int | None) -> list[Piece]:
+        ids = [each for each in self._journal.numbers() if before is None or each < before]
+        if not ids:
+            return []
+        record = self._journal.read(ids[-1])
+        if record["layout"] != self._layout:
+            raise ValueError(f"{self.path} is laid out by {record['layout']}, not {self._layout}")
+        return [Piece(*piece) for piece in record["pieces"]]
+
+    def _read(self, pieces: Sequence[Piece]) -> DataFrame:
+        if not pieces:
+            return small_frame(self.spark, [], self._stored)
+        reader = self.spark.read.schema(self._stored).option("recursiveFileLookup", True)
+        return reader.parquet(*[piece.folder for piece in pieces])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._columns, "live"), F.struct("batch", "live"))
-        return versions.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+        newest = F.max_by(F.struct(*self._stored.names), F.struct("batch", "live")).alias("newest")
+        return versions.groupBy(*self.keys, "period").agg(newest).select("newest.*")
+
+    def _tidy(self, batch_id: int, still_needed: Sequence[Piece]) -> None:
+        """Remove the pieces that were merged away after a batch, if this process wrote them."""
+        in_use = {piece.batch for piece in still_needed}
+        for piece in set(self._pieces(batch_id + 1)).difference(still_needed):
+            discard(self.spark, piece.folder if piece.batch in in_use else piece.batch)
+        self._journal.forget(batch_id)

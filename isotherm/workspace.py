@@ -1,10 +1,13 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.filesystem import make_temporary_folder
+from isotherm.filesystem import discard, make_unique_folder
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one, which lasts until the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark))
+    return make_unique_folder(spark, shared_folder(spark), "isotherm", temporary=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +34,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     and lets later readers prune columns.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free early what :func:`materialize` stored for these results, which nothing may still read.
+
+    Any other DataFrame is ignored.
+    """
+    for rows in tables:
+        if rows in _folders:
+            discard(rows.sparkSession, _folders.pop(rows))

@@ -24,6 +24,7 @@ BAD_DATES = [
 RARE_DATES = ["00010101", "15821010", "19691231", "20000229", "99991231"]
 ODD_IDS = [None, "", "V", "vmm00000001", " VMM0000001", "VMM00000001 ", "01000000001", "Đồ", "a/b"]
 ODD_VALUES = [None, -9999, -1001, -1000, 1000, 1001, 0.0, -0.0, 12.5, 20001, math.nan, math.inf]
+NOT_NUMBERS = ["1e999", "1_0", "-Inf", "72F", "12d", "0x1p3", "NaN", "Inf"]
 
 # The last two ids sort one way by code point and the other way in UTF-16.
 STEADY_IDS = [f"VMM0000000{number}" for number in range(1, 5)] + ["USW00000001", "VM～", "VM😀"]
@@ -104,6 +105,7 @@ def _observation_lines(chance: random.Random, observations: list[tuple]) -> list
     printable = [row for row in observations if "\n" not in str(row[1]) and row[3] in range(400)]
     broken = ["", "   ", HEADER, ",,,,,,,", "VMM00000001", "<html>busy</html>", "#a," * 30000]
     broken += [f"VMM00000001,20220101,TAVG,1,,,S,{time}" for time in ("700", "0700,", "07000")]
+    broken += [f"VMM00000001,20220102,TAVG,{value},,,S," for value in NOT_NUMBERS]
     files = {
         name: [HEADER, *map(line, chance.sample(printable, 300)), *broken]
         for name in ("2020.csv.gz", "2022.csv.gz", "_notes [old].txt")
@@ -161,6 +163,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 0) -> str:
         observation_lines=_observation_lines(chance, observations),
         station_lines=_station_lines(chance),
         observation_changes=_changes(chance),
+        terrain=[(1, 21.5, 105.5, 900.0), (2, -89.5, 179.5, None), (3, -17.5, -179.5, -999.9)],
         element_types=[
             ("TAVG", "mean", "degC", 10, -1000, 600),
             ("PRCP", "rain", "mm", 0, 0, 20000),

@@ -50,7 +50,7 @@ def change(change_id, kind, station, day, value=None, element="TAVG", minute=0.0
 
 def listing(station, name="", lat="21.0000", lon="105.8000", elevation="6.0") -> tuple:
     """A row of ``stations``."""
-    return (station, station[:2], str(lat), str(lon), elevation, "", name, "", "", "")
+    return (station, station[:2], str(lat), str(lon), str(elevation), "", name, "", "", "")
 
 
 def catalogue_line(station, name="", lat="21.0000", lon="105.8000", elevation="6.0") -> str:

@@ -3,6 +3,7 @@ import uuid
 
 import pytest
 
+from isotherm import filesystem
 from isotherm.session import build_session
 from isotherm.sources.lake import Lake
 from isotherm.sources.snapshot import Snapshot
@@ -49,6 +50,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def reopen(spark, monkeypatch):
+    """Open a warehouse as a new process would: with an empty catalog, owning none of its files."""
+
+    def open_again(earlier: Warehouse) -> Warehouse:
+        monkeypatch.setattr(filesystem, "_made_here", set())
+        return Warehouse(spark, f"test_{uuid.uuid4().hex}", earlier.location)
+
+    return open_again
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -7,14 +7,13 @@ from datetime import date, datetime, timezone
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from isotherm.frames import small_frame
 from isotherm.functions import dates, geo, numbers, text
 from isotherm.functions.lines import station_fields
 from isotherm.schemas import STATION_FIELDS, warehouse_safe
-from tests.awkward import BAD_DATES, RARE_DATES
+from tests.awkward import BAD_DATES, NOT_NUMBERS, RARE_DATES
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -38,14 +37,11 @@ def test_parse_date_accepts_exactly_the_real_dates(spark, configure, ansi, polic
     assert evaluate(spark, dates.parse_date("value"), values) == [real_date(v) for v in values]
 
 
-def test_strict_conversions_keep_nulls_and_fail_on_bad_text(spark):
-    to_date, to_decimal = dates.parse_date_strictly("value"), numbers.to_decimal_strictly("value")
-    assert evaluate(spark, to_date, ["20220101", None]) == [date(2022, 1, 1), None]
-    assert evaluate(spark, to_decimal, ["-1.5", None]) == [-1.5, None]
-    with pytest.raises(SparkRuntimeException, match="20220230"):
-        evaluate(spark, to_date, ["20220230"])
-    with pytest.raises(SparkRuntimeException, match="Not a decimal number"):
-        evaluate(spark, to_decimal, [""])
+def test_only_finite_decimal_numbers_convert(spark):
+    good = {"-15": -15, "+1.": 1, ".5": 0.5, " 007 ": 7, "1E+40": 1e40}
+    bad = [*NOT_NUMBERS, None, "", ".", "-", "1e", "1 2", "１"]
+    converted = evaluate(spark, numbers.to_double("value"), [*good, *bad])
+    assert converted == [*good.values(), *[None] * len(bad)]
 
 
 def test_leap_day_number_gives_a_date_the_same_number_every_year(spark):

@@ -3,8 +3,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from isotherm.errors import NoProgressError
 from isotherm.frames import small_frame
-from isotherm.operators.homogenization import Settings, homogenize
+from isotherm.operators import homogenization
+from isotherm.operators.homogenization import homogenize
 from tests.builders import frame, listing
 
 MONTHS = [date(year, month, 1) for year in range(2016, 2024) for month in range(1, 13)]
@@ -70,6 +72,24 @@ def test_no_break_remains(network, result):
     assert homogenize(adjusted, network[1]).where("is_break").isEmpty()
 
 
-def test_running_out_of_passes_is_reported(network):
-    with pytest.warns(RuntimeWarning, match="may remain"):
-        homogenize(*network, Settings(max_passes=1))
+def test_corrections_that_never_take_effect_fail_the_job(network, monkeypatch):
+    monkeypatch.setattr(homogenization, "CIRCLING", 1)
+    monkeypatch.setattr(homogenization, "_without", lambda breaks, differences: differences)
+    with pytest.raises(NoProgressError):
+        homogenize(*network)
+
+
+def test_a_shift_is_found_where_the_nearest_stations_cover_other_years(spark):
+    rng = np.random.default_rng(1)
+    records = {"MOVED": (0, range(48, 96))}
+    records |= {f"CLOSED{at}": ((at + 1) / 100, range(48)) for at in range(80)}
+    records |= {f"FAR{at}": (3 + at, range(48, 96)) for at in range(3)}
+    rows = [
+        (station, MONTHS[at], rng.normal(0, 0.2) + 2 * (station == "MOVED" and at >= 72))
+        for station, (_, months) in records.items()
+        for at in months
+    ]
+    means = small_frame(spark, rows, "station_id string, month_start date, mean_tmp double")
+    listings = [listing(station, "", 45, 10 + east) for station, (east, _) in records.items()]
+    found = homogenize(means, frame(spark, "stations", listings)).where("is_break")
+    assert found.select("station_id", "month_start").collect() == [("MOVED", MONTHS[72])]

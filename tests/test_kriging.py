@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from isotherm.frames import small_frame
 from isotherm.operators import kriging
+from isotherm.operators.map_tiles import Tiling
 from isotherm.operators.readings import monthly_means
+from isotherm.operators.relief import ground_temperature
 from isotherm.operators.stations import station_positions
+from tests.builders import frame, listing
 
 GRID = kriging.MapGrid(10)
 MONTHS = [date(2021, month, 1) for month in range(1, 13)]
@@ -96,6 +99,48 @@ def test_a_single_station_on_the_maps_corner_fills_the_map(spark):
     assert cells.station_count.sum() == 1
 
 
+def test_small_tiles_give_the_same_map_as_a_single_one(spark):
+    rng = np.random.default_rng(1)
+    clusters = np.array([(48, 8), (-17, 179), (-86, 0), (20, -100)])
+    places = np.repeat(clusters, 40, axis=0) + rng.normal(0, (6, 20), (160, 2))
+    rows = [(str(at), max(y, -90), (x + 180) % 360 - 180) for at, (y, x) in enumerate(places)]
+    positions = small_frame(spark, rows, POSITION_SCHEMA)
+    values = [(name, MONTHS[0], np.sin(lon / 20) * 5 + rng.normal()) for name, _, lon in rows]
+    means = small_frame(spark, values, MEAN_SCHEMA)
+    tiled, whole = (
+        kriging.temperature_map(means, positions, kriging.MapGrid(3), tile_side=side)
+        .drop("month_start")
+        .toPandas()
+        .sort_values(["cell_lat", "cell_lon"])
+        for side in (7, 120)
+    )
+    assert np.allclose(tiled, whole, atol=1e-6)
+
+
+def test_a_tile_of_a_fine_map_gets_only_the_cells_around_it(spark):
+    cells = spark.range(0, 720 * 1440, 37).selectExpr(
+        "DATE '2021-01-01' AS month_start", "id div 1440 AS row", "id % 1440 AS column"
+    )
+    tiling = Tiling(0.25)
+    suppliers = kriging.tile_suppliers(cells, tiling, 12).toPandas().tile.value_counts()
+    assert len(suppliers) == tiling.count
+    assert suppliers.median() < 0.03 * tiling.count and suppliers.max() < 0.2 * tiling.count
+
+
+def test_the_ground_is_colder_by_the_lapse_rate_that_the_stations_show(spark):
+    heights = np.random.default_rng(2).uniform(0, 3000, 60).round()
+    stations = [listing(f"S{at}", "", 46 + at % 3, 6 + at % 4, heights[at]) for at in range(60)]
+    stations.append(listing("UNKNOWN", "", 46, 6, "-999.9"))
+    values = [(f"S{at}", MONTHS[0], 15 - 0.009 * high) for at, high in enumerate(heights)]
+    means = small_frame(spark, [*values, ("UNKNOWN", MONTHS[0], -40.0)], MEAN_SCHEMA)
+    land = [(1, 46.5, 7.5, 2000.0), (2, 47.5, 8.5, -100.0), (3, 44.5, 6.5, -999.9)]
+    terrain = frame(spark, "terrain", land)
+    ground = ground_temperature(means, frame(spark, "stations", stations), terrain)
+    cells = ground.orderBy("cell_id").toPandas()
+    assert cells.ground_tmp.tolist() == pytest.approx([-3, 15.9, 15], abs=0.05)
+    assert cells.height_known.tolist() == [True, True, False]
+
+
 def test_cells_must_tile_the_globe():
     with pytest.raises(ValueError):
         kriging.MapGrid(7)

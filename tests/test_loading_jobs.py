@@ -1,5 +1,8 @@
 """The path from downloaded files to reports, on a download small enough to check by hand."""
 
+import gzip
+import os
+import uuid
 from datetime import date
 from decimal import Decimal
 
@@ -10,7 +13,7 @@ from isotherm import cli
 from isotherm.errors import MissingInputError, RefusedRowsError
 from isotherm.operators.reports import element_counts
 from isotherm.plans import ingest, publish, reporting
-from isotherm.plans.progress import Progress
+from isotherm.plans.progress import DEFAULT_RUN, Progress
 from isotherm.plans.rebuild import rebuild
 from isotherm.sources.line_archive import archive_downloads
 from isotherm.sources.year_files import YearFiles
@@ -67,7 +70,6 @@ def stop_before_recording(monkeypatch):
     record, armed = Progress.record, set()
 
     def record_or_stop(self, steps):
-        steps = list(steps)
         if armed.intersection(steps):
             armed.clear()
             raise Stop
@@ -88,6 +90,23 @@ def test_loading_a_year_twice_gives_the_same_lake(files, lake):
     ]
 
 
+def test_a_gzip_file_is_unpacked_only_once(spark, files, lake, monkeypatch):
+    unpacked, deal_out = spark.sparkContext.accumulator(0), YearFiles._dealt_out
+
+    def counting(batches):
+        for batch in batches:
+            unpacked.add(batch.num_rows)
+            yield batch
+
+    def counted(self, path):
+        lines = deal_out(self, path)
+        return lines.mapInArrow(counting, lines.schema)
+
+    monkeypatch.setattr(YearFiles, "_dealt_out", counted)
+    ingest.ingest_year(files, lake, 2022)
+    assert unpacked.value == len(DOWNLOAD[2022])
+
+
 def test_a_missing_file_leaves_the_year_in_the_lake(spark, files, lake, tmp_path):
     ingest.ingest_year(files, lake, 2022)
     with pytest.raises(MissingInputError):
@@ -124,33 +143,73 @@ def test_a_resumed_backfill_skips_finished_years(files, lake, warehouse, stop_be
     stop_before_recording("raw/VM/2023")
     with pytest.raises(Stop):
         publish.backfill(files, lake, warehouse, YEARS, "VM")
-    finished = files_under(lake.root) | files_under(f"{warehouse.location}/vm_raw/load-2022")
+    raw_folder = warehouse.files("VM_raw").folder
+    finished = files_under(lake.root) | files_under(f"{raw_folder}/load-2022")
     publish.backfill(files, lake, warehouse, YEARS[::-1] * 2, "VM")
     assert warehouse.table("VM_raw").count() == VM_ROWS
     assert finished.items() < (files_under(lake.root) | files_under(warehouse.location)).items()
 
 
-def test_a_new_backfill_run_replaces_its_years(files, lake, warehouse, tmp_path):
+def test_the_same_backfill_call_follows_just_the_files_that_changed(
+    files, lake, warehouse, reopen, tmp_path
+):
     publish.backfill(files, lake, warehouse, YEARS, "VM")
-    write_lines(tmp_path / "files" / "2022.csv.gz", [HEADER])
-    publish.backfill(files, lake, warehouse, [2022], "VM", run="fresh download")
-    assert warehouse.table("VM_raw").count() == len(DOWNLOAD[2023])
+    others = files_under(lake.folder(2021)) | files_under(lake.folder(2023))
+    write_lines(tmp_path / "files" / "2022.csv.gz", [HEADER, DOWNLOAD[2022][0]])
+    write_lines(tmp_path / "files" / "2023.csv.gz", [HEADER, *DOWNLOAD[2023]])
+    later = reopen(warehouse)
+    for _ in range(2):
+        publish.backfill(files, lake, later, YEARS, "VM")
+        assert later.table("VM_raw").count() == 1 + len(DOWNLOAD[2023])
+    assert (2022, "US") not in lake.partitions()
+    assert others.items() < files_under(lake.root).items()
+    publish.backfill(files, lake, later, YEARS, "VM", run="once more")
+    assert not others.keys() & files_under(lake.root).keys()
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_a_changed_digit_is_noticed_in_a_file_of_the_same_size(
+    files, lake, warehouse, tmp_path, joined
+):
+    """A plain file also keeps its time here, and two that were joined keep their ending."""
+    path = tmp_path / "files" / "2022.csv.gz"
+    for value in (1, 2):
+        members = [f"{HEADER}\nVM1,20220101,TAVG,{value}\n", *["US1\n"] * joined]
+        path.write_bytes(b"".join(gzip.compress(text.encode(), 0) for text in members))
+        os.utime(path, (1, value if joined else 1))
+        publish.backfill(files, lake, warehouse, [2022], "VM")
+        assert warehouse.table("VM_raw").select("Value").collect() == [(value,)]
+
+
+def test_a_year_that_is_loaded_late_gets_its_report(files, catalogue, lake, warehouse):
+    ingest.load_stations(catalogue, lake, warehouse)
+    assert reporting.publish_yearly_reports(lake, warehouse, [2023], "VM").isEmpty()
+    ingest.ingest_year(files, lake, 2023)
+    assert bag(reporting.publish_yearly_reports(lake, warehouse, [2023], "VM")) == bag(REPORTS[4:])
+
+
+def test_a_rebuild_follows_a_fresh_catalogue(files, catalogue, lake, warehouse, tmp_path):
+    rebuild(files, catalogue, lake, warehouse, [2023], "VM")
+    write_lines(tmp_path / "stations.txt", [catalogue_line("VMM00000001", "RENAMED")])
+    reports = rebuild(files, catalogue, lake, warehouse, [2023], "VM")
+    cities = reports.select("City").union(warehouse.table("VM_temp").select("City"))
+    assert bag(cities) == {("RENAMED",): 3}
 
 
 def test_a_rebuild_survives_a_stop_at_every_stage(
     files, catalogue, lake, warehouse, stop_before_recording
 ):
-    stages = ["stations", "lake/2023", "raw/VM/2022", "daily/VM/2021,2022,2023", "report/VM/2023"]
+    stages = ["stations", "lake/2023", "raw/VM/2022", "daily/VM", "report/VM/2023"]
     for step in stages:
         stop_before_recording(step)
         with pytest.raises(Stop):
-            rebuild(files, catalogue, lake, warehouse, YEARS, "VM")
-    assert bag(rebuild(files, catalogue, lake, warehouse, YEARS, "VM")) == bag(REPORTS)
-    tables = ("stations", "VM_raw", "VM_temp", "VM_temp_refused", "VM_avg_tmp_2022")
-    assert [warehouse.table(name).count() for name in tables] == [3, VM_ROWS, 9, 1, 4]
+            rebuild(files, catalogue, lake, warehouse, YEARS, "VM", run=step)
+        assert bag(rebuild(files, catalogue, lake, warehouse, YEARS, "VM", step)) == bag(REPORTS)
+        tables = ("stations", "VM_raw", "VM_temp", "VM_temp_refused", "VM_avg_tmp_2022")
+        assert [warehouse.table(name).count() for name in tables] == [3, VM_ROWS, 9, 1, 4]
 
     written = files_under(warehouse.location) | files_under(lake.root)
-    assert bag(rebuild(files, catalogue, lake, warehouse, YEARS, "VM")) == bag(REPORTS)
+    assert bag(rebuild(files, catalogue, lake, warehouse, YEARS, "VM", step)) == bag(REPORTS)
     assert files_under(warehouse.location) | files_under(lake.root) == written
 
 
@@ -193,22 +252,42 @@ def test_the_daily_view_is_lasting_and_follows_loads(spark, files, catalogue, la
 def test_publishing_all_countries_never_doubles_rows(files, lake, warehouse, stop_before_recording):
     for year in YEARS:
         ingest.ingest_year(files, lake, year)
-    stop_before_recording("publish/VM/2022")
+    publish.publish_all_countries(lake, warehouse, [2021])
+    stop_before_recording("publish/2022")
     with pytest.raises(Stop):
         publish.publish_all_countries(lake, warehouse)
-    assert {"publish/US/2021", "publish/VM/2023"} <= Progress(warehouse).finished()
+    assert Progress(warehouse).finished() == {"publish/2021": [lake.stamp(2021), "US", None]}
     expected = {("US", 2021): 1, ("US", 2022): 1, ("VM", 2022): 11, ("VM", 2023): 2}
-    for run in ("initial", "initial", "again"):
+    for run in (DEFAULT_RUN, DEFAULT_RUN, "again"):
         publish.publish_all_countries(lake, warehouse, run=run)
         published = warehouse.table(publish.ALL_COUNTRIES_TABLE).select("countryCode", "fileYear")
         assert bag(published) == expected
         assert warehouse.table(publish.NO_COUNTRY_TABLE).count() == 2
 
 
-def test_each_checked_line_ends_in_either_lake_or_quarantine(files, lake, warehouse, tmp_path):
+def test_what_has_left_the_lake_leaves_the_published_tables(files, lake, warehouse, tmp_path):
+    for lines in (DOWNLOAD[2021], ["VM1"]):
+        write_lines(tmp_path / "files" / "2021.csv.gz", [HEADER, *lines])
+        ingest.ingest_year(files, lake, 2021)
+        publish.publish_all_countries(lake, warehouse)
+    assert bag(warehouse.table(publish.ALL_COUNTRIES_TABLE).select("countryCode")) == {("VM",): 1}
+    assert warehouse.table(publish.NO_COUNTRY_TABLE).isEmpty()
+
+
+def test_sketches_of_earlier_years_outlast_the_process(files, lake, warehouse, reopen):
+    for year in (2022, 2023):
+        ingest.ingest_year(files, lake, year)
+        sketches = reporting.update_station_sketches(lake, reopen(warehouse), [year])
+    assert set(bag(sketches.select("file_year"))) == {(2022,), (2023,)}
+
+
+def test_each_checked_line_ends_in_either_lake_or_quarantine(
+    files, lake, warehouse, reopen, tmp_path
+):
     write_lines(tmp_path / "files" / "extra.gz", [HEADER, DOWNLOAD[2023][0]])
     lines = archive_downloads(files.spark, files.folder)
     for download in (lines, lines.where("file_name = '2022.csv.gz'")):
+        warehouse = reopen(warehouse)
         ingest.ingest_with_quarantine(download, lake, warehouse)
     counts = [("2021.csv.gz", 1, 2), ("2022.csv.gz", 9, 3), ("2023.csv.gz", 1, 1)]
     assert bag(warehouse.table(ingest.INGEST_COUNTS_TABLE)) == bag([*counts, ("extra.gz", 1, 0)])
@@ -230,23 +309,32 @@ def test_validating_the_catalogue_splits_it_into_typed_rows_and_quarantine(spark
 
 
 def test_the_command_line_runs_the_jobs_in_turn(files, catalogue, lake, warehouse, capsys):
+    def run(command):
+        """Each command gets an empty database, as it would in a process of its own."""
+        fresh = ["--database", f"test_{uuid.uuid4().hex}"] if "--location" in command else []
+        return cli.main(command + fresh)
+
     source, stations = ["--files", files.folder], ["--catalogue", catalogue]
-    database, country = ["--database", warehouse.database], ["--country", "VM"]
+    database, country = ["--location", warehouse.location], ["--country", "VM"]
     stores = ["--lake", lake.root, *database]
     for command in (
         ["ingest-year", *source, "--lake", lake.root, "--year", "2022"],
         ["publish-country", *stores, *country, "--year", "2022"],
         ["backfill", *source, *stores, *country, "--years", "2021", "2023"],
         ["load-stations", *stations, *stores],
-        ["upsert-stations", *stations, *database],
+        ["upsert-stations", *stations, *stores],
+        ["store-observations", *stores],
+        ["restore-version", *database, "--version", "1"],
+        ["expire-versions", *database],
         ["daily-table", *database, *country],
         ["yearly-reports", *stores, *country, "--years", "2022"],
     ):
-        assert cli.main(command) == 0
+        assert run(command) == 0
+    assert cli.main(["compact-lake", "--lake", lake.root]) == 0
     assert "BRAVO" in capsys.readouterr().out
     assert warehouse.table("VM_temp").count() == 9
-    assert cli.main(["daily-table", *database, *country, "--strict"]) == 1
-    assert cli.main(["yearly-reports", *stores, *country, "--years", "2021"]) == 1
+    assert run(["daily-table", *database, *country, "--strict"]) == 1
+    assert run(["yearly-reports", *stores, *country, "--years", "2021"]) == 1
     assert "no rows of VM for 2021" in capsys.readouterr().err
 
 

@@ -1,11 +1,35 @@
+from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.errors import MissingInputError
+from isotherm.operators import joins
 from isotherm.operators.changes import best_rows, revision_history
-from isotherm.plans import maintenance
+from isotherm.plans import compaction, maintenance, observation_store
 from isotherm.plans.ingest import STATION_TABLE
+from isotherm.plans.observation_store import (
+    BASE_TABLE,
+    IGNORED_CHANGES_TABLE,
+    OBSERVATION_VIEW,
+    ObservationStore,
+)
 from isotherm.schemas import STATION_NAMES
-from tests.builders import Stop, bag, catalogue_line, change, frame, listing, reading, write_lines
+from isotherm.sources.journal import Journal
+from isotherm.sources.lake import in_lake_layout
+from tests.builders import (
+    Stop,
+    bag,
+    catalogue_line,
+    change,
+    files_under,
+    frame,
+    listing,
+    reading,
+    write_lines,
+)
 
 READINGS = [
     reading("VM1", "20190101", 50),
@@ -49,37 +73,138 @@ def changes(spark):
     return frame(spark, "observation_changes", CHANGES)
 
 
-def files_of(table, condition):
-    return bag(table.where(condition).select(F.input_file_name()))
+@pytest.fixture(params=["pending", "folded"])
+def store(request, observations, warehouse, monkeypatch):
+    """A loaded store, in which changes are either few enough to stay pending, or never are."""
+    if request.param == "folded":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    loaded = ObservationStore(warehouse)
+    loaded.load(observations, date(2024, 1, 1))
+    return loaded
+
+
+def values(table):
+    return bag(table.select("station_id", "date_str", "obs_value"))
 
 
-def test_merging_rewrites_only_touched_years_and_can_be_repeated(observations, changes, warehouse):
-    maintenance.store_observations(observations, warehouse)
-    untouched = files_of(warehouse.table(maintenance.OBSERVATION_TABLE), "date_str = '20190101'")
-    for feed in (changes, changes, changes.where("change_id > 6")):
-        merged = maintenance.merge_changes(feed, warehouse)
-        assert bag(merged.select("station_id", "date_str", "obs_value")) == bag(MERGED)
-    assert files_of(merged, "date_str = '20190101'") == untouched
-    ignored = warehouse.table(maintenance.IGNORED_CHANGES_TABLE).select("change_id")
+def test_the_feed_in_shuffled_and_repeated_pieces_equals_one_merge(store, changes, warehouse):
+    for ids in ([3, 7], [5, 1, 2, 6], [4, 8, 2, 6]):
+        merged = maintenance.merge_changes(changes.where(F.col("change_id").isin(ids)), warehouse)
+    assert values(merged) == values(store.read()) == bag(MERGED)
+    ignored = warehouse.table(IGNORED_CHANGES_TABLE).select("change_id")
     assert bag(ignored) == bag([(6,), (7,), (8,)])
 
 
-def test_a_merge_that_stops_between_partitions_can_be_run_again(
-    spark, observations, changes, warehouse, monkeypatch
+def test_a_late_change_does_not_bring_back_a_deleted_reading(spark, store):
+    for change_id, kind in [(10, "delete"), (6, "update")]:
+        late = change(change_id, kind, "VM2", "20210101")
+        store.merge(frame(spark, "observation_changes", [late]))
+    assert store.read().where("station_id = 'VM2'").isEmpty()
+
+
+def test_a_correction_rewrites_only_its_month_and_bucket(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(observation_store, "ROWS_PER_BUCKET", 10)
+    rows = [reading(f"VM{at}", date(2021, month, 1), 1) for at in range(10) for month in (1, 2, 3)]
+    maintenance.store_observations(frame(spark, "observations", rows), warehouse)
+    stored = warehouse.files(BASE_TABLE).folders
+    for change_id, (limit, rewritten) in enumerate([(joins.MAX_BROADCAST_BYTES, 0), (0, 1)]):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        update = [change(change_id, "update", "VM1", "20210201", 5)]
+        merged = maintenance.merge_changes(frame(spark, "observation_changes", update), warehouse)
+        assert bag(merged.select("obs_value")) == {(1,): 29, (5,): 1}
+        assert len(stored - warehouse.files(BASE_TABLE).folders) == rewritten
+    assert len(stored) == 9
+
+
+def test_the_merged_table_can_be_stored_afresh_from_itself(store, changes, warehouse):
+    maintenance.store_observations(maintenance.merge_changes(changes, warehouse), warehouse)
+    assert values(warehouse.table(OBSERVATION_VIEW)) == bag(MERGED)
+
+
+@pytest.mark.parametrize("journal", ["observations_pending", "_observation_versions"])
+def test_a_stopped_merge_leaves_the_last_version_and_can_be_run_again(
+    store, observations, changes, reopen, monkeypatch, journal
 ):
-    maintenance.store_observations(observations, warehouse)
-    run_sql = spark.sql
+    add = Journal.add
 
-    def stop_at_2021(statement):
-        if "ALTER" in statement and "= 2021" in statement:
+    def stop_before_recording(self, record):
+        if self.folder.endswith(journal):
             raise Stop
-        return run_sql(statement)
+        return add(self, record)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(spark, "sql", stop_at_2021)
-        maintenance.merge_changes(changes, warehouse)
-    merged = maintenance.merge_changes(changes, warehouse)
-    assert bag(merged.select("station_id", "date_str", "obs_value")) == bag(MERGED)
+        patch.setattr(Journal, "add", stop_before_recording)
+        store.merge(changes)
+    later = reopen(store.warehouse)
+    assert values(ObservationStore(later).read()) == values(observations)
+    assert values(maintenance.merge_changes(changes, later)) == bag(MERGED)
+
+
+def test_versions_are_restored_and_expire_with_only_their_own_files(store, observations, changes):
+    def files_of(*numbers):
+        return {Path(urlparse(f).path) for each in numbers for f in store.read(each).inputFiles()}
+
+    store.merge(changes.where("change_id = 2"), date(2024, 1, 31))
+    store.merge(changes, date(2024, 2, 1))
+    assert store.restore(1, date(2024, 3, 1)) == 4
+    written, needless = set(files_under(store.warehouse.location)), files_of(2) - files_of(3, 4)
+    assert store.expire(days=30) == []
+    assert needless and set(files_under(store.warehouse.location)) == written - needless
+    assert values(store.read(3)) == bag(MERGED)
+    assert values(store.warehouse.table(OBSERVATION_VIEW)) == values(observations)
+    for expired in (1, 2):
+        with pytest.raises(MissingInputError):
+            store.read(expired)
+
+
+def test_expiry_only_lists_the_folders_of_an_earlier_process(observations, warehouse, reopen):
+    for month in (1, 6):
+        ObservationStore(warehouse).load(observations, date(2024, month, 1))
+    written = files_under(warehouse.location)
+    unused = ObservationStore(reopen(warehouse)).expire()
+    assert set(unused) > warehouse.files(BASE_TABLE, 1).folders
+    assert files_under(warehouse.location) == written
+
+
+@pytest.fixture
+def cluttered(observations, lake):
+    """A lake of three appends and a single one, and a file with a further column."""
+    for _ in range(3):
+        lake.append(observations)
+    lake.append(observations.withColumn("file_year", F.lit(2020)))
+    noted = in_lake_layout(observations.limit(1)).drop("countryCode").withColumn("note", F.lit("x"))
+    noted.write.parquet(lake.folder(2022, "VM"), mode="append")
+    return lake
+
+
+def test_compaction_rewrites_only_crowded_partitions_and_keeps_all_columns(spark, cluttered):
+    rows, tidy_year = bag(cluttered.observations()), files_under(cluttered.folder(2020))
+    compaction.compact(cluttered)
+    assert bag(cluttered.observations()) == rows
+    assert bag(compaction.file_counts(cluttered).select("files")) == {(1,): 4}
+    assert files_under(cluttered.folder(2020)) == tidy_year
+    assert spark.read.parquet(cluttered.folder(2022, "VM")).where("note = 'x'").count() == 1
+    compacted = files_under(cluttered.root)
+    compaction.compact(cluttered)
+    assert files_under(cluttered.root) == compacted and len(compacted) == 4
+
+
+def test_a_compaction_that_stops_midway_is_finished_from_its_copy(cluttered, monkeypatch):
+    rows, finish = bag(cluttered.observations()), compaction._finish
+
+    def lose_a_partition_and_stop(lake):
+        if lake.compactions.latest():
+            lake.spark.range(0).write.parquet(lake.folder(2022, "VM"), mode="overwrite")
+            raise Stop
+
+    monkeypatch.setattr(compaction, "_finish", lose_a_partition_and_stop)
+    with pytest.raises(Stop):
+        compaction.compact(cluttered)
+    with pytest.raises(ValueError, match="unfinished"):
+        cluttered.append(cluttered.observations([2020]))
+    monkeypatch.setattr(compaction, "_finish", finish)
+    compaction.compact(cluttered)
+    assert bag(cluttered.observations()) == rows
 
 
 def test_refreshing_redoes_only_the_touched_station_years(spark, observations, changes, warehouse):
@@ -128,19 +253,19 @@ def test_deduplicating_keeps_keyless_rows_aside_and_is_final(observations, wareh
     assert bag(best_rows(repaired).drop("copies")) == bag(repaired)
 
 
-def test_upserting_leaves_one_full_row_per_station(spark, warehouse, tmp_path):
+def test_upserting_leaves_one_full_row_per_station(spark, lake, warehouse, tmp_path):
     ids = [f"VMM0000000{number}" for number in range(4)]
     stored = [listing(ids[at], name) for at, name in [(0, "B"), (0, "A"), (1, "SAME"), (2, "OLD")]]
     warehouse.append(STATION_TABLE, STATION_NAMES.to_stored(frame(spark, "stations", stored)))
     download = [(ids[1], "SAME"), (ids[2], "Z"), (ids[2], "NEW"), (ids[2], ""), (ids[3], "ADDED")]
     path = write_lines(tmp_path / "stations.txt", [catalogue_line(*line) for line in download])
 
-    log = maintenance.upsert_stations(path, warehouse)
+    log = maintenance.upsert_stations(path, lake, warehouse)
     assert bag(log.select("station_name", "outcome")) == bag(
         [("A", "retained"), ("SAME", "unchanged"), ("NEW", "updated"), ("ADDED", "inserted")]
     )
     assert warehouse.table(maintenance.IGNORED_LINES_TABLE).count() == 1
     after_first = bag(warehouse.table(STATION_TABLE))
     assert [len(row) for row in after_first.elements()] == [10] * 4
-    maintenance.upsert_stations(path, warehouse)
-    assert bag(warehouse.table(STATION_TABLE)) == after_first
+    maintenance.upsert_stations(path, lake, warehouse)
+    assert bag(warehouse.table(STATION_TABLE)) == bag(lake.stations()) == after_first

@@ -163,3 +163,9 @@ class TestZones:
         members = small_frame(spark, rows, PROFILE_SCHEMA).withColumn("cluster", F.lit(2))
         _, centres = zones.fill_empty_clusters(members, 3)
         assert [(c.profile[0], c.station_count) for c in centres] == [(-90, 1), (1, 3), (30, 2)]
+
+    def test_members_move_until_none_has_a_nearer_centre(self, spark):
+        levels = [0, 1, 2, 3, 4, 20, 21]
+        rows = [(f"S{level}", [float(level)] * 12, int(level > 0)) for level in levels]
+        _, centres = zones.settle(small_frame(spark, rows, f"{PROFILE_SCHEMA}, cluster int"), 2)
+        assert [(c.profile[0], c.station_count) for c in centres] == [(2, 5), (20.5, 2)]

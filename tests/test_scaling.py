@@ -1,6 +1,7 @@
 """Properties that decide whether jobs survive large and lopsided data."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 from isotherm.operators import joins
 from isotherm.operators.changes import apply_changes
 from isotherm.operators.reports import yearly_temperature
+from isotherm.plans import maintenance, reporting
+from isotherm.plans.ingest import STATION_TABLE
+from isotherm.plans.publish import as_raw_rows
 from isotherm.queries.registry import all_queries
-from isotherm.schemas import OBSERVATION_COLUMNS
+from isotherm.schemas import OBSERVATION_COLUMNS, READING_KEY, STATION_NAMES
+from isotherm.streaming.landing import start_loading
 from isotherm.workspace import materialize
-from tests.builders import bag, files_under
+from tests.builders import bag, files_under, frame, listing
 
 # Settings under which a small table is joined as a huge one would be.
 AS_IF_HUGE = {
@@ -144,3 +149,44 @@ def test_copies_of_one_reading_are_written_by_many_tasks(lopsided, lake, configu
     sizes = [pq.read_metadata(path).num_rows for path in files_under(lake.root)]
     assert sum(sizes) == 600_000
     assert max(sizes) < 75_000
+
+
+def test_the_daily_view_spreads_copies_of_one_reading(spark, lopsided, warehouse, configure):
+    ids = [row.station_id for row in lopsided.select("station_id").distinct().collect()]
+    stations = frame(spark, "stations", list(map(listing, ids)))
+    warehouse.append(STATION_TABLE, STATION_NAMES.to_stored(stations))
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    warehouse.append("raw", as_raw_rows(lopsided))
+    reporting.define_daily_view(warehouse, "raw")
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"})
+    view = warehouse.table(reporting.DAILY_VIEW)
+    assert view.count() == 600_000
+    assert largest_task_share(view) < 0.15
+
+
+def test_the_file_stream_spreads_copies_of_one_reading(lopsided, lake, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    few_countries = lopsided.withColumn("station_id", F.regexp_replace("station_id", r"^\d", "US"))
+    few_countries.select(OBSERVATION_COLUMNS).write.csv(str(tmp_path / "landing" / "2022.csv.gz"))
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"})
+    start_loading(str(tmp_path / "landing"), lake).awaitTermination()
+    by_task = Counter()
+    for path in files_under(lake.observations_path):
+        by_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    assert by_task.total() == 600_000
+    assert max(by_task.values()) < 0.15 * 600_000
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_others_without_a_shuffle(lopsided, plan_of):
+    changed = lopsided.where("id % 30 = 1")
+    kept = joins.might_match(lopsided, changed, READING_KEY)
+    assert 20_000 == kept.where("id % 30 = 1").count() > 0.99 * kept.count()
+    assert plan_of(kept).count("Exchange hashpartitioning") == 1
+
+
+def test_reading_the_merged_table_shuffles_nothing(sample, warehouse, configure, plan_of):
+    maintenance.store_observations(sample.observations([2023]), warehouse)
+    merged = maintenance.merge_changes(sample.changes(), warehouse)
+    configure(AS_IF_HUGE)
+    plan = plan_of(merged.where("element = 'PRCP'"), "formatted")
+    assert "hashpartitioning" not in plan and "EqualTo(element,PRCP)" in plan

@@ -3,6 +3,7 @@ import gzip
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from isotherm.errors import MissingInputError
 from isotherm.frames import small_frame
@@ -11,6 +12,7 @@ from isotherm.sources.exports import FORMATS, read_export, write_export
 from isotherm.sources.line_archive import restore_catalogue, restore_year_files
 from isotherm.sources.snapshot import Snapshot
 from isotherm.sources.year_files import YearFiles
+from tests.awkward import NOT_NUMBERS
 from tests.builders import HEADER, bag, files_under, frame, reading, write_lines, write_table
 
 # Made-up lines, most of them deliberately damaged.
@@ -21,12 +23,14 @@ LINES = [
     " vm ,2022,tavg,abc",
     "VMM00000001,20220103,TAVG,-1.5,,,,0600,extra,fields",
     HEADER,
+    *[f"VM1,,TAVG,{value}" for value in NOT_NUMBERS],
 ]
 ROWS = [
     ("VMM00000001", "20220102", "TAVG", 250, "H", None, "S", "0700"),
     (" vm ", "2022", "tavg", None, None, None, None, None),
     ("VMM00000001", "20220103", "TAVG", -1.5, None, None, None, "0600"),
     ("StationId", "DateStr", "Element", None, "M-Flag", "Q-Flag", "S-Flag", "Obs-Time"),
+    *[("VM1", None, "TAVG", None, None, None, None, None)] * len(NOT_NUMBERS),
 ]
 
 
@@ -43,6 +47,11 @@ class TestYearFiles:
         with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
             YearFiles(spark, str(tmp_path)).read(2022, mode="FAILFAST").collect()
 
+    def test_a_value_that_is_no_number_can_fail_the_read(self, spark, tmp_path):
+        write_lines(tmp_path / "2022.csv.gz", [HEADER, LINES[0].replace("250", "72F")])
+        with pytest.raises(SparkRuntimeException, match="72F"):
+            YearFiles(spark, str(tmp_path)).read(2022, mode="FAILFAST").collect()
+
     def test_untyped_fields_do_not_depend_on_the_first_line(self, spark, tmp_path):
         write_lines(tmp_path / "2022.csv.gz", ["short", LINES[0]])
         fields = YearFiles(spark, str(tmp_path)).read_untyped().select("_c0", "_c3", "_c7")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isotherm.frames import small_frame
 from isotherm.operators import components
-from isotherm.operators.neighbours import nearest_neighbours
+from isotherm.operators.neighbours import nearest_neighbours, nearest_suitable
 from isotherm.operators.sites import group_sites
 from tests.builders import bag
 
@@ -108,3 +108,19 @@ def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
     roots = components.connected_components(small_frame(spark, links, "a int, b int"))
     assert bag(roots) == bag([*((node, 0) for node in range(1, 500)), (901, 900)])
     assert store_pass.call_count <= 10
+
+
+def test_nearest_suitable_stations_are_as_near_as_those_of_brute_force(layout):
+    positions, ids, km = layout
+    kinds = np.arange(len(ids)) % 7
+    km = np.where((kinds == kinds[:, None]) & ~np.eye(len(ids), dtype=bool), km, np.inf)
+    expected = {
+        (station, place): pytest.approx(distance, abs=1e-9)
+        for station, distances in zip(ids, np.sort(km)[:, :3])
+        for place, distance in enumerate(distances, start=1)
+        if distance <= 100
+    }
+    positions = positions.withColumn("kind", F.substring("station_id", 2, 4).cast("int") % 7)
+    found = nearest_suitable(positions, lambda other: other.kind == F.col("kind"), 3, 100).collect()
+    assert {row[:2]: row.distance_km for row in found} == expected
+    assert all((int(row.station_id[1:]) - int(row.neighbour_id[1:])) % 7 == 0 for row in found)

@@ -21,6 +21,7 @@ from tests.builders import (
     Stop,
     bag,
     change,
+    files_under,
     frame,
     listing,
     reading,
@@ -80,15 +81,15 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(
         pq.write_table(rows.take(piece), inbox.next_path())
     job = kind(spark, str(tmp_path / "job"))
     inputs = [inbox.stream, Snapshot(spark, awkward_dir).stations()] if joins else [inbox.stream]
-    write = AppendTable.write
+    write = type(job.table).write
 
-    def write_then_stop(self, batch, batch_id):
-        write(self, batch, batch_id)
+    def write_then_stop(self, batch, batch_id, **options):
+        write(self, batch, batch_id, **options)
         if batch_id == 1 and self.path == job.table.path:
             raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        patch.setattr(AppendTable, "write", write_then_stop)
+        patch.setattr(type(job.table), "write", write_then_stop)
         job.start(*inputs).awaitTermination()
     resumed = job.start(*inputs)
     resumed.awaitTermination()
@@ -169,7 +170,41 @@ def test_a_keyed_table_keeps_the_newest_versions_through_compaction(spark, tmp_p
         assert dict(table.read(before=batch_id).collect()) == expected
         expected = {key: value for key, value in expected.items() if key not in set(removed)} | rows
         assert bag(table.read()) == bag(expected.items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert sorted(path.name[:7] for path in tmp_path.glob("batch-*")) == ["batch-2", "batch-3"]
+    with pytest.raises(ValueError, match="laid out"):
+        KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=2).read()
+
+
+@pytest.fixture
+def pieces_read(monkeypatch):
+    """The pieces of keyed tables that have been read."""
+    seen, read = set(), KeyedTable._read
+
+    def noting(table, pieces):
+        seen.update(pieces)
+        return read(table, pieces)
+
+    monkeypatch.setattr(KeyedTable, "_read", noting)
+    return seen
+
+
+@pytest.mark.parametrize("kind", [feed.LatestReadings, feed.StationSessions])
+def test_a_batch_of_one_station_reads_only_its_own_part(
+    spark, tmp_path, changes, pieces_read, kind
+):
+    def insert(station, year, day):
+        minute = (year - 2020) * 365 * 24 * 60 + day
+        reading_of = (f"VM{station}", date(year, 1, day), day)
+        return change(minute * 100 + station, "insert", *reading_of, minute=minute)
+
+    job = kind(spark, str(tmp_path / "job"))
+    changes.deliver(job, *[insert(at, year, 1) for at in range(30) for year in (2021, 2022, 2023)])
+    history = files_under(job.folder)
+    pieces_read.clear()
+    write_table(changes.next_path(), changes.table, [insert(7, 2023, 2)])
+    job.start(changes.stream).awaitTermination()
+    assert len(pieces_read) == 1 and len(history) > 30
+    assert history.items() < files_under(job.folder).items()
 
 
 def test_readers_ignore_a_half_written_batch(spark, tmp_path):

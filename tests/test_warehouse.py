@@ -7,12 +7,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from isotherm.concurrency import run_each
-from isotherm.errors import MissingInputError
+from isotherm.filesystem import discard, exists, make_unique_folder
 from isotherm.frames import small_frame
 from isotherm.plans.progress import Progress
 from isotherm.queries.sandbox import Sandbox
 from isotherm.sources.warehouse import Warehouse, country_table
-from isotherm.workspace import materialize, shared_folder
+from isotherm.workspace import materialize, release, shared_folder
 from tests.builders import Stop, bag, files_under
 
 
@@ -52,12 +52,12 @@ def test_a_labelled_load_replaces_only_its_own_rows(spark, warehouse, create):
 
 def test_replacing_partitions_keeps_the_others(spark, warehouse):
     warehouse.replace("t", rows_of(spark, ("a", 1), ("b", 2)), ["year"])
-    warehouse.overwrite_partitions("t", rows_of(spark, ("c", 2), ("d", 3)), ["year"])
+    warehouse.replace_partitions("t", rows_of(spark, ("c", 2), ("d", 3)), ["year"])
     assert bag(warehouse.table("t")) == bag([("a", 1), ("c", 2), ("d", 3)])
 
 
 def test_replacing_a_table_drops_all_its_partitions(spark, warehouse):
-    warehouse.overwrite_partitions("t", rows_of(spark, ("a", 1), ("b", 2)), ["year"])
+    warehouse.replace_partitions("t", rows_of(spark, ("a", 1), ("b", 2)), ["year"])
     assert bag(warehouse.replace("t", rows_of(spark, ("c", 2)), ["year"])) == bag([("c", 2)])
 
 
@@ -80,34 +80,80 @@ def test_a_replacement_that_fails_leaves_the_old_table(spark, warehouse):
 
 
 def test_a_replaced_partition_can_be_emptied_changed_or_new(spark, warehouse):
-    warehouse.replace("t", rows_of(spark, ("a", 1), ("b", 2), ("c", 3)), ["year"])
-    warehouse.replace_partition("t", "year", 2, rows_of(spark))
-    warehouse.replace_partition("t", "year", 4, rows_of(spark, ("d", 4)))
+    warehouse.replace("t", rows_of(spark, ("a", 1), ("b", 2), ("c", None)), ["year"])
+    warehouse.replace_partitions("t", rows_of(spark, ("d", 4)), ["year"], lambda year: year != 2)
     for _ in range(3):
-        doubled = warehouse.table("t").where("year = 3").select(F.repeat("name", 2).alias("name"))
-        warehouse.replace_partition("t", "year", 3, doubled)
-    assert bag(warehouse.table("t")) == bag([("a", 1), ("c" * 8, 3), ("d", 4)])
+        doubled = warehouse.table("t").where("year IS NULL").withColumn("name", F.repeat("name", 2))
+        warehouse.replace_partitions("t", doubled, ["year"])
+    assert bag(warehouse.table("t")) == bag([("a", 1), ("c" * 8, None), ("d", 4)])
 
 
-def test_a_table_made_elsewhere_is_refused_rather_than_damaged(spark, warehouse):
-    rows_of(spark, ("a", 1)).write.saveAsTable(warehouse.qualified("t"), partitionBy="year")
-    with pytest.raises(ValueError, match="without the options"):
-        warehouse.overwrite_partitions("t", rows_of(spark, ("b", 2)), ["year"])
-    assert bag(warehouse.table("t")) == bag([("a", 1)])
+def test_a_table_in_several_folders_can_be_replaced_from_itself(spark, warehouse):
+    warehouse.replace("t", rows_of(spark, ("a", 1), ("b", 2)), ["year"])
+    warehouse.replace_partitions("t", rows_of(spark, ("c", 2)), ["year"])
+    for _ in range(3):
+        replaced = warehouse.replace("t", warehouse.table("t"), ["year"])
+        assert bag(replaced) == bag([("a", 1), ("c", 2)])
+
+
+def test_a_table_made_elsewhere_takes_appends_by_name_and_nothing_else(spark, warehouse):
+    table = warehouse.qualified("t")
+    columns = "note string, YEAR bigint, name string"
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (name)")
+    spark.sql(f"INSERT INTO {table} VALUES ('theirs', 1, 'a')")
+    definition = spark.sql(f"SHOW CREATE TABLE {table}").first()
+    warehouse.append("t", rows_of(spark, ("a", 2), ("b", 3)))
+    for unfit in (F.lit(0.5).alias("year"), F.lit("1").alias("year"), F.lit(1).alias("unknown")):
+        with pytest.raises(ValueError, match="cannot hold"):
+            warehouse.append("t", spark.range(1).select(unfit))
+    with pytest.raises(ValueError, match="made elsewhere"):
+        warehouse.replace("t", rows_of(spark))
+    assert bag(spark.table(table)) == bag([("theirs", 1, "a"), (None, 2, "a"), (None, 3, "b")])
+    assert spark.sql(f"SHOW CREATE TABLE {table}").first() == definition
+
+
+def test_reopening_finds_tables_views_and_finished_steps_without_writing(spark, warehouse, reopen):
+    warehouse.append("plain", rows_of(spark, ("old", 0)))
+    warehouse.replace("plain", rows_of(spark, ("a", 1)))
+    warehouse.replace("parts", rows_of(spark, ("01", 1), ("a/b'", 2), (None, 3)), ["name"])
+    warehouse.replace_partitions("parts", rows_of(spark, ("01", 4)), ["name"])
+    warehouse.define_view("all_years", f"SELECT year FROM {warehouse.qualified('plain')}")
+    Progress(warehouse).record({"step": ["stamp"]})
+    written = files_under(warehouse.location)
+
+    later = reopen(warehouse)
+    assert files_under(warehouse.location) == written
+    assert bag(spark.table(later.qualified("parts"))) == bag([(4, "01"), (2, "a/b'"), (3, None)])
+    assert Progress(later).finished() == {"step": ["stamp"]}
+    later.append("plain", rows_of(spark, ("b", 2)))
+    assert bag(spark.table(later.qualified("all_years"))) == bag([(1,), (2,)])
+
+
+def test_a_later_process_never_removes_an_earlier_ones_files(spark, warehouse, reopen):
+    warehouse.append("t", rows_of(spark, ("a", 1)))
+    written, later = files_under(warehouse.location), reopen(warehouse)
+    for _ in range(3):
+        later.replace("t", rows_of(spark, ("b", 2)))
+    assert written.items() < files_under(warehouse.location).items()
+    assert bag(warehouse.table("t")) == bag([("b", 2)])
+
 
+@pytest.mark.parametrize("columns, statement", [("*", "SET LOCATION"), ("1, *", "CREATE TABLE")])
+def test_a_stop_while_the_catalog_is_repointed_heals_at_the_next_use(
+    spark, warehouse, monkeypatch, columns, statement
+):
+    warehouse.replace("t", rows_of(spark, ("old", 1)), ["year"])
+    rows, run_sql = rows_of(spark, ("a", 1), ("b", 2)).selectExpr(columns.split(", ")), spark.sql
 
-def test_a_forgotten_table_is_taken_up_again_only_if_its_files_are_unambiguous(spark, warehouse):
-    def forget_then_append():
-        spark.sql(f"DROP TABLE IF EXISTS {warehouse.qualified('t')}")
-        warehouse.append("t", rows_of(spark, ("a", 1)))
+    def stop_at_statement(text):
+        if statement in text:
+            raise Stop
+        return run_sql(text)
 
-    forget_then_append()
-    forget_then_append()
-    assert warehouse.replace("t", warehouse.table("t")).count() == 2
-    with pytest.raises(ValueError, match="two folders"):
-        forget_then_append()
-    with pytest.raises(MissingInputError):
-        warehouse.table("t")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(spark, "sql", stop_at_statement)
+        warehouse.replace("t", rows, ["year"])
+    assert bag(warehouse.table("t")) == bag(rows)
 
 
 def test_format_options_and_an_odd_location_are_honoured(spark, tmp_path):
@@ -131,16 +177,16 @@ def test_table_names_cannot_carry_sql_or_paths(warehouse):
             warehouse.table(name)
 
 
-def test_progress_is_kept_per_run_and_only_for_steps_that_succeed(warehouse):
+def test_a_step_is_due_until_it_succeeds_and_again_for_new_inputs_or_a_new_label(warehouse):
     def stop():
         raise Stop
 
-    done = []
     with pytest.raises(Stop):
-        Progress(warehouse, "monday").once("step", stop)
-    for run in ("monday", "monday", "tuesday"):
-        Progress(warehouse, run).once("step", lambda: done.append(run))
-    assert done == ["monday", "tuesday"]
+        Progress(warehouse, "a").when_due("step", 1, stop)
+    done = []
+    for run, stamp in [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("b", 2)]:
+        Progress(warehouse, run).when_due("step", stamp, lambda: done.append((run, stamp)))
+    assert done == [("a", 1), ("a", 2), ("b", 2)]
 
 
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
@@ -156,11 +202,22 @@ def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     assert sorted(done) == [1, 2, 3]
 
 
-def test_materialized_rows_live_in_the_shared_folder(spark):
+def test_materialized_rows_live_in_the_shared_folder_until_released(spark):
     rows = materialize(spark.range(3))
     folder = shared_folder(spark).removeprefix("file:")
     assert rows.count() == 3
     assert all(folder in path for path in rows.inputFiles())
+    release(rows.select("id"))
+    assert rows.count() == 3
+    release(rows)
+    assert not any(exists(spark, path) for path in rows.inputFiles())
+
+
+def test_only_what_this_process_made_can_be_discarded(spark, tmp_path):
+    own = make_unique_folder(spark, str(tmp_path), "own")
+    assert not any(discard(spark, path) for path in (str(tmp_path), f"{own}/..", f"{own}x"))
+    assert discard(spark, own)
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_a_sandbox_leaves_nothing_in_a_lasting_catalog(spark, sample_dir, monkeypatch):
