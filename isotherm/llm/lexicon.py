@@ -2,8 +2,8 @@
 
 A token is a run between ASCII white space, with its case and punctuation. Each frequent token is a
 symbol. Any other is represented by the symbol of its last byte, and the rest of it is spelled out
-by the corpus's byte frequencies. Unknown tokens thus cost by their length, and gibberish cannot
-pass for a run of one common symbol.
+backwards by the corpus's frequencies of byte pairs. Unknown tokens thus cost by their length and
+oddness, and gibberish cannot pass for a run of one common symbol.
 """
 
 from collections.abc import Iterator
@@ -19,14 +19,16 @@ from isotherm.llm.batches import balanced, bytes_of, readable, run_sums
 from isotherm.workspace import materialize
 
 COUNTING_BATCH_BYTES = 8 << 20
+# What stands before a token's first byte.
+START = 256
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """``symbols`` numbers the ``words`` and then the 256 last bytes, the most frequent first.
 
-    ``counts`` is by symbol. ``spelling`` has the log-probability of each byte of a rare token, and
-    lastly that of its end.
+    ``counts`` is by symbol. ``spelling[a, b]`` is the log-probability that in a rare token the
+    byte ``b`` comes after ``a``, which may be ``START``.
     """
 
     words: pa.BinaryArray
@@ -42,7 +44,7 @@ class Lexicon:
         last = data[bounds[1:] - 1].astype(np.int32)
         entries = pc.index_in(distinct.dictionary, self.words).fill_null(-1).to_numpy()
         symbols = self.symbols[np.where(entries < 0, len(self.words) + last, entries)]
-        spelled = run_sums(self.spelling[data], bounds) - self.spelling[last] + self.spelling[-1]
+        spelled = run_sums(self.spelling.take(_pairs(data, bounds)), bounds)
         uses = distinct.indices.to_numpy()
         return symbols[uses], offsets, run_sums((spelled * (entries < 0))[uses], offsets)
 
@@ -57,16 +59,15 @@ def count_lexicon(docs: DataFrame, text: str, size: int) -> Lexicon:
     )
     frequent = counts.orderBy(F.desc("count"), "word").limit(size).toArrow()
     words, word_counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    tallies = np.zeros(512, np.int64)
+    tallies = -_byte_tallies(words, word_counts)
     by_task = counts.mapInArrow(_count_bytes, "slot long, count long")
     for slot, count in by_task.groupBy("slot").sum("count").collect():
-        tallies[slot] = count
-    endings, others = (tallies - _byte_tallies(words, word_counts)).reshape(2, 256)
-    spelling = np.append(others, endings.sum()) + 1
+        tallies[slot] += count
+    endings, pairs = tallies[:256], tallies[256:].reshape(-1, 256) + 0.1
     entry_counts = np.concatenate([word_counts, endings])
     order = np.argsort(-entry_counts, kind="stable")
     symbols = np.argsort(order).astype(np.uint16)
-    return Lexicon(words, symbols, entry_counts[order], np.log(spelling / spelling.sum()))
+    return Lexicon(words, symbols, entry_counts[order], np.log(pairs / pairs.sum(axis=0)))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -89,12 +90,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tallies = _byte_tallies(batch["word"], batch["count"].to_numpy())
-        yield pa.record_batch([np.arange(len(tallies)), tallies], ["slot", "count"])
+        yield pa.record_batch([np.flatnonzero(tallies), tallies[tallies > 0]], ["slot", "count"])
 
 
 def _byte_tallies(words: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """How often each byte ends a token, and then how often it stands elsewhere in one."""
+    """How often each byte ends a token, and then how often each pair of bytes occurs."""
     data, bounds = bytes_of(words)
     endings = np.bincount(data[bounds[1:] - 1], counts, 256)
-    anywhere = np.bincount(data, np.repeat(counts, np.diff(bounds)), 256)
-    return np.concatenate([endings, anywhere - endings]).astype(np.int64)
+    pairs = np.bincount(_pairs(data, bounds), np.repeat(counts, np.diff(bounds)), (START + 1) * 256)
+    return np.concatenate([endings, pairs]).astype(np.int64)
+
+
+def _pairs(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each byte of the tokens together with what stands before it, as one number."""
+    before = np.roll(data, 1).astype(np.intp)
+    before[bounds[:-1]] = START
+    return before * 256 + data

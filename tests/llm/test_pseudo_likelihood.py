@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from isotherm.llm.lexicon import START
 from isotherm.llm.pseudo_likelihood import Training, fit_masked_model, with_pseudo_likelihood
 from isotherm.llm.window_network import Architecture, WindowNetwork
 from tests.llm.corpus import column, documents, odd_and_long_texts
@@ -89,10 +91,10 @@ def test_a_score_is_the_sum_over_all_tokens_whatever_else_is_in_the_batch(spark,
         words = (texts[row.doc_id] or "").encode().split()
         known = {word: entry for entry, word in enumerate(model.lexicon.words.to_pylist())}
         symbols = [model.lexicon.symbols[known.get(word, len(known) + word[-1])] for word in words]
-        spelled = [byte for word in words if word not in known for byte in [*word[:-1], 256]]
+        spelled = [pair for word in words if word not in known for pair in pairwise([START, *word])]
         stream = np.array(edges + symbols + edges)
         scores = model.network.log_probabilities(stream, np.arange(len(words)) + 2)
-        expected = scores.sum(dtype=float) + model.lexicon.spelling[spelled].sum()
+        expected = scores.sum(dtype=float) + sum(model.lexicon.spelling[pair] for pair in spelled)
         assert (row.n_tokens, row.log_likelihood) == (len(words), pytest.approx(expected, rel=1e-4))
         assert (row.token_loss is None) == (not words)
 

@@ -132,15 +132,28 @@ def test_the_mix_shares_all_words_by_cycling_weights(result):
     assert (abs(sources.taken.sum() - targets) <= sources["size"].max() / 2).all()
 
 
-def test_corrupted_documents_are_less_likely_than_clean_ones(result):
-    losses = result(queries.score_likelihood).groupby("quality").token_loss
+def test_every_token_of_every_document_is_scored(result):
+    rows = result(queries.score_likelihood)
+    assert rows.n_tokens.tolist() == [len(text.encode().split()) for text in rows.text]
+    assert np.allclose(rows.token_loss * rows.n_tokens, -rows.log_likelihood)
+    assert (rows.token_loss > 0).all()
+
+
+def test_a_model_of_clean_documents_finds_unseen_junk_less_likely(result):
+    def scored_by_clean_half(spark, data_dir):
+        docs, labels = (queries.read_table(spark, data_dir, t) for t in ("documents", "labels"))
+        clean = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
+        return with_pseudo_likelihood(docs, fit_masked_model(clean))
+
+    losses = result(scored_by_clean_half).query("doc_id % 2 == 1").groupby("quality").token_loss
     assert losses.median()[0] > losses.quantile(0.95)[1]
 
 
 def test_secret_spans_are_listed_counted_and_digested(result):
     rows = result(queries.scan_secrets)
     assert rows.n_hex.tolist() == [len(re.findall("[0-9a-f]{16,}", text)) for text in rows.text]
-    assert min(rows.n_assign.sum(), rows.n_access.sum()) > 0
+    assert rows.n_access.tolist() == rows.text.str.count("AKIA[A-Z0-9]{14,}").tolist()
+    assert rows.n_assign.tolist() == rows.spans.str.count("assign:").tolist() != [0] * len(rows)
     for row in rows.itertuples():
         by_rule = ",".join(span for span in row.spans.split(",") if not span.startswith("random"))
         assert row.base_sha256 == hashlib.sha256(by_rule.encode()).hexdigest()

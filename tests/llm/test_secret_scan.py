@@ -89,7 +89,7 @@ def test_among_many_identifiers_only_a_long_key_is_evidence_enough():
 
     crowd = " ".join(WRITTEN * 20)
     assert recall(16, "") > 0.7
-    assert recall(16, crowd) < 0.3
+    assert recall(16, crowd) < recall(16, "") / 2
     assert recall(64, crowd) > 0.95
 
 

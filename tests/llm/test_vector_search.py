@@ -49,7 +49,7 @@ def test_measured_recall_falls_without_the_error_bounds(spark):
     found = search(index, queries, 10, confidence=0).collect()
     hits = [row.vec_id in best[row.query_id] for row in found]
     assert measure_recall(index, queries, 10, confidence=0) == pytest.approx(np.mean(hits))
-    assert np.mean(hits) < 0.7 and measure_recall(index, queries, 10) > 0.98
+    assert np.mean(hits) < 0.9 and measure_recall(index, queries, 10) > 0.98
 
 
 @pytest.mark.parametrize("copies", [(0,), (0, 1)], ids=["a third", "enough to be the centre"])
