@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.batches import annotate, arrow_function, binary_rows, bytes_of, readable
+from isotherm.llm.batches import arrow_function, binary_rows, bytes_of, readable
 
 LANES = 128
 LANE = np.dtype("<u4")
@@ -31,7 +31,12 @@ def with_fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     on its own, so repeated rows stay repeated and an empty table stays empty. Other columns pass
     through, and one named ``fingerprint`` is replaced.
     """
-    return annotate(docs, text, lambda texts: (binary_rows(_sums(texts)),), "fingerprint binary")
+    return docs.withColumn("fingerprint", fingerprint_of(text))
+
+
+def fingerprint_of(text: Column | str) -> Column:
+    """The fingerprint of any text expression, as :func:`with_fingerprint` adds it."""
+    return arrow_function(lambda texts: binary_rows(_sums(texts)), "binary")(readable(text))
 
 
 def insert_paragraphs(fingerprint: Column | str, paragraphs: Column | str) -> Column:
