@@ -5,6 +5,7 @@ mostly repeats, so each distinct piece of a batch is encoded once. They reach th
 batches of equal bytes, which keeps its memory flat however long a text is.
 """
 
+import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -109,6 +110,8 @@ def _from_tokenizers(path: str) -> tuple[TokenCounter, TokenCounter]:
     tokenizer.no_padding()
 
     def lengths(batch):
+        # Spark already runs a task per core, and the library's threads each keep a growing cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return list(map(len, tokenizer.encode_batch_fast(batch, add_special_tokens=False)))
 
     whole = TokenCounter(lengths)
