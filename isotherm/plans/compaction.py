@@ -29,8 +29,8 @@ def file_counts(lake: Lake) -> DataFrame:
 def compact(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the partitions that have more files than one per ``rows_per_file`` rows.
 
-    Replacing a partition is not atomic, so its rows are first copied aside. If the job stops after
-    that, the lake refuses other writes until this is run again and finishes from the copy.
+    Replacing a partition is not atomic, so its rows are first copied aside. From then on the lake
+    refuses other writes; if the job stops, it does so until this is run again and has finished.
     """
     lake.require_batch_fed()
     _finish(lake)
@@ -44,6 +44,7 @@ def compact(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> None:
     pieces = F.broadcast(crowded.select(folder, wanted.alias("_pieces")))
     # Runs of rows stay together, and are dealt out evenly whatever they hold.
     run = F.hash("_metadata.file_name") + F.expr(f"_metadata.row_index div {ROWS_PER_RUN}")
+    lake.compactions.supersede({"copy": None})
     copy = make_unique_folder(lake.spark, lake.root, "compacting")
     (
         _stored(lake, _full_schema(lake))
@@ -59,7 +60,9 @@ def compact(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> None:
 
 
 def _finish(lake: Lake) -> None:
-    if copy := lake.compactions.latest().get("copy"):
+    if not (unfinished := lake.compactions.latest()):
+        return
+    if copy := unfinished["copy"]:
         (
             lake.spark.read.parquet(copy)
             .repartition(*PARTITION_COLUMNS, "_piece")
@@ -68,7 +71,8 @@ def _finish(lake: Lake) -> None:
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
             .parquet(lake.observations_path, mode="overwrite", partitionBy=PARTITION_COLUMNS)
         )
-        lake.compactions.supersede({})
+    lake.compactions.supersede({})
+    if copy:
         discard(lake.spark, copy)
 
 

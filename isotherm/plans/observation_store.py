@@ -181,8 +181,8 @@ class ObservationStore:
             like,
             number=kept[-1].number + 1 if kept else 1,
             dated=(dated or datetime.now(timezone.utc).date()).isoformat(),
-            base=warehouse.publish(BASE_TABLE, base, tidy=False),
-            pending=warehouse.publish(PENDING_TABLE, pending, tidy=False),
+            base=warehouse.publish(BASE_TABLE, base, keeps_versions=True),
+            pending=warehouse.publish(PENDING_TABLE, pending, keeps_versions=True),
         )
         names = {"base": BASE_TABLE, "pending": PENDING_TABLE}
         query = MERGED.format(**{role: warehouse.qualified(name) for role, name in names.items()})

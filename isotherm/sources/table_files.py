@@ -61,14 +61,12 @@ class TableFiles:
         file_format: str,
         options: Mapping[str, str],
         partition_by: Sequence[str],
-        max_rows_per_file: int | None = None,
     ) -> "TableFiles":
         """Write ``rows`` to a new folder in ``parent``, where they disturb no reader."""
         spark, schema = rows.sparkSession, rows.schema.toNullable()
         folder = make_unique_folder(spark, parent, "version")
         files = cls(schema, file_format, dict(options), list(partition_by), folder, {})
-        writer = files.writer(rows, max_rows_per_file)
-        writer.save(folder, mode="append", partitionBy=files.partition_by)
+        files.writer(rows).save(folder, mode="append", partitionBy=files.partition_by)
         fields = [schema[name] for name in partition_by]
         return replace(files, partitions=list_partitions(spark, folder, fields))
 
@@ -102,20 +100,23 @@ class TableFiles:
             raise ValueError(f"Partitions of {self.definition} do not fit {older.definition}")
         return replace(self, partitions=older.partitions | self.partitions)
 
-    def writer(self, rows: DataFrame, max_rows_per_file: int | None = None) -> DataFrameWriter:
-        limit = {} if max_rows_per_file is None else {"maxRecordsPerFile": max_rows_per_file}
-        return rows.write.format(self.file_format).options(**self.options | limit)
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.options)
+
+    def by_write(self) -> dict[str, list[str]]:
+        """The partitions' folders, under the folder of the version that wrote them."""
+        writes: dict[str, list[str]] = {}
+        for folder in self.partitions.values():
+            writes.setdefault(folder.rsplit("/", len(self.partition_by))[0], []).append(folder)
+        return writes
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, straight from the files."""
-        by_write: dict[str, list[str]] = {}
-        for folder in self.partitions.values():
-            by_write.setdefault(folder.rsplit("/", len(self.partition_by))[0], []).append(folder)
         parts = [
             spark.read.options(**self.options, basePath=base)
             .load(folders, self.file_format, self.schema, recursiveFileLookup=not self.partition_by)
             .select(self.schema.names)
-            for base, folders in by_write.items()
+            for base, folders in self.by_write().items()
         ]
         return reduce(DataFrame.union, parts) if parts else small_frame(spark, [], self.schema)
 

@@ -89,27 +89,43 @@ class Warehouse:
         """Where a table's rows lie, now or in a ``version``; none unless it was stored here."""
         version = version or self._version(name)
         record = self._journal(name).read(version) if version else {}
-        return TableFiles.from_record(record) if "partitions" in record else None
+        return TableFiles.from_record(record["files"]) if "files" in record else None
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes, for the storage's owner to remove.
+
+        Ask while no job is writing. Tables that keep their versions expire them on their own.
+        """
+        names = list_names(self.spark, f"{self.location}/_tables")
+        tables = {name: files for name in names if (files := self.files(name))}
+        in_use = {write for files in tables.values() for write in files.by_write()}
+        return [
+            folder
+            for name in tables
+            if not self._journal(name).latest()["keeps_versions"]
+            for write in list_names(self.spark, f"{self.location}/{name}")
+            if (folder := absolute(self.spark, f"{self.location}/{name}/{write}")) not in in_use
+        ]
 
     def stamp(self, name: str) -> list[str]:
         """Changes whenever the rows of a table that was stored here do."""
         return [stamp(self.spark, folder) for folder in sorted(self._own_files(name).folders)]
 
-    def append(self, name: str, rows: DataFrame, max_rows_per_file: int | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, max_rows_per_file: int = 0) -> None:
         """Add rows to a table, creating it if absent. A rerun adds them again.
 
         Columns match by name, and those that the rows lack are null. Nothing is written if the
         table lacks a column or cannot hold its type. A table made by another tool is written
         through the catalog, and keeps its own layout and file sizes.
         """
-        if not self.exists(name):
-            self.publish(name, self.stage(name, rows, max_rows_per_file=max_rows_per_file))
-        elif self.files(name) is None:
+        with self._lock:
+            made_elsewhere = self._version(name) is None and self._is_listed(name)
+        if made_elsewhere:
             _fitted(rows, self.table(name).schema).write.insertInto(self.qualified(name))
         else:
             files = self._unpartitioned(name, rows.schema)
-            writer = files.writer(_fitted(rows, files.schema), max_rows_per_file)
-            writer.save(files.folder, mode="append")
+            writer = files.writer(_fitted(rows, files.schema))
+            writer.save(files.folder, mode="append", maxRecordsPerFile=max_rows_per_file)
             self.spark.catalog.refreshTable(self.qualified(name))
 
     def append_once(self, name: str, rows: DataFrame, load: str) -> None:
@@ -146,31 +162,23 @@ class Warehouse:
         self.publish(name, self.stage(name, rows, partition_by), keep)
         return self.spark.table(self.qualified(name))
 
-    def stage(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        max_rows_per_file: int | None = None,
-    ) -> TableFiles:
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableFiles:
         """Write rows beside a table's, for :meth:`publish`. Until then nobody sees them."""
         self._own_files(name)
         parent = f"{self.location}/{name.lower()}"
-        return TableFiles.write(
-            rows, parent, self.file_format, self.options, partition_by, max_rows_per_file
-        )
+        return TableFiles.write(rows, parent, self.file_format, self.options, partition_by)
 
     def publish(
         self,
         name: str,
         files: TableFiles,
         keep: Callable[..., bool] | None = None,
-        tidy: bool = True,
+        keeps_versions: bool = False,
     ) -> int:
         """Make ``files``, with the old partitions to ``keep``, the table; return its new version.
 
-        The version before stays on disk for those who are reading it. With ``tidy``, what only the
-        version before that needed is removed, provided that this process wrote it.
+        The version before stays on disk for those who are reading it. Unless the table
+        ``keeps_versions``, what only the one before that needed goes, if this process wrote it.
         """
         with self._lock:
             before = self._own_files(name)
@@ -178,9 +186,10 @@ class Warehouse:
                 files = files.over(before.only(keep))
             if files == before:
                 return self._version(name)
-            version = self._journal(name).add(files.to_record())
+            record = {"files": files.to_record(), "keeps_versions": keeps_versions}
+            version = self._journal(name).add(record)
             self._version(name)
-            if tidy and version > 2 and (outdated := self.files(name, version - 2)):
+            if not keeps_versions and version > 2 and (outdated := self.files(name, version - 2)):
                 for folder in outdated.folders - before.folders - files.folders:
                     discard(self.spark, folder)
         return version
@@ -248,7 +257,7 @@ class Warehouse:
         if "query" in record:
             query = record["query"].replace(f"`{record['database']}`.", f"`{self.database}`.")
             return self._create_view(name, query, version)
-        files = TableFiles.from_record(record)
+        files = TableFiles.from_record(record["files"])
         known = None if listed == UNSETTLED else self.files(name, listed)
         if known and known.definition == files.definition:
             self._mark(name, UNSETTLED)

@@ -135,6 +135,7 @@ def test_a_later_process_never_removes_an_earlier_ones_files(spark, warehouse, r
     for _ in range(3):
         later.replace("t", rows_of(spark, ("b", 2)))
     assert written.items() < files_under(warehouse.location).items()
+    assert set(later.unused_folders()) == {later.files("t", version).folder for version in (1, 3)}
     assert bag(warehouse.table("t")) == bag([("b", 2)])
 
 
