@@ -90,9 +90,11 @@ def drop_near_duplicates(
     the text, and of rows equal in both, one stays.
     """
     members = _members(_fingerprinted(docs, key, text, shingle_words), max_distance, BUCKET_ROWS)
-    leaders = _leaders(members).select(F.col("leader").alias("identity"))
-    rows = docs.select(_identity(key, text), F.struct("*").alias("row"))
-    return rows.join(leaders, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    leaders = _leaders(members).select("leader")
+    # With keys of the very same type the join reuses the shuffle before it, so texts move once.
+    identity = _identity(key, text).cast(leaders.schema["leader"].dataType).alias("leader")
+    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["leader"])
+    return rows.join(leaders, "leader").select("row.*")
 
 
 def _votes(shingles) -> np.ndarray:

@@ -92,3 +92,10 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     kept = drop_near_duplicates(docs).select("doc_id", "text", "identity").collect()
     assert len(kept) == 4
     assert set(kept) == {(5, a, "mine"), (5, b, "mine"), (None, c, "mine"), (1, " ", "mine")}
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    above_the_texts, _ = kept._jdf.queryExecution().executedPlan().toString().split("FileScan", 1)
+    assert above_the_texts.count("Exchange") == 1
