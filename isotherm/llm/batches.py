@@ -43,9 +43,10 @@ def annotate(
         values = [pa.array(column, field.type) for column, field in zip(compute(texts), fields)]
         return pa.StructArray.from_arrays(values, fields=fields)
 
-    def annotations(texts):
-        runs = balanced(pc.binary_length(texts).to_numpy(), batch_bytes)
-        return pa.concat_arrays([of_batch(texts[run]) for run in runs])
+    def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for run in balanced(pc.binary_length(texts).to_numpy(), batch_bytes):
+                yield of_batch(texts[run])
 
     holder = schema.names[0]
     packed = docs.withColumn(holder, arrow_function(annotations, schema)(readable(text)))

@@ -14,7 +14,6 @@ from isotherm.llm.batches import (
     PIECE_CHARS,
     annotate,
     arrow_function,
-    binary_of,
     flattened,
     lists_of,
     offsets_of,
@@ -73,12 +72,27 @@ def with_token_ids(docs: DataFrame, codec: BytePairCodec, text: str = "text") ->
     """
 
     def encode(texts):
-        ids = [codec.encode(text) for text in texts.to_pylist()]
-        return (lists_of(np.concatenate(ids), offsets_of(list(map(len, ids)))),)
+        return (_as_lists(list(map(codec.encode, texts.to_pylist()))),)
 
     return annotate(docs, text, encode, "token_ids array<int>")
 
 
+def with_round_trip(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """Like :func:`with_token_ids`, but the same pass also adds or replaces two binary columns.
+
+    ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers, the layout that trainers
+    map from disk. ``decoded`` holds the bytes that the ids decode to.
+    """
+
+    def round_trip(texts):
+        encoded = list(map(codec.encode, texts.to_pylist()))
+        packed = [ids.astype("<u4").tobytes() for ids in encoded]
+        return _as_lists(encoded), packed, list(map(codec.decode, encoded))
+
+    columns = "token_ids array<int>, packed_ids binary, decoded binary"
+    return annotate(docs, text, round_trip, columns)
+
+
 def decoded_bytes(token_ids: Column | str, codec: BytePairCodec) -> Column:
     """The bytes that the ids stand for, unrepaired even if they end inside a character.
 
@@ -98,11 +112,5 @@ def decoded_bytes(token_ids: Column | str, codec: BytePairCodec) -> Column:
     return arrow_function(decode, "binary")(token_ids)
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout that trainers map from disk."""
-
-    def pack(lists):
-        ids, offsets = flattened(lists)
-        return binary_of(ids.astype("<u4"), offsets * 4)
-
-    return arrow_function(pack, "binary")(token_ids)
+def _as_lists(encoded: list[np.ndarray]) -> pa.ListArray:
+    return lists_of(np.concatenate(encoded), offsets_of(list(map(len, encoded))))

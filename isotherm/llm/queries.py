@@ -121,13 +121,12 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def with_checked_tokens(docs: DataFrame) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and digests by which the round trip can be verified."""
     codec = bpe.BytePairCodec(vocabulary_path(RANK_FILE))
-    return bpe.with_token_ids(docs, codec).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(bpe.packed_ids("token_ids"), 256),
-            "decoded_sha256": F.sha2(bpe.decoded_bytes("token_ids", codec), 256),
-        }
-    )
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2("packed_ids", 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return bpe.with_round_trip(docs, codec).withColumns(checks).drop("packed_ids", "decoded")
 
 
 def _fold(folds: int) -> Column:

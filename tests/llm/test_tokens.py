@@ -8,13 +8,14 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Prepend
 
 from isotherm.frames import small_frame
 from isotherm.llm.batches import pieces
-from isotherm.llm.bpe import BytePairCodec, decoded_bytes, packed_ids, with_token_ids
+from isotherm.llm.bpe import BytePairCodec, decoded_bytes, with_round_trip, with_token_ids
 from isotherm.llm.token_counts import load_token_counter, with_token_count
 from isotherm.llm.vocabularies import SPLIT_PATTERN, safe_boundary, vocabulary_path
 from tests.llm.corpus import column, documents, odd_and_long_texts
@@ -62,12 +63,13 @@ def test_special_strings_are_never_cut():
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec, library):
     texts = odd_and_long_texts()
-    derived = {"decoded": decoded_bytes("token_ids", codec), "packed": packed_ids("token_ids")}
-    for row in with_token_ids(documents(spark, texts), codec).withColumns(derived).collect():
+    apart = {"ids": F.col("token_ids"), "raw": decoded_bytes("token_ids", codec)}
+    in_two_steps = with_token_ids(documents(spark, texts), codec).withColumns(apart)
+    for row in with_round_trip(in_two_steps, codec).collect():
         text = texts[row.doc_id] or ""
-        assert row.token_ids == library.encode_ordinary(text)
-        assert row.decoded == text.encode()
-        assert row.packed == struct.pack(f"<{len(row.token_ids)}I", *row.token_ids)
+        assert row.token_ids == row.ids == library.encode_ordinary(text)
+        assert row.decoded == row.raw == text.encode()
+        assert row.packed_ids == struct.pack(f"<{len(row.token_ids)}I", *row.token_ids)
 
 
 @pytest.mark.parametrize("tail", ["", "word", "\nword"])
