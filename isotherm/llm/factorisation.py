@@ -28,7 +28,7 @@ class SparseRows:
 
 @dataclass
 class FactorisationMachine:
-    """Each feature's row of ``table`` holds its linear weight, then its factors."""
+    """Each feature's column of ``table`` holds its linear weight, then its factors."""
 
     bias: float
     table: np.ndarray
@@ -38,11 +38,12 @@ class FactorisationMachine:
 
     def margins(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The log-odds of each row, with the terms and their row sums, which training reuses."""
-        terms = self.table.take(rows.features, axis=0) * rows.values[:, None]
-        sums = run_sums(terms, rows.offsets)
-        squares = run_sums(np.einsum("ij,ij->i", terms[:, 1:], terms[:, 1:]), rows.offsets)
-        pairs = ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2
-        return self.bias + sums[:, 0].astype(float) + pairs, terms, sums
+        terms = self.table.take(rows.features, axis=1)
+        terms *= rows.values
+        sums = np.array([run_sums(factor, rows.offsets) for factor in terms])
+        squares = run_sums(np.einsum("ij,ij->j", terms[1:], terms[1:]), rows.offsets)
+        pairs = ((sums[1:] ** 2).sum(axis=0) - squares) / 2
+        return self.bias + sums[0].astype(float) + pairs, terms, sums
 
 
 def fit_machine(
@@ -62,8 +63,8 @@ def fit_machine(
     """
     random = np.random.default_rng(seed)
     occurrences = np.bincount(rows.features, minlength=feature_count)
-    table = random.normal(0, 0.01, (feature_count, 1 + rank)).astype(np.float32)
-    table[:, 0] = table[occurrences == 0] = 0
+    table = random.normal(0, 0.01, (1 + rank, feature_count)).astype(np.float32)
+    table[0] = table[:, occurrences == 0] = 0
     machine = FactorisationMachine(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)), table)
     squares, bias_squares = np.full_like(table, 0.1), 0.1
     for _ in range(steps if len(labels) else 0):
@@ -71,17 +72,18 @@ def fit_machine(
         batch = rows.take(chosen)
         margins, terms, sums = machine.margins(batch)
         errors = _logistic(margins) - labels[chosen]
-        owners = np.repeat(np.arange(batch_rows), np.diff(batch.offsets))
-        slopes = sums[owners] - terms
-        slopes[:, 0] = 1
-        slopes *= (errors[owners] * batch.values)[:, None]
-        order = np.argsort(batch.features)
-        touched, seen = np.unique(batch.features, return_counts=True)
+        sizes = np.diff(batch.offsets)
+        slopes = np.subtract(np.repeat(sums, sizes, axis=1), terms, out=terms)
+        slopes[0] = 1
+        pulls = np.repeat(errors, sizes) * batch.values
+        touched, places, seen = np.unique(batch.features, return_inverse=True, return_counts=True)
         # A feature pays its penalty in equal parts over the rows that have it.
-        shrinkage = (penalty * seen / occurrences[touched])[:, None] * table[touched]
-        gradient = run_sums(slopes[order], offsets_of(seen)) + shrinkage
-        squares[touched] += gradient**2
-        table[touched] -= learning_rate * gradient / np.sqrt(squares[touched])
+        shrinkage = penalty * seen / occurrences[touched]
+        for weights, history, slope in zip(table, squares, slopes):
+            before = weights[touched]
+            gradient = np.bincount(places, slope * pulls) + shrinkage * before
+            history[touched] = total = history[touched] + gradient**2
+            weights[touched] = before - learning_rate * gradient / np.sqrt(total)
         bias_squares += errors.sum() ** 2
         machine.bias -= learning_rate * errors.sum() / np.sqrt(bias_squares)
     return machine

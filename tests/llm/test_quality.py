@@ -34,11 +34,11 @@ def model(spark):
 
 def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     draw = np.random.default_rng(0)
-    machine = FactorisationMachine(0.3, draw.normal(0, 1, (20, 5)))
+    machine = FactorisationMachine(0.3, draw.normal(0, 1, (5, 20)))
     rows = SparseRows(draw.integers(20, size=12), draw.normal(0, 1, 12), np.array([0, 7, 7, 8, 12]))
     expected = []
     for start, stop in itertools.pairwise(rows.offsets):
-        terms = machine.table[rows.features[start:stop]] * rows.values[start:stop, None]
+        terms = machine.table.T[rows.features[start:stop]] * rows.values[start:stop, None]
         pairs = sum(a[1:] @ b[1:] for a, b in itertools.combinations(terms, 2))
         expected.append(0.3 + terms[:, 0].sum() + pairs)
     assert machine.margins(rows)[0] == pytest.approx(expected)
