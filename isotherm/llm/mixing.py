@@ -105,7 +105,8 @@ def apply_mix(
     )
     taken = plan.where("copies > 0").withColumn("document", F.struct("doc_id", "source"))
     copies = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(taken, "document").select("row", copies).select("row.*")
+    # The plan has a row per document, so it must not be broadcast however small its files look.
+    return rows.join(taken.hint("merge"), "document").select("row", copies).select("row.*")
 
 
 def _weighted_sources(units: DataFrame, weights: DataFrame) -> DataFrame:
