@@ -37,7 +37,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents, up to three times, until each source has its share of the words.
 
-    Null is a source of its own, and rows that share an id and a source are taken together.
+    Null is a source of its own, and rows equal in id, source and text are taken together.
     """
     return mixing.apply_mix(docs, queries.standard_mix(docs))
 

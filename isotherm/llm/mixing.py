@@ -18,23 +18,26 @@ from pyspark.sql import functions as F
 from isotherm.functions.numbers import is_finite
 from isotherm.llm.batches import WORD
 from isotherm.llm.draws import uniform
+from isotherm.llm.repeats import join_by_frequency
 from isotherm.operators.joins import lookup_join
 from isotherm.workspace import materialize
 
+_IDENTITY = ["doc_id", "source", "digest"]
 _SOURCE_FACTS = ["group", "source_size", "target", "rate"]
 
 
 def measure_documents(
     docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text"
 ) -> DataFrame:
-    """Each ``doc_id`` and ``source`` with its ``size`` in words; the one pass over the texts.
+    """Each document's ``doc_id``, ``source``, text ``digest``, ``size`` in words and ``rows``.
 
-    A null text has no words. Null is a key or source like any other. Rows that share both form one
-    document, whose size is their sum.
+    A null text has no words, and null is a key or source like any other. Different texts are
+    different documents even if they share a key. Rows equal in key, source and text are counted in
+    ``rows``; each adds its words to the source, and all get the same number of copies.
     """
-    words = F.zeroifnull(F.regexp_count(text, F.lit(WORD)))
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), words.alias("n"))
-    return materialize(rows.groupBy("doc_id", "source").agg(F.sum("n").alias("size")))
+    words = F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
+    documents = docs.select(*_identity(key, source, text), words.alias("size")).groupBy(_IDENTITY)
+    return materialize(documents.agg(F.max("size").alias("size"), F.count("*").alias("rows")))
 
 
 def cycling_weights(sizes: DataFrame, cycle: list[float]) -> DataFrame:
@@ -63,18 +66,23 @@ def plan_mix(
     Sources share ``budget`` times all words by their ``weight`` (the sum, if listed twice). No
     target exceeds ``max_epochs`` times its source's size; the excess is shared again among the
     others. A source without a positive, finite weight gets nothing, and a document without words
-    gets only the whole copies. The choice depends on the ids, sizes and ``seed`` alone, so reruns
+    gets only the whole copies. The choice depends on the documents and ``seed`` alone, so reruns
     agree under any partitioning. An empty table gives an empty plan.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    units = sizes.select(F.struct("source").alias("group"), "doc_id", "size")
+    units = sizes.select(
+        F.struct("source").alias("group"),
+        F.struct("doc_id", "digest", "size", "rows").alias("document"),
+        (F.col("size") * F.col("rows")).alias("size"),
+    )
     sources = _with_targets(_weighted_sources(units, weights), budget, max_epochs)
     leaves = F.ceil(F.col("documents") / fan_in)
-    open_units = lookup_join(units, sources, ["group"], "doc_id").select(
+    mass = F.col("rate") % 1 * F.col("size")
+    open_units = lookup_join(units, sources, ["group"], "document").select(
         *_SOURCE_FACTS,
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), leaves).alias("block"),
-        F.struct("doc_id", "size", (F.col("rate") % 1 * F.col("size")).alias("mass")).alias("unit"),
+        F.pmod(F.xxhash64("document", F.lit(seed)), leaves).alias("block"),
+        F.struct("document", "size", mass.alias("mass")).alias("unit"),
     )
     blocks, settled = sources.agg(F.max(leaves)).first()[0] or 1, []
     while blocks > 1:
@@ -86,9 +94,8 @@ def plan_mix(
     # Settled units are full or empty; the one left at a source's root goes to the nearer end.
     extra = (2 * F.col("unit.mass") > F.col("unit.size")).cast("int")
     return reduce(DataFrame.unionByName, settled).select(
-        "unit.doc_id",
+        "unit.document.*",
         "group.source",
-        "unit.size",
         "source_size",
         "target",
         (F.floor("rate") + extra).cast("int").alias("copies"),
@@ -96,17 +103,23 @@ def plan_mix(
 
 
 def apply_mix(
-    docs: DataFrame, plan: DataFrame, key: str = "doc_id", source: str = "source"
+    docs: DataFrame,
+    plan: DataFrame,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
 ) -> DataFrame:
     """Repeat every row of ``docs`` as often as the plan says; all its columns stay as they are."""
-    rows = docs.select(
-        F.struct(F.col(key).alias("doc_id"), F.col(source).alias("source")).alias("document"),
-        F.struct("*").alias("row"),
-    )
-    taken = plan.where("copies > 0").withColumn("document", F.struct("doc_id", "source"))
+    document = F.struct(*_identity(key, source, text)).alias("document")
+    rows = docs.select(document, F.struct("*").alias("row"))
+    taken = plan.where("copies > 0").select(F.struct(_IDENTITY).alias("document"), "rows", "copies")
     copies = F.explode(F.sequence(F.lit(1), "copies"))
-    # The plan has a row per document, so it must not be broadcast however small its files look.
-    return rows.join(taken.hint("merge"), "document").select("row", copies).select("row.*")
+    return join_by_frequency(rows, taken, "document").select("row", copies).select("row.*")
+
+
+def _identity(key: str, source: str, text: str) -> list[Column]:
+    parts = (F.col(key), F.col(source), F.xxhash64(text))
+    return [part.alias(name) for part, name in zip(parts, _IDENTITY)]
 
 
 def _weighted_sources(units: DataFrame, weights: DataFrame) -> DataFrame:
@@ -144,7 +157,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 def _play_level(units: DataFrame, seed: int, level: int) -> DataFrame:
     """Pair off the units of each block in random order; the one left undecided is ``open``."""
     order, draw = (
-        uniform("unit.doc_id", "group", F.lit(f"{purpose}/{seed}/{level}"))
+        uniform("unit.document", "group", F.lit(f"{purpose}/{seed}/{level}"))
         for purpose in ("order", "draw")
     )
     entrant = F.struct(order.alias("order"), draw.alias("draw"), "unit")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm import bpe, language, mixing, quality, secret_scan, simhash, vector_search
 from isotherm.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
+from isotherm.llm.repeats import row_by_row
 from isotherm.llm.token_counts import load_token_counter, with_token_count
 from isotherm.llm.vocabularies import vocabulary_path
 
@@ -39,9 +40,9 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, beside its source's size and target."""
+    """How many words the mix takes of each row, beside its source's size and target."""
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    plan = standard_mix(read_table(spark, data_dir))
+    plan = row_by_row(standard_mix(read_table(spark, data_dir)))
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 

@@ -13,14 +13,13 @@ from xxhash import xxh64_digest
 
 from isotherm.llm.batches import BEFORE_SPACE, annotate, pieces
 from isotherm.llm.hamming import BUCKET_ROWS, hamming_links
+from isotherm.llm.repeats import join_by_frequency
 from isotherm.operators.components import connected_components
 from isotherm.workspace import materialize
 
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-# Beyond this many of the most frequent keys, none can hold over a ten-thousandth of the rows.
-HOT_KEYS = 10_000
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -69,8 +68,8 @@ def near_duplicate_groups(
     """
     rows = _fingerprinted(docs, key, text, shingle_words)
     members = materialize(_members(rows, max_distance, bucket_rows))
-    named = materialize(_join_by_frequency(members, materialize(_leaders(members)), "root"))
-    return _join_by_frequency(rows, named.drop("root", "first"), "fingerprint").select(
+    named = materialize(join_by_frequency(members, materialize(_leaders(members)), "root"))
+    return join_by_frequency(rows, named.drop("root", "first"), "fingerprint").select(
         F.col("identity.key").alias("doc_id"),
         "fingerprint",
         F.col("leader.key").alias("component_id"),
@@ -94,7 +93,7 @@ def drop_near_duplicates(
     # With keys of the very same type the join reuses the shuffle before it, so texts move once.
     identity = _identity(key, text).cast(leaders.schema["leader"].dataType).alias("leader")
     rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["leader"])
-    return rows.join(leaders, "leader").select("row.*")
+    return rows.join(leaders.hint("merge"), "leader").select("row.*")
 
 
 def _votes(shingles) -> np.ndarray:
@@ -121,20 +120,9 @@ def _members(rows: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
     copies = rows.groupBy("fingerprint")
     distinct = materialize(copies.agg(F.min("identity").alias("first"), F.count("*").alias("rows")))
     roots = connected_components(hamming_links(distinct, max_distance, bucket_rows))
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = distinct.join(roots.toDF("fingerprint", "root").hint("merge"), "fingerprint", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _leaders(members: DataFrame) -> DataFrame:
     return members.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("rows"))
-
-
-def _join_by_frequency(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Join to a lookup that has every key once, with the number of its ``rows`` among the facts.
-
-    A fixed number of the most frequent keys is broadcast, so their rows are never shuffled.
-    """
-    frequent = lookup.where("rows > 1").orderBy(F.desc("rows"), key).limit(HOT_KEYS)
-    hot = F.broadcast(frequent.drop("rows"))
-    others = facts.join(hot, key, "left_anti").join(lookup.drop("rows"), key)
-    return facts.join(hot, key).unionByName(others)

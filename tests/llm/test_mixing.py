@@ -9,8 +9,9 @@ from tests.llm.corpus import column, documents, odd_and_long_texts
 
 
 def sized(spark, rows):
-    numbered = [(number, *row) for number, row in enumerate(rows)]
-    return small_frame(spark, numbered, "doc_id long, source string, size long")
+    numbered = [(number, *row, number, 1) for number, row in enumerate(rows)]
+    columns = "doc_id long, source string, size long, digest long, rows long"
+    return small_frame(spark, numbered, columns)
 
 
 def weighted(spark, weights: dict):
@@ -68,6 +69,13 @@ def test_documents_of_every_size_are_taken_at_their_sources_rate(spark):
     assert [sum(taken) / 4000 for taken in copies.values()] == pytest.approx([1.3] * 3, abs=0.025)
 
 
+def test_different_texts_without_a_key_are_taken_one_by_one(spark):
+    docs = documents(spark, [f"text {number}" for number in range(100)], ids=[None] * 100)
+    plan = plan_mix(measure_documents(docs), weighted(spark, {None: 1}), budget=0.4)
+    texts = [row.text for row in apply_mix(docs, plan).collect()]
+    assert len(texts) == len(set(texts)) == 40
+
+
 def test_rows_are_repeated_as_planned_without_python(spark):
     ids, sources = [1, 1, None, 2, 3], ["a", "a", None, "a", "unweighted"]
     docs = documents(spark, ["x y", "x y", "z", None, "w " * 5], sources=sources, ids=ids)

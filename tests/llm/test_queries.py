@@ -132,6 +132,13 @@ def test_the_mix_shares_all_words_by_cycling_weights(result):
     assert (abs(sources.taken.sum() - targets) <= sources["size"].max() / 2).all()
 
 
+def test_the_mix_reports_each_row_of_a_repeated_id_with_its_own_size(spark, tmp_path):
+    docs = documents(spark, ["a b", "a b", "c d e", None], ids=[1, 1, 1, None])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.mix_sources(spark, str(tmp_path)).select("size", "source_size", "taken")
+    assert sorted(rows.collect()) == [(0, 7, 0), (2, 7, 2), (2, 7, 2), (3, 7, 3)]
+
+
 def test_every_token_of_every_document_is_scored(result):
     rows = result(queries.score_likelihood)
     assert rows.n_tokens.tolist() == [len(text.encode().split()) for text in rows.text]
