@@ -34,11 +34,15 @@ SYMBOL = np.dtype(np.uint16)
 # Symbols take 16 bits, and the 256 last bytes and the edge need theirs.
 MAX_VOCABULARY = 2**16 - 257
 PARAMETERS_PER_CHUNK = 2048
+CHUNK_COLUMNS = "chunk long, tokens long, values binary"
 
 
 @dataclass(frozen=True)
 class Training:
-    """An epoch has ``phases``. In each, replicas learn from ``shard_tokens`` and are averaged."""
+    """An epoch has ``phases``. In each, replicas learn from ``shard_tokens`` and are averaged.
+
+    The average is taken in a tree, so that no task reads more than ``fan_in`` replicas of a chunk.
+    """
 
     epochs: int = 1
     phases: int = 4
@@ -46,6 +50,7 @@ class Training:
     batch_tokens: int = 8192
     learning_rate: float = 0.1
     seed: int = 0
+    fan_in: int = 256
 
 
 @dataclass(frozen=True)
@@ -95,6 +100,8 @@ def fit_masked_model(
     """
     if not 0 < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"The vocabulary must have from 1 to {MAX_VOCABULARY} words")
+    if training.fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     lexicon = count_lexicon(docs, text, vocabulary)
     network = WindowNetwork.untrained(lexicon.counts, architecture, training.seed)
     segments = _stored_segments(docs, key, text, MaskedModel(lexicon, network), training)
@@ -107,7 +114,9 @@ def fit_masked_model(
             .sortWithinPartitions(order)
         )
         rate = training.learning_rate / math.sqrt(step + 1)
-        network = _train_phase(shards.select("segment"), network, rate, training.batch_tokens)
+        chunks = _train_phase(shards.select("segment"), network, rate, training.batch_tokens)
+        if len(parameters := _mean_of_replicas(chunks, replicas, training.fan_in)):
+            network = network.with_parameters(parameters)
     return MaskedModel(lexicon, network)
 
 
@@ -146,8 +155,8 @@ def _stored_segments(
 
 def _train_phase(
     shards: DataFrame, network: WindowNetwork, rate: float, batch_tokens: int
-) -> WindowNetwork:
-    """Train a replica on each partition, and average them chunk by chunk across the cluster."""
+) -> DataFrame:
+    """Train a ``replica`` on each partition, and return its parameters chunk by chunk."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, tokens = _train_replica(network, batches, rate, batch_tokens)
@@ -157,14 +166,18 @@ def _train_phase(
             columns = [np.arange(len(chunks)), np.full(len(chunks), tokens), chunks]
             yield pa.record_batch(columns, ["chunk", "tokens", "values"])
 
-    averaged = (
-        shards.mapInArrow(train, "chunk long, tokens long, values binary")
-        .groupBy("chunk")
-        .applyInArrow(_average, "chunk long, values binary")
-        .collect()
-    )
-    values = b"".join(row["values"] for row in sorted(averaged))
-    return network.with_parameters(np.frombuffer(values, np.float32)) if values else network
+    return shards.mapInArrow(train, CHUNK_COLUMNS).withColumn("replica", F.spark_partition_id())
+
+
+def _mean_of_replicas(chunks: DataFrame, replicas: int, fan_in: int) -> np.ndarray:
+    """Merge ``fan_in`` replicas at a time until one is left; it is empty if none saw a token."""
+    while replicas > 1:
+        teams = chunks.withColumn("replica", F.expr(f"replica div {fan_in:d}"))
+        chunks = teams.groupBy("chunk", "replica").applyInArrow(
+            _average, f"{CHUNK_COLUMNS}, replica long"
+        )
+        replicas = -(-replicas // fan_in)
+    return np.frombuffer(b"".join(row["values"] for row in sorted(chunks.collect())), np.float32)
 
 
 def _train_replica(
@@ -195,6 +208,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = bytes_of(batch["values"])[0].view(np.float32).reshape(batch.num_rows, -1)
         weights = batch["tokens"].to_numpy()
-        total, tokens, chunk = total + weights @ values, tokens + weights.sum(), batch["chunk"][:1]
-    mean = pa.array([(total / tokens).astype(np.float32).tobytes()])
-    yield pa.record_batch([chunk, mean], ["chunk", "values"])
+        total, tokens, first = total + weights @ values, tokens + weights.sum(), batch[:1]
+    mean = (total / tokens).astype(np.float32).tobytes()
+    columns = [first["chunk"], pa.array([tokens]), pa.array([mean]), first["replica"]]
+    yield pa.record_batch(columns, ["chunk", "tokens", "values", "replica"])

@@ -99,6 +99,15 @@ def test_a_score_is_the_sum_over_all_tokens_whatever_else_is_in_the_batch(spark,
         assert (row.token_loss is None) == (not words)
 
 
+def test_a_tree_of_averages_gives_the_model_that_one_average_does(spark, corpus):
+    docs, plan = documents(spark, corpus), Training(phases=1, shard_tokens=8000, batch_tokens=512)
+    flat, tree = (
+        fit_masked_model(docs, vocabulary=9, training=replace(plan, fan_in=fan_in)).network
+        for fan_in in (256, 2)
+    )
+    assert tree.parameters == pytest.approx(flat.parameters, abs=1e-5)
+
+
 def test_a_model_of_an_empty_table_still_scores(spark):
     model = fit_masked_model(documents(spark, []))
     [loss] = column(with_pseudo_likelihood(documents(spark, ["ab"]), model), "token_loss")
