@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from isotherm.frames import small_frame
 from isotherm.llm.batches import BATCH_BYTES, annotate, balanced, offsets_of, readable
 from isotherm.llm.draws import uniform
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, release
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -118,6 +118,7 @@ def fit_language_filters(
         .agg(F.sum("count").alias("count"))
     )
     masks = _bit_slices(_typical(counts, min_share, dominance), len(sizes))
+    release(counts)
     loads = [np.count_nonzero(masks[i // 8] & (1 << i % 8)) / SLOTS for i in range(len(sizes))]
     languages = [row.label for row in sizes]
     return LanguageFilters(languages, masks, np.array(loads) ** len(PROBE_SHIFTS))

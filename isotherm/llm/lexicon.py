@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.batches import balanced, bytes_of, readable, run_sums
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, release
 
 COUNTING_BATCH_BYTES = 8 << 20
 # What stands before a token's first byte.
@@ -63,6 +63,7 @@ def count_lexicon(docs: DataFrame, text: str, size: int) -> Lexicon:
     by_task = counts.mapInArrow(_count_bytes, "slot long, count long")
     for slot, count in by_task.groupBy("slot").sum("count").collect():
         tallies[slot] += count
+    release(counts)
     endings, pairs = tallies[:256], tallies[256:].reshape(-1, 256) + 0.1
     entry_counts = np.concatenate([word_counts, endings])
     order = np.argsort(-entry_counts, kind="stable")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.filesystem import discard
 from isotherm.llm.batches import (
     annotate,
     balanced,
@@ -104,7 +105,8 @@ def fit_masked_model(
         raise ValueError("fan_in must be at least 2")
     lexicon = count_lexicon(docs, text, vocabulary)
     network = WindowNetwork.untrained(lexicon.counts, architecture, training.seed)
-    segments = _stored_segments(docs, key, text, MaskedModel(lexicon, network), training)
+    folder = scratch_folder(docs.sparkSession)
+    segments = _stored_segments(docs, key, text, MaskedModel(lexicon, network), training, folder)
     replicas = math.ceil(lexicon.counts.sum() / (training.phases * training.shard_tokens))
     for step in range(training.epochs * training.phases if replicas else 0):
         order = F.xxhash64("draw", F.lit(step))
@@ -117,6 +119,7 @@ def fit_masked_model(
         chunks = _train_phase(shards.select("segment"), network, rate, training.batch_tokens)
         if len(parameters := _mean_of_replicas(chunks, replicas, training.fan_in)):
             network = network.with_parameters(parameters)
+    discard(docs.sparkSession, folder)
     return MaskedModel(lexicon, network)
 
 
@@ -137,7 +140,7 @@ def _counting_up(sizes: np.ndarray) -> np.ndarray:
 
 
 def _stored_segments(
-    docs: DataFrame, key: str, text: str, model: MaskedModel, training: Training
+    docs: DataFrame, key: str, text: str, model: MaskedModel, training: Training, folder: str
 ) -> DataFrame:
     """Tokenise once, into a folder per phase, so that a phase reads only its own share."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -148,7 +151,7 @@ def _stored_segments(
         .select("segment", draw.alias("draw"))
         .withColumn("phase", F.pmod("draw", F.lit(training.phases)))
     )
-    path = f"{scratch_folder(docs.sparkSession)}/segments"
+    path = f"{folder}/segments"
     segments.write.partitionBy("phase").parquet(path)
     return docs.sparkSession.read.schema(segments.schema).parquet(path)
 

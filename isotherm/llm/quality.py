@@ -18,7 +18,7 @@ from isotherm.llm.batches import BATCH_BYTES, arrow_function, balanced, offsets_
 from isotherm.llm.draws import bounded_sample, uniform
 from isotherm.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from isotherm.llm.text_profile import STATISTICS, WORD_FEATURES, profile
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, release
 
 CATEGORY_FEATURES = 1 << 12
 HASHED_FEATURES = WORD_FEATURES + CATEGORY_FEATURES
@@ -100,7 +100,7 @@ def fit_quality_model(
     keys with both labels are left out; of rows that share a key, one counts. With nothing to learn
     from, every score is one half.
     """
-    verdicts = (
+    verdicts = materialize(
         labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("key")
@@ -108,7 +108,7 @@ def fit_quality_model(
         .where("label IN (0, 1)")
         .join(docs.select(F.col(key).alias("key")), "key", "left_semi")
     )
-    chosen = F.broadcast(bounded_sample(materialize(verdicts), ["key"], max_rows))
+    chosen = F.broadcast(bounded_sample(verdicts, ["key"], max_rows))
     inputs = ["text", "categories", "numbers"]
     rows = docs.select(key, *metadata.inputs(text)).toDF("key", *inputs).join(chosen, "key")
     description = arrow_function(_describe_as_struct, _DESCRIPTION_TYPE)(*inputs)
@@ -120,6 +120,7 @@ def fit_quality_model(
     entries = examples.agg(F.sum(F.size("description.features"))).first()[0] or 1
     drawn = examples.select(uniform("key").alias("draw"), "label", "description.*")
     sample = drawn.where(F.col("draw") < max_entries / entries).toArrow().sort_by("draw")
+    release(verdicts, examples)
 
     columns = ([row.values.to_numpy() for row in sample[name]] for name in sample.column_names[2:])
     descriptions = list(zip(*columns))

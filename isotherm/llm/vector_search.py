@@ -19,7 +19,7 @@ from isotherm.llm.batches import arrow_function, binary_rows, bytes_of, flattene
 from isotherm.llm.bit_codes import Codes, Quantiser
 from isotherm.llm.draws import bounded_sample
 from isotherm.operators.ranking import top_per_group
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, release
 
 TILE_SIDE_BYTES = 48 << 20
 # With error bounds this wide, no vector escapes being scored exactly.
@@ -61,8 +61,9 @@ def build_index(
         fields = [binary_rows(codes.bits), codes.scale, codes.offset, codes.error]
         return pa.StructArray.from_arrays(fields, ["bits", "scale", "offset", "error"])
 
-    coded = rows.withColumn("code", arrow_function(encode, CODE_TYPE)("vector"))
-    return VectorIndex(materialize(coded), size, quantiser)
+    entries = materialize(rows.withColumn("code", arrow_function(encode, CODE_TYPE)("vector")))
+    release(rows)
+    return VectorIndex(entries, size, quantiser)
 
 
 def search(
