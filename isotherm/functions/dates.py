@@ -48,6 +48,16 @@ def date_number(column: str = "date_str") -> Column:
     return F.expr(f"CASE WHEN {_has_eight_digits_sql(column)} THEN try_cast({column} AS INT) END")
 
 
+def leading_month(column: str = "date_str") -> Column:
+    """The integer ``yyyyMM`` that eight digits start with; 0 for other text or no real month.
+
+    This is for filing rows. It does not check the day, and casts only digits, because a failed
+    ``try_cast`` costs an exception.
+    """
+    names_month = F.col(column).rlike(r"^[0-9]{4}(?:0[1-9]|1[0-2])[0-9]{2}\z")
+    return F.when(names_month, F.substring(column, 1, 6).cast("int")).otherwise(0)
+
+
 def month_from_number(column: str) -> Column:
     """The first day of the month that the integer ``yyyyMM`` names; null if there is none."""
     return F.expr(_date_from_number_sql(f"({column} * 100 + 1)"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from isotherm.concurrency import run_together
 from isotherm.errors import MissingInputError
 from isotherm.filesystem import discard
-from isotherm.functions.dates import parse_date
+from isotherm.functions.dates import leading_month
 from isotherm.operators import changes as feed
 from isotherm.operators.joins import fits_broadcast
 from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_NAMES, READING_KEY
@@ -192,10 +192,9 @@ class ObservationStore:
 
 
 def _placed(rows: DataFrame, buckets: int) -> DataFrame:
-    """A change names a date but no file, so the month is the date's; 0 if it is no real date."""
-    month = F.when(parse_date().isNotNull(), F.substring("date_str", 1, 6).cast("int"))
+    """A change names a date but no file, so the month is the date's; 0 if it names none."""
     bucket = F.pmod(F.hash("station_id"), F.lit(buckets))
-    return rows.withColumns({"reading_month": month.otherwise(0), "bucket": bucket})
+    return rows.withColumns({"reading_month": leading_month(), "bucket": bucket})
 
 
 def _touched(changes: DataFrame, buckets: int) -> set[tuple[int, int]]:

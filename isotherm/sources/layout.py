@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.frames import small_frame
+from isotherm.functions.dates import leading_month
 
 MIN_ROWS_PER_PIECE = 50_000
 MAX_ROWS_PER_PIECE = 20_000_000
@@ -25,7 +26,7 @@ def clustered(
     The rows are counted first. If they are costly to compute, pass cheaper ones ``like`` them.
     """
     # Adding the month, rather than hashing it, deals a busy station's months out in turn.
-    month = F.zeroifnull(F.substring("DateStr", 1, 6).try_cast("long"))
+    month = leading_month("DateStr").cast("long")
     keys = {"_folder": F.xxhash64(*partition_by), "_month": F.hash("StationId") + month}
     large = _large_folders((stored if like is None else like).withColumns(keys))
     turn = F.spark_partition_id() * F.col("_swamped").cast("int")

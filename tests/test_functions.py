@@ -37,6 +37,13 @@ def test_parse_date_accepts_exactly_the_real_dates(spark, configure, ansi, polic
     assert evaluate(spark, dates.parse_date("value"), values) == [real_date(v) for v in values]
 
 
+def test_rows_are_filed_by_month_only_under_eight_digits(spark):
+    filed = {"20220131": 202201, "20220230": 202202, "00011200": 112}
+    stray = [None, "", "220105", "2022-01-05", "20221301", "20220001", "20220105\n", "202201051"]
+    months = evaluate(spark, dates.leading_month("value"), [*filed, *stray])
+    assert months == [*filed.values(), *[0] * len(stray)]
+
+
 def test_only_finite_decimal_numbers_convert(spark):
     good = {"-15": -15, "+1.": 1, ".5": 0.5, " 007 ": 7, "1E+40": 1e40}
     bad = [*NOT_NUMBERS, None, "", ".", "-", "1e", "1 2", "１"]
