@@ -19,12 +19,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, a job with a task per folder takes longer than listing the folders directly.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("isotherm").config(map=SETTINGS | dict(settings or {}))
+    defaults = SETTINGS | (LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("isotherm").config(map=defaults | dict(settings or {}))
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
