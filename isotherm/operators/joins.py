@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.workspace import materialize, release
+
 MAX_BROADCAST_BYTES = 64 << 20
 BYTES_PER_FIELD = 16
-SALTS = 16
+PIECES_PER_PARTITION = 2
 VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 # A Bloom filter has up to this many 64-bit words, which with their numbers make 64 MB.
@@ -30,17 +32,39 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left equi-join that never sends all rows of a key to one task.
 
-    A lookup that measures small is broadcast. Otherwise the facts are salted by the column
-    ``spread_by`` and the lookup is repeated for each salt; adaptive execution can split further.
-    The salt depends on the data alone, so a task that is run again repeats its output.
+    A lookup that measures small is broadcast. Otherwise the facts are counted by key. A crowded
+    key gets salts in proportion to its rows, and only its part of the lookup is repeated. A row's
+    salt comes from the column ``spread_by`` and from its input task, so even copies of one row
+    spread out, and a task that is run again repeats its output.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    salts = _salts_by_share(facts, keys)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_by_share(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A row's number of salts: the power of two that cuts its key's facts into even pieces.
+
+    There are twice as many pieces as shuffle partitions, and fewer keys than that can exceed one.
+    """
+    types = facts.schema.toNullable()
+    # Equal values hash alike only in the same type.
+    key = F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in keys))
+    counts = materialize(facts.groupBy(key.alias("key")).count())
+    pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max((counts.agg(F.sum("count")).first()[0] or 0) / pieces, 1)
+    doublings = F.ceil(F.log2(F.col("count") / piece))
+    crowded = counts.where(F.col("count") > piece).groupBy(doublings).agg(F.collect_list("key"))
+    salts = F.lit(1)
+    for power, hashes in crowded.collect():
+        salts = F.when(key.isin(hashes), 1 << power).otherwise(salts)
+    release(counts)
+    return salts
+
+
 def might_match(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The facts whose keys occur in ``others``, and a few more, without shuffling any fact.
 

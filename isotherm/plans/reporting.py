@@ -14,7 +14,6 @@ from isotherm.functions.numbers import COORDINATE_TYPE
 from isotherm.functions.text import country_of, in_country
 from isotherm.operators.dashboards import weather_by_day
 from isotherm.operators.exploration import joined_readings
-from isotherm.operators.joins import SALTS
 from isotherm.operators.reports import FIGURES, daily_temperature, join_stations, yearly_temperature
 from isotherm.operators.sketches import station_sketches
 from isotherm.plans.ingest import STATION_TABLE
@@ -29,6 +28,7 @@ WORLD_REPORT_TABLE = "world_avg_tmp"
 WEATHER_TABLE = "daily_weather"
 SKETCH_TABLE = "station_sketches"
 DAILY_VIEW = "daily_temperature"
+VIEW_SALTS = 16
 
 YEARLY_FIGURES_QUESTION = """
 SELECT StationId, Element, year(obs_date) AS Year, station_name AS City,
@@ -117,14 +117,17 @@ def build_daily_table(warehouse: Warehouse, country: str, strict: bool = False)
     return warehouse.table(table)
 
 
-def define_daily_view(warehouse: Warehouse, readings_table: str, view: str = DAILY_VIEW) -> None:
+def define_daily_view(
+    warehouse: Warehouse, readings_table: str, view: str = DAILY_VIEW, salts: int = VIEW_SALTS
+) -> None:
     """Define a lasting view of a raw table's daily means that follows later loads.
 
     Nobody could see to refused rows at reading time, so what does not convert shows as null. The
     join is salted by date and file split, so that even copies of one reading spread over tasks.
+    A view cannot measure later loads, so give it more ``salts`` on a larger cluster.
     """
     # Unlike an exploded list of salts, a union tells Spark how much it would have to broadcast.
-    salted = " UNION ALL ".join(f"SELECT *, {salt} AS salt FROM listed" for salt in range(SALTS))
+    salted = " UNION ALL ".join(f"SELECT *, {salt} AS salt FROM listed" for salt in range(salts))
     warehouse.define_view(
         view,
         f"""
@@ -134,7 +137,7 @@ def define_daily_view(warehouse: Warehouse, readings_table: str, view: str = DAI
         station AS ({salted}),
         reading AS (
             SELECT StationId, DateStr, Value,
-                   pmod(hash(DateStr, _metadata.file_name, _metadata.file_block_start), {SALTS})
+                   pmod(hash(DateStr, _metadata.file_name, _metadata.file_block_start), {salts})
                        AS salt
             FROM {warehouse.qualified(readings_table)}
             WHERE Element = 'TAVG'

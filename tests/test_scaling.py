@@ -121,6 +121,30 @@ def test_a_lookup_too_large_to_broadcast_is_salted(lopsided, configure, monkeypa
     assert bag(totals[0]) == bag(totals[1])
 
 
+def test_salts_follow_a_keys_share_and_spread_even_copies(lopsided, configure, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    names = materialize(lopsided.select("station_id").distinct().coalesce(1))
+    salts = names.select(joins._salts_by_share(lopsided, ["station_id"]).alias("salts"))
+    assert dict(salts.groupBy("salts").count().collect()) == {64: 1, 1: names.count() - 1}
+    joined = joins.lookup_join(lopsided, names, ["station_id"], "date_str")
+    assert joined.count() == 600_000
+    assert largest_task_share(joined) < 0.15
+
+
+def test_a_salted_join_takes_null_keys_other_key_types_and_no_facts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    facts = spark.range(300).selectExpr("id", "int(nullif(id % 3, 2)) AS key")
+    names = spark.range(1, 5).selectExpr("id AS key", "-id AS name")
+    joined = joins.lookup_join(facts, names, ["key"], "id", "left")
+    assert bag(joined) == bag(facts.join(names, "key", "left"))
+    assert joins.lookup_join(facts.limit(0), names, ["key"], "id").isEmpty()
+    wrapped = facts.withColumn("key", F.struct("key"))
+    listed = wrapped.select("key").distinct()
+    assert joins.lookup_join(wrapped, listed, ["key"], "id").count() == 300
+
+
 def test_a_merge_splits_a_reading_with_very_many_rows(lopsided, configure, plan_of):
     rivals = lopsided.withColumn("obs_value", F.xxhash64("id").cast("double"))
     net = materialize(lopsided.where("id < 3").withColumn("change_type", F.lit("update")))
