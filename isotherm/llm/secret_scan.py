@@ -1,7 +1,9 @@
 """Finding and redacting credentials: three fixed patterns, and any string that tests as random."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +42,9 @@ RULES = (
 )
 
 CANDIDATE = re.compile(r"([A-Za-z0-9+/_-]{16,})={0,2}")
-CANDIDATE_PART = re.compile(r"[A-Za-z0-9]{16,}")
+CANDIDATE_PART = re.compile(r"([A-Za-z0-9]{16,})")
+# Words and numbers before a key that are too short to be one, such as "sk_live_" or "key-2-".
+PREFIX = re.compile(r"(?:(?![A-Za-z0-9]{16})(?:[A-Z]?[a-z]+|[A-Z]*)[0-9]*[_-])+")
 
 Span = tuple[str, int, int]
 
@@ -52,8 +56,9 @@ def with_secrets(
 
     Each rule takes its leftmost non-overlapping matches and drops the short ones; ``assign`` marks
     the value, not its name. Other strings of 16 or more characters are reported as ``random_`` and
-    their encoding if they test as random, with false discoveries controlled in each document. Spans
-    are ordered by start, and at equal starts by rule.
+    their encoding if they test as random. One that is not reported is tried again without its
+    prefix, and then by its alphanumeric parts; false discoveries are controlled in each of these
+    three readings of a document. Spans are ordered by start, and at equal starts by rule.
 
     A null or empty text has none. Every row is scanned whole and on its own, so repeated rows stay
     repeated and an empty table stays empty. Other columns pass through, and one named ``secrets``
@@ -107,23 +112,40 @@ def _containing(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
 
 
 def _random_spans(text: str, rate: float) -> list[Span]:
-    tested = list(_tested(text))
+    """A run that is not reported may be a prefixed key or a path, so it gives way to its parts.
+
+    Parts take their run's place rather than joining it. So no two spans overlap, and a key needs no
+    more evidence behind a prefix than it does alone.
+    """
+    verdict_of = cache(examine)
+    runs = list(CANDIDATE.finditer(text))
+    found = _discovered(runs, verdict_of, rate)
+    for narrowed in (_without_prefix, _alphanumeric_parts):
+        parts = [part for run in runs for part in ([run] if run in found else narrowed(run))]
+        if parts != runs:
+            runs, found = parts, found | _discovered(parts, verdict_of, rate)
+    return [(f"random_{verdict_of(run[1]).encoding}", *run.span()) for run in runs if run in found]
+
+
+def _discovered(
+    runs: list[re.Match], verdict_of: Callable[[str], Verdict | None], rate: float
+) -> set[re.Match]:
+    tested = {run: verdict for run in runs if (verdict := verdict_of(run[1]))}
     if not tested:
-        return []
-    p_values = [verdict.p_written if _passes(verdict) else 1.0 for verdict, _ in tested]
-    found = zip(tested, discoveries(p_values, rate))
-    return [(f"random_{verdict.encoding}", *span) for (verdict, span), chosen in found if chosen]
-
-
-def _tested(text: str) -> Iterator[tuple[Verdict, tuple[int, int]]]:
-    """A run that fails as a whole may be a path or a prefixed key, so its parts are tried too."""
-    for run in CANDIDATE.finditer(text):
-        if verdict := examine(run[1]):
-            yield verdict, run.span()
-        if not (verdict and _passes(verdict)) and not run[1].isalnum():
-            for part in CANDIDATE_PART.finditer(text, *run.span()):
-                if verdict := examine(part[0]):
-                    yield verdict, part.span()
+        return set()
+    p_values = [verdict.p_written if _passes(verdict) else 1.0 for verdict in tested.values()]
+    return set(compress(tested, discoveries(p_values, rate)))
+
+
+def _without_prefix(run: re.Match) -> list[re.Match]:
+    prefix = PREFIX.match(run.string, *run.span())
+    rest = prefix and CANDIDATE.match(run.string, prefix.end(), run.end())
+    return [rest or run]
+
+
+def _alphanumeric_parts(run: re.Match) -> list[re.Match]:
+    parts = [] if run[1].isalnum() else list(CANDIDATE_PART.finditer(run.string, *run.span()))
+    return parts or [run]
 
 
 def _passes(verdict: Verdict) -> bool:

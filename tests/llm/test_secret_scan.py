@@ -83,6 +83,17 @@ def test_a_key_at_the_end_of_a_path_is_found_without_the_path():
     assert spans(path + key(1, 32)) == [("random_base62", len(path), len(path) + 32)]
 
 
+@pytest.mark.parametrize("alphabet", [alphabet for _, alphabet in ALPHABETS])
+@pytest.mark.parametrize(("prefix", "length"), [("sk_", 24), ("key-", 20), ("sk_live_", 32)])
+def test_a_key_that_is_found_alone_is_found_whole_behind_a_prefix(prefix, length, alphabet):
+    def covered(text):
+        found = spans(text)
+        return len(found) == 1 and found[0][1] <= len(text) - length and found[0][2] == len(text)
+
+    alone = filter(covered, (key(seed, length, alphabet) for seed in range(100)))
+    assert np.mean([covered(prefix + text) for text in alone]) > 0.97
+
+
 def test_among_many_identifiers_only_a_long_key_is_evidence_enough():
     def recall(length, company):
         return np.mean([bool(spans(f"{key(seed, length)} {company}")) for seed in range(40)])
