@@ -4,6 +4,8 @@ Every pair of features interacts through the dot product of their factors. The s
 is half of (the square of the sum, less the sum of the squares), so a row costs only its features.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,13 +54,14 @@ def fit_machine(
     feature_count: int,
     rank: int = 8,
     penalty: float = 1.0,
-    steps: int = 500,
+    min_steps: int = 500,
     batch_rows: int = 64,
     learning_rate: float = 0.05,
     seed: int = 0,
 ) -> FactorisationMachine:
     """Minimise the logistic loss plus ``penalty`` / 2 times all squared parameters, by AdaGrad.
 
+    Training goes through all rows in shuffled epochs, as many as ``min_steps`` batches need.
     Features that no row has stay at zero. Without rows, every probability is one half.
     """
     random = np.random.default_rng(seed)
@@ -67,8 +70,7 @@ def fit_machine(
     table[0] = table[:, occurrences == 0] = 0
     machine = FactorisationMachine(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)), table)
     squares, bias_squares = np.full_like(table, 0.1), 0.1
-    for _ in range(steps if len(labels) else 0):
-        chosen = random.integers(len(labels), size=batch_rows)
+    for chosen in _batches(len(labels), batch_rows, min_steps, random):
         batch = rows.take(chosen)
         margins, terms, sums = machine.margins(batch)
         errors = _logistic(margins) - labels[chosen]
@@ -89,5 +91,13 @@ def fit_machine(
     return machine
 
 
+def _batches(
+    row_count: int, batch_rows: int, min_steps: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    per_epoch = math.ceil(row_count / batch_rows)
+    for _ in range(max(1, math.ceil(min_steps / per_epoch)) if row_count else 0):
+        yield from np.array_split(random.permutation(row_count), per_epoch)
+
+
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from isotherm.frames import small_frame
-from isotherm.llm.factorisation import FactorisationMachine, SparseRows
+from isotherm.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from isotherm.llm.quality import Metadata, fit_quality_model, keep_good_documents, quality_score
 from tests.llm.corpus import column, documents, odd_and_long_texts, prose
 
@@ -44,6 +44,15 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     assert machine.margins(rows)[0] == pytest.approx(expected)
 
 
+def test_every_row_of_a_large_sample_is_learned_from():
+    count = 40_000
+    rows = SparseRows(np.arange(count), np.ones(count, np.float32), np.arange(count + 1))
+    labels = np.arange(count) % 2
+    # Each row has a feature of its own, whose weight no other row can move.
+    weights = fit_machine(rows, labels, count).table[0]
+    assert (np.sign(weights) == 2 * labels - 1).all()
+
+
 def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
     texts = [(junk if seed % 2 else prose)(seed, seed - 950) for seed in range(1000, 1060)]
     kept = keep_good_documents(documents(spark, texts), model, threshold=0.7)
