@@ -86,6 +86,11 @@ def offsets_of(sizes) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes, dtype=np.int64)])
 
 
+def counting_up(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... afresh for each run of these sizes."""
+    return np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray, dtype=None) -> np.ndarray:
     """The sum of each run of ``values`` along the first axis; an empty run gives zero."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype or values.dtype)

@@ -1,9 +1,9 @@
 """The symbols of the language model, from word counts over a whole corpus.
 
-A token is a run between ASCII white space, with its case and punctuation. Each frequent token is a
-symbol. Any other is represented by the symbol of its last byte, and the rest of it is spelled out
-backwards by the corpus's frequencies of byte pairs. Unknown tokens thus cost by their length and
-oddness, and gibberish cannot pass for a run of one common symbol.
+A token is a run between ASCII white space, with its case and punctuation. Every token that occurs
+often enough is a symbol, however many there are. Any other is cut into pieces of four bytes, and a
+piece that is rare too into single bytes. Pieces and bytes tell whether they end their token, so the
+symbols spell out every token in full.
 """
 
 from collections.abc import Iterator
@@ -15,60 +15,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.batches import balanced, bytes_of, readable, run_sums
+from isotherm.llm.batches import balanced, bytes_of, counting_up, offsets_of, readable, run_sums
 from isotherm.workspace import materialize, release
 
 COUNTING_BATCH_BYTES = 8 << 20
-# What stands before a token's first byte.
-START = 256
+SYMBOL = np.dtype(np.uint32)
+# A piece is its bytes as one number, filled up with spaces, plus ENDING if it ends its token.
+PIECE = np.dtype("<u4")
+ENDING = 1 << 32
+SPACE = ord(" ")
+# Each byte inside a token, and then each byte at the end of one.
+BYTE_SYMBOLS = 512
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``symbols`` numbers the ``words`` and then the 256 last bytes, the most frequent first.
+    """``symbols`` numbers the ``words``, the ``pieces`` and the bytes, the most frequent first.
 
-    ``counts`` is by symbol. ``spelling[a, b]`` is the log-probability that in a rare token the
-    byte ``b`` comes after ``a``, which may be ``START``.
+    ``counts`` is by symbol. The pieces are sorted, and so are the words, by their ``hashes``.
     """
 
     words: pa.BinaryArray
+    hashes: np.ndarray
+    pieces: np.ndarray
     symbols: np.ndarray
     counts: np.ndarray
-    spelling: np.ndarray
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbols of all texts, the offsets of each text, and each text's spelling cost."""
+        """The symbols of all texts, the offsets of each text, and each text's number of tokens."""
         tokens, offsets = _tokens(texts)
         distinct = tokens.dictionary_encode()
-        data, bounds = bytes_of(distinct.dictionary)
-        last = data[bounds[1:] - 1].astype(np.int32)
-        entries = pc.index_in(distinct.dictionary, self.words).fill_null(-1).to_numpy()
-        symbols = self.symbols[np.where(entries < 0, len(self.words) + last, entries)]
-        spelled = run_sums(self.spelling.take(_pairs(data, bounds)), bounds)
+        entries, bounds = self._entries(distinct.dictionary)
         uses = distinct.indices.to_numpy()
-        return symbols[uses], offsets, run_sums((spelled * (entries < 0))[uses], offsets)
-
-
-def count_lexicon(docs: DataFrame, text: str, size: int) -> Lexicon:
-    """The ``size`` most frequent tokens of all documents; ties go by their bytes."""
-    counts = materialize(
-        docs.select(readable(text))
-        .mapInArrow(_count_tokens, "word binary, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
+        sizes = np.diff(bounds)[uses]
+        symbols = self.symbols[entries][np.repeat(bounds[uses], sizes) + counting_up(sizes)]
+        return symbols, offsets_of(sizes)[offsets], np.diff(offsets)
+
+    def _entries(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``symbols`` that spell these tokens, and the offsets of each token."""
+        words = _places(self.hashes, _hashes(tokens))
+        found = np.flatnonzero(words >= 0)
+        mistaken = pc.not_equal(tokens.take(found), self.words.take(words[found]))
+        words[found[mistaken.to_numpy(zero_copy_only=False)]] = -1
+        cut, by_token = _pieces(tokens.filter(words < 0))
+        pieces = _places(self.pieces, cut)
+        spelled, by_piece = _bytes(cut[pieces < 0])
+        parts, bounds = _filled_in(pieces, spelled + len(self.pieces), by_piece)
+        return _filled_in(words, parts + len(self.words), bounds[by_token])
+
+
+def count_lexicon(docs: DataFrame, text: str, min_count: int) -> Lexicon:
+    """All tokens that occur ``min_count`` times or more, and all such pieces of the others."""
+    tokens = docs.select(readable(text)).mapInArrow(_count_tokens, "word binary, count long")
+    frequent, total = F.col("count") >= min_count, F.sum("count").alias("count")
+    by_word = materialize(tokens.groupBy("word").agg(total))
+    cut = by_word.where(~frequent).mapInArrow(_count_pieces, "piece long, count long")
+    by_piece = materialize(cut.groupBy("piece").agg(total))
+    spelled = by_piece.where(~frequent).mapInArrow(_count_bytes, "byte long, count long")
+    byte_counts = np.zeros(BYTE_SYMBOLS, np.int64)
+    for byte, count in spelled.groupBy("byte").agg(total).collect():
+        byte_counts[byte] = count
+    hashed = by_word.where(frequent).mapInArrow(_with_hashes, "word binary, count long, hash long")
+    words = hashed.toArrow().sort_by([("hash", "ascending"), ("word", "ascending")])
+    pieces = by_piece.where(frequent).toArrow().sort_by("piece")
+    release(by_word, by_piece)
+    counts = np.concatenate([words["count"].to_numpy(), pieces["count"].to_numpy(), byte_counts])
+    order = np.argsort(-counts, kind="stable")
+    return Lexicon(
+        words["word"].combine_chunks(),
+        words["hash"].to_numpy(),
+        pieces["piece"].to_numpy(),
+        np.argsort(order).astype(SYMBOL),
+        counts[order],
     )
-    frequent = counts.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    words, word_counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    tallies = -_byte_tallies(words, word_counts)
-    by_task = counts.mapInArrow(_count_bytes, "slot long, count long")
-    for slot, count in by_task.groupBy("slot").sum("count").collect():
-        tallies[slot] += count
-    release(counts)
-    endings, pairs = tallies[:256], tallies[256:].reshape(-1, 256) + 0.1
-    entry_counts = np.concatenate([word_counts, endings])
-    order = np.argsort(-entry_counts, kind="stable")
-    symbols = np.argsort(order).astype(np.uint16)
-    return Lexicon(words, symbols, entry_counts[order], np.log(pairs / pairs.sum(axis=0)))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -88,22 +107,73 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(tokens.value_counts().flatten(), ["word", "count"])
 
 
-def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tallies = _byte_tallies(batch["word"], batch["count"].to_numpy())
-        yield pa.record_batch([np.flatnonzero(tallies), tallies[tallies > 0]], ["slot", "count"])
+        pieces, offsets = _pieces(batch["word"])
+        counts = np.repeat(batch["count"].to_numpy(), np.diff(offsets))
+        yield pa.record_batch([pieces, counts], ["piece", "count"])
 
 
-def _byte_tallies(words: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """How often each byte ends a token, and then how often each pair of bytes occurs."""
-    data, bounds = bytes_of(words)
-    endings = np.bincount(data[bounds[1:] - 1], counts, 256)
-    pairs = np.bincount(_pairs(data, bounds), np.repeat(counts, np.diff(bounds)), (START + 1) * 256)
-    return np.concatenate([endings, pairs]).astype(np.int64)
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spelled, offsets = _bytes(batch["piece"].to_numpy())
+        counts = np.repeat(batch["count"].to_numpy(), np.diff(offsets))
+        yield pa.record_batch([spelled, counts], ["byte", "count"])
 
 
-def _pairs(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each byte of the tokens together with what stands before it, as one number."""
-    before = np.roll(data, 1).astype(np.intp)
-    before[bounds[:-1]] = START
-    return before * 256 + data
+def _with_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("hash", pa.array(_hashes(batch["word"])))
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    """The sum of each token's bytes, each scrambled together with its place."""
+    data, bounds = bytes_of(tokens)
+    mixed = (counting_up(np.diff(bounds)) * 256 + data + 1).view(np.uint64)
+    for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9):
+        mixed *= np.uint64(factor)
+        mixed ^= mixed >> 31
+    return run_sums(mixed, bounds).view(np.int64)
+
+
+def _pieces(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all tokens, and the offsets of each token."""
+    data, bounds = bytes_of(tokens)
+    lengths = np.diff(bounds)
+    offsets = offsets_of(-(-lengths // PIECE.itemsize))
+    padded = np.full(offsets[-1] * PIECE.itemsize, SPACE, np.uint8)
+    padded[np.repeat(offsets[:-1] * PIECE.itemsize, lengths) + counting_up(lengths)] = data
+    pieces = padded.view(PIECE).astype(np.int64)
+    pieces[offsets[1:] - 1] += ENDING
+    return pieces, offsets
+
+
+def _bytes(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces, plus 256 where they end a token, and the offsets of each piece."""
+    padded = pieces.astype(PIECE).view(np.uint8).reshape(-1, PIECE.itemsize)
+    used = padded != SPACE
+    spelled, offsets = padded[used].astype(np.int64), offsets_of(used.sum(axis=1))
+    spelled[offsets[1:] - 1] += 256 * (pieces >= ENDING)
+    return spelled, offsets
+
+
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands among the ordered ones, or -1."""
+    places = np.full(len(wanted), -1)
+    if len(ordered):
+        # Searching in rising order keeps to the part of a large table that is in the cache.
+        order = np.argsort(wanted)
+        nearest = np.searchsorted(ordered, wanted[order]).clip(max=len(ordered) - 1)
+        places[order] = np.where(ordered[nearest] == wanted[order], nearest, -1)
+    return places
+
+
+def _filled_in(
+    entries: np.ndarray, parts: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The entries with each -1 replaced by the next run of ``parts``, and their new offsets."""
+    sizes = np.ones(len(entries), np.int64)
+    sizes[entries < 0] = np.diff(offsets)
+    filled = np.repeat(entries, sizes)
+    filled[filled < 0] = parts
+    return filled, offsets_of(sizes)

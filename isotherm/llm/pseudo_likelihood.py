@@ -1,19 +1,21 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-A document's score is the sum, over all its tokens, of the log-probability of the token given its
-neighbours on both sides. The network behind it is trained on every token of the corpus: texts are
-cut into segments, the segments are dealt at random into shards of equal size, one replica learns
-from each shard, and the replicas are averaged a few times along the way. A larger corpus has more
-replicas, not longer tasks.
+A document's score is the sum, over all its symbols, of the log-probability of the symbol given its
+neighbours on both sides. A symbol is a token, or a part of a rare one. The network behind it is
+trained on every symbol of the corpus: texts are cut into segments, the segments are dealt at random
+into shards of equal size, one replica learns from each shard, and the replicas' changes are
+averaged a few times along the way. A larger corpus has more replicas, not longer tasks.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import discard
@@ -22,20 +24,20 @@ from isotherm.llm.batches import (
     balanced,
     binary_of,
     bytes_of,
+    counting_up,
     lists_of,
     offsets_of,
     run_sums,
 )
-from isotherm.llm.lexicon import Lexicon, count_lexicon
+from isotherm.llm.lexicon import SYMBOL, Lexicon, count_lexicon
 from isotherm.llm.window_network import Architecture, WindowNetwork
-from isotherm.workspace import scratch_folder
+from isotherm.workspace import materialize, release, scratch_folder
 
 SEGMENT_TOKENS = 128
-SYMBOL = np.dtype(np.uint16)
-# Symbols take 16 bits, and the 256 last bytes and the edge need theirs.
-MAX_VOCABULARY = 2**16 - 257
-PARAMETERS_PER_CHUNK = 2048
-CHUNK_COLUMNS = "chunk long, tokens long, values binary"
+PARAMETERS_PER_CHUNK = 1 << 15
+# ``changed`` has a bit for each parameter of the chunk, and ``values`` a change for each set bit.
+CHUNK_COLUMNS = "chunk long, tokens long, changed binary, values binary"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -61,9 +63,9 @@ class MaskedModel:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens and their summed conditional log-probability."""
-        symbols, offsets, spelling = self.lexicon.encode(texts)
+        symbols, offsets, tokens = self.lexicon.encode(texts)
         scores = self.network.log_probabilities(*self._padded(symbols, offsets))
-        return np.diff(offsets), run_sums(scores, offsets, float) + spelling
+        return tokens, run_sums(scores, offsets, float)
 
     def segments(self, texts: pa.Array) -> pa.ListArray:
         """Each text as short runs of symbols, with the neighbours that both their ends need."""
@@ -71,9 +73,9 @@ class MaskedModel:
         symbols, offsets, _ = self.lexicon.encode(texts)
         stream, positions = self._padded(symbols, offsets)
         counts = -(-np.diff(offsets) // SEGMENT_TOKENS)
-        firsts = np.repeat(offsets[:-1], counts) + _counting_up(counts) * SEGMENT_TOKENS
+        firsts = np.repeat(offsets[:-1], counts) + counting_up(counts) * SEGMENT_TOKENS
         sizes = np.minimum(np.repeat(offsets[1:], counts) - firsts, SEGMENT_TOKENS) + 2 * reach
-        copied = stream[np.repeat(positions[firsts] - reach, sizes) + _counting_up(sizes)]
+        copied = stream[np.repeat(positions[firsts] - reach, sizes) + counting_up(sizes)]
         return lists_of(binary_of(copied, offsets_of(sizes) * SYMBOL.itemsize), offsets_of(counts))
 
     def _padded(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,23 +92,29 @@ def fit_masked_model(
     docs: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    vocabulary: int = 8000,
+    min_count: int = 5,
     architecture: Architecture = Architecture(),
     training: Training = Training(),
 ) -> MaskedModel:
     """Count a lexicon and train a network on all of every text, repeated rows included.
 
+    Tokens seen ``min_count`` times or more are learned whole, and all others by their parts. The
+    model thus grows with the corpus, and must fit in the memory of each Python worker.
+
     ``key`` only spreads copies of a text over the shards, and may be null. Null and empty texts
     teach nothing; with no tokens at all, the model knows only that bytes are equally likely.
     """
-    if not 0 < vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"The vocabulary must have from 1 to {MAX_VOCABULARY} words")
+    if min_count < 1:
+        raise ValueError("min_count must be at least 1")
     if training.fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    lexicon = count_lexicon(docs, text, vocabulary)
+    spark = docs.sparkSession
+    lexicon = count_lexicon(docs, text, min_count)
     network = WindowNetwork.untrained(lexicon.counts, architecture, training.seed)
-    folder = scratch_folder(docs.sparkSession)
-    segments = _stored_segments(docs, key, text, MaskedModel(lexicon, network), training, folder)
+    folder = scratch_folder(spark)
+    # Cutting texts into segments takes the network's shape, but none of its weights.
+    cutter = MaskedModel(lexicon, network.with_parameters(np.empty(0)))
+    segments = _stored_segments(docs, key, text, cutter, training, folder)
     replicas = math.ceil(lexicon.counts.sum() / (training.phases * training.shard_tokens))
     for step in range(training.epochs * training.phases if replicas else 0):
         order = F.xxhash64("draw", F.lit(step))
@@ -116,10 +124,16 @@ def fit_masked_model(
             .sortWithinPartitions(order)
         )
         rate = training.learning_rate / math.sqrt(step + 1)
-        chunks = _train_phase(shards.select("segment"), network, rate, training.batch_tokens)
-        if len(parameters := _mean_of_replicas(chunks, replicas, training.fan_in)):
-            network = network.with_parameters(parameters)
-    discard(docs.sparkSession, folder)
+        shared = spark.sparkContext.broadcast(network)
+        with _freeing_shuffles(spark):
+            chunks = _train_phase(shards.select("segment"), shared, rate, training.batch_tokens)
+            changes = materialize(_mean_of_replicas(chunks, replicas, training.fan_in))
+        shared.destroy()
+        for row in changes.toLocalIterator():
+            places, values = _unpacked(row["changed"], row["values"])
+            network.parameters[row["chunk"] * PARAMETERS_PER_CHUNK + places] += values
+        release(changes)
+    discard(spark, folder)
     return MaskedModel(lexicon, network)
 
 
@@ -130,13 +144,21 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text: str = "tex
     and a null loss. Every row is scored whole and on its own, so repeated rows stay repeated and an
     empty table stays empty. Other columns pass through, and any with the three names are replaced.
     """
-    scored = annotate(docs, text, model.score, "n_tokens long, log_likelihood double")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    columns = "n_tokens long, log_likelihood double"
+    scored = annotate(docs, text, lambda texts: shared.value.score(texts), columns)
     return scored.withColumn("token_loss", F.try_divide(-F.col("log_likelihood"), "n_tokens"))
 
 
-def _counting_up(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, ... afresh for each run of these sizes."""
-    return np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle when it ends, so that those of phases do not pile up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def _stored_segments(
@@ -157,22 +179,20 @@ def _stored_segments(
 
 
 def _train_phase(
-    shards: DataFrame, network: WindowNetwork, rate: float, batch_tokens: int
+    shards: DataFrame, network: Broadcast, rate: float, batch_tokens: int
 ) -> DataFrame:
-    """Train a ``replica`` on each partition, and return its parameters chunk by chunk."""
+    """Train a ``replica`` on each partition, and return what it changed, chunk by chunk."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, tokens = _train_replica(network, batches, rate, batch_tokens)
-        bounds = np.append(np.arange(0, len(parameters), PARAMETERS_PER_CHUNK), len(parameters))
-        chunks = binary_of(parameters, bounds * parameters.itemsize)
-        if tokens:
-            columns = [np.arange(len(chunks)), np.full(len(chunks), tokens), chunks]
-            yield pa.record_batch(columns, ["chunk", "tokens", "values"])
+        changes, tokens = _train_replica(network.value, batches, rate, batch_tokens)
+        starts = range(0, len(changes) if tokens else 0, PARAMETERS_PER_CHUNK)
+        for chunk, start in enumerate(starts):
+            yield _packed(chunk, tokens, changes[start : start + PARAMETERS_PER_CHUNK])
 
     return shards.mapInArrow(train, CHUNK_COLUMNS).withColumn("replica", F.spark_partition_id())
 
 
-def _mean_of_replicas(chunks: DataFrame, replicas: int, fan_in: int) -> np.ndarray:
+def _mean_of_replicas(chunks: DataFrame, replicas: int, fan_in: int) -> DataFrame:
     """Merge ``fan_in`` replicas at a time until one is left; it is empty if none saw a token."""
     while replicas > 1:
         teams = chunks.withColumn("replica", F.expr(f"replica div {fan_in:d}"))
@@ -180,38 +200,43 @@ def _mean_of_replicas(chunks: DataFrame, replicas: int, fan_in: int) -> np.ndarr
             _average, f"{CHUNK_COLUMNS}, replica long"
         )
         replicas = -(-replicas // fan_in)
-    return np.frombuffer(b"".join(row["values"] for row in sorted(chunks.collect())), np.float32)
+    return chunks
 
 
 def _train_replica(
     network: WindowNetwork, batches: Iterator[pa.RecordBatch], rate: float, batch_tokens: int
 ) -> tuple[np.ndarray, int]:
-    """One pass of AdaGrad; returns the new parameters and the number of tokens seen."""
+    """One pass of AdaGrad; returns the change of each parameter and the number of symbols seen."""
     replica = network.with_parameters(network.parameters)
-    parameters, reach = replica.parameters, network.architecture.reach
-    squares, tokens = np.full_like(parameters, 1.0), 0
+    reach, history, tokens = network.architecture.reach, network.blank_history(), 0
     for batch in batches:
         data, bounds = bytes_of(batch["segment"])
         stream, bounds = data.view(SYMBOL), bounds // SYMBOL.itemsize
         sizes = np.diff(bounds) - 2 * reach
         for run in balanced(sizes, batch_tokens):
-            positions = np.repeat(bounds[run] + reach, sizes[run]) + _counting_up(sizes[run])
-            gradient = replica.gradient(stream, positions)
-            squares += gradient * gradient
-            gradient *= rate
-            gradient /= np.sqrt(squares)
-            parameters -= gradient
+            positions = np.repeat(bounds[run] + reach, sizes[run]) + counting_up(sizes[run])
+            replica.learn(stream, positions, rate, history)
         tokens += int(sizes.sum())
-    return parameters, tokens
+    return np.subtract(replica.parameters, network.parameters, out=replica.parameters), tokens
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One chunk's mean over the replicas, weighted by their tokens, as a running sum."""
-    total, tokens = 0.0, 0
-    for batch in batches:
-        values = bytes_of(batch["values"])[0].view(np.float32).reshape(batch.num_rows, -1)
-        weights = batch["tokens"].to_numpy()
-        total, tokens, first = total + weights @ values, tokens + weights.sum(), batch[:1]
-    mean = (total / tokens).astype(np.float32).tobytes()
-    columns = [first["chunk"], pa.array([tokens]), pa.array([mean]), first["replica"]]
-    yield pa.record_batch(columns, ["chunk", "tokens", "values", "replica"])
+    total, tokens = np.zeros(PARAMETERS_PER_CHUNK), 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        places, values = _unpacked(row["changed"], row["values"])
+        total[places] += values.astype(float) * row["tokens"]
+        tokens += row["tokens"]
+    mean = _packed(row["chunk"], tokens, (total / tokens).astype(np.float32))
+    yield mean.append_column("replica", pa.array([row["replica"]]))
+
+
+def _packed(chunk: int, tokens: int, changes: np.ndarray) -> pa.RecordBatch:
+    changed = changes != 0
+    row = [chunk, tokens, np.packbits(changed).tobytes(), changes[changed].tobytes()]
+    return pa.record_batch([[value] for value in row], ["chunk", "tokens", "changed", "values"])
+
+
+def _unpacked(changed: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+    places = np.flatnonzero(np.unpackbits(np.frombuffer(changed, np.uint8)).view(bool))
+    return places, np.frombuffer(values, np.float32)

@@ -1,10 +1,12 @@
 """A small neural network that predicts a masked symbol from its neighbours on both sides.
 
 The neighbours' embeddings are concatenated and pass through one tanh layer. The output is a
-softmax over classes of symbols and another within the true class (Goodman, "Classes for Fast
-Maximum Entropy Training", 2001): exactly normalised, at a sixtieth of a full softmax's cost.
+softmax over classes of symbols (Goodman, "Classes for Fast Maximum Entropy Training", 2001), and
+then a choice between halves of the true class until one symbol is left (Morin and Bengio, 2005).
+It is exactly normalised, and its cost grows only with the logarithm of the number of symbols.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,6 +15,10 @@ from isotherm.llm.batches import offsets_of
 
 SYMBOLS_PER_STEP = 16384
 
+# A layer's number, some of its rows, and the loss's slope by the weights in those rows.
+Slope = tuple[int, np.ndarray, np.ndarray]
+EMBEDDINGS, MIXER, BY_CLASS, BY_FORK = range(4)
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -41,20 +47,24 @@ class WindowNetwork:
     ) -> "WindowNetwork":
         """A network that predicts the smoothed ``counts``, which must be falling, in any context.
 
-        Classes share the square roots of the counts equally, which makes the expected work least.
+        Classes share the counts equally, so that frequent symbols need few halvings or none.
         """
-        counts = counts + 0.1
-        roots = offsets_of(np.ceil(np.sqrt(counts)))
-        shares = np.linspace(0, roots[-1], architecture.classes + 1)
-        bounds = np.unique(np.searchsorted(roots, shares))
+        totals = np.append(0, np.cumsum(counts + 0.1))
+        shares = np.linspace(0, totals[-1], architecture.classes + 1)
+        bounds = np.unique(np.searchsorted(totals, shares))
         empty = cls(architecture, bounds, np.empty(0, np.float32))
         network = empty.with_parameters(np.zeros(sum(map(np.prod, empty._shapes())), np.float32))
-        embeddings, mixer, by_class, by_symbol = network._layers(network.parameters)
+        embeddings, mixer, by_class, by_fork = network._layers(network.parameters)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         mixer[:-1] = random.normal(0, len(mixer) ** -0.5, mixer[:-1].shape)
-        by_class[:, -1] = np.log(np.add.reduceat(counts, bounds[:-1]))
-        by_symbol[:, -1] = np.log(counts)
+        by_class[:, -1] = np.log(np.diff(totals[bounds]))
+        low, high = bounds[:-1], bounds[1:]
+        while (wide := high - low > 1).any():
+            low, high = low[wide], high[wide]
+            fork = (low + high) // 2
+            by_fork[fork, -1] = np.log((totals[high] - totals[fork]) / (totals[fork] - totals[low]))
+            low, high = np.append(low, fork), np.append(fork, high)
         return network
 
     @property
@@ -73,11 +83,36 @@ class WindowNetwork:
     def gradient(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Of the negative sum of :meth:`log_probabilities`, by all parameters."""
         gradient = np.zeros_like(self.parameters)
-        self._evaluate(stream, positions, gradient)
+        layers = self._layers(gradient)
+        for layer, rows, slope in self._slopes(stream, positions):
+            layers[layer][rows] += slope
         return gradient
 
+    def blank_history(self) -> list[np.ndarray]:
+        """What :meth:`learn` keeps between steps: a sum of squared slopes for each row."""
+        return [np.ones(rows, np.float32) for rows, _ in self._shapes()]
+
+    def learn(
+        self, stream: np.ndarray, positions: np.ndarray, rate: float, history: list[np.ndarray]
+    ) -> None:
+        """One step of row-wise AdaGrad, in place. It touches only the rows that the batch uses."""
+        layers = self._layers(self.parameters)
+        for layer, rows, slope in self._slopes(stream, positions):
+            squares = history[layer][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            history[layer][rows] = squares
+            slope *= (rate / np.sqrt(squares))[:, None]
+            layers[layer][rows] = layers[layer].take(rows, axis=0) - slope
+
+    def _slopes(self, stream: np.ndarray, positions: np.ndarray) -> list[Slope]:
+        slopes: list[Slope] = []
+        self._evaluate(stream, positions, slopes)
+        return slopes
+
     def _shapes(self) -> list[tuple[int, int]]:
-        """The last row of the mixer, and the last column of both output layers, are biases."""
+        """The last row of the mixer, and the last column of both output layers, are biases.
+
+        A fork between two halves has the row of the first symbol of the upper one.
+        """
         layout = self.architecture
         return [
             (self.edge + 1, layout.embedding),
@@ -92,11 +127,11 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
     def _evaluate(
-        self, stream: np.ndarray, positions: np.ndarray, gradient: np.ndarray | None
+        self, stream: np.ndarray, positions: np.ndarray, slopes: list[Slope] | None
     ) -> np.ndarray:
-        embeddings, mixer, by_class, by_symbol = self._layers(self.parameters)
+        embeddings, mixer, by_class, by_fork = self._layers(self.parameters)
         reach, bounds = self.architecture.reach, self.class_bounds
-        # Sorting by symbol makes each class a run of rows, and its softmax one matrix product.
+        # Sorting by symbol makes each class, and each fork within it, a run of rows.
         order = np.argsort(stream[positions], kind="stable")
         positions = positions[order]
         targets = stream[positions].astype(np.intp)
@@ -107,32 +142,58 @@ class WindowNetwork:
         hidden = np.hstack([activations, np.ones((len(inputs), 1), activations.dtype)])
 
         classes = np.repeat(np.arange(len(by_class)), np.diff(starts))
-        scores, errors = _softmax(by_class, hidden, classes, gradient is not None)
-        if gradient is not None:
-            d_embeddings, d_mixer, d_by_class, d_by_symbol = self._layers(gradient)
-            d_by_class[:], d_hidden = errors @ hidden, errors.T @ by_class
-        for c in np.flatnonzero((np.diff(starts) > 0) & (np.diff(bounds) > 1)).tolist():
-            rows, members = slice(starts[c], starts[c + 1]), slice(bounds[c], bounds[c + 1])
-            within, errors = _softmax(
-                by_symbol[members], hidden[rows], targets[rows] - bounds[c], gradient is not None
-            )
-            scores[rows] += within
-            if gradient is not None:
-                d_by_symbol[members] = errors @ hidden[rows]
-                d_hidden[rows] += errors.T @ by_symbol[members]
-
-        if gradient is not None:
+        scores, errors = _softmax(by_class, hidden, classes, slopes is not None)
+        if slopes is not None:
+            slopes.append((BY_CLASS, np.arange(len(by_class)), errors @ hidden))
+            d_hidden = errors.T @ by_class
+        for rows, forks, turns in _halvings(targets, bounds[classes], bounds[classes + 1]):
+            weights = by_fork.take(forks, axis=0)
+            margins = np.einsum("ij,ij->i", weights, hidden[rows]) * turns
+            chosen = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+            scores[rows] += chosen * np.abs(turns)
+            if slopes is not None:
+                misses = ((np.exp(chosen) - 1) * turns)[:, None]
+                slopes.append((BY_FORK, *_sums_by_run(forks, misses * hidden[rows])))
+                d_hidden[rows] += np.multiply(weights, misses, out=weights)
+
+        if slopes is not None:
             d_sums = d_hidden[:, :-1] * (1 - activations**2)
-            d_mixer[:-1], d_mixer[-1] = inputs.T @ d_sums, d_sums.sum(axis=0)
+            d_mixer = np.vstack([inputs.T @ d_sums, d_sums.sum(axis=0)])
+            slopes.append((MIXER, np.arange(len(mixer)), d_mixer))
             d_inputs = (mixer[:-1] @ d_sums.T).reshape(2 * reach, -1, len(positions))
-            used = neighbours.T.ravel()
-            for column, slopes in enumerate(d_inputs.swapaxes(0, 1)):
-                d_embeddings[:, column] = np.bincount(used, slopes.ravel(), len(embeddings))
+            used, places = np.unique(neighbours.T.ravel(), return_inverse=True)
+            columns = [np.bincount(places, column.ravel()) for column in d_inputs.swapaxes(0, 1)]
+            slopes.append((EMBEDDINGS, used, np.stack(columns, axis=1, dtype=embeddings.dtype)))
         in_order = np.empty_like(scores)
         in_order[order] = scores
         return in_order
 
 
+def _halvings(
+    targets: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Narrow the ranges down to their sorted targets, and give each level's rows, forks and turns.
+
+    A turn is 1 for the upper half, -1 for the lower, and 0 if the row has arrived already.
+    """
+    first = 0
+    while (wide := high - low > 1).any():
+        done = int(wide.argmax())
+        first, targets, low, high = first + done, targets[done:], low[done:], high[done:]
+        forks = (low + high) >> 1
+        upper = targets >= forks
+        yield slice(first, None), forks, (2 * upper.astype(np.float32) - 1) * wide[done:]
+        low, high = np.where(upper, forks, low), np.where(upper, high, forks)
+
+
+def _sums_by_run(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each run of equal keys, and the sum of its rows of ``values``."""
+    ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    sums = values.cumsum(axis=0).take(ends, axis=0)
+    sums[1:] -= sums[:-1]
+    return keys[ends], sums
+
+
 def _softmax(
     weights: np.ndarray, hidden: np.ndarray, truth: np.ndarray, with_errors: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:

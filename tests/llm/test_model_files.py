@@ -40,7 +40,7 @@ def test_stored_language_filters_predict_alike(docs, reloaded):
 
 
 def test_a_stored_masked_model_scores_alike(docs, reloaded):
-    model = fit_masked_model(docs, vocabulary=3, training=Training(phases=1))
+    model = fit_masked_model(docs, min_count=2, training=Training(phases=1))
     before, after = (with_pseudo_likelihood(docs, each) for each in (model, reloaded(model)))
     assert column(after, "log_likelihood") == column(before, "log_likelihood")
 

@@ -2,13 +2,12 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from isotherm.llm.lexicon import START
+from isotherm.llm.lexicon import ENDING, SYMBOL
 from isotherm.llm.pseudo_likelihood import Training, fit_masked_model, with_pseudo_likelihood
 from isotherm.llm.window_network import Architecture, WindowNetwork
 from tests.llm.corpus import column, documents, odd_and_long_texts
@@ -21,6 +20,23 @@ def sums(seed: int, count: int = 30) -> str:
     return " ".join(f"left{a} sum{(a + b) % 3} right{b}" for a, b in pairs)
 
 
+def spelled(lexicon, words: list[bytes]) -> list[int]:
+    """The symbols of these words, looked up one at a time."""
+    keys = [*lexicon.words.to_pylist(), *lexicon.pieces.tolist()]
+    keys += [(byte, last) for last in (False, True) for byte in range(256)]
+    known, symbols = dict(zip(keys, lexicon.symbols.tolist(), strict=True)), []
+    for word in words:
+        if word in known:
+            symbols.append(known[word])
+            continue
+        for start in range(0, len(word), 4):
+            part = word[start : start + 4]
+            piece = int.from_bytes(part.ljust(4), "little") + ENDING * (start + 4 >= len(word))
+            single = [(byte, at == len(word) - 1) for at, byte in enumerate(part, start)]
+            symbols += [known[key] for key in ([piece] if piece in known else single)]
+    return symbols
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[str | None]:
     return [*map(sums, range(400)), None, "", "rare words"]
@@ -29,7 +45,7 @@ def corpus() -> list[str | None]:
 @pytest.fixture(scope="module")
 def model(spark, corpus):
     plan = Training(epochs=2, phases=2, shard_tokens=10_000, batch_tokens=128, learning_rate=0.3)
-    return fit_masked_model(documents(spark, corpus), vocabulary=9, training=plan)
+    return fit_masked_model(documents(spark, corpus), training=plan)
 
 
 @pytest.fixture
@@ -58,14 +74,51 @@ def test_the_gradient_equals_finite_differences(network):
 def test_the_lexicon_counts_every_token_of_the_corpus(model, corpus):
     counts = Counter(word for text in corpus for word in (text or "").encode().split())
     assert set(model.lexicon.words.to_pylist()) == set(counts) - {b"rare", b"words"}
-    assert model.lexicon.counts.sum() == counts.total()
+    used = Counter(spelled(model.lexicon, list(counts.elements())))
+    assert Counter(dict(enumerate(model.lexicon.counts.tolist()))) == used
+    assert used.total() == counts.total() - 2 + len("rare" + "words")
+
+
+def test_the_lexicon_keeps_every_frequent_word_however_many_there_are(spark):
+    text = " ".join(f"w{number}" for number in range(70_000))
+    lexicon = fit_masked_model(documents(spark, [text] * 5), training=Training(phases=1)).lexicon
+    symbols, _, _ = lexicon.encode(pa.array([text]))
+    assert len(lexicon.words) == len(symbols) == len(set(symbols.tolist())) == 70_000
+
+
+def test_rare_words_are_predicted_and_serve_as_context_by_their_parts(spark):
+    def phrase(mark: int, stem: int, number: int) -> str:
+        """Made-up words that occur once each; their stem goes with the mark before them."""
+        return f"mark{mark} {['abcd', 'wxyz'][stem]}{number:04d}"
+
+    texts = [phrase(kind, kind, number) for number in range(3000) for kind in (0, 1)]
+    plan = Training(phases=1, batch_tokens=128, learning_rate=0.3)
+    model = fit_masked_model(documents(spark, texts), training=plan)
+    assert set(model.lexicon.words.to_pylist()) == {b"mark0", b"mark1"}
+
+    def of_mark_and_stem(text: str) -> np.ndarray:
+        symbols = model.lexicon.encode(pa.array([text]))[0]
+        stream = np.pad(symbols, 2, constant_values=model.network.edge)
+        assert symbols.tolist() == spelled(model.lexicon, text.encode().split())
+        return model.network.log_probabilities(stream, np.array([2, 3]))
+
+    for mark in (0, 1):
+        fitting, odd = (of_mark_and_stem(phrase(mark, stem, 5123)) for stem in (mark, 1 - mark))
+        assert (fitting > odd + 1).all()
+
+
+def test_a_word_is_not_mistaken_for_another_of_the_same_hash(model, monkeypatch):
+    taken = model.lexicon.hashes[0]
+    monkeypatch.setattr("isotherm.llm.lexicon._hashes", lambda words: np.full(len(words), taken))
+    symbols, _, _ = model.lexicon.encode(pa.array(["other"]))
+    assert symbols.tolist() == spelled(model.lexicon, [b"other"])
 
 
 def test_segments_hold_every_token_once_with_its_true_neighbours(model):
     texts = pa.array([sums(0, 100), "", "left1"])
     symbols, _, _ = model.lexicon.encode(texts)
     long, empty, short = (
-        [np.frombuffer(segment, np.uint16).tolist() for segment in segments]
+        [np.frombuffer(segment, SYMBOL).tolist() for segment in segments]
         for segments in model.segments(texts).to_pylist()
     )
     edges = [model.network.edge] * 2
@@ -89,12 +142,10 @@ def test_a_score_is_the_sum_over_all_tokens_whatever_else_is_in_the_batch(spark,
     edges = [model.network.edge] * 2
     for row in with_pseudo_likelihood(documents(spark, texts), model).collect():
         words = (texts[row.doc_id] or "").encode().split()
-        known = {word: entry for entry, word in enumerate(model.lexicon.words.to_pylist())}
-        symbols = [model.lexicon.symbols[known.get(word, len(known) + word[-1])] for word in words]
-        spelled = [pair for word in words if word not in known for pair in pairwise([START, *word])]
+        symbols = spelled(model.lexicon, words)
         stream = np.array(edges + symbols + edges)
-        scores = model.network.log_probabilities(stream, np.arange(len(words)) + 2)
-        expected = scores.sum(dtype=float) + sum(model.lexicon.spelling[pair] for pair in spelled)
+        scores = model.network.log_probabilities(stream, np.arange(len(symbols)) + 2)
+        expected = scores.sum(dtype=float)
         assert (row.n_tokens, row.log_likelihood) == (len(words), pytest.approx(expected, rel=1e-4))
         assert (row.token_loss is None) == (not words)
 
@@ -102,7 +153,7 @@ def test_a_score_is_the_sum_over_all_tokens_whatever_else_is_in_the_batch(spark,
 def test_a_tree_of_averages_gives_the_model_that_one_average_does(spark, corpus):
     docs, plan = documents(spark, corpus), Training(phases=1, shard_tokens=8000, batch_tokens=512)
     flat, tree = (
-        fit_masked_model(docs, vocabulary=9, training=replace(plan, fan_in=fan_in)).network
+        fit_masked_model(docs, training=replace(plan, fan_in=fan_in)).network
         for fan_in in (256, 2)
     )
     assert tree.parameters == pytest.approx(flat.parameters, abs=1e-5)
@@ -111,4 +162,4 @@ def test_a_tree_of_averages_gives_the_model_that_one_average_does(spark, corpus)
 def test_a_model_of_an_empty_table_still_scores(spark):
     model = fit_masked_model(documents(spark, []))
     [loss] = column(with_pseudo_likelihood(documents(spark, ["ab"]), model), "token_loss")
-    assert loss == pytest.approx(math.log(256) + 2 * math.log(257), rel=1e-4)
+    assert loss == pytest.approx(2 * math.log(512), rel=1e-4)
