@@ -98,7 +98,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelled, ",")
 
     kinds = [rule.kind for rule in secret_scan.RULES]
-    return secret_scan.with_secrets(read_table(spark, data_dir)).select(
+    return secret_scan.with_secrets(read_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

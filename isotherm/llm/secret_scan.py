@@ -50,15 +50,19 @@ Span = tuple[str, int, int]
 
 
 def with_secrets(
-    docs: DataFrame, text: str = "text", false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    docs: DataFrame,
+    text: str = "text",
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
 
     Each rule takes its leftmost non-overlapping matches and drops the short ones; ``assign`` marks
-    the value, not its name. Other strings of 16 or more characters are reported as ``random_`` and
-    their encoding if they test as random. One that is not reported is tried again without its
-    prefix, and then by its alphanumeric parts; false discoveries are controlled in each of these
-    three readings of a document. Spans are ordered by start, and at equal starts by rule.
+    the value, and with ``whole_matches`` starts at its name. Other strings of 16 or more characters
+    are reported as ``random_`` and their encoding if they test as random. One that is not reported
+    is tried again without its prefix, and then by its alphanumeric parts; false discoveries are
+    controlled in each of these three readings of a document. Spans are ordered by start, and at
+    equal starts by rule.
 
     A null or empty text has none. Every row is scanned whole and on its own, so repeated rows stay
     repeated and an empty table stays empty. Other columns pass through, and one named ``secrets``
@@ -67,7 +71,7 @@ def with_secrets(
     return annotate(
         docs,
         text,
-        lambda texts: (find_secrets(texts, false_discovery_rate),),
+        lambda texts: (find_secrets(texts, false_discovery_rate, whole_matches),),
         "secrets array<struct<kind: string, start: int, end: int>>",
     )
 
@@ -92,12 +96,15 @@ def redact_secrets(
     return docs.withColumn(text, F.coalesce(changed, text))
 
 
-def find_secrets(texts: pa.Array, false_discovery_rate: float) -> list[list[Span]]:
+def find_secrets(
+    texts: pa.Array, false_discovery_rate: float, whole_matches: bool = False
+) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, pattern, least, group in RULES:
+        marked = 0 if whole_matches else group
         for row, text in _containing(texts, pattern):
             matches = re.finditer(pattern, text, re.ASCII)
-            spans[row] += [(kind, *m.span(group)) for m in matches if len(m[group]) >= least]
+            spans[row] += [(kind, *m.span(marked)) for m in matches if len(m[group]) >= least]
     for row, text in _containing(texts, CANDIDATE.pattern):
         known = {span[1:] for span in spans[row]}
         random = _random_spans(text, false_discovery_rate)

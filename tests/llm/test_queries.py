@@ -164,3 +164,19 @@ def test_secret_spans_are_listed_counted_and_digested(result):
     for row in rows.itertuples():
         by_rule = ",".join(span for span in row.spans.split(",") if not span.startswith("random"))
         assert row.base_sha256 == hashlib.sha256(by_rule.encode()).hexdigest()
+
+
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        None: "",
+        "apikey=elevenchars": "",
+        "😀\0PassWord' : \"correct.horse\"": "assign:2:28",
+        "token=AKIA" + "0" * 16: "assign:0:26,access:6:26,hex:10:26",
+        "0" * 15 + "api_key=twelve_chars": "hex:0:16,assign:15:35",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.scan_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
