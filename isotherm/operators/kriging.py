@@ -18,6 +18,7 @@ from isotherm.functions.geo import AXES, EARTH_RADIUS_KM, chord, to_point
 from isotherm.operators.grid import MapGrid
 from isotherm.operators.map_tiles import TILE_SIDE, Tiling, krige
 from isotherm.operators.regression import fit_plane
+from isotherm.partitioning import tasks_for
 from isotherm.workspace import materialize
 
 # Cells are compared at these numbers of grid steps, as far as the reach allows.
@@ -144,28 +145,31 @@ def semivariances(cells: DataFrame, grid: MapGrid, station_noise: float) -> Data
     """Half the mean squared difference of same-month cells, less noise, by bands of distance.
 
     Each cell meets only the cells at a fixed set of offsets, so the pairs grow with the cells.
+    One side of the join moves by the offset's rows and the other by its columns, so a cell is
+    copied once per step rather than once per offset.
     """
     steps = [step for step in LAG_STEPS if step == 1 or step * grid.degrees <= LAG_REACH_DEGREES]
-    offsets = [
-        [north, east]
-        for north in (0, *steps)
-        for east in (*(-step for step in steps), 0, *steps)
-        if (north, east) > (0, 0)
-    ]
-    offset = F.col("offset")
+    north, east = F.col("north"), F.col("east")
     cells = cells.withColumn("noise", station_noise / F.col("station_count"))
-    shifted = cells.withColumn("offset", F.explode(F.lit(offsets))).select(
+    sideways = cells.withColumn("east", F.explode(F.lit([*(-step for step in steps), 0, *steps])))
+    sideways = sideways.withColumn("column", F.pmod(F.col("column") - east, F.lit(grid.columns)))
+    upwards = cells.withColumn("north", F.explode(F.lit([0, *steps]))).select(
         "month_start",
-        (F.col("row") + offset[0]).alias("row"),
-        F.pmod(F.col("column") + offset[1], F.lit(grid.columns)).alias("column"),
+        (F.col("row") + north).alias("row"),
+        "column",
+        "north",
         F.col("point").alias("other_point"),
         F.col("residual").alias("other_residual"),
         F.col("noise").alias("other_noise"),
     )
     excess = F.expr("pow(residual - other_residual, 2) - noise - other_noise")
     distance = chord(F.col("point"), F.col("other_point"))
+    tasks = tasks_for(cells.sparkSession, cells.count() * (3 * len(steps) + 2))
+    upwards, sideways = (side.repartition(tasks, *CELL) for side in (upwards, sideways))
     return (
-        shifted.join(cells, CELL)
+        # The optimizer overlooks the copies when it sizes a side, and would broadcast them.
+        upwards.join(sideways.hint("merge"), CELL)
+        .where((north > 0) | (east > 0))
         .groupBy(F.floor(2 * F.log2(distance + 1)).alias("band"))
         .agg(
             F.count("*").alias("pairs"),
@@ -234,5 +238,5 @@ def _interpolate(
     kriged = wanted.cogroup(occupied).applyInArrow(
         krige_tile, "month_start date, row long, column long, residual double, variance double"
     )
-    counted = kriged.join(cells.select(*CELL, "station_count"), CELL, "left")
+    counted = kriged.join(cells.select(*CELL, "station_count").hint("merge"), CELL, "left")
     return counted.fillna(0, "station_count")

@@ -10,6 +10,7 @@ from isotherm.operators.map_tiles import Tiling
 from isotherm.operators.readings import monthly_means
 from isotherm.operators.relief import ground_temperature
 from isotherm.operators.stations import station_positions
+from isotherm.workspace import materialize
 from tests.builders import frame, listing
 
 GRID = kriging.MapGrid(10)
@@ -61,6 +62,26 @@ def test_the_variogram_is_recovered(world):
     )
 
 
+def test_cells_are_paired_at_every_offset_without_a_broadcast(world, capsys):
+    means, positions, _ = world
+    placed = means.where(F.col("month_start") == MONTHS[0]).join(positions, "station_id")
+    cells = materialize(kriging.cell_residuals(placed, kriging.Trend(0.0, 0.0, 0.0), GRID))
+    occupied = {(cell.row, cell.column): cell.residual for cell in cells.collect()}
+    halves = [
+        (residual - occupied[other]) ** 2 / 2
+        for (row, column), residual in occupied.items()
+        for north in range(4)
+        for east in range(-3, 4)
+        if (north, east) > (0, 0) and (other := (row + north, (column + east) % 36)) in occupied
+    ]
+    bands = kriging.semivariances(cells, GRID, 0.0)
+    found = bands.toPandas()
+    assert found.pairs.sum() == len(halves)
+    assert found.pairs @ found.semivariance == pytest.approx(sum(halves))
+    bands.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_the_map_is_gapless_accurate_and_honest_about_its_errors(world):
     means, positions, truth = world
     key = ["month_start", "cell_lat", "cell_lon"]
