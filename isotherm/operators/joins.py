@@ -1,5 +1,6 @@
 """Joins of a large table, in which one key may dominate, to a smaller one that still grows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,11 @@ VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 # A Bloom filter has up to this many 64-bit words, which with their numbers make 64 MB.
 FILTER_WORDS = 1 << 22
 
+# A filter that is packed into arrays needs no numbers, so the same 64 MB hold twice the words.
+WORDS_PER_BLOCK = 1024
+MAX_FILTER_BLOCKS = 2 * FILTER_WORDS // WORDS_PER_BLOCK
+KEYS_PER_WORD = 4
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table and say whether every executor can hold a copy.
@@ -78,3 +84,41 @@ def might_match(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     words = others.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     found = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return facts.select("*", hashed).join(F.broadcast(words), found, "left_semi").drop("_hash")
+
+
+def anti_join_sql(
+    facts: str, others: str, keys: Sequence[str], columns: Sequence[str], other_rows: int
+) -> str:
+    """SQL for the ``columns`` of the facts whose keys are not among too many others to broadcast.
+
+    Facts that a Bloom filter of the others rules out stay where they are, and only the rest are
+    shuffled for the exact join. ``other_rows`` sizes the filter and cannot change the result. The
+    keys must have the same types on both sides.
+    """
+    blocks = math.ceil(max(other_rows, 1) / (KEYS_PER_WORD * WORDS_PER_BLOCK))
+    words = min(blocks, MAX_FILTER_BLOCKS) * WORDS_PER_BLOCK
+    key, wanted = ", ".join(keys), ", ".join(columns)
+    # The generator keeps the optimizer from hashing again at every mention.
+    hashed = f"explode(array(xxhash64({key}))) AS _hash"
+    word = f"pmod(shiftright(_hash, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {by}) & 63))" for by in (0, 6, 12))
+    missing_bits = f"~_words[int({word} % {WORDS_PER_BLOCK})] & ({bits})"
+    found = f"_block = {word} div {WORDS_PER_BLOCK} AND ({missing_bits}) = 0"
+    return f"""
+WITH _marks AS (
+    SELECT {word} AS word, {bits} AS bits FROM (SELECT {hashed} FROM {others})
+    UNION ALL
+    SELECT id, 0L FROM range({words})
+),
+_filter AS (
+    SELECT word div {WORDS_PER_BLOCK} AS _block,
+           sort_array(collect_list(struct(word, bits))).bits AS _words
+    FROM (SELECT word, bit_or(bits) AS bits FROM _marks GROUP BY word)
+    GROUP BY word div {WORDS_PER_BLOCK}
+),
+_facts AS (SELECT {wanted}, {hashed} FROM {facts})
+SELECT /*+ BROADCAST(_filter) */ {wanted} FROM _facts LEFT ANTI JOIN _filter ON {found}
+UNION ALL
+SELECT /*+ BROADCAST(_filter), MERGE(_others) */ {wanted}
+FROM _facts LEFT SEMI JOIN _filter ON {found} LEFT ANTI JOIN {others} AS _others USING ({key})
+"""

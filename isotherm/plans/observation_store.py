@@ -2,9 +2,10 @@
 
 Readings lie in a *base* table, partitioned by month and by a bucket of stations. A merge rewrites
 only a small table of *pending* changes, which the view ``observations`` lays over the base without
-shuffling it. Once the pending changes are too many to broadcast, they are folded into just the
-partitions that they touch. Every change keeps its id, deletes included, so a change that arrives
-after a later one was applied is ignored.
+shuffling it. Once the pending changes are too many to broadcast, a Bloom filter of them picks the
+few readings that must be shuffled to meet them. When they also amount to a tenth of the partitions
+that they touch, they are folded into just those. Every change keeps its id, deletes included, so a
+change that arrives after a later one was applied is ignored.
 """
 
 import math
@@ -19,7 +20,7 @@ from isotherm.errors import MissingInputError
 from isotherm.filesystem import discard
 from isotherm.functions.dates import leading_month
 from isotherm.operators import changes as feed
-from isotherm.operators.joins import fits_broadcast
+from isotherm.operators.joins import anti_join_sql, fits_broadcast
 from isotherm.schemas import OBSERVATION_COLUMNS, OBSERVATION_NAMES, READING_KEY
 from isotherm.sources.journal import Journal
 from isotherm.sources.layout import clustered
@@ -37,19 +38,21 @@ PARTITION_BY = ["reading_month", "bucket"]
 ROWS_PER_BUCKET = 1_000_000_000
 MAX_BUCKETS = 256
 
-MERGED = f"""
+# A fold rewrites at most this many stored rows for each change.
+MAX_REWRITES_PER_CHANGE = 10
+
+STORED = "(SELECT * FROM {base} WHERE change_type IS DISTINCT FROM 'delete')"
+UNCHANGED = f"""
 SELECT /*+ BROADCAST(pending) */ {", ".join(OBSERVATION_COLUMNS)}
-FROM {{base}} LEFT ANTI JOIN {{pending}} AS pending USING ({", ".join(READING_KEY)})
-WHERE change_type IS DISTINCT FROM 'delete'
-UNION ALL
-SELECT {", ".join(OBSERVATION_COLUMNS)} FROM {{pending}} WHERE change_type <> 'delete'
+FROM {STORED} LEFT ANTI JOIN {{pending}} AS pending USING ({", ".join(READING_KEY)})
 """
+CHANGED = f"SELECT {', '.join(OBSERVATION_COLUMNS)} FROM {{pending}} WHERE change_type <> 'delete'"
 
 
 @dataclass(frozen=True)
 class Version:
     """``base`` and ``pending`` are versions of the two tables. No change in the base has an id
-    above ``highest_folded``."""
+    above ``highest_folded``. ``backlog`` counts pending changes that are too many to broadcast."""
 
     number: int
     dated: str
@@ -57,6 +60,15 @@ class Version:
     pending: int
     buckets: int
     highest_folded: int | None
+    backlog: int = 0
+
+    @property
+    def query(self) -> str:
+        """SQL for the readings, with places for the tables ``base`` and ``pending``."""
+        kept = UNCHANGED
+        if rows := self.backlog:
+            kept = anti_join_sql(STORED, "{pending}", READING_KEY, OBSERVATION_COLUMNS, rows)
+        return f"{kept} UNION ALL {CHANGED}"
 
 
 class ObservationStore:
@@ -78,7 +90,7 @@ class ObservationStore:
         """The readings of a version, by default the newest. An expired one is an error."""
         version = self._version(number)
         base, pending = (files.read(self.spark) for files in self._files(version))
-        return self.spark.sql(MERGED, base=base, pending=pending)
+        return self.spark.sql(version.query, base=base, pending=pending)
 
     def load(self, observations: DataFrame, dated: date | None = None) -> int:
         """Start afresh from these readings, which may come from the store itself."""
@@ -109,11 +121,16 @@ class ObservationStore:
             lambda: self._stage_pending(feed.net_changes(known).select(COLUMNS), base, version),
         )
         net = pending.read(self.spark)
-        if not fits_broadcast(net.select(READING_KEY)):
-            base, version = self._fold(net, base, version)
-            staged, pending = pending, self.warehouse.stage(PENDING_TABLE, net.limit(0))
-            discard(self.spark, staged.folder)
-        return self._commit(base, pending, version, dated)
+        if fits_broadcast(net.select(READING_KEY)):
+            return self._commit(base, pending, replace(version, backlog=0), dated)
+        touched, backlog = _touched(net, version.buckets), net.count()
+        stored = base.only(lambda *values: values in touched).read(self.spark).select(COLUMNS)
+        if stored.count() > MAX_REWRITES_PER_CHANGE * backlog:
+            return self._commit(base, pending, replace(version, backlog=backlog), dated)
+        base, version = self._fold(net, stored, base, version)
+        emptied = self.warehouse.stage(PENDING_TABLE, net.limit(0))
+        discard(self.spark, pending.folder)
+        return self._commit(base, emptied, version, dated)
 
     def restore(self, number: int, dated: date | None = None) -> int:
         """Make an earlier version the newest, without copying a row. Those between are kept."""
@@ -165,13 +182,14 @@ class ObservationStore:
         release(net)
         return pending
 
-    def _fold(self, net: DataFrame, base: TableFiles, old: Version) -> tuple[TableFiles, Version]:
-        touched = _touched(net, old.buckets)
-        stored = base.only(lambda *values: values in touched).read(self.spark).select(COLUMNS)
+    def _fold(
+        self, net: DataFrame, stored: DataFrame, base: TableFiles, old: Version
+    ) -> tuple[TableFiles, Version]:
+        """Rewrite the partitions that the changes touch, whose rows are ``stored``."""
         merged = stored.join(net.select(READING_KEY), READING_KEY, "left_anti").union(net)
         rewritten = self._stage_base(merged, old.buckets, like=stored.union(net))
         highest = net.agg(F.greatest(F.max("change_id"), F.lit(old.highest_folded))).first()[0]
-        return rewritten.over(base), replace(old, highest_folded=highest)
+        return rewritten.over(base), replace(old, highest_folded=highest, backlog=0)
 
     def _commit(
         self, base: TableFiles, pending: TableFiles, like: Version, dated: date | None
@@ -185,8 +203,8 @@ class ObservationStore:
             pending=warehouse.publish(PENDING_TABLE, pending, keeps_versions=True),
         )
         names = {"base": BASE_TABLE, "pending": PENDING_TABLE}
-        query = MERGED.format(**{role: warehouse.qualified(name) for role, name in names.items()})
-        warehouse.define_view(OBSERVATION_VIEW, query)
+        tables = {role: warehouse.qualified(name) for role, name in names.items()}
+        warehouse.define_view(OBSERVATION_VIEW, version.query.format(**tables))
         self._journal.supersede({"versions": list(map(asdict, [*kept, version]))})
         return version.number
 

@@ -116,6 +116,26 @@ def test_a_correction_rewrites_only_its_month_and_bucket(spark, warehouse, monke
     assert len(stored) == 9
 
 
+def test_versions_with_sparse_changes_share_one_base(spark, changes, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    others = [(f"US{at}", "20210101", at) for at in range(100)]
+    stored = frame(spark, "observations", READINGS + [reading(*row) for row in others])
+    store = ObservationStore(warehouse)
+    store.load(stored)
+    store.merge(changes.where("change_id = 3"))
+    store.merge(changes.where("change_id <> 3"))
+    store.restore(1)
+    assert len({version.base for version in store.versions()}) == 1
+    assert values(store.read(3)) == bag(MERGED + others)
+    assert values(warehouse.table(OBSERVATION_VIEW)) == values(stored)
+
+    store.restore(3)
+    deletes = [change(10 + at, "delete", *row[:2]) for at, row in enumerate(others)]
+    store.merge(frame(spark, "observation_changes", deletes))
+    assert len({version.base for version in store.versions()}) == 2
+    assert values(warehouse.table(OBSERVATION_VIEW)) == bag(MERGED)
+
+
 def test_the_merged_table_can_be_stored_afresh_from_itself(store, changes, warehouse):
     maintenance.store_observations(maintenance.merge_changes(changes, warehouse), warehouse)
     assert values(warehouse.table(OBSERVATION_VIEW)) == bag(MERGED)
