@@ -12,6 +12,7 @@ from isotherm.operators.changes import apply_changes
 from isotherm.operators.reports import yearly_temperature
 from isotherm.plans import maintenance, reporting
 from isotherm.plans.ingest import STATION_TABLE
+from isotherm.plans.observation_store import BASE_TABLE
 from isotherm.plans.publish import as_raw_rows
 from isotherm.queries.registry import all_queries
 from isotherm.schemas import OBSERVATION_COLUMNS, READING_KEY, STATION_NAMES
@@ -214,3 +215,19 @@ def test_reading_the_merged_table_shuffles_nothing(sample, warehouse, configure,
     configure(AS_IF_HUGE)
     plan = plan_of(merged.where("element = 'PRCP'"), "formatted")
     assert "hashpartitioning" not in plan and "EqualTo(element,PRCP)" in plan
+
+
+def test_a_large_merge_rewrites_no_reading_and_shuffles_only_suspects(
+    lopsided, warehouse, monkeypatch, plan_of
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    stored = lopsided.where("id < 150000")
+    maintenance.store_observations(stored, warehouse)
+    base = warehouse.files(BASE_TABLE)
+    deletes = stored.where("id % 30 = 1").selectExpr("*", "id change_id", "'delete' change_type")
+    merged = maintenance.merge_changes(deletes, warehouse)
+    assert warehouse.files(BASE_TABLE) == base
+    totals = (F.count("*"), F.sum("obs_value"))
+    assert merged.agg(*totals).first() == stored.where("id % 30 <> 1").agg(*totals).first()
+    shuffled = plan_of(merged).partition("SortMergeJoin")[2].split(" Exchange ")[1]
+    assert re.search("BroadcastHashJoin .* LeftSemi", shuffled)
