@@ -10,6 +10,7 @@ from isotherm.operators.readings import (
     MIN_DAYS_PER_MONTH,
     days_side_by_side,
     explode_days,
+    months_by_station,
     same_day,
     station_months,
 )
@@ -36,8 +37,8 @@ def inconsistent_days(observations: DataFrame) -> DataFrame:
 
 def stuck_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
     """Unbroken runs of at least ``min_days`` days on which a thermometer gave one value."""
-    months = station_months(observations, TEMPERATURE_ELEMENTS, keep_flagged=True)
-    days = explode_days(months.repartition("station_id").withColumn("month", F.col("days")))
+    months = months_by_station(observations, TEMPERATURE_ELEMENTS, keep_flagged=True)
+    days = explode_days(months.withColumn("month", F.col("days")))
     if min_days > 1:
         # Most days differ from both of their neighbours in the month and need not be sorted.
         differs = [same_day("month", step) != F.col("tenths") for step in (-1, 1)]

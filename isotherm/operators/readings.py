@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import date_number, days_in_month, month_from_number, parse_date
 from isotherm.functions.evaluation import computed_once
 from isotherm.functions.numbers import array_sum, from_tenths
+from isotherm.partitioning import tasks_for
 
 # The values, in tenths, that climate figures accept for each element.
 PLAUSIBLE_RANGES = {
@@ -90,6 +91,20 @@ def same_day(days: Column | str, offset: int = 0) -> Column:
     return F.get(days, F.datediff("obs_date", "month_start") + offset)
 
 
+def tasks_for_days(observations: DataFrame, elements: Sequence[str] = ("TAVG",)) -> int:
+    """How many tasks it takes to sort the days of ``elements``; their readings are counted now."""
+    readings = observations.where(F.col("element").isin(*elements)).count()
+    return tasks_for(observations.sparkSession, readings)
+
+
+def months_by_station(
+    observations: DataFrame, elements: Sequence[str] = ("TAVG",), keep_flagged: bool = False
+) -> DataFrame:
+    """Station-months, with whole stations in partitions small enough to sort day by day."""
+    months = station_months(observations, elements, keep_flagged)
+    return months.repartition(tasks_for_days(observations, elements), "station_id")
+
+
 def station_days(
     observations: DataFrame, elements: Sequence[str] = ("TAVG",), keep_flagged: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import from_tenths
 from isotherm.functions.windows import sliding_count, sliding_mean
-from isotherm.operators.readings import explode_days, station_days, station_months
+from isotherm.operators.readings import explode_days, months_by_station, station_days
 from isotherm.operators.stations import station_positions
 
 
@@ -101,8 +101,7 @@ def growing_seasons(
     first_month = F.when(F.col("lat") < 0, 7).otherwise(1)
     season_year = F.year(F.add_months("month_start", 1 - first_month))
     months = (
-        station_months(observations)
-        .repartition("station_id")
+        months_by_station(observations)
         .join(station_positions(stations), "station_id")
         .withColumn("year_start", F.make_date(season_year, first_month, F.lit(1)))
     )
