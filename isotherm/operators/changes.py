@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm import partitioning
 from isotherm.functions.text import matches
 from isotherm.operators.joins import might_match
 from isotherm.operators.stations import first_listing
@@ -54,7 +55,23 @@ def best_rows(observations: DataFrame) -> DataFrame:
 
     A value beats none, unflagged beats flagged, then the later file and the larger value win.
     The flags and the time break remaining ties, so the choice never depends on row order.
+
+    Most readings have a single row, so choosing before the shuffle would sort them twice and save
+    nothing. The rows are counted first, and only station-months too large for a task shrink early.
     """
+    month = F.hash("station_id", F.substring("date_str", 1, 6))
+    rows, count = observations.where(has_key()).withColumn("_month", month), F.col("count")
+    too_large = F.collect_list(F.when(count > partitioning.ROWS_PER_TASK, F.col("_month")))
+    total, crowded = rows.groupBy("_month").count().agg(F.sum(count), too_large).first()
+    tasks = partitioning.tasks_for(rows.sparkSession, total or 0)
+    if not crowded:
+        return _best_of(rows.repartition(tasks, "_month"))
+    is_crowded = F.col("_month").isin(crowded)
+    ordinary = rows.where(~is_crowded).repartition(tasks, "_month")
+    return _best_of(ordinary).union(_best_of(rows.where(is_crowded)))
+
+
+def _best_of(rows: DataFrame) -> DataFrame:
     value = F.col("obs_value")
     preference = F.struct(
         value.isNull(),
@@ -66,8 +83,7 @@ def best_rows(observations: DataFrame) -> DataFrame:
     )
     details = [f"best.{name}" for name in (*OBSERVATION_COLUMNS[3:], "file_year")]
     return (
-        observations.where(has_key())
-        .groupBy(*READING_KEY)
+        rows.groupBy("_month", *READING_KEY)
         .agg(F.min(preference).alias("best"), F.count("*").alias("copies"))
         .select(*READING_KEY, *details, "copies")
     )

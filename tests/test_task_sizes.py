@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm import partitioning
-from isotherm.operators import quality
+from isotherm.operators import changes, quality
 from isotherm.workspace import materialize
 from tests.builders import bag, days_from, frame, reading
 
@@ -34,3 +34,16 @@ def assert_spread(rows, count):
 
 def test_stuck_runs_are_sorted_in_small_tasks(readings):
     assert_spread(quality.stuck_runs(readings), 40 * 12)
+
+
+def test_repeats_are_sorted_once_unless_they_crowd_a_task(spark, readings, capsys):
+    best = changes.best_rows(readings.union(readings))
+    assert_spread(best, 40 * 60)
+    best.explain()
+    assert "Sort" not in capsys.readouterr().out.partition(" Exchange ")[2]
+
+    rivals = [reading("VMHOT", DAYS[0], at) for at in range(2 * ROWS_PER_TASK)]
+    best = changes.best_rows(readings.union(frame(spark, "observations", rivals)))
+    best.explain()
+    assert "partial_min" in capsys.readouterr().out.rpartition(" Exchange ")[2]
+    assert bag(best) == bag([(*rivals[-1], len(rivals)), *((*row, 1) for row in bag(readings))])
