@@ -109,8 +109,7 @@ def station_days(
     observations: DataFrame, elements: Sequence[str] = ("TAVG",), keep_flagged: bool = False
 ) -> DataFrame:
     """Daily values, partitioned so that windows and groups within a station need no shuffle."""
-    months = station_months(observations, elements, keep_flagged)
-    return explode_days(months.repartition("station_id"))
+    return explode_days(months_by_station(observations, elements, keep_flagged))
 
 
 def months_side_by_side(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm import partitioning
+from isotherm.models import forecast
 from isotherm.operators import changes, quality
 from isotherm.workspace import materialize
 from tests.builders import bag, days_from, frame, reading
@@ -47,3 +48,7 @@ def test_repeats_are_sorted_once_unless_they_crowd_a_task(spark, readings, capsy
     best.explain()
     assert "partial_min" in capsys.readouterr().out.rpartition(" Exchange ")[2]
     assert bag(best) == bag([(*rivals[-1], len(rivals)), *((*row, 1) for row in bag(readings))])
+
+
+def test_a_forecasts_days_are_sorted_in_small_tasks(readings):
+    assert_spread(forecast.day_pairs(readings), 40 * 48)
