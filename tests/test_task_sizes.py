@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm import partitioning
 from isotherm.models import forecast
-from isotherm.operators import changes, quality
+from isotherm.operators import changes, quality, series
 from isotherm.workspace import materialize
 from tests.builders import bag, days_from, frame, reading
 
@@ -52,3 +52,7 @@ def test_repeats_are_sorted_once_unless_they_crowd_a_task(spark, readings, capsy
 
 def test_a_forecasts_days_are_sorted_in_small_tasks(readings):
     assert_spread(forecast.day_pairs(readings), 40 * 48)
+
+
+def test_rolling_means_are_sorted_in_small_tasks(readings):
+    assert_spread(series.rolling_means(readings), 40 * 60)
