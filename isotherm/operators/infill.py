@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import TIE_DECIMALS, from_tenths
 from isotherm.operators.neighbours import nearest_among, neighbour_months
-from isotherm.operators.readings import explode_days, same_day, station_months
+from isotherm.operators.readings import explode_days, same_day, station_months, tasks_for_days
 from isotherm.operators.sites import group_sites
 from isotherm.operators.stations import station_positions
 from isotherm.workspace import materialize
@@ -22,15 +22,19 @@ def site_series(observations: DataFrame, stations: DataFrame, link_km: float = 1
     lengths = months.groupBy("station_id").agg(length.alias("length"))
     members = group_sites(station_positions(stations), link_km).join(lengths, "station_id")
     chosen = F.min(F.struct(-F.col("length"), "station_id", "tenths"))
+    # A site's months meet before they are taken apart, so that no single day is shuffled.
+    site_month = ["site_id", "month_start"]
+    met = months.join(members, "station_id").repartition(tasks_for_days(observations), *site_month)
     return (
-        explode_days(months.join(members, "station_id"))
-        .groupBy("site_id", "obs_date")
+        explode_days(met)
+        .groupBy("obs_date", *site_month)
         .agg(
             from_tenths(chosen["tenths"]).alias("tmp"),
             chosen["station_id"].alias("source_station"),
             F.count("*").alias("station_count"),
             from_tenths(F.max("tenths") - F.min("tenths")).alias("spread_tmp"),
         )
+        .select("site_id", "obs_date", "tmp", "source_station", "station_count", "spread_tmp")
     )
 
 

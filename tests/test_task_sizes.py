@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from isotherm import partitioning
 from isotherm.models import forecast
-from isotherm.operators import changes, quality, series
+from isotherm.operators import changes, infill, quality, series
 from isotherm.workspace import materialize
-from tests.builders import bag, days_from, frame, reading
+from tests.builders import bag, days_from, frame, listing, reading
 
 ROWS_PER_TASK = 100
 STATIONS = [f"VM{at:02d}" for at in range(40)]
@@ -56,3 +56,8 @@ def test_a_forecasts_days_are_sorted_in_small_tasks(readings):
 
 def test_rolling_means_are_sorted_in_small_tasks(readings):
     assert_spread(series.rolling_means(readings), 40 * 60)
+
+
+def test_the_days_of_sites_are_sorted_in_small_tasks(spark, readings):
+    pairs = [listing(station, lat=at // 2) for at, station in enumerate(STATIONS)]
+    assert_spread(infill.site_series(readings, frame(spark, "stations", pairs)), 20 * 60)
