@@ -17,6 +17,7 @@ from isotherm.operators.readings import (
     monthly_means,
     pooled_mean,
     station_months,
+    tasks_for_days,
 )
 from isotherm.operators.stations import station_names, station_positions
 from isotherm.schemas import TEMPERATURE_ELEMENTS
@@ -48,8 +49,12 @@ def national_days(observations: DataFrame) -> DataFrame:
     """Daily figures per country, naming the warmest and coldest station; ties go by id."""
     warmest = F.min(F.struct(-F.col("tenths"), "station_id"))["station_id"]
     coldest = F.min(F.struct("tenths", "station_id"))["station_id"]
+    # A range holds few months and countries, so it shrinks to few rows, and splits a large country.
+    months = station_months(observations).repartitionByRange(
+        tasks_for_days(observations), "month_start", "station_id"
+    )
     return (
-        explode_days(station_months(observations))
+        explode_days(months)
         .groupBy("obs_date", country_of().alias("country_code"))
         .agg(
             F.count("*").alias("station_count"),

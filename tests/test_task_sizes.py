@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm import partitioning
 from isotherm.models import forecast
-from isotherm.operators import changes, infill, quality, series
+from isotherm.operators import changes, dashboards, infill, quality, series
 from isotherm.workspace import materialize
 from tests.builders import bag, days_from, frame, listing, reading
 
@@ -61,3 +61,11 @@ def test_rolling_means_are_sorted_in_small_tasks(readings):
 def test_the_days_of_sites_are_sorted_in_small_tasks(spark, readings):
     pairs = [listing(station, lat=at // 2) for at, station in enumerate(STATIONS)]
     assert_spread(infill.site_series(readings, frame(spark, "stations", pairs)), 20 * 60)
+
+
+def test_the_days_of_a_country_are_sorted_in_small_tasks(spark, readings, capsys):
+    days = dashboards.national_days(readings)
+    days.explain()
+    below_days = capsys.readouterr().out.partition("Generate posexplode")[2]
+    assert f", {max(24, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in below_days
+    assert bag(days) == bag(("VM", day, 40, 19.5, 39, 0, "VM39", "VM00") for day in DAYS)
