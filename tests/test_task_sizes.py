@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm import partitioning
 from isotherm.models import forecast
-from isotherm.operators import changes, dashboards, infill, quality, series
+from isotherm.operators import changes, climatology, dashboards, infill, quality, series
 from isotherm.workspace import materialize
 from tests.builders import bag, days_from, frame, listing, reading
 
@@ -69,3 +69,7 @@ def test_the_days_of_a_country_are_sorted_in_small_tasks(spark, readings, capsys
     below_days = capsys.readouterr().out.partition("Generate posexplode")[2]
     assert f", {max(24, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in below_days
     assert bag(days) == bag(("VM", day, 40, 19.5, 39, 0, "VM39", "VM00") for day in DAYS)
+
+
+def test_anomalies_are_sorted_in_small_tasks(readings):
+    assert_spread(climatology.daily_anomalies(readings, min_peers=5), 40 * 60)
