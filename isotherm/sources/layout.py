@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm import partitioning
 from isotherm.frames import small_frame
 from isotherm.functions.dates import leading_month
 
 MIN_ROWS_PER_PIECE = 50_000
-MAX_ROWS_PER_PIECE = 20_000_000
 
 
 def clustered(
@@ -55,7 +55,8 @@ def _large_folders(keyed: DataFrame) -> DataFrame:
         .collect()
     )
     share = sum(size.rows for size in sizes) / (2 * spark.sparkContext.defaultParallelism)
-    piece = min(max(share, MIN_ROWS_PER_PIECE), MAX_ROWS_PER_PIECE)
+    # Adaptive execution cannot split what one input task sends, so a piece must sort in memory.
+    piece = min(max(share, MIN_ROWS_PER_PIECE), partitioning.ROWS_PER_TASK)
     large = [
         (folder, math.ceil(rows / piece), fullest_month > piece)
         for folder, rows, fullest_month in sizes

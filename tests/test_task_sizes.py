@@ -2,14 +2,16 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from isotherm import partitioning
 from isotherm.models import forecast
 from isotherm.operators import changes, climatology, dashboards, infill, quality, series
+from isotherm.plans.observation_store import BASE_TABLE, ObservationStore
 from isotherm.workspace import materialize
-from tests.builders import bag, days_from, frame, listing, reading
+from tests.builders import bag, days_from, files_under, frame, listing, reading
 
 ROWS_PER_TASK = 100
 STATIONS = [f"VM{at:02d}" for at in range(40)]
@@ -73,3 +75,13 @@ def test_the_days_of_a_country_are_sorted_in_small_tasks(spark, readings, capsys
 
 def test_anomalies_are_sorted_in_small_tasks(readings):
     assert_spread(climatology.daily_anomalies(readings, min_peers=5), 40 * 60)
+
+
+def test_a_month_from_one_input_task_is_stored_by_small_tasks(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    rows = [reading(station, day, 1) for station in STATIONS for day in days_from(DAYS[0], 30)]
+    ObservationStore(warehouse).load(frame(spark, "observations", rows).coalesce(1))
+    files = files_under(warehouse.files(BASE_TABLE).folder)
+    sizes = [pq.read_metadata(path).num_rows for path in files]
+    assert sum(sizes) == len(rows) and max(sizes) <= len(rows) / 4
