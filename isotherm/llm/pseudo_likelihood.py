@@ -4,13 +4,14 @@ A document's score is the sum, over all its symbols, of the log-probability of t
 neighbours on both sides. A symbol is a token, or a part of a rare one. The network behind it is
 trained on every symbol of the corpus: texts are cut into segments, the segments are dealt at random
 into shards of equal size, one replica learns from each shard, and the replicas' changes are
-averaged a few times along the way. A larger corpus has more replicas, not longer tasks.
+averaged a few times along the way. A larger corpus has more replicas, not longer shards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from isotherm.llm.window_network import Architecture, WindowNetwork
 from isotherm.workspace import materialize, release, scratch_folder
 
 SEGMENT_TOKENS = 128
+SEGMENTS_PER_BLOCK = 10_000
+MAX_REPLICAS_PER_TASK = 32
 PARAMETERS_PER_CHUNK = 1 << 15
 # ``changed`` has a bit for each parameter of the chunk, and ``values`` a change for each set bit.
 CHUNK_COLUMNS = "chunk long, tokens long, changed binary, values binary"
@@ -44,7 +47,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Training:
     """An epoch has ``phases``. In each, replicas learn from ``shard_tokens`` and are averaged.
 
-    The average is taken in a tree, so that no task reads more than ``fan_in`` replicas of a chunk.
+    A replica's changes are many times larger than its shard, so a task trains several in turn and
+    sends only their mean. The means meet in a tree, at most ``fan_in`` of a chunk in one task.
     """
 
     epochs: int = 1
@@ -109,25 +113,30 @@ def fit_masked_model(
     if training.fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     spark = docs.sparkSession
-    lexicon = count_lexicon(docs, text, min_count)
+    with _freeing_shuffles(spark):
+        lexicon = count_lexicon(docs, text, min_count)
     network = WindowNetwork.untrained(lexicon.counts, architecture, training.seed)
     folder = scratch_folder(spark)
     # Cutting texts into segments takes the network's shape, but none of its weights.
     cutter = MaskedModel(lexicon, network.with_parameters(np.empty(0)))
     segments = _stored_segments(docs, key, text, cutter, training, folder)
     replicas = math.ceil(lexicon.counts.sum() / (training.phases * training.shard_tokens))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(replicas, cores * math.ceil(replicas / (cores * MAX_REPLICAS_PER_TASK)))
     for step in range(training.epochs * training.phases if replicas else 0):
         order = F.xxhash64("draw", F.lit(step))
         shards = (
             segments.where(F.col("phase") == step % training.phases)
-            .repartitionById(replicas, F.pmod(order, F.lit(replicas)).cast("int"))
-            .sortWithinPartitions(order)
+            .withColumn("shard", F.pmod(order, F.lit(replicas)).cast("int"))
+            .repartitionById(tasks, F.col("shard") % tasks)
+            .sortWithinPartitions("shard", order)
+            .select("shard", "segment")
         )
         rate = training.learning_rate / math.sqrt(step + 1)
         shared = spark.sparkContext.broadcast(network)
         with _freeing_shuffles(spark):
-            chunks = _train_phase(shards.select("segment"), shared, rate, training.batch_tokens)
-            changes = materialize(_mean_of_replicas(chunks, replicas, training.fan_in))
+            chunks = _train_phase(shards, shared, rate, training.batch_tokens)
+            changes = materialize(_mean_of_replicas(chunks, tasks, training.fan_in))
         shared.destroy()
         for row in changes.toLocalIterator():
             places, values = _unpacked(row["changed"], row["values"])
@@ -181,12 +190,11 @@ def _stored_segments(
 def _train_phase(
     shards: DataFrame, network: Broadcast, rate: float, batch_tokens: int
 ) -> DataFrame:
-    """Train a ``replica`` on each partition, and return what it changed, chunk by chunk."""
+    """Train on each shard, and return a partition's mean change in chunks, as one ``replica``."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        changes, tokens = _train_replica(network.value, batches, rate, batch_tokens)
-        starts = range(0, len(changes) if tokens else 0, PARAMETERS_PER_CHUNK)
-        for chunk, start in enumerate(starts):
+        changes, tokens = _train_replicas(network.value, batches, rate, batch_tokens)
+        for chunk, start in enumerate(range(0, len(changes), PARAMETERS_PER_CHUNK)):
             yield _packed(chunk, tokens, changes[start : start + PARAMETERS_PER_CHUNK])
 
     return shards.mapInArrow(train, CHUNK_COLUMNS).withColumn("replica", F.spark_partition_id())
@@ -203,14 +211,43 @@ def _mean_of_replicas(chunks: DataFrame, replicas: int, fan_in: int) -> DataFram
     return chunks
 
 
-def _train_replica(
+def _train_replicas(
     network: WindowNetwork, batches: Iterator[pa.RecordBatch], rate: float, batch_tokens: int
+) -> tuple[np.ndarray, int]:
+    """The mean change of a replica for each shard, weighted by their symbols, and all symbols."""
+    mean, total = np.empty(0, np.float32), 0
+    for _, parts in groupby(_by_shard(batches), lambda part: part["shard"][0].as_py()):
+        segments = pa.concat_arrays([part["segment"] for part in parts])
+        starts = range(0, len(segments), SEGMENTS_PER_BLOCK)
+        blocks = (segments.slice(start, SEGMENTS_PER_BLOCK) for start in starts)
+        changes, tokens = _train_replica(network, blocks, rate, batch_tokens)
+        if total:
+            changes -= mean
+            changes *= tokens / (total + tokens)
+            mean += changes
+        else:
+            mean = changes
+        total += tokens
+        # Each replica is as large as the model, so it must go before the next is made.
+        del changes
+    return mean, total
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, which are sorted by shard, cut where one shard gives way to the next."""
+    for batch in batches:
+        _, starts, sizes = np.unique(batch["shard"], return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
+def _train_replica(
+    network: WindowNetwork, blocks: Iterable[pa.Array], rate: float, batch_tokens: int
 ) -> tuple[np.ndarray, int]:
     """One pass of AdaGrad; returns the change of each parameter and the number of symbols seen."""
     replica = network.with_parameters(network.parameters)
     reach, history, tokens = network.architecture.reach, network.blank_history(), 0
-    for batch in batches:
-        data, bounds = bytes_of(batch["segment"])
+    for segments in blocks:
+        data, bounds = bytes_of(segments)
         stream, bounds = data.view(SYMBOL), bounds // SYMBOL.itemsize
         sizes = np.diff(bounds) - 2 * reach
         for run in balanced(sizes, batch_tokens):

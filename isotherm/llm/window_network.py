@@ -8,12 +8,15 @@ It is exactly normalised, and its cost grows only with the logarithm of the numb
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from isotherm.llm.batches import offsets_of
 
 SYMBOLS_PER_STEP = 16384
+TRUNK_LEVELS = 5
 
 # A layer's number, some of its rows, and the loss's slope by the weights in those rows.
 Slope = tuple[int, np.ndarray, np.ndarray]
@@ -30,6 +33,20 @@ class Architecture:
     classes: int = 32
 
 
+class Trunks(NamedTuple):
+    """The first halvings of every class, and the branches from ``low`` to ``high`` that they leave.
+
+    ``forks`` has a row for each class, with 0 where there is nothing left to halve. By level and
+    branch, ``paths`` is the place in that row of the fork on the way, and ``turns`` the turn there.
+    """
+
+    forks: np.ndarray
+    paths: np.ndarray
+    turns: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """Class ``c`` has the symbols from ``class_bounds[c]`` up to the next bound.
@@ -101,7 +118,11 @@ class WindowNetwork:
             squares = history[layer][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
             history[layer][rows] = squares
             slope *= (rate / np.sqrt(squares))[:, None]
-            layers[layer][rows] = layers[layer].take(rows, axis=0) - slope
+            updated = layers[layer].take(rows, axis=0)
+            updated -= slope
+            # As one opaque value, a row is stored by a single copy.
+            whole = np.dtype((np.void, updated.shape[1] * updated.itemsize))
+            layers[layer].view(whole).put(rows, updated.view(whole))
 
     def _slopes(self, stream: np.ndarray, positions: np.ndarray) -> list[Slope]:
         slopes: list[Slope] = []
@@ -126,42 +147,89 @@ class WindowNetwork:
         parts = np.split(vector, np.cumsum([rows * columns for rows, columns in shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
+    @cached_property
+    def _trunks(self) -> Trunks:
+        low, high, levels = self.class_bounds[:-1], self.class_bounds[1:], []
+        for level in range(TRUNK_LEVELS):
+            middle = (low + high) >> 1
+            levels.append((middle * (high - low > 1)).reshape(-1, 1 << level))
+            low, high = np.ravel([low, middle], "F"), np.ravel([middle, high], "F")
+        # Counted from 1, level by level, the halves of a node n are 2n and 2n + 1.
+        ends = np.arange(1 << TRUNK_LEVELS, 2 << TRUNK_LEVELS)
+        nodes = ends >> np.arange(TRUNK_LEVELS, -1, -1)[:, None]
+        forks, paths = np.hstack(levels), nodes[:-1] - 1
+        turns = np.hstack((forks[:, paths] > 0) * (nodes[1:] % 2 * 2 - 1)).astype(np.float32)
+        return Trunks(forks, np.tile(paths, len(forks)), turns, low, high)
+
+    def _climb_trunks(
+        self,
+        hidden: np.ndarray,
+        starts: np.ndarray,
+        branches: np.ndarray,
+        slopes: list[Slope] | None,
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log-probability of each row's branch in its class, and the slope by ``hidden``.
+
+        The rows of a class share its few first forks, so one matrix product serves them all.
+        """
+        trunks, runs = self._trunks, list(map(slice, starts, starts[1:]))
+        weights = self._layers(self.parameters)[BY_FORK].take(trunks.forks, axis=0)
+        table = np.empty((len(hidden), weights.shape[1]), hidden.dtype)
+        for rows, of_class in zip(runs, weights):
+            np.matmul(hidden[rows], of_class.T, out=table[rows])
+        cells = trunks.paths.take(branches, axis=1) + np.arange(len(hidden)) * table.shape[1]
+        turns = trunks.turns.take(branches, axis=1)
+        chosen = _log_sigmoid(table.take(cells) * turns)
+        scores = (chosen * np.abs(turns)).sum(axis=0)
+        if slopes is None:
+            return scores, None
+        table.fill(0)
+        table.put(cells, (np.exp(chosen) - 1) * turns)
+        sums, real = np.stack([table[rows].T @ hidden[rows] for rows in runs]), trunks.forks > 0
+        slopes.append((BY_FORK, trunks.forks[real], sums[real]))
+        return scores, np.vstack([table[rows] @ of_class for rows, of_class in zip(runs, weights)])
+
     def _evaluate(
         self, stream: np.ndarray, positions: np.ndarray, slopes: list[Slope] | None
     ) -> np.ndarray:
         embeddings, mixer, by_class, by_fork = self._layers(self.parameters)
         reach, bounds = self.architecture.reach, self.class_bounds
         # Sorting by symbol makes each class, and each fork within it, a run of rows.
-        order = np.argsort(stream[positions], kind="stable")
+        targets, order = _sorted(stream[positions])
         positions = positions[order]
-        targets = stream[positions].astype(np.intp)
         starts = np.searchsorted(targets, bounds)
-        neighbours = stream[positions[:, None] + np.r_[-reach:0, 1 : reach + 1]].astype(np.intp)
+        around = [stream.take(positions + step) for step in range(-reach, reach + 1) if step]
+        neighbours = np.stack(around, axis=1, dtype=np.intp)
         inputs = embeddings.take(neighbours, axis=0).reshape(-1, len(mixer) - 1)
         activations = np.tanh(inputs @ mixer[:-1] + mixer[-1])
         hidden = np.hstack([activations, np.ones((len(inputs), 1), activations.dtype)])
 
         classes = np.repeat(np.arange(len(by_class)), np.diff(starts))
         scores, errors = _softmax(by_class, hidden, classes, slopes is not None)
+        trunks = self._trunks
+        branches = np.searchsorted(trunks.high, targets, side="right")
+        of_branch, d_hidden = self._climb_trunks(hidden, starts, branches, slopes)
+        scores += of_branch
         if slopes is not None:
             slopes.append((BY_CLASS, np.arange(len(by_class)), errors @ hidden))
-            d_hidden = errors.T @ by_class
-        for rows, forks, turns in _halvings(targets, bounds[classes], bounds[classes + 1]):
+            d_hidden += errors.T @ by_class
+            paired = np.pad(hidden, [(0, 0), (0, hidden.shape[1] % 2)])
+        for rows, forks, turns in _halvings(targets, trunks.low[branches], trunks.high[branches]):
             weights = by_fork.take(forks, axis=0)
-            margins = np.einsum("ij,ij->i", weights, hidden[rows]) * turns
-            chosen = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+            chosen = _log_sigmoid(np.einsum("ij,ij->i", weights, hidden[rows]) * turns)
             scores[rows] += chosen * np.abs(turns)
             if slopes is not None:
-                misses = ((np.exp(chosen) - 1) * turns)[:, None]
-                slopes.append((BY_FORK, *_sums_by_run(forks, misses * hidden[rows])))
-                d_hidden[rows] += np.multiply(weights, misses, out=weights)
+                misses = (np.exp(chosen) - 1) * turns
+                used, sums = _sums_by_run(forks, np.einsum("ij,i->ij", paired[rows], misses))
+                slopes.append((BY_FORK, used, sums[:, : hidden.shape[1]].copy()))
+                d_hidden[rows] += np.multiply(weights, misses[:, None], out=weights)
 
         if slopes is not None:
             d_sums = d_hidden[:, :-1] * (1 - activations**2)
-            d_mixer = np.vstack([inputs.T @ d_sums, d_sums.sum(axis=0)])
+            d_mixer = np.vstack([inputs.T @ d_sums, np.ones(len(d_sums), d_sums.dtype) @ d_sums])
             slopes.append((MIXER, np.arange(len(mixer)), d_mixer))
             d_inputs = (mixer[:-1] @ d_sums.T).reshape(2 * reach, -1, len(positions))
-            used, places = np.unique(neighbours.T.ravel(), return_inverse=True)
+            used, places = _distinct(neighbours.T.ravel())
             columns = [np.bincount(places, column.ravel()) for column in d_inputs.swapaxes(0, 1)]
             slopes.append((EMBEDDINGS, used, np.stack(columns, axis=1, dtype=embeddings.dtype)))
         in_order = np.empty_like(scores)
@@ -169,6 +237,25 @@ class WindowNetwork:
         return in_order
 
 
+def _sorted(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols in order, and where each stood. Sorting both as one number beats an argsort."""
+    packed = symbols.astype(np.int64) << 32 | np.arange(len(symbols))
+    packed.sort()
+    return packed >> 32, packed & 0xFFFFFFFF
+
+
+def _distinct(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols in order, and the place of each symbol among them."""
+    ordered, order = _sorted(symbols)
+    ends, places = _run_ends(ordered), np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
+    return ordered[ends], places
+
+
+def _run_ends(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+
+
 def _halvings(
     targets: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -183,17 +270,25 @@ def _halvings(
         forks = (low + high) >> 1
         upper = targets >= forks
         yield slice(first, None), forks, (2 * upper.astype(np.float32) - 1) * wide[done:]
-        low, high = np.where(upper, forks, low), np.where(upper, high, forks)
+        low, high = low + (forks - low) * upper, forks + (high - forks) * upper
 
 
 def _sums_by_run(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each run of equal keys, and the sum of its rows of ``values``."""
-    ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-    sums = values.cumsum(axis=0).take(ends, axis=0)
+    """The key of each run of equal keys, and the sum of its rows of ``values``, which are used up.
+
+    The columns must be even in number: read as complex numbers, two are added in the time of one.
+    """
+    ends, pairs = _run_ends(keys), values.view(np.result_type(values, np.complex64))
+    pairs.cumsum(axis=0, out=pairs)
+    sums = values.take(ends, axis=0)
     sums[1:] -= sums[:-1]
     return keys[ends], sums
 
 
+def _log_sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+
+
 def _softmax(
     weights: np.ndarray, hidden: np.ndarray, truth: np.ndarray, with_errors: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:

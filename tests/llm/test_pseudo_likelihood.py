@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from isotherm.llm import pseudo_likelihood
 from isotherm.llm.lexicon import ENDING, SYMBOL
 from isotherm.llm.pseudo_likelihood import Training, fit_masked_model, with_pseudo_likelihood
 from isotherm.llm.window_network import Architecture, WindowNetwork
@@ -163,3 +164,38 @@ def test_a_model_of_an_empty_table_still_scores(spark):
     model = fit_masked_model(documents(spark, []))
     [loss] = column(with_pseudo_likelihood(documents(spark, ["ab"]), model), "token_loss")
     assert loss == pytest.approx(2 * math.log(512), rel=1e-4)
+
+
+def test_a_task_sends_one_mean_for_all_the_replicas_that_it_trains(spark, corpus, monkeypatch):
+    cores, sent = spark.sparkContext.defaultParallelism, []
+    average = pseudo_likelihood._mean_of_replicas
+
+    def counting(chunks, *sizes):
+        sent.append(chunks.where("chunk = 0").count())
+        return average(chunks, *sizes)
+
+    monkeypatch.setattr(pseudo_likelihood, "_mean_of_replicas", counting)
+    docs, plan = documents(spark, corpus), Training(phases=1, shard_tokens=12_000 // cores)
+    together = fit_masked_model(docs, training=plan).network
+    monkeypatch.setattr(pseudo_likelihood, "MAX_REPLICAS_PER_TASK", 1)
+    apart = fit_masked_model(docs, training=plan).network
+    assert sent[0] <= cores < sent[1]
+    assert together.parameters == pytest.approx(apart.parameters, abs=1e-5)
+
+
+def test_classes_of_many_halvings_are_normalised_and_have_the_right_gradient():
+    draw = np.random.default_rng(3)
+    blank = WindowNetwork.untrained(1e4 / np.arange(1, 701), Architecture(2, 3, 4, 4), seed=0)
+    network = replace(blank, parameters=draw.normal(0, 0.5, len(blank.parameters)))
+    streams = np.concatenate([[4, 700, symbol, 0, 17] for symbol in range(700)])
+    positions = np.arange(700) * 5 + 2
+    assert np.exp(network.log_probabilities(streams, positions)).sum() == pytest.approx(1)
+
+    def loss(nudge):
+        nudged = replace(network, parameters=network.parameters + nudge)
+        return -nudged.log_probabilities(stream, positions).sum()
+
+    stream = draw.integers(700, size=len(streams))
+    steps = draw.normal(0, 1, (10, len(network.parameters)))
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in steps * 1e-6]
+    assert steps @ network.gradient(stream, positions) == pytest.approx(slopes, abs=1e-4)
