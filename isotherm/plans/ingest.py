@@ -28,8 +28,11 @@ def ingest_year(files: YearFiles, lake: Lake, year: int) -> None:
     """Replace a year of the lake with its file; a missing or damaged one leaves the lake as it is.
 
     Unpacking is the one step that cannot be shared out, so the file is parsed once into scratch
-    space, and counted and laid out from there.
+    space, and counted and laid out from there. A new year that comes in parts needs no such copy:
+    there are no old rows to lose, and skimming the parts both counts them and finds a damaged one.
     """
+    if files.is_in_parts(year) and year not in lake.years():
+        return lake.replace_year(year, files.read(year), like=files.skim(year))
     readings = materialize(files.read(year))
     lake.replace_year(year, readings)
     release(readings)

@@ -132,9 +132,15 @@ class Lake:
     def stations_stamp(self) -> str:
         return stamp(self.spark, self.stations_path)
 
-    def replace_year(self, year: int | None, observations: DataFrame) -> None:
-        """Replace one year whole, countries that the new rows lack included."""
-        self._write(in_lake_layout(observations), self.folder(year), ["countryCode"], "overwrite")
+    def replace_year(
+        self, year: int | None, observations: DataFrame, like: DataFrame | None = None
+    ) -> None:
+        """Replace one year whole, countries that the new rows lack included.
+
+        The rows are counted first. If they are costly to compute, pass cheaper ones ``like`` them.
+        """
+        rows, like = in_lake_layout(observations), None if like is None else in_lake_layout(like)
+        self._write(rows, self.folder(year), ["countryCode"], "overwrite", like)
 
     def create_from(self, observations: DataFrame) -> None:
         """Fill a new lake with readings of any years, by their ``file_year``, in one pass."""
@@ -154,12 +160,19 @@ class Lake:
     def replace_stations(self, stations: DataFrame) -> None:
         STATION_NAMES.to_stored(stations).write.mode("overwrite").parquet(self.stations_path)
 
-    def _write(self, rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        path: str,
+        partition_by: list[str],
+        mode: str,
+        like: DataFrame | None = None,
+    ) -> None:
         self.require_batch_fed()
         if self.compactions.latest():
             raise ValueError(f"A compaction of {self.root} is unfinished; run it again first")
         (
-            clustered(rows, partition_by)
+            clustered(rows, partition_by, like)
             .write.partitionBy(*partition_by)
             .option("partitionOverwriteMode", "static")
             .mode(mode)

@@ -51,6 +51,9 @@ class YearFiles:
             raise MissingInputError(f"No file for {year}: {path}")
         return path
 
+    def is_in_parts(self, year: int) -> bool:
+        return is_folder(self.spark, self.locate(year))
+
     def stamps(self, year: int) -> tuple[str, str]:
         """A stamp of a year's contents and one of its delivery, both without unpacking it.
 
@@ -69,12 +72,22 @@ class YearFiles:
         a malformed line fails the job instead.
         """
         path = self.locate(year)
-        if is_folder(self.spark, path):
+        if self.is_in_parts(year):
             reader = self.spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS)
             return with_typed_value(reader.csv(path, header=self.header, mode=mode), mode)
         lines = self._dealt_out(path).where(~is_blank("value"))
         return parse_lines(lines.select("value"), "value", mode)
 
+    def skim(self, year: int) -> DataFrame:
+        """Every line of a year cut at its commas, without parsing: good enough for counting."""
+        line = F.replace("value", F.lit('"'))
+        return self.spark.read.text(self.locate(year)).select(
+            [
+                F.substring_index(F.substring_index(line, ",", number), ",", -1).alias(name)
+                for number, name in enumerate(OBSERVATION_COLUMNS, start=1)
+            ]
+        )
+
     def read_untyped(
         self, width: int = len(OBSERVATION_COLUMNS), skip_header: bool = False
     ) -> DataFrame:

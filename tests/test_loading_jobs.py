@@ -344,3 +344,26 @@ def test_the_command_line_lists_and_exports_queries(spark, sample_dir, tmp_path,
     command = ["query", "element_country_counts", "--data", sample_dir, "--output", str(tmp_path)]
     assert cli.main(command) == 0
     assert spark.read.parquet(str(tmp_path)).count() == 100
+
+
+@pytest.fixture
+def parts(spark, tmp_path):
+    for at in range(2):
+        lines = [HEADER, *DOWNLOAD[2022][at::2]]
+        write_lines(tmp_path / "parts" / "2022.csv.gz" / f"{at}.csv.gz", lines)
+    return YearFiles(spark, str(tmp_path / "parts"))
+
+
+def test_a_new_year_in_parts_is_loaded_without_a_scratch_copy(files, parts, lake, monkeypatch):
+    monkeypatch.setattr(ingest, "materialize", lambda rows: pytest.fail("the year was copied"))
+    ingest.ingest_year(parts, lake, 2022)
+    assert bag(lake.observations().drop("file_year", "country_code")) == bag(files.read(2022))
+
+
+def test_a_damaged_part_leaves_no_year_in_the_lake(parts, lake, tmp_path):
+    # The download is cut short on purpose, for this test.
+    part = tmp_path / "parts" / "2022.csv.gz" / "1.csv.gz"
+    part.write_bytes(part.read_bytes()[:-30])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest.ingest_year(parts, lake, 2022)
+    assert lake.years() == []
