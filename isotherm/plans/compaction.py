@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from isotherm.filesystem import discard, make_unique_folder
 from isotherm.frames import small_frame
+from isotherm.partitioning import tasks_for
 from isotherm.sources.lake import LAKE_SCHEMA, PARTITION_COLUMNS, Lake
 
 ROWS_PER_FILE = 500_000
@@ -19,9 +20,9 @@ def file_counts(lake: Lake) -> DataFrame:
     """
     counts = []
     if lake.years():
-        per_file = _stored(lake, LAKE_SCHEMA).groupBy(*PARTITION_COLUMNS, "_metadata.file_name")
-        totals = per_file.count().groupBy(PARTITION_COLUMNS).agg(F.count("*"), F.sum("count"))
-        counts = totals.collect()
+        folders = _stored(lake, LAKE_SCHEMA).groupBy(PARTITION_COLUMNS)
+        first_rows = F.count_if(F.col("_metadata.row_index") == 0)
+        counts = folders.agg(first_rows, F.count("*")).collect()
     columns = "fileYear int, countryCode string, files bigint, rows bigint"
     return small_frame(lake.spark, counts, columns)
 
@@ -53,7 +54,9 @@ def compact(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> None:
         .join(pieces, "_folder")
         .withColumn("_piece", F.pmod("_piece", "_pieces"))
         .drop("_folder", "_pieces")
-        .write.parquet(copy, mode="append")
+        # Small files let all cores share in reading the copy, however well it compresses.
+        .write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        .parquet(copy, mode="append")
     )
     lake.compactions.supersede({"copy": copy})
     _finish(lake)
@@ -63,9 +66,9 @@ def _finish(lake: Lake) -> None:
     if not (unfinished := lake.compactions.latest()):
         return
     if copy := unfinished["copy"]:
+        rows = lake.spark.read.parquet(copy)
         (
-            lake.spark.read.parquet(copy)
-            .repartition(*PARTITION_COLUMNS, "_piece")
+            rows.repartition(tasks_for(lake.spark, rows.count()), *PARTITION_COLUMNS, "_piece")
             .drop("_piece")
             .sortWithinPartitions(*PARTITION_COLUMNS, "Element")
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)

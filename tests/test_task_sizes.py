@@ -1,5 +1,6 @@
 """More readings make more tasks, not larger sorts. All readings here are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from isotherm import partitioning
 from isotherm.models import forecast
 from isotherm.operators import changes, climatology, dashboards, infill, quality, series
+from isotherm.plans import compaction
 from isotherm.plans.observation_store import BASE_TABLE, ObservationStore
 from isotherm.workspace import materialize
 from tests.builders import bag, days_from, files_under, frame, listing, reading
@@ -85,3 +87,13 @@ def test_a_month_from_one_input_task_is_stored_by_small_tasks(spark, warehouse,
     files = files_under(warehouse.files(BASE_TABLE).folder)
     sizes = [pq.read_metadata(path).num_rows for path in files]
     assert sum(sizes) == len(rows) and max(sizes) <= len(rows) / 4
+
+
+def test_a_lake_is_compacted_by_small_tasks(readings, lake):
+    countries = readings.withColumn("station_id", F.substring("station_id", 3, 2))
+    for _ in range(2):
+        lake.append(countries)
+    compaction.compact(lake)
+    tasks = Counter(path.name.split("-")[1] for path in files_under(lake.observations_path))
+    assert tasks.total() == 40 and max(tasks.values()) <= 5
+    assert bag(compaction.file_counts(lake).select("files", "rows")) == {(1, 120): 40}
