@@ -99,6 +99,12 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype=None) -> np.ndarray:
     return sums
 
 
+def put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Replace these rows of a contiguous matrix. As one opaque value, each takes a single copy."""
+    whole = np.dtype((np.void, matrix.shape[1] * matrix.itemsize))
+    matrix.view(whole).put(rows, values.view(whole))
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array back to back, and the offsets of its values."""
     values = values.cast(pa.large_binary())

@@ -8,6 +8,7 @@ symbols spell out every token in full.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.batches import balanced, bytes_of, counting_up, offsets_of, readable, run_sums
+from isotherm.llm.batches import (
+    balanced,
+    binary_of,
+    bytes_of,
+    counting_up,
+    offsets_of,
+    readable,
+    run_sums,
+)
 from isotherm.workspace import materialize, release
 
 COUNTING_BATCH_BYTES = 8 << 20
+# A batch's counts are shuffled as one row for each bucket of words, rather than for each word.
+BUCKETS = 256
+BUCKET_COLUMNS = "bucket long, words binary, lengths binary, counts binary"
+PACKED_COLUMNS = ("words", "lengths", "counts")
+PACKED = np.dtype("<i4")
 SYMBOL = np.dtype(np.uint32)
 # A piece is its bytes as one number, filled up with spaces, plus ENDING if it ends its token.
 PIECE = np.dtype("<u4")
@@ -26,6 +40,10 @@ ENDING = 1 << 32
 SPACE = ord(" ")
 # Each byte inside a token, and then each byte at the end of one.
 BYTE_SYMBOLS = 512
+# Common words shorter than a key are kept in a small table, which spares them the full search.
+KEY_BYTES = 16
+KEY_MASKS = (np.tri(KEY_BYTES + 1, KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
+SHORTCUT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -43,13 +61,34 @@ class Lexicon:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of all texts, the offsets of each text, and each text's number of tokens."""
-        tokens, offsets = _tokens(texts)
-        distinct = tokens.dictionary_encode()
+        data, edges, offsets = _split(texts)
+        known = self._common(_keys(data, edges[::2], edges[1::2]))
+        distinct = _tokens(data, edges, np.flatnonzero(known < 0)).dictionary_encode()
         entries, bounds = self._entries(distinct.dictionary)
         uses = distinct.indices.to_numpy()
         sizes = np.diff(bounds)[uses]
-        symbols = self.symbols[entries][np.repeat(bounds[uses], sizes) + counting_up(sizes)]
-        return symbols, offsets_of(sizes)[offsets], np.diff(offsets)
+        others = self.symbols[entries][np.repeat(bounds[uses], sizes) + counting_up(sizes)]
+        symbols, by_token = _filled_in(known, others, offsets_of(sizes))
+        return symbols.view(SYMBOL), by_token[offsets], np.diff(offsets)
+
+    @cached_property
+    def _shortcuts(self) -> tuple[np.ndarray, np.ndarray]:
+        """By slot, the key and the symbol of the commonest short word that falls there."""
+        symbols, size = self.symbols[: len(self.words)].astype(np.int32), 1 << SHORTCUT_BITS
+        data, bounds = bytes_of(self.words)
+        short = np.flatnonzero((np.diff(bounds) < KEY_BYTES) & (symbols < size))
+        keys, symbols = _keys(data, bounds[short], bounds[short + 1]), symbols[short]
+        slots, commonest = _slots(keys), np.full(size, size, np.int32)
+        np.minimum.at(commonest, slots, symbols)
+        table, kept = np.zeros((size, 2), np.uint64), np.flatnonzero(commonest[slots] == symbols)
+        table[slots[kept]] = keys.take(kept, axis=0)
+        return table, commonest
+
+    def _common(self, keys: np.ndarray) -> np.ndarray:
+        """The symbol of each token that has a shortcut, or -1."""
+        (table, symbols), slots = self._shortcuts, _slots(keys)
+        differences = table.take(slots, axis=0) ^ keys
+        return np.where(differences[:, 0] | differences[:, 1], -1, symbols.take(slots))
 
     def _entries(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``symbols`` that spell these tokens, and the offsets of each token."""
@@ -66,9 +105,9 @@ class Lexicon:
 
 def count_lexicon(docs: DataFrame, text: str, min_count: int) -> Lexicon:
     """All tokens that occur ``min_count`` times or more, and all such pieces of the others."""
-    tokens = docs.select(readable(text)).mapInArrow(_count_tokens, "word binary, count long")
+    tokens = docs.select(readable(text)).mapInArrow(_count_tokens, BUCKET_COLUMNS)
     frequent, total = F.col("count") >= min_count, F.sum("count").alias("count")
-    by_word = materialize(tokens.groupBy("word").agg(total))
+    by_word = materialize(tokens.groupBy("bucket").applyInArrow(_add_up, "word binary, count long"))
     cut = by_word.where(~frequent).mapInArrow(_count_pieces, "piece long, count long")
     by_piece = materialize(cut.groupBy("piece").agg(total))
     spelled = by_piece.where(~frequent).mapInArrow(_count_bytes, "byte long, count long")
@@ -90,28 +129,81 @@ def count_lexicon(docs: DataFrame, text: str, min_count: int) -> Lexicon:
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
-    tokens = split.flatten().cast(pa.binary())
-    blanks = np.flatnonzero(pc.binary_length(tokens).to_numpy() == 0)
-    offsets = split.offsets.to_numpy()
-    if len(blanks):
-        tokens = tokens.filter(pc.not_equal(tokens, b""))
-    return tokens, offsets - np.searchsorted(blanks, offsets)
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, the start and the end of each token in turn, and each text's offsets."""
+    nothing, space = pa.array([b"", b" "], pa.large_binary())
+    data, bounds = bytes_of(pc.binary_join_element_wise(texts.cast(space.type), nothing, space))
+    blank = (data == SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
+    edges = np.flatnonzero(np.diff(blank, prepend=True))
+    return data, edges, np.searchsorted(edges, bounds) // 2
+
+
+def _tokens(data: np.ndarray, edges: np.ndarray, numbers: np.ndarray) -> pa.BinaryArray:
+    return binary_of(data, np.append(edges, len(data))).take(2 * numbers)
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each token's first ``KEY_BYTES`` as two numbers; a shorter one shares its key with no other.
+
+    Zeros fill up a key. The bytes are recoded so that zero is the space, which no token holds.
+    """
+    padded = np.concatenate([data ^ SPACE, np.zeros(KEY_BYTES, np.uint8)])
+    windows = np.ndarray(len(data), f"V{KEY_BYTES}", padded, strides=1)
+    masks = KEY_MASKS.take(ends - starts, axis=0, mode="clip")
+    return windows[starts].view(np.uint64).reshape(-1, 2) & masks
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    mixed = keys[:, 0] * np.uint64(0x9E3779B97F4A7C15) + keys[:, 1] * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> 64 - SHORTCUT_BITS).view(np.int64)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (texts,) in (batch.columns for batch in batches):
         for run in balanced(pc.binary_length(texts).to_numpy(), COUNTING_BATCH_BYTES):
-            tokens, _ = _tokens(texts[run])
-            yield pa.record_batch(tokens.value_counts().flatten(), ["word", "count"])
+            data, edges, offsets = _split(texts[run])
+            tokens = pa.table({"word": _tokens(data, edges, np.arange(offsets[-1]))})
+            counted = tokens.group_by("word", use_threads=False).aggregate([([], "count_all")])
+            yield from (_by_bucket(part["word"], part["count_all"]) for part in _whole(counted))
+
+
+def _whole(table: pa.Table) -> list[pa.RecordBatch]:
+    return table.combine_chunks().to_batches() if table.num_rows else []
+
+
+def _by_bucket(words: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+    buckets = (_hashes(words) % BUCKETS).astype(np.uint16)
+    order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
+    used = np.flatnonzero(sizes)
+    offsets, (data, bounds) = offsets_of(sizes[used]), bytes_of(words.take(order))
+    numbers = [values.astype(PACKED) for values in (np.diff(bounds), counts.to_numpy()[order])]
+    packed = [binary_of(values, offsets * PACKED.itemsize) for values in numbers]
+    columns = [used, binary_of(data, bounds[offsets]), *packed]
+    return pa.record_batch(columns, ["bucket", *PACKED_COLUMNS])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The count of each word of one bucket, as a running sum."""
+    totals: list[pa.RecordBatch] = []
+    for batch in batches:
+        data, lengths, counts = (bytes_of(batch[name])[0] for name in PACKED_COLUMNS)
+        words = binary_of(data, offsets_of(lengths.view(PACKED)))
+        more = pa.record_batch([words, counts.view(PACKED).astype(np.int64)], ["word", "count"])
+        totals = _totals([*totals, more], "word")
+    yield from totals
+
+
+def _totals(batches: list[pa.RecordBatch], key: str) -> list[pa.RecordBatch]:
+    groups = pa.Table.from_batches(batches).group_by(key, use_threads=False)
+    sums = groups.aggregate([("count", "sum")]).select([key, "count_sum"])
+    return _whole(sums.rename_columns([key, "count"]))
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pieces, offsets = _pieces(batch["word"])
         counts = np.repeat(batch["count"].to_numpy(), np.diff(offsets))
-        yield pa.record_batch([pieces, counts], ["piece", "count"])
+        yield from _totals([pa.record_batch([pieces, counts], ["piece", "count"])], "piece")
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,8 @@ from isotherm.llm.lexicon import SYMBOL, Lexicon, count_lexicon
 from isotherm.llm.window_network import Architecture, WindowNetwork
 from isotherm.workspace import materialize, release, scratch_folder
 
+# A batch looks up each of its words and symbols once, so larger batches cost less for each token.
+TEXT_BATCH_BYTES = 4 << 20
 SEGMENT_TOKENS = 128
 SEGMENTS_PER_BLOCK = 10_000
 MAX_REPLICAS_PER_TASK = 32
@@ -115,6 +117,7 @@ def fit_masked_model(
     spark = docs.sparkSession
     with _freeing_shuffles(spark):
         lexicon = count_lexicon(docs, text, min_count)
+    pa.default_memory_pool().release_unused()
     network = WindowNetwork.untrained(lexicon.counts, architecture, training.seed)
     folder = scratch_folder(spark)
     # Cutting texts into segments takes the network's shape, but none of its weights.
@@ -139,8 +142,8 @@ def fit_masked_model(
             changes = materialize(_mean_of_replicas(chunks, tasks, training.fan_in))
         shared.destroy()
         for row in changes.toLocalIterator():
-            places, values = _unpacked(row["changed"], row["values"])
-            network.parameters[row["chunk"] * PARAMETERS_PER_CHUNK + places] += values
+            chunk = network.parameters[row["chunk"] * PARAMETERS_PER_CHUNK :][:PARAMETERS_PER_CHUNK]
+            chunk += _unpacked(row["changed"], row["values"])[: len(chunk)]
         release(changes)
     discard(spark, folder)
     return MaskedModel(lexicon, network)
@@ -155,7 +158,9 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text: str = "tex
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = "n_tokens long, log_likelihood double"
-    scored = annotate(docs, text, lambda texts: shared.value.score(texts), columns)
+    scored = annotate(
+        docs, text, lambda texts: shared.value.score(texts), columns, TEXT_BATCH_BYTES
+    )
     return scored.withColumn("token_loss", F.try_divide(-F.col("log_likelihood"), "n_tokens"))
 
 
@@ -175,7 +180,10 @@ def _stored_segments(
 ) -> DataFrame:
     """Tokenise once, into a folder per phase, so that a phase reads only its own share."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cut = annotate(rows, "text", lambda texts: (model.segments(texts),), "segments array<binary>")
+    shared, columns = docs.sparkSession.sparkContext.broadcast(model), "segments array<binary>"
+    cut = annotate(
+        rows, "text", lambda texts: (shared.value.segments(texts),), columns, TEXT_BATCH_BYTES
+    )
     draw = F.xxhash64("key", "place", "segment", F.lit(training.seed))
     segments = (
         cut.select("key", F.posexplode("segments").alias("place", "segment"))
@@ -183,7 +191,8 @@ def _stored_segments(
         .withColumn("phase", F.pmod("draw", F.lit(training.phases)))
     )
     path = f"{folder}/segments"
-    segments.write.partitionBy("phase").parquet(path)
+    segments.write.partitionBy("phase").option("parquet.enable.dictionary", False).parquet(path)
+    shared.destroy()
     return docs.sparkSession.read.schema(segments.schema).parquet(path)
 
 
@@ -193,6 +202,8 @@ def _train_phase(
     """Train on each shard, and return a partition's mean change in chunks, as one ``replica``."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow holds on to what counting and tokenising freed, and the replicas need that room.
+        pa.default_memory_pool().release_unused()
         changes, tokens = _train_replicas(network.value, batches, rate, batch_tokens)
         for chunk, start in enumerate(range(0, len(changes), PARAMETERS_PER_CHUNK)):
             yield _packed(chunk, tokens, changes[start : start + PARAMETERS_PER_CHUNK])
@@ -261,8 +272,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One chunk's mean over the replicas, weighted by their tokens, as a running sum."""
     total, tokens = np.zeros(PARAMETERS_PER_CHUNK), 0
     for row in (row for batch in batches for row in batch.to_pylist()):
-        places, values = _unpacked(row["changed"], row["values"])
-        total[places] += values.astype(float) * row["tokens"]
+        total += _unpacked(row["changed"], row["values"]).astype(float) * row["tokens"]
         tokens += row["tokens"]
     mean = _packed(row["chunk"], tokens, (total / tokens).astype(np.float32))
     yield mean.append_column("replica", pa.array([row["replica"]]))
@@ -274,6 +284,9 @@ def _packed(chunk: int, tokens: int, changes: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([[value] for value in row], ["chunk", "tokens", "changed", "values"])
 
 
-def _unpacked(changed: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
-    places = np.flatnonzero(np.unpackbits(np.frombuffer(changed, np.uint8)).view(bool))
-    return places, np.frombuffer(values, np.float32)
+def _unpacked(changed: bytes, values: bytes) -> np.ndarray:
+    """The change of every parameter of a chunk; zeros fill up a short one."""
+    bits = np.unpackbits(np.frombuffer(changed, np.uint8), count=PARAMETERS_PER_CHUNK)
+    changes = np.zeros(PARAMETERS_PER_CHUNK, np.float32)
+    changes[bits.view(bool)] = np.frombuffer(values, np.float32)
+    return changes

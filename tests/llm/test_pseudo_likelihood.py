@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from isotherm.llm import pseudo_likelihood
-from isotherm.llm.lexicon import ENDING, SYMBOL
+from isotherm.llm.lexicon import ENDING, SYMBOL, Lexicon, _count_tokens, count_lexicon
 from isotherm.llm.pseudo_likelihood import Training, fit_masked_model, with_pseudo_likelihood
 from isotherm.llm.window_network import Architecture, WindowNetwork
 from tests.llm.corpus import column, documents, odd_and_long_texts
@@ -199,3 +199,92 @@ def test_classes_of_many_halvings_are_normalised_and_have_the_right_gradient():
     steps = draw.normal(0, 1, (10, len(network.parameters)))
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in steps * 1e-6]
     assert steps @ network.gradient(stream, positions) == pytest.approx(slopes, abs=1e-4)
+
+
+def deep_network(spread: float) -> WindowNetwork:
+    blank = WindowNetwork.untrained(1e4 / np.arange(1, 3001), Architecture(2, 4, 4, 6), seed=0)
+    weights = np.random.default_rng(4).normal(0, spread, len(blank.parameters))
+    return replace(blank, parameters=weights)
+
+
+def plain_score(network: WindowNetwork, window: np.ndarray) -> float:
+    """That of the middle of five symbols, worked out one fork at a time."""
+    embeddings, mixer, by_class, by_fork = network._layers(network.parameters)
+    inputs = np.append(embeddings[np.delete(window, 2)], 1.0)
+    hidden, target = np.append(np.tanh(inputs @ mixer), 1), window[2]
+    number = np.searchsorted(network.class_bounds, target, side="right") - 1
+    score = by_class[number] @ hidden - np.logaddexp.reduce(by_class @ hidden)
+    low, high = network.class_bounds[number : number + 2]
+    while high - low > 1:
+        fork = (low + high) // 2
+        low, high, turn = (fork, high, 1) if target >= fork else (low, fork, -1)
+        score -= np.logaddexp(0, -turn * by_fork[fork] @ hidden)
+    return score
+
+
+@pytest.mark.parametrize("spread", [0.5, 400])
+def test_symbols_of_every_frequency_score_as_they_do_one_by_one(spread, monkeypatch):
+    monkeypatch.setattr("isotherm.llm.window_network.SYMBOLS_PER_STEP", 200)
+    monkeypatch.setattr("isotherm.llm.window_network.SYMBOLS_PER_SORT", 2000)
+    network, stream = deep_network(spread), np.random.default_rng(5).zipf(1.2, 3004) % 3000
+    expected = [plain_score(network, stream[start : start + 5]) for start in range(3000)]
+    assert network.log_probabilities(stream, np.arange(3000) + 2) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("size", [1, 8, 1003])
+def test_a_training_step_is_one_adagrad_update_of_each_layer(size):
+    draw, network = np.random.default_rng(6), deep_network(0.5)
+    stream, positions = draw.zipf(1.2, size + 4) % 3000, np.arange(size) + 2
+    assert sorted(layer for layer, *_ in network._slopes(stream, positions)) == [0, 1, 2, 3]
+
+    def loss(nudge):
+        nudged = replace(network, parameters=network.parameters + nudge)
+        return -sum(plain_score(nudged, stream[start : start + 5]) for start in range(size))
+
+    gradient, expected = network.gradient(stream, positions), network.parameters.copy()
+    step = draw.normal(0, 1e-6, len(gradient))
+    assert step @ gradient == pytest.approx((loss(step) - loss(-step)) / 2, rel=1e-5)
+    for weights, slope in zip(network._layers(expected), network._layers(gradient)):
+        weights -= 0.1 * slope / np.sqrt(1 + (slope**2).mean(axis=1, keepdims=True))
+    network.learn(stream, positions, 0.1, network.blank_history())
+    assert np.abs(network.parameters - expected).max() < 1e-9
+
+
+def test_word_counts_leave_a_task_in_few_rows_however_many_words_there_are():
+    texts = pa.record_batch([[" ".join(f"w{number}" for number in range(20_000))]], ["text"])
+    assert sum(map(len, _count_tokens(iter([texts])))) <= 256
+
+
+def test_word_counts_add_up_over_many_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        lexicon = count_lexicon(documents(spark, ["a b a", None, " "] * 20), "text", 5)
+    finally:
+        spark.conf.set(setting, before)
+    assert lexicon.counts[spelled(lexicon, [b"a", b"b"])].tolist() == [40, 20]
+    assert lexicon.counts.sum() == 60
+
+
+def test_common_words_are_spared_the_full_search(model, monkeypatch):
+    search, searched = Lexicon._entries, []
+
+    def recording(lexicon, tokens):
+        searched.extend(tokens.to_pylist())
+        return search(lexicon, tokens)
+
+    monkeypatch.setattr(Lexicon, "_entries", recording)
+    model.lexicon.encode(pa.array([sums(1), "other"]))
+    assert searched == [b"other"]
+
+
+def test_words_that_begin_alike_keep_their_own_symbols(spark):
+    known = ["x" * size for size in (1, 8, 15, 16, 18)] + ["y\0", "\u00e9" * 8]
+    unknown = ["x" * size for size in (7, 9, 14, 17)] + ["x\0", "y", "\0", "x\x1cx", "x\u00a0"]
+    lexicon = count_lexicon(documents(spark, [" ".join(known)] * 5), "text", 5)
+    texts = ["", " \t\n\v\f\r".join(known + unknown), "x", "x", " "]
+    symbols, offsets, tokens = lexicon.encode(pa.array(texts))
+    for text, part, count in zip(texts, np.split(symbols, offsets[1:-1]), tokens, strict=True):
+        words = text.encode().split()
+        assert (part.tolist(), count) == (spelled(lexicon, words), len(words))
